@@ -12,7 +12,7 @@ from stressledger.schemas import POINTER
 from stressledger.sources.scratch import materialize
 
 
-def judge_readings(readings: DataFrame) -> DataFrame:
+def apply_limits(readings: DataFrame) -> DataFrame:
     """Add `fails`: whether a reading breaks a limit, or null if it has no value or no limit."""
     bounds = {
         "_value": abs_leakage("item", "value"),
@@ -24,8 +24,8 @@ def judge_readings(readings: DataFrame) -> DataFrame:
 
 def limit_verdicts(readings: DataFrame) -> DataFrame:
     """Give each measured device "pass", "fail" or "untested", and the first item it failed."""
-    judged = judge_readings(readings.where("seq IS NOT NULL"))
-    return judged.groupBy(*POINTER).agg(
+    checks = apply_limits(readings.where("seq IS NOT NULL"))
+    return checks.groupBy(*POINTER).agg(
         *named(
             n_readings="count(*)",
             n_judged="count(fails)",
@@ -36,13 +36,13 @@ def limit_verdicts(readings: DataFrame) -> DataFrame:
     )
 
 
-def judged_timeline(timeline: DataFrame, verdicts: DataFrame) -> DataFrame:
+def timeline_verdicts(timeline: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `verdict`, `failed_item` and the stress `hours` so far to every baseline and run."""
     outcomes = verdicts.select(*POINTER, "verdict", "failed_item")
     return follow_pointers(timeline, outcomes, "left").withColumn("hours", stress_hours("cum_pulse_h"))
 
 
-def device_outcomes(judged: DataFrame) -> DataFrame:
+def device_outcomes(checks: DataFrame) -> DataFrame:
     """Fold each device's history into one row.
 
     `ending` is its first failed check, or else its last check; it is null unless the device
@@ -50,7 +50,7 @@ def device_outcomes(judged: DataFrame) -> DataFrame:
     """
     stressed = "run_no > 0 AND hours > 0"
     check = "struct(run_no, hours, failed_item, verdict = 'fail' AS failed)"
-    folded = judged.groupBy("device_id").agg(
+    folded = checks.groupBy("device_id").agg(
         *named(
             fresh="any_value(struct(model, lot, wafer_id, verdict), true) FILTER (WHERE run_no = 0)",
             first_fail=f"min({check}) FILTER (WHERE {stressed} AND verdict = 'fail')",
@@ -63,9 +63,9 @@ def device_outcomes(judged: DataFrame) -> DataFrame:
     return folded.selectExpr("device_id", "fresh.*", "n_runs", "pulse_hours", ending)
 
 
-def device_lifetimes(judged: DataFrame) -> DataFrame:
+def device_lifetimes(checks: DataFrame) -> DataFrame:
     """Tell how long each initially good device lasted until it failed or was last seen good."""
-    return device_outcomes(judged).where("ending IS NOT NULL").selectExpr(
+    return device_outcomes(checks).where("ending IS NOT NULL").selectExpr(
         "device_id", "model", "lot", "ending.failed", "ending.run_no AS end_run_no",
         "ending.hours", "ending.failed_item",
     )
@@ -86,7 +86,7 @@ def survival_curves(lifetimes: DataFrame) -> DataFrame:
     )
 
 
-def wafer_yield_rollup(judged: DataFrame) -> DataFrame:
+def wafer_yield_rollup(checks: DataFrame) -> DataFrame:
     """Total devices, stress hours and failures by wafer, lot, model and overall."""
     grain = "CASE grouping_id() WHEN 0 THEN 'wafer' WHEN 1 THEN 'lot' WHEN 3 THEN 'model' ELSE 'all' END"
     totals = {
@@ -97,7 +97,7 @@ def wafer_yield_rollup(judged: DataFrame) -> DataFrame:
         "n_tested": "count(ending)",
         "n_failed": "count_if(ending.failed)",
     }
-    groups = device_outcomes(judged).rollup("model", "lot", "wafer_id").agg(*named(grain=grain, **totals))
+    groups = device_outcomes(checks).rollup("model", "lot", "wafer_id").agg(*named(grain=grain, **totals))
     survived = "1 - try_divide(n_failed, n_tested) AS survived_share"
     return groups.selectExpr("grain", "model", "lot", "wafer_id", *totals, survived)
 

@@ -9,17 +9,19 @@ from stressledger.functions.sql import named, struct_of
 from stressledger.sources.scratch import materialize
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
     """Join rows to a table that has one or a few rows per key. Null keys match each other.
 
     Spark broadcasts the table if it finds it small enough. Beyond that, adaptive execution
     splits the partitions of hot keys, but only where both sides are freshly shuffled and nothing
     later relies on their partitioning. A table that was just grouped by the same keys would
-    defeat it; joining on the packed keys meets both conditions.
+    defeat it; joining on the packed keys meets both conditions. `where` narrows the matches.
     """
     key = struct_of(keys)
     packed = table.withColumn("_lookup_key", F.expr(key)).drop(*keys)
-    return rows.join(packed, F.expr(f"{key} = _lookup_key"), how).drop("_lookup_key")
+    return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

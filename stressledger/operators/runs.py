@@ -14,7 +14,13 @@ from stressledger.functions.serials import (
     serial_digits,
     strip_last_segment,
 )
-from stressledger.functions.stress import dc_minutes, duty_ratio, load_time
+from stressledger.functions.stress import (
+    dc_minutes,
+    duty_ratio,
+    load_time,
+    run_seconds,
+    to_clock_seconds,
+)
 from stressledger.operators.columns import move_columns
 from stressledger.operators.series import has_hot_group, running_sums, top_rows
 from stressledger.schemas import ARRIVAL
@@ -62,6 +68,12 @@ def dedup_runs(accepted: DataFrame) -> DataFrame:
     return top_rows(accepted, SAME_RUN, ARRIVAL, 1).drop("rank")
 
 
+def with_stress_time(runs: DataFrame) -> DataFrame:
+    """Add each run's `duty` and its on-time `dc_min`."""
+    pulsed = runs.withColumn("duty", duty_ratio("pulse_us", "freq_khz"))
+    return pulsed.withColumn("dc_min", dc_minutes("timer_h", "duty"))
+
+
 def attach_serial_parts(rows: DataFrame) -> DataFrame:
     """Add the group, wafer, experimental level and chip that lot and serial encode."""
     return (
@@ -112,11 +124,7 @@ def build_runs(
     """
     hot = has_hot_device(tickets) if hot is None else hot
     accepted = accepted_tickets(tickets)
-    runs = (
-        dedup_runs(accepted if hot else accepted.repartition("device_id"))
-        .withColumn("duty", duty_ratio("pulse_us", "freq_khz"))
-        .withColumn("dc_min", dc_minutes("timer_h", "duty"))
-    )
+    runs = with_stress_time(dedup_runs(accepted if hot else accepted.repartition("device_id")))
     return move_columns(attach_serial_parts(number_runs(runs, order_by, hot=hot)), LEDGER_COLUMNS)
 
 
@@ -138,3 +146,9 @@ def device_register(tickets: DataFrame) -> DataFrame:
     devices = filter_required_keys(tickets).select("lot", "serial").distinct()
     keyed = devices.withColumn("device_id", composite_key("lot", "serial"))
     return attach_serial_parts(keyed).withColumn("bad_serial", is_bad_serial("serial"))
+
+
+def with_clock_span(runs: DataFrame) -> DataFrame:
+    """Add each run's `start` in clock seconds and its length in `seconds`, where known."""
+    loaded = runs.withColumn("start", load_time("loaded_at"))
+    return loaded.withColumns({"start": to_clock_seconds("start"), "seconds": run_seconds("timer_h")})

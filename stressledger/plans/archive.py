@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stressledger.analysis.drift import drift_from_baseline
-from stressledger.analysis.lifetimes import device_lifetimes, judged_timeline, limit_verdicts
+from stressledger.analysis.lifetimes import device_lifetimes, timeline_verdicts, limit_verdicts
 from stressledger.operators.mapping import map_readings
 from stressledger.operators.readings import clean_readings, screen_result_files
 from stressledger.operators.runs import build_runs, has_hot_device
@@ -71,9 +71,9 @@ class Archive:
         return drift_from_baseline(self.measurements, self.hot_device)
 
     @cached_property
-    def judged(self) -> DataFrame:
-        return judged_timeline(self.timeline, limit_verdicts(self.readings))
+    def checks(self) -> DataFrame:
+        return timeline_verdicts(self.timeline, limit_verdicts(self.readings))
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        return device_lifetimes(self.judged)
+        return device_lifetimes(self.checks)

@@ -20,6 +20,13 @@ class StoragePath:
         found = self._storage.globStatus(self._new_path(self._path, f"*/{file_name}")) or []
         return [status.getPath().getParent().getName() for status in found]
 
+    def move_to(self, target: str) -> None:
+        """Move this folder to a path that does not exist yet."""
+        destination = self._new_path(target)
+        self._storage.mkdirs(destination.getParent())
+        if not self._storage.rename(self._path, destination):
+            raise OSError(f"Could not move {self.uri()} to {target}")
+
     def create_temporary(self) -> None:
         """Create a new folder here that goes away when the application ends."""
         if self._storage.exists(self._path):

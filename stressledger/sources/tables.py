@@ -9,15 +9,24 @@ from pyspark.sql.types import StructType
 
 from stressledger.schemas import SOURCE_TABLES
 
+# The file that appears in a table's folder once all its rows are there.
+COMPLETION_MARK = "_SUCCESS"
+_WRITE_COMPLETION_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the source table `<data_dir>/<name>.parquet`."""
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read several folders, or none, as one table."""
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows in place of earlier output, and return them as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option(_WRITE_COMPLETION_MARK, True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
