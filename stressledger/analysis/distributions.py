@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stressledger.functions.sql import literal, literals, named
 from stressledger.operators.joins import lookup
+from stressledger.operators.readings import Readings
 from stressledger.operators.series import running_sums
 from stressledger.schemas import POINTER, STEP
 from stressledger.sources.scratch import materialize
@@ -49,7 +50,7 @@ def _ranks_by_partner(values: DataFrame, n_metrics: int) -> DataFrame:
     return counted.selectExpr("slot", "value", f"array({ranks}) AS ranks")
 
 
-def metric_correlations(mapped: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def metric_correlations(mapped: Readings, metrics: Sequence[str]) -> DataFrame:
     """Return Pearson's and Spearman's correlation for each two of the sorted `metrics`.
 
     Each correlation uses the measured devices that have both metrics, so a value has one rank
@@ -59,7 +60,7 @@ def metric_correlations(mapped: DataFrame, metrics: Sequence[str]) -> DataFrame:
     if len(metrics) < 2:
         return local_table(mapped.sparkSession, [], _CORRELATIONS)
     slots = ", ".join(f"max(value) FILTER (WHERE metric = {literal(metric)})" for metric in metrics)
-    devices = materialize(mapped.groupBy(*POINTER).agg(*named(slots=f"array({slots})")))
+    devices = materialize(mapped.per_file("seq", slots=f"array({slots})").table())
     measured = ", ".join(f"slots[{j}] IS NOT NULL" for j in range(len(metrics)))
     values = (
         devices.where("seq IS NOT NULL")

@@ -6,9 +6,9 @@ from stressledger.functions.metrics import abs_leakage, breaks_limits, limit_val
 from stressledger.functions.sql import named
 from stressledger.functions.stress import stress_hours
 from stressledger.operators.joins import with_group_totals
+from stressledger.operators.readings import Readings
 from stressledger.operators.series import has_hot_group, running_sums
 from stressledger.operators.timeline import follow_pointers
-from stressledger.schemas import POINTER
 from stressledger.sources.scratch import materialize
 
 
@@ -22,24 +22,36 @@ def apply_limits(readings: DataFrame) -> DataFrame:
     return readings.withColumns(bounds).withColumn("fails", breaks_limits(*bounds)).drop(*bounds)
 
 
-def limit_verdicts(readings: DataFrame) -> DataFrame:
-    """Give each measured device "pass", "fail" or "untested", and the first item it failed."""
-    checks = apply_limits(readings.where("seq IS NOT NULL"))
-    return checks.groupBy(*POINTER).agg(
-        *named(
-            n_readings="count(*)",
-            n_judged="count(fails)",
-            n_failed="count_if(fails)",
-            verdict="CASE max(fails) WHEN true THEN 'fail' WHEN false THEN 'pass' ELSE 'untested' END",
-            failed_item="min_by(item, struct(src_col, src_row)) FILTER (WHERE fails)",
-        )
+def limit_verdicts(readings: Readings) -> Readings:
+    """Give each measured device "pass", "fail" or "untested", and the first item it failed.
+
+    The first aggregation keeps only numbers, so Spark hashes the readings instead of sorting them.
+    """
+    by_failed_item = readings.with_rows(apply_limits(readings.rows)).per_file(
+        "seq",
+        *named(failed_item="if(fails, item, NULL)"),
+        n_readings="count(*)",
+        n_judged="count(fails)",
+        n_failed="count_if(fails)",
+        position="min(shiftleft(bigint(src_col), 32) + src_row) FILTER (WHERE fails)",
+    )
+    return by_failed_item.per_file(
+        "seq",
+        n_readings="sum(n_readings)",
+        n_judged="sum(n_judged)",
+        n_failed="sum(n_failed)",
+        verdict="""CASE WHEN sum(n_failed) > 0 THEN 'fail' WHEN sum(n_judged) > 0 THEN 'pass'
+                        ELSE 'untested' END""",
+        failed_item="min_by(failed_item, position)",
     )
 
 
-def timeline_verdicts(timeline: DataFrame, verdicts: DataFrame) -> DataFrame:
+def timeline_verdicts(timeline: DataFrame, verdicts: Readings) -> DataFrame:
     """Add `verdict`, `failed_item` and the stress `hours` so far to every baseline and run."""
-    outcomes = verdicts.select(*POINTER, "verdict", "failed_item")
-    return follow_pointers(timeline, outcomes, "left").withColumn("hours", stress_hours("cum_pulse_h"))
+    checks = follow_pointers(timeline, verdicts, "left")
+    return checks.withColumn("hours", stress_hours("cum_pulse_h")).select(
+        "device_id", "run_no", "model", "lot", "wafer_id", "timer_h", "hours", "verdict", "failed_item"
+    )
 
 
 def device_outcomes(checks: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from stressledger.functions.sql import literal
 from stressledger.operators import audit
 from stressledger.operators.joins import not_matching
 from stressledger.operators.mapping import duplicated_files, screen_mapped_files
-from stressledger.operators.readings import NO_HEADER, UNREADABLE
+from stressledger.operators.readings import NO_HEADER, UNREADABLE, Readings
 from stressledger.operators.runs import build_runs
-from stressledger.operators.summary import CheckedReadings, summary_long
+from stressledger.operators.summary import CheckedReadings
 from stressledger.operators.timeline import device_timeline
 from stressledger.operators.wide import WideLayout
 from stressledger.session import concurrently
@@ -41,7 +41,7 @@ class CollectedReadings:
     """The readings of a tree's result files, and what became of each file."""
 
     result_files: DataFrame
-    readings: DataFrame
+    readings: Readings
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def collect_readings(tree: WorkbookTree) -> CollectedReadings:
     """Decode one result file per name and reshape it to readings."""
     decoded = materialize(tree.decode(chosen_files(scan_file_catalog(tree.listing), "result")))
     result_files = materialize(screen_decoded_results(decoded))
-    return CollectedReadings(result_files, unpivot_readings(decoded_rows(decoded), result_files))
+    readings = unpivot_readings(decoded_rows(decoded), result_files)
+    return CollectedReadings(result_files, Readings(materialize(readings)))
 
 
 def collect_item_map(tree: WorkbookTree, map_file: str = ITEM_MAP_FILE) -> DataFrame:
@@ -162,7 +163,7 @@ def make_summary(
 
     def summarize() -> FolderSummary:
         checked = CheckedReadings.of(results.readings, item_map, stop_on_duplicates)
-        long = summary_long(timeline, checked.mapped)
+        long = checked.summarize(timeline)
         findings = _tree_findings(ledger, results, item_map, checked.duplicated_files)
         if save:
             long, findings = concurrently(
@@ -174,7 +175,7 @@ def make_summary(
                 lambda: outputs.write_long_csv(long, timeline, checked.metrics, f"{out}/summary_long"),
                 lambda: outputs.write_wide_csv(long, timeline, layout, f"{out}/summary_wide"),
             )
-        return FolderSummary(ledger.runs, results.readings, long, findings)
+        return FolderSummary(ledger.runs, results.readings.table(), long, findings)
 
     if not save:
         return summarize()

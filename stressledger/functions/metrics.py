@@ -32,7 +32,7 @@ def abs_leakage(item: str, value: str) -> Column:
 def scale_resistance(metric: str, value: str) -> Column:
     """Convert on-resistance from ohms to milliohms."""
     is_resistance = f"{metric} IN ({literals(RESISTANCE_METRICS)})"
-    return F.expr(f"if({is_resistance}, {value} * {MILLIOHMS_PER_OHM}, {value})")
+    return F.expr(f"{value} * if({is_resistance}, {MILLIOHMS_PER_OHM}, 1)")
 
 
 def detection_floor(metric: str, value: str) -> Column:

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# The forms that nearly all cells have. They are too short to overflow, so one match settles them.
+_PLAIN_DECIMAL = r"^-?[0-9]{1,99}+\.?+[0-9]*+(?:[eE][+-]?[0-9][0-9]?)?\z"
+_PLAIN_INTEGER = r"^[0-9]{1,9}\z"
 
-def _decimal_sql(text: str) -> str:
+
+def _is_decimal(text: str) -> str:
     # A bare cast would also accept "1F", "NaN" and hexadecimal notation.
-    return rf"CASE WHEN {text} RLIKE r'^ *{DECIMAL_PATTERN} *\z' THEN double({text}) END"
+    return rf"{text} RLIKE r'^ *{DECIMAL_PATTERN} *\z'"
 
 
 def to_reading(text: str) -> Column:
     """Read a finite decimal number, ignoring outer spaces; any other text gives null."""
-    return F.expr(f"nullif(nullif({_decimal_sql(text)}, double('inf')), double('-inf'))")
+    number = f"try_cast({text} AS DOUBLE)"
+    is_finite = f"{_is_decimal(text)} AND abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' OR {is_finite} THEN {number} END")
 
 
 def checked_int_sql(text: str) -> str:
     """Return `checked_int` as SQL text, for use inside a lambda or an aggregate."""
-    number = _decimal_sql(text)
-    return rf"""CASE WHEN {text} RLIKE r'^[0-9]{{1,9}}\z' THEN int({text})
-                     WHEN {number} = rint({number}) THEN try_cast({number} AS INT) END"""
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({text} AS INT)
+                    WHEN {_is_decimal(text)} AND {number} = rint({number})
+                    THEN try_cast({number} AS INT) END"""
 
 
 def checked_int(text: str) -> Column:

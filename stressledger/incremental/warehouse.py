@@ -16,7 +16,7 @@ from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.operators import audit
 from stressledger.operators.joins import lookup, matching
 from stressledger.operators.mapping import duplicated_files, map_readings, screen_mapped_files
-from stressledger.operators.readings import NO_HEADER, clean_readings, screen_result_files
+from stressledger.operators.readings import NO_HEADER, Readings, clean_readings, screen_result_files
 from stressledger.operators.runs import accepted_tickets, build_runs, undated_tickets
 from stressledger.operators.series import top_rows
 from stressledger.operators.timeline import device_measurements, device_timeline
@@ -40,7 +40,7 @@ def update_measurements(
     version: int,
     runs: KeyedTable,
     changed_files: DataFrame,
-    map_files: Callable[[DataFrame], DataFrame],
+    map_files: Callable[[DataFrame], Readings],
 ) -> None:
     """Redo the measurements of devices whose runs changed or that point at a changed file.
 
@@ -83,7 +83,7 @@ class Warehouse:
     def load_readings(self, reading_rows: DataFrame) -> None:
         """Store the cleaned readings, and which path owns each result name."""
         self.result_files.load(INITIAL_LOAD, screen_result_files(reading_rows))
-        readings = clean_readings(reading_rows, self.result_files.read(INITIAL_LOAD))
+        readings = clean_readings(reading_rows, self.result_files.read(INITIAL_LOAD)).table()
         self.readings.load(INITIAL_LOAD, readings.withColumn("origin", F.lit("archive")))
 
     def load_item_map(self, item_map: DataFrame) -> None:
@@ -99,7 +99,8 @@ class Warehouse:
             lambda: self.load_item_map(item_map),
         )
         timeline = device_timeline(self.runs.read(INITIAL_LOAD))
-        mapped = map_readings(self.readings.read(INITIAL_LOAD), self.item_map.read(INITIAL_LOAD))
+        readings = Readings(self.readings.read(INITIAL_LOAD))
+        mapped = map_readings(readings, self.item_map.read(INITIAL_LOAD))
         self.measurements.load(INITIAL_LOAD, device_measurements(timeline, mapped))
 
     def merge_tickets(self, version: int, sheet_rows: DataFrame) -> DataFrame:
@@ -156,20 +157,19 @@ class Warehouse:
         """
         readings, item_map = self.readings.read(version), self.item_map.read(version)
         remapped = matching(readings, self.item_map.changed_keys(version), STEP)
-        update_measurements(
-            self.measurements,
-            version,
-            self.runs,
-            self.readings.changed_keys(version).union(remapped.select("result_file")),
-            lambda files: map_readings(matching(readings, files, ["result_file"]), item_map),
-        )
+        changed_files = self.readings.changed_keys(version).union(remapped.select("result_file"))
+
+        def map_files(files: DataFrame) -> Readings:
+            return map_readings(Readings(matching(readings, files, ["result_file"])), item_map)
+
+        update_measurements(self.measurements, version, self.runs, changed_files, map_files)
         row_key = ["device_id", "run_no", "metric"]
         compared = ["result_file", "seq", "value"]
         return changed_rows(self.measurements, version, row_key, compared, totals=["cum_pulse_h"])
 
     def findings(self, version: int) -> DataFrame:
         """Audit the stored tables as they stand after this batch."""
-        readings, item_map = self.readings.read(version), self.item_map.read(version)
+        readings, item_map = Readings(self.readings.read(version)), self.item_map.read(version)
         return audit.all_findings(
             audit.misfiled_tickets(undated_tickets(self.tickets.read(version))),
             audit.summary_findings(

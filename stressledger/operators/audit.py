@@ -8,7 +8,13 @@ from stressledger.conventions import TEMPLATE_PATH_TOKEN
 from stressledger.functions.serials import is_bad_serial
 from stressledger.functions.sql import literal, named
 from stressledger.operators.joins import not_matching
-from stressledger.operators.readings import BAD_SEQUENCE, LOADED, quarantined_files, with_status
+from stressledger.operators.readings import (
+    BAD_SEQUENCE,
+    LOADED,
+    Readings,
+    quarantined_files,
+    with_status,
+)
 
 
 def findings(kind: str, rows: DataFrame, subject: str) -> DataFrame:
@@ -46,16 +52,16 @@ def damaged_result_files(result_files: DataFrame) -> DataFrame:
     return quarantined_files(result_files).select(*named(kind="status", subject=subject))
 
 
-def unmapped_recipes(readings: DataFrame, item_map: DataFrame) -> DataFrame:
+def unmapped_recipes(readings: Readings, item_map: DataFrame) -> DataFrame:
     """Report recipes that the item map does not know. A map row without a step silences one."""
-    recipes = readings.select("recipe").dropna().distinct()
+    recipes = readings.distinct("recipe").dropna()
     return findings("unmapped_recipe", not_matching(recipes, item_map, ["recipe"]), "recipe")
 
 
 def summary_findings(
     timeline: DataFrame,
     result_files: DataFrame,
-    readings: DataFrame,
+    readings: Readings,
     item_map: DataFrame,
     duplicated_files: DataFrame,
 ) -> DataFrame:

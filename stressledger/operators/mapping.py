@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stressledger.conventions import SHEET_COLUMNS
 from stressledger.functions.metrics import abs_leakage, detection_floor, scale_resistance
-from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
+from stressledger.operators.readings import Readings
 from stressledger.schemas import CONDITION, POINTER, STEP
 
 # A metric takes up to three columns, and a sheet also needs room for the run's own.
@@ -33,20 +33,20 @@ def join_item_map(readings: DataFrame, item_map: DataFrame) -> DataFrame:
     return lookup(readings, filter_active_mappings(item_map).dropna(), STEP)
 
 
-def screen_mapped_files(readings: DataFrame, item_map: DataFrame) -> DataFrame:
-    """Give each mapped `result_file` its `metrics`, and tell whether it is `duplicated`.
+def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
+    """Give each file with mapped readings its `metrics`, and tell whether it is `duplicated`.
 
     Sequence numbers are ticked off in 64-bit words. A word with fewer ticks than readings has
     met one twice, and the check shuffles one row per word instead of one per reading.
     """
-    words = (
-        join_item_map(readings, item_map)
-        .groupBy("result_file", "metric", F.expr("shiftright(seq, 6)"))
-        .agg(*named(n="count(*)", ticks="bit_or(shiftleft(1L, coalesce(seq, 0) & 63))"))
-    )
-    return words.groupBy("result_file").agg(
-        *named(duplicated="bool_or(n > bit_count(ticks))", metrics="collect_set(metric)")
+    words = readings.with_rows(join_item_map(readings.rows, item_map)).per_file(
+        "metric",
+        F.expr("shiftright(seq, 6)"),
+        n="count(*)",
+        ticks="bit_or(shiftleft(1L, coalesce(seq, 0) & 63))",
     )
+    files = words.per_file(duplicated="bool_or(n > bit_count(ticks))", metrics="collect_set(metric)")
+    return files.table()
 
 
 def duplicated_files(mapped_files: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def matched_metrics(mapped_files: DataFrame) -> list[str]:
 
 
 def map_readings(
-    readings: DataFrame, item_map: DataFrame, mapped_files: DataFrame | None = None
-) -> DataFrame:
+    readings: Readings, item_map: DataFrame, mapped_files: DataFrame | None = None
+) -> Readings:
     """Return one row per result file, sequence number and metric.
 
     `value` is in the analysts' sign and unit, and `meas` is leakage raised to the detection
@@ -73,11 +73,11 @@ def map_readings(
     """
     if mapped_files is None:
         mapped_files = screen_mapped_files(readings, item_map)
-    sound = lookup(readings, duplicated_files(mapped_files), ["result_file"], "left_anti")
-    return (
-        join_item_map(sound, item_map)
+    rows = (
+        join_item_map(readings.rows, item_map)
         .withColumn("value", abs_leakage("item", "value"))
         .withColumn("value", scale_resistance("metric", "value"))
         .withColumn("meas", detection_floor("metric", "value"))
-        .select(*POINTER, "metric", *STEP, "value", "meas", *CONDITION)
+        .select("src_file", *POINTER, "metric", *STEP, "value", "meas", *CONDITION)
     )
+    return Readings(rows, mapped_files.where("NOT duplicated"))

@@ -4,14 +4,16 @@ Tickets point at result files by name alone, so each name must mean one file. Th
 kept in a *result files* table: `result_file`, the `src_file` chosen for it, and its `status`.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 
 from stressledger.conventions import PAUSE_ITEM
 from stressledger.functions.numbers import checked_int, checked_int_sql, to_reading
 from stressledger.functions.sql import literal, named
 from stressledger.operators.joins import lookup
 from stressledger.operators.series import top_rows
-from stressledger.schemas import CONDITION, STEP
+from stressledger.schemas import CONDITION, FILE, STEP
 
 # The statuses of a result file. Only loaded files have readings.
 LOADED = "loaded"
@@ -28,6 +30,37 @@ READING_COLUMNS = [
 _IS_MEASUREMENT = f"item IS DISTINCT FROM {literal(PAUSE_ITEM)}"
 
 
+@dataclass(frozen=True)
+class Readings:
+    """Rows from result files, and the `files` among them that count; None means all.
+
+    Both grow with the archive, so joining them shuffles the largest table there is. They are
+    kept apart to put that join off until the rows have been aggregated, or to make it on the
+    side of the tickets instead.
+    """
+
+    rows: DataFrame
+    files: DataFrame | None = None
+
+    def table(self) -> DataFrame:
+        """Return the rows of the files that count."""
+        if self.files is None:
+            return self.rows
+        return lookup(self.rows, self.files.select(*FILE), FILE, "left_semi")
+
+    def with_rows(self, rows: DataFrame) -> "Readings":
+        """Go on with rows derived from these, which must still name their file."""
+        return Readings(rows, self.files)
+
+    def per_file(self, *keys: str | Column, **aggregates: str) -> "Readings":
+        """Aggregate within each file. A file's rows lie together, so little has to be shuffled."""
+        return self.with_rows(self.rows.groupBy(*FILE, *keys).agg(*named(**aggregates)))
+
+    def distinct(self, *columns: str) -> DataFrame:
+        """Return the combinations of these columns that occur in the files that count."""
+        return self.per_file(*columns, _n="count(*)").table().select(*columns).distinct()
+
+
 def drop_delay_steps(rows: DataFrame) -> DataFrame:
     """Remove the steps in which the tester only waits."""
     return rows.where(_IS_MEASUREMENT)
@@ -55,11 +88,11 @@ def screen_result_files(reading_rows: DataFrame) -> DataFrame:
     of its rows can be trusted to belong to the device that a ticket expects.
     """
     bad_label = f"seq_label IS NOT NULL AND {checked_int_sql('seq_label')} IS NULL"
-    files = reading_rows.groupBy("result_file", "src_file").agg(
+    files = reading_rows.groupBy(*FILE).agg(
         *named(edited=f"bool_or({bad_label}) FILTER (WHERE {_IS_MEASUREMENT})")
     )
-    status = f"CASE edited WHEN true THEN '{BAD_SEQUENCE}' WHEN false THEN '{LOADED}' ELSE '{EMPTY}' END"
-    return dedup_result_files(files).select("result_file", "src_file", *named(status=status))
+    status = f"CASE WHEN edited THEN '{BAD_SEQUENCE}' WHEN NOT edited THEN '{LOADED}' END"
+    return dedup_result_files(files).selectExpr(*FILE, f"coalesce({status}, '{EMPTY}') AS status")
 
 
 def type_readings(reading_rows: DataFrame) -> DataFrame:
@@ -68,16 +101,14 @@ def type_readings(reading_rows: DataFrame) -> DataFrame:
     return drop_delay_steps(reading_rows).withColumns(typed).select(*READING_COLUMNS)
 
 
-def clean_readings(reading_rows: DataFrame, result_files: DataFrame | None = None) -> DataFrame:
+def clean_readings(reading_rows: DataFrame, result_files: DataFrame | None = None) -> Readings:
     """Return the typed readings of the loaded files. Unreadable values stay, as nulls."""
     if result_files is None:
         result_files = screen_result_files(reading_rows)
-    file = ["result_file", "src_file"]
-    loaded = with_status(result_files, LOADED).select(*file)
-    return type_readings(lookup(reading_rows, loaded, file, "left_semi"))
+    return Readings(type_readings(reading_rows), with_status(result_files, LOADED))
 
 
-def step_usage(readings: DataFrame) -> DataFrame:
+def step_usage(readings: Readings) -> DataFrame:
     """Count the files and readings of each recipe step."""
-    per_file = readings.groupBy(*STEP, "result_file").count()
-    return per_file.groupBy(*STEP).agg(*named(n_files="count(*)", n_readings="sum(count)"))
+    per_file = readings.per_file(*STEP, n="count(*)").table()
+    return per_file.groupBy(*STEP).agg(*named(n_files="count(*)", n_readings="sum(n)"))

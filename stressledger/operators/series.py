@@ -175,15 +175,19 @@ def carry_forward(
     return _scan(_LATEST, rows, keys, order, values, hot)
 
 
-def row_ordinal(rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def row_ordinal(rows: DataFrame, order: Sequence[str], tally: DataFrame | None = None) -> DataFrame:
     """Sort rows by the `order` columns and number them from 0 in a first column, `row_index`.
 
     The rows are shuffled once. Ranges and their sizes come from earlier passes over the sort
-    columns alone; these read `like` if given, a cheaper table with the very same sort keys.
+    columns alone. If that is cheaper, pass a `tally` for them: a table of leading sort columns
+    with the number of rows that have these values, as `n_rows`.
     """
-    keys = (rows if like is None else like).select(*order)
-    ranges = _Ranges.of(keys, order)
-    sizes = dict(ranges.assign(keys).groupBy("_range").count().collect()) if ranges.count > 1 else {}
+    if tally is None:
+        tally = rows.selectExpr(*order, "1 AS n_rows")
+    ranges = _Ranges.of(tally, [name for name in order if name in tally.columns])
+    sizes = {}
+    if ranges.count > 1:
+        sizes = dict(ranges.assign(tally).groupBy("_range").sum("n_rows").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(ranges.count - 1)), initial=0)
     start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
     position = f"count(*) {_over(['_range'], order, _BEFORE_THIS_ROW)}"

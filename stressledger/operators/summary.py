@@ -21,8 +21,8 @@ from stressledger.operators.mapping import (
     matched_metrics,
     screen_mapped_files,
 )
+from stressledger.operators.readings import Readings
 from stressledger.operators.timeline import follow_pointers
-from stressledger.schemas import POINTER
 from stressledger.sources.scratch import materialize
 
 SUMMARY_COLUMNS = [
@@ -84,22 +84,22 @@ def standard_columns() -> dict[str, MetricColumn]:
     }
 
 
-def gather_metrics(mapped: DataFrame) -> DataFrame:
-    """Return one row per measured device, with `n_metrics` and `metrics`.
-
-    Mapped readings hold a metric once per device, so the item map bounds each group.
-    """
+def gather_metrics(mapped: Readings, metrics: Sequence[str]) -> Readings:
+    """Return one row per measured device with these `metrics`; `n_metrics` counts all it has."""
     entry = "struct(metric, struct(cond, value, meas))"
-    return (
-        mapped.withColumn("cond", pack_condition())
-        .groupBy(*POINTER)
-        .agg(*named(n_metrics="count(*)", metrics=f"map_from_entries(collect_list({entry}))"))
+    picks = [f"metric = {literal(metric)}" for metric in metrics] or ["false"]
+    entries = ", ".join(f"any_value(entry) FILTER (WHERE {pick})" for pick in picks)
+    packed = mapped.rows.withColumn("cond", pack_condition()).withColumn("entry", F.expr(entry))
+    return mapped.with_rows(packed).per_file(
+        "seq", n_metrics="count(*)", metrics=f"map_from_entries(array_compact(array({entries})))"
     )
 
 
-def summary_long(timeline: DataFrame, mapped: DataFrame) -> DataFrame:
+def summary_long(
+    timeline: DataFrame, mapped: Readings, metrics: Sequence[str] = tuple(STANDARD_METRICS.values())
+) -> DataFrame:
     """Attach metrics to every baseline and run. Unmeasured ones stay, with `n_metrics` 0."""
-    attached = follow_pointers(timeline, gather_metrics(mapped), "left")
+    attached = follow_pointers(timeline, gather_metrics(mapped, metrics), "left")
     return attached.withColumn("n_metrics", F.expr("coalesce(n_metrics, 0)"))
 
 
@@ -113,13 +113,13 @@ def standard_summary(long: DataFrame) -> DataFrame:
 class CheckedReadings:
     """Mapped readings, together with what has to be known before a summary is written."""
 
-    mapped: DataFrame
+    mapped: Readings
     metrics: list[str]
     duplicated_files: DataFrame
 
     @classmethod
     def of(
-        cls, readings: DataFrame, item_map: DataFrame, stop_on_duplicates: bool = False
+        cls, readings: Readings, item_map: DataFrame, stop_on_duplicates: bool = False
     ) -> "CheckedReadings":
         """Check for duplicates now, and either set their files aside or raise."""
         files = materialize(screen_mapped_files(readings, item_map))
@@ -127,3 +127,7 @@ class CheckedReadings:
         if stop_on_duplicates and not duplicated.isEmpty():
             raise DuplicateReadingsError(duplicated)
         return cls(map_readings(readings, item_map, files), matched_metrics(files), duplicated)
+
+    def summarize(self, timeline: DataFrame) -> DataFrame:
+        """Return the long summary with every matched metric."""
+        return summary_long(timeline, self.mapped, self.metrics)

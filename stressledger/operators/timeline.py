@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.operators.joins import lookup
+from stressledger.operators.readings import Readings
 from stressledger.schemas import ARRIVAL, CONDITION, IDENTITY, POINTER
 
 # Tickets in path order, with each baseline directly before its device's first run.
 TIMELINE_ORDER = [*ARRIVAL, "run_no"]
 
+COMPLETE_POINTER = "result_file IS NOT NULL AND seq IS NOT NULL"
+
 MEASUREMENT_COLUMNS = [
     "device_id", "run_no", "metric", "model", "lot", "wafer_id", "run_date",
     "cum_pulse_h", "cum_dc_min", "result_file", "seq", "recipe", "value", "reading",
@@ -44,16 +47,21 @@ def device_timeline(runs: DataFrame) -> DataFrame:
     return runs.withColumn("_baseline", sides).withColumns(columns).drop("_baseline", *sources)
 
 
-def follow_pointers(timeline: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    """Join timeline rows to a table keyed by result file and sequence number.
+def follow_pointers(timeline: DataFrame, readings: Readings, how: str = "inner") -> DataFrame:
+    """Join timeline rows to the rows of their result file and sequence number.
 
-    A pointer without a sequence number does not pick up an unlabelled sheet row.
+    Each pointer first learns which path counts for its file name, so the readings are shuffled
+    only once. A pointer without a sequence number does not pick up an unlabelled sheet row.
     """
-    return lookup(timeline, table.where("result_file IS NOT NULL AND seq IS NOT NULL"), POINTER, how)
+    rows, keys = readings.rows.withColumnRenamed("src_file", "_path"), POINTER
+    if readings.files is not None:
+        paths = readings.files.selectExpr("result_file", "src_file AS _path")
+        timeline, keys = lookup(timeline, paths, ["result_file"], how), [*POINTER, "_path"]
+    return lookup(timeline, rows, keys, how, where=COMPLETE_POINTER).drop("_path")
 
 
 def device_measurements(
-    timeline: DataFrame, mapped: DataFrame, conditions: bool = False
+    timeline: DataFrame, mapped: Readings, conditions: bool = False
 ) -> DataFrame:
     """Return one row per device, run and metric; `reading` is the value with leakage floored.
 

@@ -53,12 +53,13 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of every recipe step, as a basis for setting its limits."""
-    return distributions.approx_reading_quantiles(Archive(spark, data_dir).readings)
+    return distributions.approx_reading_quantiles(Archive(spark, data_dir).readings.table())
 
 
 def limit_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail every measured device by the limits recorded in its result file."""
-    return lifetimes.limit_verdicts(Archive(spark, data_dir).readings)
+    verdicts = lifetimes.limit_verdicts(Archive(spark, data_dir).readings)
+    return verdicts.table().where("seq IS NOT NULL").drop("src_file")
 
 
 def device_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stressledger.analysis.drift import drift_from_baseline
 from stressledger.analysis.lifetimes import device_lifetimes, timeline_verdicts, limit_verdicts
 from stressledger.operators.mapping import map_readings
-from stressledger.operators.readings import clean_readings, screen_result_files
+from stressledger.operators.readings import Readings, clean_readings, screen_result_files
 from stressledger.operators.runs import build_runs, has_hot_device
 from stressledger.operators.timeline import device_measurements, device_timeline
-from stressledger.sources.scratch import materialize
 from stressledger.sources.tables import read_source
 
 
@@ -51,15 +50,14 @@ class Archive:
 
     @cached_property
     def result_files(self) -> DataFrame:
-        """One row per result name. It is stored, as every pass over the readings joins it."""
-        return materialize(screen_result_files(self.reading_rows))
+        return screen_result_files(self.reading_rows)
 
     @cached_property
-    def readings(self) -> DataFrame:
+    def readings(self) -> Readings:
         return clean_readings(self.reading_rows, self.result_files)
 
     @cached_property
-    def mapped(self) -> DataFrame:
+    def mapped(self) -> Readings:
         return map_readings(self.readings, self.item_map)
 
     @cached_property

@@ -40,7 +40,7 @@ def folder_to_runs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def folder_to_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived workbook tree, and export and return its readings."""
     root = _restore(read_source(spark, data_dir, "workbooks"))
-    return folder.make_readings(spark, root, out_dir=out_dir).readings
+    return folder.make_readings(spark, root, out_dir=out_dir).readings.table()
 
 
 def folder_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stressledger.operators import mapping, runs
-from stressledger.operators.readings import quarantined_files
+from stressledger.operators import mapping, readings, runs
 from stressledger.operators.series import row_ordinal
 from stressledger.operators.timeline import TIMELINE_ORDER
 from stressledger.plans.archive import Archive
@@ -50,13 +49,14 @@ def device_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed `readings` of one file per name, and the `quarantined_files`."""
     archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
-    quarantined = quarantined_files(archive.result_files)
-    readings, _ = concurrently(
+    files = materialize(archive.result_files)
+    cleaned = readings.clean_readings(archive.reading_rows, files).table()
+    stored, _ = concurrently(
         spark,
-        lambda: write_table(archive.readings, f"{out}/readings"),
-        lambda: write_table(quarantined, f"{out}/quarantined_files"),
+        lambda: write_table(cleaned, f"{out}/readings"),
+        lambda: write_table(readings.quarantined_files(files), f"{out}/quarantined_files"),
     )
-    return readings
+    return stored
 
 
 def map_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def map_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     archive = Archive(spark, data_dir)
     files = materialize(mapping.screen_mapped_files(archive.readings, archive.item_map))
     write_table(mapping.duplicated_files(files), f"{out_dir or scratch_path(spark)}/duplicated_files")
-    return mapping.map_readings(archive.readings, archive.item_map, files)
+    return mapping.map_readings(archive.readings, archive.item_map, files).table().drop("src_file")
 
 
 def device_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

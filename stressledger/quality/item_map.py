@@ -7,12 +7,12 @@ from stressledger.functions.sql import named
 from stressledger.functions.text import ascii_lower, squeezed
 from stressledger.operators.joins import lookup, not_matching
 from stressledger.operators.mapping import filter_active_mappings, join_item_map
-from stressledger.operators.readings import step_usage
+from stressledger.operators.readings import Readings, step_usage
 from stressledger.schemas import STEP
 from stressledger.sources.scratch import materialize
 
 
-def unmapped_steps(readings: DataFrame, item_map: DataFrame) -> DataFrame:
+def unmapped_steps(readings: Readings, item_map: DataFrame) -> DataFrame:
     """List the measured steps that get no metric, with their volume and what the map lacks."""
     known = item_map.where("recipe IS NOT NULL")
     active = filter_active_mappings(known)
@@ -28,7 +28,7 @@ def unmapped_steps(readings: DataFrame, item_map: DataFrame) -> DataFrame:
     )
 
 
-def item_map_check(item_map: DataFrame, readings: DataFrame) -> DataFrame:
+def item_map_check(item_map: DataFrame, readings: Readings) -> DataFrame:
     """Count each mapping's copies, rival steps and readings, and flag names that differ in case.
 
     A mapping is `valid` if it can neither duplicate a reading nor be mistaken for another metric.
@@ -41,7 +41,7 @@ def item_map_check(item_map: DataFrame, readings: DataFrame) -> DataFrame:
     )
     rivals = mappings.groupBy("recipe", "metric").agg(*named(n_steps="count(*)"))
     spellings = mappings.groupBy("folded").agg(*named(case_clash="min(metric) <> max(metric)"))
-    usage = readings.groupBy(*STEP).agg(*named(n_readings="count(*)")).dropna()
+    usage = step_usage(readings).dropna()
     checked = lookup(lookup(mappings, rivals, ["recipe", "metric"]), spellings, ["folded"])
     return lookup(checked, usage, STEP, "left").selectExpr(
         *STEP, "metric", "n_copies", "n_steps", "case_clash",
@@ -50,7 +50,7 @@ def item_map_check(item_map: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def suggest_item_map(readings: DataFrame, item_map: DataFrame) -> DataFrame:
+def suggest_item_map(readings: Readings, item_map: DataFrame) -> DataFrame:
     """Propose a metric for each step of the recipes that the map does not know.
 
     Steps with the same item and first two biases measure the same thing. Each mapped recipe has
@@ -58,7 +58,7 @@ def suggest_item_map(readings: DataFrame, item_map: DataFrame) -> DataFrame:
     """
     described = [*STEP, "bias1", "bias2"]
     signature = F.array(*(squeezed(name) for name in ("item", "bias1", "bias2")))
-    steps = materialize(readings.select(*described).distinct()).withColumn("signature", signature)
+    steps = materialize(readings.distinct(*described)).withColumn("signature", signature)
     votes = (
         join_item_map(steps, item_map)
         .groupBy("signature", "metric")

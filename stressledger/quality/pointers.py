@@ -7,14 +7,14 @@ from stressledger.functions.text import name_stem
 from stressledger.operators.fuzzy import nearest_names
 from stressledger.operators.joins import lookup, not_matching
 from stressledger.operators.mapping import filter_active_mappings, screen_mapped_files
-from stressledger.operators.readings import BAD_SEQUENCE, LOADED, with_status
-from stressledger.operators.timeline import follow_pointers
-from stressledger.schemas import POINTER, STEP
+from stressledger.operators.readings import BAD_SEQUENCE, LOADED, Readings, with_status
+from stressledger.operators.timeline import COMPLETE_POINTER
+from stressledger.schemas import FILE, POINTER, STEP
 from stressledger.sources.scratch import materialize
 
 
 def pointer_reconciliation(
-    timeline: DataFrame, result_files: DataFrame, readings: DataFrame, item_map: DataFrame
+    timeline: DataFrame, result_files: DataFrame, readings: Readings, item_map: DataFrame
 ) -> DataFrame:
     """Tell for each baseline and run how far its pointer gets on the way to metrics.
 
@@ -24,14 +24,14 @@ def pointer_reconciliation(
     pointers = materialize(timeline.select("device_id", "run_no", *POINTER, "ticket_recipe"))
     claims = pointers.groupBy(*POINTER).agg(*named(n_devices="count(DISTINCT device_id)"))
     mapped_steps = filter_active_mappings(item_map).dropna().selectExpr(*STEP, "true AS mapped")
-    targets = (
-        lookup(readings, mapped_steps.distinct(), STEP, "left")
-        .groupBy(*POINTER)
-        .agg(*named(n_mapped="count(mapped)", one_recipe="min(recipe)", other_recipe="max(recipe)"))
+    flagged = readings.with_rows(lookup(readings.rows, mapped_steps.distinct(), STEP, "left"))
+    targets = flagged.per_file("seq", "recipe", n_mapped="count(mapped)").per_file(
+        "seq", n_mapped="sum(n_mapped)", one_recipe="min(recipe)", other_recipe="max(recipe)"
     )
-    files = lookup(result_files, screen_mapped_files(readings, item_map), ["result_file"], "left")
+    files = lookup(result_files, screen_mapped_files(readings, item_map), FILE, "left")
 
-    followed = follow_pointers(pointers, lookup(claims, targets, POINTER, "left"), "left")
+    claimed = lookup(claims, targets.table().drop("src_file"), POINTER, "left")
+    followed = lookup(pointers, claimed, POINTER, "left", where=COMPLETE_POINTER)
     status = f"""
         CASE WHEN result_file IS NULL OR seq IS NULL THEN 'no_pointer'
              WHEN status IS NULL THEN 'missing_file'
@@ -46,11 +46,11 @@ def pointer_reconciliation(
     )
 
 
-def orphan_measurements(timeline: DataFrame, readings: DataFrame) -> DataFrame:
+def orphan_measurements(timeline: DataFrame, readings: Readings) -> DataFrame:
     """List measured devices that nothing points at, and whether a ticket names their file."""
     claims = materialize(timeline.select(*POINTER).distinct())
     counts = {"n_readings": "count(*)", "n_values": "count(value)"}
-    orphans = not_matching(readings.groupBy(*POINTER).agg(*named(**counts)), claims, POINTER)
+    orphans = not_matching(readings.per_file("seq", **counts).table(), claims, POINTER)
     named_files = claims.groupBy("result_file").agg(*named(n_claims="count(*)"))
     return lookup(orphans, named_files, ["result_file"], "left").selectExpr(
         *POINTER, *counts, "n_claims IS NOT NULL AS file_named"

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from stressledger.functions.sql import named, struct_of
 from stressledger.operators.joins import lookup, matching, with_group_totals
-from stressledger.operators.mapping import duplicated_files, join_item_map, screen_mapped_files
+from stressledger.operators.mapping import join_item_map, screen_mapped_files
+from stressledger.operators.readings import Readings
 from stressledger.operators.series import carry_forward
-from stressledger.schemas import CONDITION, POINTER, STEP
+from stressledger.schemas import CONDITION, FILE, POINTER, STEP
+from stressledger.sources.scratch import materialize
 
-_FILE = ["result_file", "src_file"]
 _CONTENT = ["src_row", "src_col", "recipe", "seq_label", "step_no", "item", "value_text"]
 
 
@@ -19,7 +20,7 @@ def shadowed_result_files(reading_rows: DataFrame) -> DataFrame:
     file in both are compared with it cell by cell.
     """
     checksum = f"bit_xor(xxhash64({', '.join(_CONTENT)}))"
-    files = reading_rows.groupBy(*_FILE).agg(
+    files = reading_rows.groupBy(*FILE).agg(
         *named(n_readings="count(*)", checksum=checksum, saved_at="max(saved_at)")
     )
     first = "min(struct(src_file, n_readings, checksum, saved_at))"
@@ -28,13 +29,13 @@ def shadowed_result_files(reading_rows: DataFrame) -> DataFrame:
     looks_alike = "n_readings = kept.n_readings AND checksum = kept.checksum"
     alike = shadowed.where(looks_alike)
 
-    cells = reading_rows.select(*_FILE, *_CONTENT)
-    copies = matching(cells, alike, _FILE)
-    originals = matching(cells, alike.select("result_file", "kept.src_file"), _FILE)
+    cells = reading_rows.select(*FILE, *_CONTENT)
+    copies = matching(cells, alike, FILE)
+    originals = matching(cells, alike.select("result_file", "kept.src_file"), FILE)
     strays = lookup(copies, originals.drop("src_file"), ["result_file", *_CONTENT], "left_anti")
-    different = strays.groupBy(*_FILE).agg(*named(n_strays="count(*)"))
-    return lookup(shadowed, different, _FILE, "left").selectExpr(
-        *_FILE,
+    different = strays.groupBy(*FILE).agg(*named(n_strays="count(*)"))
+    return lookup(shadowed, different, FILE, "left").selectExpr(
+        *FILE,
         "kept.src_file AS kept_file",
         "n_readings",
         f"{looks_alike} AND n_strays IS NULL AS same_content",
@@ -42,10 +43,10 @@ def shadowed_result_files(reading_rows: DataFrame) -> DataFrame:
     )
 
 
-def find_duplicate_readings(readings: DataFrame, item_map: DataFrame) -> DataFrame:
+def find_duplicate_readings(readings: Readings, item_map: DataFrame) -> DataFrame:
     """List each metric that a file gives a device more than once, and what is to blame."""
-    suspects = duplicated_files(screen_mapped_files(readings, item_map))
-    pairs = join_item_map(lookup(readings, suspects, ["result_file"], "left_semi"), item_map)
+    suspects = materialize(screen_mapped_files(readings, item_map).where("duplicated"))
+    pairs = join_item_map(Readings(readings.rows, suspects).table(), item_map)
     cause = """CASE WHEN min(src_row) < max(src_row) THEN 'repeated_seq'
                     WHEN min(src_col) < max(src_col) THEN 'several_steps'
                     ELSE 'repeated_map_row' END"""

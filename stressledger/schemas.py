@@ -1,6 +1,7 @@
 """Declared schemas of the source and stored tables, and the column groups that key them."""
 
 ARRIVAL = ["src_file", "src_row"]
+FILE = ["result_file", "src_file"]
 POINTER = ["result_file", "seq"]
 STEP = ["recipe", "step_no", "item"]
 CONDITION = ["min_limit", "max_limit", "bias1", "bias2", "bias3", "bias4"]

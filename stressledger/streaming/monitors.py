@@ -26,8 +26,10 @@ class LiveLimitAlerts(LiveAggregate):
     key = ("src_file", "src_row")
 
     def prepare(self, reading_rows: DataFrame) -> DataFrame:
-        failures = apply_limits(_measured_values(reading_rows)).where("fails")
-        leftmost = "min_by(struct(seq_label, step_no, item, value), src_col)"
+        # Spark would copy the parsing of value and limits into a filter several times over.
+        failure = "explode(if(fails, array(struct(seq_label, step_no, item, value)), NULL))"
+        failures = apply_limits(_measured_values(reading_rows)).select("*", *named(failure=failure))
+        leftmost = "min_by(failure, src_col)"
         alerts = failures.groupBy(*self.key).agg(*named(n_failed="count(*)", leftmost=leftmost))
         return alerts.select(*self.key, "n_failed", "leftmost.*")
 
