@@ -58,7 +58,7 @@ def metric_correlations(mapped: Readings, metrics: Sequence[str]) -> DataFrame:
     the metrics bound, exist only on their way into the partial aggregate and are never shuffled.
     """
     if len(metrics) < 2:
-        return local_table(mapped.sparkSession, [], _CORRELATIONS)
+        return local_table(mapped.rows.sparkSession, [], _CORRELATIONS)
     slots = ", ".join(f"max(value) FILTER (WHERE metric = {literal(metric)})" for metric in metrics)
     devices = materialize(mapped.per_file("seq", slots=f"array({slots})").table())
     measured = ", ".join(f"slots[{j}] IS NOT NULL" for j in range(len(metrics)))

@@ -51,13 +51,13 @@ def pack_condition() -> Column:
 
 def limit_value(text: str) -> Column:
     """Read a limit such as "500nA" or "1.2 kV" in base units; other text sets no limit."""
-    prefixes = "".join(LIMIT_PREFIXES)
-    compact = f"replace({text}, ' ', '')"
-    number = f"double(trim(TRAILING '{prefixes}{LIMIT_UNITS}' FROM {compact}))"
-    prefix = f"right(trim(TRAILING '{LIMIT_UNITS}' FROM {compact}), 1)"
-    factors = " ".join(f"WHEN '{name}' THEN {factor}D" for name, factor in LIMIT_PREFIXES.items())
-    limit = rf"""CASE WHEN {compact} RLIKE r'^{DECIMAL_PATTERN}[{prefixes}]?[{LIMIT_UNITS}]?\z'
-                      THEN {number} * CASE {prefix} {factors} ELSE 1 END END"""
+    pattern = rf"^{DECIMAL_PATTERN}(?=[{''.join(LIMIT_PREFIXES)}]?[{LIMIT_UNITS}]?\z)"
+    number = f"double(regexp_substr(replace({text}, ' ', ''), r'{pattern}'))"
+    factors = " ".join(
+        f"WHEN contains({text}, '{prefix}') THEN {factor}D"
+        for prefix, factor in LIMIT_PREFIXES.items()
+    )
+    limit = f"{number} * CASE {factors} ELSE 1 END"
     return F.expr(f"nullif(nullif({limit}, double('inf')), double('-inf'))")
 
 

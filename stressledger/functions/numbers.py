@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # The forms that nearly all cells have. They are too short to overflow, so one match settles them.
-_PLAIN_DECIMAL = r"^-?[0-9]{1,99}+\.?+[0-9]*+(?:[eE][+-]?[0-9][0-9]?)?\z"
+_PLAIN_DECIMAL = r"^-?[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?[0-9][0-9]?)?\z"
 _PLAIN_INTEGER = r"^[0-9]{1,9}\z"
 
 

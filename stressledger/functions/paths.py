@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from stressledger.conventions import RESULT_EXTENSION, TICKET_NAME_TOKEN
 from stressledger.functions.sql import literal
 
-_DATED_PARENT = r"(?:^|/)(?!0000)([0-9]{8})[^/]*/[^/]*\z"
-
 
 def base_name(path: str) -> Column:
     """Return what follows the last slash."""
@@ -16,7 +14,10 @@ def base_name(path: str) -> Column:
 
 def folder_date(path: str) -> Column:
     """Return the yyyyMMdd date that the file's own folder starts with, or null."""
-    return F.expr(f"try_to_date(regexp_extract({path}, r'{_DATED_PARENT}', 1), 'yyyyMMdd')")
+    folder_and_name = f"substring_index({path}, '/', -2)"
+    return F.expr(f"""
+        CASE WHEN {folder_and_name} RLIKE '^(?!0000)[0-9]{{8}}[^/]*/'
+             THEN try_to_date(substring({folder_and_name}, 1, 8), 'yyyyMMdd') END""")
 
 
 def file_kind(path: str) -> Column:

@@ -12,14 +12,16 @@ from stressledger.sources.scratch import materialize
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
-    """Join rows to a table that has one or a few rows per key. Null keys match each other.
+    """Join rows to a table that has one or a few rows per key, and meets `where`.
 
-    Spark broadcasts the table if it finds it small enough. Beyond that, adaptive execution
-    splits the partitions of hot keys, but only where both sides are freshly shuffled and nothing
-    later relies on their partitioning. A table that was just grouped by the same keys would
-    defeat it; joining on the packed keys meets both conditions. `where` narrows the matches.
+    Null keys match each other. Spark broadcasts the table if it finds it small enough. Beyond
+    that, adaptive execution splits the partitions of hot keys, but only where both sides are
+    freshly shuffled and nothing later relies on their partitioning. An aggregation or another
+    join on the same keys next to this one would defeat it. Packing the keys into a struct that
+    is labelled for this join keeps its partitioning to itself.
     """
-    key = struct_of(keys)
+    label = "_".join([how, *table.columns]).replace("`", "")
+    key = struct_of([f"{keys[0]} AS `{label}`", *keys[1:]])
     packed = table.withColumn("_lookup_key", F.expr(key)).drop(*keys)
     return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 

@@ -20,6 +20,10 @@ class StoragePath:
         found = self._storage.globStatus(self._new_path(self._path, f"*/{file_name}")) or []
         return [status.getPath().getParent().getName() for status in found]
 
+    def create(self) -> None:
+        """Make sure that this folder exists."""
+        self._storage.mkdirs(self._path)
+
     def move_to(self, target: str) -> None:
         """Move this folder to a path that does not exist yet."""
         destination = self._new_path(target)
@@ -31,7 +35,7 @@ class StoragePath:
         """Create a new folder here that goes away when the application ends."""
         if self._storage.exists(self._path):
             raise FileExistsError(self.uri())
-        self._storage.mkdirs(self._path)
+        self.create()
         self._storage.deleteOnExit(self._path)
 
     def release_temporary(self) -> None:

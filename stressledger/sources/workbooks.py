@@ -48,7 +48,9 @@ def list_files(spark: SparkSession, root: str, task_entries: int = LISTING_TASK_
 
 def unpack_workbooks(workbooks: DataFrame, root: str) -> None:
     """Restore a table of workbooks to a folder tree."""
-    write = partial(file_tasks.write_files, StoragePath(workbooks.sparkSession, root).uri())
+    target = StoragePath(workbooks.sparkSession, root)
+    target.create()
+    write = partial(file_tasks.write_files, target.uri())
     written = workbooks.select("src_file", "file_bytes").mapInArrow(write, "src_file string")
     written.write.format("noop").mode("append").save()
 
