@@ -1,13 +1,13 @@
 """Which fresh devices will fail early, by logistic regression on planned stress and readings."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.functions.sql import named
 from stressledger.models.evaluation import ranking_quality
-from stressledger.models.features import FRESH_FEATURES, with_feature_vector
+from stressledger.models.features import FRESH_FEATURES, with_scaled_inputs
 from stressledger.sources.scratch import materialize
 
 # The ridge penalty weighs as much as this many devices, so it fades as the data grows.
@@ -38,7 +38,8 @@ def early_failure_classifier(
     if len(class_sizes) < 2:
         return devices.withColumn("risk", F.lit(0.5))
 
-    vectors = with_feature_vector(devices, FRESH_FEATURES, is_training)
+    scaled = with_scaled_inputs(devices, FRESH_FEATURES, is_training)
+    vectors = scaled.withColumn("features", array_to_vector("x"))
     training = vectors.where(is_training).selectExpr("features", "double(early_failure) AS label")
     model = LogisticRegression(regParam=_PRIOR_DEVICES / sum(class_sizes.values())).fit(training)
     # Rounding hides the last digits, which depend on the order in which tasks finish.

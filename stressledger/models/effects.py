@@ -7,13 +7,11 @@ lots, which grow with the data, are eliminated and the equations are solved for
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stressledger.functions.sql import literal, literals, named
+from stressledger.models.matrices import gram_matrix
 from stressledger.operators.joins import lookup
 from stressledger.sources.scratch import materialize
 from stressledger.sources.tables import local_table
@@ -37,9 +35,8 @@ def _solve_dense(cells: DataFrame, recipes: list[Row]) -> DataFrame:
         *named(counts="map_from_entries(collect_list((recipe, n)))", total="sum(total)", n="sum(n)")
     )
     entries = f"transform(array({literals(names)}), name -> double(coalesce(counts[name], 0)))"
-    scaled = F.expr(f"transform(array_append({entries}, total), entry -> entry / sqrt(n + 1))")
-    vectors = MLUtils.convertVectorColumnsFromML(lots.select(array_to_vector(scaled).alias("row")))
-    products = RowMatrix(vectors, numCols=len(names) + 1).computeGramianMatrix().toArray()
+    scaled = f"transform(array_append({entries}, total), entry -> entry / sqrt(n + 1))"
+    products = gram_matrix(lots, scaled, len(names) + 1)
     matrix = np.diag(np.add(counts, 1)) - products[:-1, :-1]
     effects = np.linalg.solve(matrix, np.subtract(totals, products[:-1, -1]))
     return local_table(cells.sparkSession, zip(names, effects), "recipe string, effect double")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +48,10 @@ def fresh_features(runs: DataFrame, measurements: DataFrame) -> DataFrame:
     return planned.join(fresh, "device_id", "left")
 
 
-def with_feature_vector(
+def with_scaled_inputs(
     devices: DataFrame, inputs: Sequence[str], learn_from: str = "true"
 ) -> DataFrame:
-    """Add `features`: the inputs standardised on the rows `learn_from`, with gaps at the mean."""
+    """Add the array `x`: the inputs standardised on the rows `learn_from`, gaps at the mean."""
     moments = ", ".join(f"(avg({name}), stddev_pop({name}))" for name in inputs)
     scales = devices.where(learn_from).selectExpr(f"array({moments})").first()[0]
     scaled = [
@@ -61,4 +60,4 @@ def with_feature_vector(
         else "0D"
         for name, (mean, deviation) in zip(inputs, scales)
     ]
-    return devices.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    return devices.withColumn("x", F.expr(f"array({', '.join(scaled)})"))

@@ -13,14 +13,14 @@ The forecast pools evidence at three stages:
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.analysis.lifetimes import device_outcomes
 from stressledger.functions.sql import named
 from stressledger.models.degradation import Acceleration
-from stressledger.models.features import FRESH_FEATURES, with_feature_vector
+from stressledger.models.features import FRESH_FEATURES, with_scaled_inputs
+from stressledger.models.life_regression import LifeRegression
 from stressledger.operators.joins import lookup
 from stressledger.session import concurrently
 from stressledger.sources.scratch import materialize
@@ -33,25 +33,23 @@ _INPUTS = [*FRESH_FEATURES, "log_pace"]
 _TELLING_RISE = 0.015
 _MAX_PACE = 4
 
-# With fewer failures per input the regression is skipped for a constant, pooled failure rate.
-_FAILURES_PER_INPUT = 3
-
 _MIN_FRAILTY_VARIANCE = 1e-6
 
 _QUANTILES = {"remaining_p10_h": 0.1, "remaining_p50_h": 0.5, "remaining_p90_h": 0.9}
 
 
 def _lives(checks: DataFrame) -> DataFrame:
-    """Return each device's `age`. A failure is dated halfway between the last two checks."""
+    """Return each device's lifetime, with the hours up to which it is known to be good."""
     ended = device_outcomes(checks).where("ending IS NOT NULL").selectExpr(
         "device_id", "model", *_WAFER, "ending.failed", "ending.hours", "ending.run_no end_run_no"
     )
     failures = ended.where("failed").select("device_id", "end_run_no")
     passed = checks.where("verdict = 'pass'")
     good_checks = lookup(passed, failures, ["device_id"], where="run_no < end_run_no")
-    last_good = good_checks.groupBy("device_id").agg(*named(good_until="max(hours)"))
-    age = "if(failed, (least(good_until, hours) + hours) / 2, hours)"
-    return ended.join(last_good, "device_id", "left").withColumn("age", F.expr(age))
+    last_good = good_checks.groupBy("device_id").agg(*named(last_good="max(hours)"))
+    # A failure right after a run of no length still needs an interval to lie in.
+    good_until = F.expr("if(failed, least(last_good, 0.99 * hours), hours)")
+    return ended.join(last_good, "device_id", "left").withColumn("good_until", good_until)
 
 
 def _own_pace(points: DataFrame, lives: DataFrame) -> DataFrame:
@@ -81,19 +79,6 @@ def _pool_pace(devices: DataFrame) -> DataFrame:
     return lookup(devices, wafers, _WAFER).withColumn("log_pace", pooled)
 
 
-def _fit_life(devices: DataFrame) -> tuple[DataFrame, float]:
-    """Add each device's Weibull `scale_h`, and return the common shape with it."""
-    n_failed, varied, exposure = devices.selectExpr(
-        "count_if(failed)", "stddev_pop(age) FILTER (WHERE failed) > 0", "coalesce(sum(age), 1)"
-    ).first()
-    if n_failed < _FAILURES_PER_INPUT * len(_INPUTS) or not varied:
-        return devices.withColumn("scale_h", F.lit(exposure / (n_failed + 0.5))), 1.0
-    vectors = with_feature_vector(devices, _INPUTS).withColumn("seen", F.expr("double(failed)"))
-    regression = AFTSurvivalRegression(labelCol="age", censorCol="seen", predictionCol="scale_h")
-    model = regression.fit(vectors)
-    return model.transform(vectors).drop("features", "seen"), 1 / model.scale
-
-
 def _with_frailty(devices: DataFrame, group: Sequence[str]) -> DataFrame:
     """Update `hazard_factor`, and its squared relative `doubt`, from each group's own failures."""
     failures = named(seen="count_if(failed)", due="sum(hazard * hazard_factor)")
@@ -108,8 +93,10 @@ def _with_frailty(devices: DataFrame, group: Sequence[str]) -> DataFrame:
     return lookup(devices, groups, group).withColumns(updates).drop("seen", "due")
 
 
-def _survivors(checks: DataFrame, features: DataFrame, points: DataFrame) -> DataFrame:
-    """Fit all three stages, and return the survivors with the parameters of their lives."""
+def _survivors(
+    checks: DataFrame, features: DataFrame, points: DataFrame
+) -> tuple[DataFrame, LifeRegression]:
+    """Fit all three stages, and return the survivors with their own parameters."""
     lives, features, points = concurrently(
         checks.sparkSession,
         lambda: materialize(_lives(checks)),
@@ -118,22 +105,21 @@ def _survivors(checks: DataFrame, features: DataFrame, points: DataFrame) -> Dat
     )
     paced = lives.join(features, "device_id").join(_own_pace(points, lives), "device_id", "left")
     pooled = _pool_pace(materialize(paced.fillna(0, ["own_pace", "trust"])))
-    devices, shape = _fit_life(materialize(pooled))
-    untouched = named(
-        shape=f"{shape}D", hazard=f"pow(age / scale_h, {shape}D)", hazard_factor="1D", doubt="0D"
-    )
-    devices = _with_frailty(_with_frailty(devices.select("*", *untouched), _LOT), _WAFER)
-    return devices.where("NOT failed")
+    devices = with_scaled_inputs(materialize(pooled), _INPUTS)
+    life = LifeRegression.fit(devices, len(_INPUTS))
+    endured = f"({life.hazard_sql('good_until')} + {life.hazard_sql('hours')}) / 2"
+    devices = devices.select("*", *named(hazard=endured, hazard_factor="1D", doubt="0D"))
+    return _with_frailty(_with_frailty(devices, _LOT), _WAFER).where("NOT failed"), life
 
 
-def _risk_until(hours: str) -> str:
-    added_hazard = f"hazard_factor * (pow(({hours}) / scale_h, shape) - hazard)"
+def _risk_until(life: LifeRegression, hours: str) -> str:
+    added_hazard = f"hazard_factor * ({life.hazard_sql(hours)} - hazard)"
     return f"-expm1(-log1p(doubt * {added_hazard}) / doubt)"
 
 
-def _hours_until(risk: float) -> str:
+def _hours_until(life: LifeRegression, risk: float) -> str:
     added_hazard = f"expm1(-doubt * log1p(-{risk}D)) / (doubt * hazard_factor)"
-    return f"scale_h * pow(hazard + {added_hazard}, 1 / shape) - hours"
+    return f"hours * expm1(log1p(try_divide({added_hazard}, hazard)) / {life.shape}D)"
 
 
 def remaining_life_forecast(
@@ -145,13 +131,14 @@ def remaining_life_forecast(
     the `drift_pace` and `hazard_factor` (1 is typical), the further hours by which the device
     fails with 10%, 50% and 90% probability, and its `risk` of failing within `horizon_h` more.
     """
-    return _survivors(checks, features, points).select(
+    survivors, life = _survivors(checks, features, points)
+    return survivors.select(
         "device_id", "model", *_WAFER, "hours",
         *named(
             drift_pace="exp(log_pace)",
             hazard_factor="hazard_factor",
-            **{name: _hours_until(risk) for name, risk in _QUANTILES.items()},
-            risk=_risk_until(f"hours + {horizon_h}"),
+            **{name: _hours_until(life, risk) for name, risk in _QUANTILES.items()},
+            risk=_risk_until(life, f"hours + {horizon_h}"),
         ),
     )
 
@@ -166,6 +153,7 @@ def backtest_forecast(
     """
     later = checks.where(f"hours > {known_hours} AND verdict IN ('pass', 'fail')")
     next_checks = later.groupBy("device_id").agg(*named(next="min(struct(run_no, hours, verdict))"))
-    survivors = _survivors(checks.where(f"hours <= {known_hours}"), features, points)
-    outcome = named(hours="next.hours", risk=_risk_until("next.hours"), failed="next.verdict = 'fail'")
+    survivors, life = _survivors(checks.where(f"hours <= {known_hours}"), features, points)
+    risk = _risk_until(life, "next.hours")
+    outcome = named(hours="next.hours", risk=risk, failed="next.verdict = 'fail'")
     return survivors.join(next_checks, "device_id").select("device_id", *outcome)
