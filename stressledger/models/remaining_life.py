@@ -22,7 +22,6 @@ from stressledger.models.degradation import Acceleration
 from stressledger.models.features import FRESH_FEATURES, with_scaled_inputs
 from stressledger.models.life_regression import LifeRegression
 from stressledger.operators.joins import lookup
-from stressledger.session import concurrently
 from stressledger.sources.scratch import materialize
 
 _LOT = ["lot"]
@@ -97,12 +96,7 @@ def _survivors(
     checks: DataFrame, features: DataFrame, points: DataFrame
 ) -> tuple[DataFrame, LifeRegression]:
     """Fit all three stages, and return the survivors with their own parameters."""
-    lives, features, points = concurrently(
-        checks.sparkSession,
-        lambda: materialize(_lives(checks)),
-        lambda: materialize(features),
-        lambda: materialize(points),
-    )
+    lives = materialize(_lives(checks))
     paced = lives.join(features, "device_id").join(_own_pace(points, lives), "device_id", "left")
     pooled = _pool_pace(materialize(paced.fillna(0, ["own_pace", "trust"])))
     devices = with_scaled_inputs(materialize(pooled), _INPUTS)
@@ -127,9 +121,10 @@ def remaining_life_forecast(
 ) -> DataFrame:
     """Forecast each surviving device, assuming that its stress goes on as in its first run.
 
-    Takes `timeline_verdicts`, `fresh_features` and `stress_points`. Returns the `hours` so far,
-    the `drift_pace` and `hazard_factor` (1 is typical), the further hours by which the device
-    fails with 10%, 50% and 90% probability, and its `risk` of failing within `horizon_h` more.
+    Takes `timeline_verdicts`, `fresh_features` and `stress_points`, best as stored tables.
+    Returns the `hours` so far, the `drift_pace` and `hazard_factor` (1 is typical), the further
+    hours by which the device fails with 10%, 50% and 90% probability, and its `risk` of failing
+    within `horizon_h` more.
     """
     survivors, life = _survivors(checks, features, points)
     return survivors.select(

@@ -24,6 +24,9 @@ from stressledger.sources.scratch import materialize
 SMALL_GROUP_ROWS = 10_000
 LARGE_GROUP_ROWS = 2_000_000
 
+# No range is made smaller than this.
+MIN_RANGE_ROWS = 1_500
+
 _PROBE_BUCKETS_PER_TASK = 16
 _SAMPLES_PER_RANGE = 50
 
@@ -54,23 +57,24 @@ class _Ranges:
     """Cuts through a sort order. They are constants, so a recomputed row keeps its range."""
 
     sort_key: str
-    cuts: Column | None
+    cuts: Column
     count: int
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "_Ranges":
         """Choose up to one range per shuffle partition, from a sample of bounded size."""
-        sort_key = struct_of(order)
-        n_rows = rows.count()
-        count = min(ceil(n_rows / SMALL_GROUP_ROWS), shuffle_partitions(rows.sparkSession))
-        if count <= 1:
-            return cls(sort_key, None, 1)
-        keys = rows.selectExpr(f"{sort_key} AS key")
-        sample = keys.sample(min(1.0, count * _SAMPLES_PER_RANGE / n_rows), seed=0)
+        keys = rows.selectExpr(f"{struct_of(order)} AS key")
+        n_rows = max(1, keys.count())
+        count = max(2, min(ceil(n_rows / MIN_RANGE_ROWS), shuffle_partitions(rows.sparkSession)))
         spaced = f"transform(sequence(1L, {count - 1}), i -> get(s, int(i * size(s) DIV {count})))"
-        cuts = sample.agg(*named(s="sort_array(collect_list(key))")).select(F.to_json(F.expr(spaced)))
-        parsed = F.from_json(F.lit(cuts.first()[0]), ArrayType(keys.schema["key"].dataType))
-        return cls(sort_key, F.sort_array(parsed), count)
+        (cuts,) = (
+            keys.sample(min(1.0, count * _SAMPLES_PER_RANGE / n_rows), seed=0)
+            .agg(*named(s="sort_array(collect_list(key))"))
+            .selectExpr(f"to_json({spaced})")
+            .first()
+        )
+        parsed = F.from_json(F.lit(cuts), ArrayType(keys.schema["key"].dataType))
+        return cls(struct_of(order), F.sort_array(parsed), count)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_range`, the number of cuts at or before each row, by binary search."""
@@ -185,9 +189,7 @@ def row_ordinal(rows: DataFrame, order: Sequence[str], tally: DataFrame | None =
     if tally is None:
         tally = rows.selectExpr(*order, "1 AS n_rows")
     ranges = _Ranges.of(tally, [name for name in order if name in tally.columns])
-    sizes = {}
-    if ranges.count > 1:
-        sizes = dict(ranges.assign(tally).groupBy("_range").sum("n_rows").collect())
+    sizes = dict(ranges.assign(tally).groupBy("_range").sum("n_rows").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(ranges.count - 1)), initial=0)
     start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
     position = f"count(*) {_over(['_range'], order, _BEFORE_THIS_ROW)}"

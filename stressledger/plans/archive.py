@@ -1,6 +1,6 @@
 """The source tables of a data folder and the datasets that many jobs derive from them."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from stressledger.operators.mapping import map_readings
 from stressledger.operators.readings import Readings, clean_readings, screen_result_files
 from stressledger.operators.runs import build_runs, has_hot_device
 from stressledger.operators.timeline import device_measurements, device_timeline
+from stressledger.session import concurrently
+from stressledger.sources.scratch import materialize
 from stressledger.sources.tables import read_source
 
 
@@ -23,6 +25,15 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
 
+    def storing(self, *datasets: str) -> "Archive":
+        """Compute these datasets now and once, for a job that builds on them several times."""
+
+        def store(name: str) -> None:
+            setattr(self, name, materialize(getattr(self, name)))
+
+        concurrently(self.spark, *(partial(store, name) for name in datasets))
+        return self
+
     @cached_property
     def tickets(self) -> DataFrame:
         return self.table("ticket_rows")

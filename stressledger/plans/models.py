@@ -13,10 +13,16 @@ from stressledger.models import (
 )
 from stressledger.models.features import fresh_features
 from stressledger.plans.archive import Archive
+from stressledger.session import concurrently
 from stressledger.sources.scratch import materialize, scratch_path
 from stressledger.sources.tables import write_table
 
 
+def _stored_archive(spark: SparkSession, data_dir: str) -> Archive:
+    """For models that draw on both the lifetimes and the measurements."""
+    return Archive(spark, data_dir).storing("runs", "result_files")
+
+
 def weibull_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a life distribution per model, and give the hours by which a tenth of it fails."""
     return weibull.weibull_life_fit(Archive(spark, data_dir).lifetimes)
@@ -47,7 +53,7 @@ def early_failure_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Predict which devices fail within 500 hours, and write the `held_out_quality` of that."""
-    archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
+    archive, out = _stored_archive(spark, data_dir), out_dir or scratch_path(spark)
     features = fresh_features(archive.runs, archive.measurements)
     predictions = early_failure.early_failure_classifier(archive.lifetimes, features)
     write_table(early_failure.held_out_quality(predictions), f"{out}/held_out_quality")
@@ -58,26 +64,29 @@ def failure_mode_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Sort failed devices into three failure modes, and write the `mode_centres` with sizes."""
-    archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
+    archive, out = _stored_archive(spark, data_dir), out_dir or scratch_path(spark)
     signatures = failure_modes.failure_signatures(archive.lifetimes, archive.drift)
     clustered = failure_modes.failure_mode_clusters(signatures)
     write_table(failure_modes.mode_centres(clustered), f"{out}/mode_centres")
     return clustered
 
 
-def _forecast_inputs(archive: Archive) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        materialize(archive.checks),
-        fresh_features(archive.runs, archive.measurements),
-        degradation.stress_points(archive.drift, archive.runs),
+def _forecast_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    archive = _stored_archive(spark, data_dir)
+    checks, measurements, drift = archive.checks, archive.measurements, archive.drift
+    return concurrently(
+        spark,
+        lambda: materialize(checks),
+        lambda: materialize(fresh_features(archive.runs, measurements)),
+        lambda: materialize(degradation.stress_points(drift, archive.runs)),
     )
 
 
 def remaining_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each surviving device's remaining stress hours, with a 10% to 90% range."""
-    return remaining_life.remaining_life_forecast(*_forecast_inputs(Archive(spark, data_dir)))
+    return remaining_life.remaining_life_forecast(*_forecast_inputs(spark, data_dir))
 
 
 def remaining_life_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo the life forecast as it stood at 200 stress hours, and show what happened next."""
-    return remaining_life.backtest_forecast(*_forecast_inputs(Archive(spark, data_dir)))
+    return remaining_life.backtest_forecast(*_forecast_inputs(spark, data_dir))

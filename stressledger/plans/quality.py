@@ -14,7 +14,7 @@ from stressledger.sources.tables import write_table
 
 def audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return `audit`: everything on the share that an operator has to fix."""
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir).storing("result_files")
     undated = scan_file_catalog(archive.table("share_files")).where("decision = 'undated'")
     duplicated = duplicated_files(screen_mapped_files(archive.readings, archive.item_map))
     findings = audit.all_findings(
@@ -65,7 +65,7 @@ def condition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pointer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for every baseline and run why it has or lacks metrics."""
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir).storing("result_files")
     return pointers.pointer_reconciliation(
         archive.timeline, archive.result_files, archive.readings, archive.item_map
     )

@@ -11,6 +11,10 @@ class StoragePath:
         self._path = self._new_path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """Return the full path with its scheme, as Spark reports the paths of files."""
+        return self._storage.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """Return the full URI, with scheme and percent-encoding."""
         return self._storage.makeQualified(self._path).toUri().toASCIIString()

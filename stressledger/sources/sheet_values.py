@@ -11,7 +11,6 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import cache
 from xml.etree import ElementTree
 
 # Text and number of the cells that hold a value, by row and column, both counted from 1.
@@ -72,9 +71,11 @@ def _text(holder: ElementTree.Element) -> str:
     return _ESCAPED_ASCII.sub(lambda match: chr(int(match[1], 16)), joined)
 
 
-@cache
 def _column_number(letters: str) -> int:
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

@@ -21,6 +21,20 @@ def landing_stream(
     return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 
+def folder_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the result files that appear under a folder, as `src_file` and `file_bytes`.
+
+    Spark's file source reads each path once, and does not see empty files or names that start
+    with "_" or ".". Where those matter, deliver the workbooks through `landing_stream`.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(
+        root, "binaryFile", schema, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]"
+    )
+    after_root = len(f"{StoragePath(spark, root).qualified().rstrip('/')}/") + 1
+    return files.selectExpr(f"substring(path, {after_root}) AS src_file", "content AS file_bytes")
+
+
 def _periods(tables: Sequence[DataFrame], count: int) -> list[str]:
     """Divide all time into conditions on `saved_at`, cutting the tables' span into equal parts."""
     times = reduce(DataFrame.union, (table.select("saved_at") for table in tables))

@@ -48,8 +48,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_groups_are_hot(monkeypatch) -> None:
-    """Make a few dozen rows enough to take the path for hot groups."""
-    monkeypatch.setattr(series, "SMALL_GROUP_ROWS", 5)
+    """Make a handful of rows enough to take the path for hot groups."""
+    for threshold in ("SMALL_GROUP_ROWS", "LARGE_GROUP_ROWS", "MIN_RANGE_ROWS"):
+        monkeypatch.setattr(series, threshold, 2)
 
 
 @pytest.fixture

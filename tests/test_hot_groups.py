@@ -101,7 +101,5 @@ def test_every_lookup_on_a_hot_key_is_split_without_a_broadcast(spark, configure
     "run_continuity_check", "drift_from_baseline", "condition_changes", "metric_correlations",
     "baseline_outliers", "survival_curves", "rack_occupancy",
 ])
-def test_jobs_are_unchanged_when_every_group_is_split(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(series, "SMALL_GROUP_ROWS", 2)
-    monkeypatch.setattr(series, "LARGE_GROUP_ROWS", 2)
+def test_jobs_are_unchanged_when_every_group_is_split(spark, odd_dir, tiny_groups_are_hot, job):
     assert_same_rows(jobs()[job](spark, odd_dir), defined_result(job, odd_dir))

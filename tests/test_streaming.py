@@ -8,9 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from stressledger.plans import ingest, streams
 from stressledger.schemas import CONDITION
+from stressledger.streaming.feeds import folder_stream
 from stressledger.streaming.ledger import LiveLedger
 from stressledger.streaming.readings import LiveReadings
-from tests.builders import SAVED_AT, rows_of, write_data_folder
+from tests.builders import (
+    SAVED_AT,
+    result_sheet,
+    result_workbook,
+    rows_of,
+    write_data_folder,
+    write_tree,
+)
 from tests.comparison import assert_same_rows, defined_result
 from tests.odd_lab import odd_tables
 from tests.stops import stop_once_at
@@ -62,6 +70,20 @@ def test_earlier_paths_displace_loaded_workbooks(spark, run_with_a_stop, scatter
     assert {("0/f5_2.XLS", "unreadable_file"), ("0/f5_4.XLS", "no_header_marker")} <= {*quarantined}
 
 
+def test_a_watched_folder_is_loaded_as_files_appear(spark, tmp_path):
+    job = LiveReadings(spark, str(tmp_path / "store"))
+
+    def after_saving(path: str, value: float) -> list[tuple]:
+        content = result_workbook(result_sheet("R1", [{"step_no": 1}], [[1, value]]))
+        root = write_tree(tmp_path / "共有 50%", {path: content})
+        job.start(folder_stream(spark, root)).awaitTermination()
+        return rows_of(job.read(), "src_file", "value")
+
+    assert after_saving("b 100%/x.XLS", 1.5) == [("b 100%/x.XLS", 1.5)]
+    assert after_saving("c/x.XLS", 2.5) == [("b 100%/x.XLS", 1.5)]
+    assert after_saving("a/再測定/x.XLS", 3.5) == [("a/再測定/x.XLS", 3.5)]
+
+
 def test_an_aggregate_stopped_after_its_write_keeps_counting(spark, scattered_dir, tmp_path, monkeypatch):
     apply, stops = streams.LiveTesterHealth.apply, [1]
 
