@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stressledger.functions.metrics import limit_value, scale_resistance
 from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
 from stressledger.operators.quantiles import exact_quantiles
@@ -16,25 +17,50 @@ def _fresh_values(measurements: DataFrame) -> DataFrame:
     return measurements.where("run_no = 0 AND value IS NOT NULL")
 
 
+def _robust_spreads(fresh: DataFrame, group: list[str], min_devices: int) -> DataFrame:
+    """Give `n`, `median` and `robust_sd` for the groups that are large enough and show spread.
+
+    Quartiles are used because a few broken devices would inflate a standard deviation.
+    """
+    return (
+        exact_quantiles(fresh, group, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        .where(f"n >= {min_devices} AND q1 <> q3")
+        .selectExpr(*group, "n", "median", f"(q3 - q1) / {_QUARTILE_RANGE}D AS robust_sd")
+    )
+
+
 def baseline_outliers(
     measurements: DataFrame, max_score: float = 6, min_devices: int = 20
 ) -> DataFrame:
-    """List fresh values that lie more than `max_score` robust deviations from their lot's median.
-
-    Median and quartiles are used because the outliers themselves would inflate a mean and a
-    standard deviation. Lots that are too small or show no spread are not screened.
-    """
+    """List fresh values more than `max_score` robust deviations from their lot's median."""
     group = ["lot", "metric"]
     fresh = materialize(_fresh_values(measurements).select("device_id", "metric", "lot", "value"))
-    spreads = (
-        exact_quantiles(fresh, group, "value", {"q1": 0.25, "lot_median": 0.5, "q3": 0.75})
-        .where(f"n >= {min_devices} AND q1 <> q3")
-        .selectExpr(*group, "lot_median", f"(q3 - q1) / {_QUARTILE_RANGE}D AS robust_sd")
+    spreads = _robust_spreads(fresh, group, min_devices).selectExpr(
+        *group, "median AS lot_median", "robust_sd"
     )
     score = "try_divide(value - lot_median, robust_sd) AS score"
     return lookup(fresh, spreads, group).selectExpr("*", score).where(f"abs(score) > {max_score}")
 
 
+def limit_margins(measurements: DataFrame, min_devices: int = 20) -> DataFrame:
+    """Tell how much room each test limit leaves a model's fresh devices, as a capability index.
+
+    `cpk` is the distance from the median to the nearer limit, in threes of robust deviations.
+    Near 1 the limit rejects sound devices; far above it, a device can degrade a long way and
+    still pass. The measurements must carry their conditions.
+    """
+    limits = {"low_limit": limit_value("min_limit"), "high_limit": limit_value("max_limit")}
+    group = ["model", "metric", "min_limit", "max_limit"]
+    fresh = materialize(_fresh_values(measurements).select(*group, "value"))
+    cpk = "try_divide(least(high_limit - median, median - low_limit), 3 * robust_sd) AS cpk"
+    return (
+        _robust_spreads(fresh, group, min_devices)
+        .withColumns(limits)
+        .withColumns({name: scale_resistance("metric", name) for name in limits})
+        .selectExpr(*group, "n AS n_devices", "median", "robust_sd", cpk)
+    )
+
+
 def baseline_control_chart(measurements: DataFrame, history_weeks: int = 8) -> DataFrame:
     """Compare each week's median fresh value with those of the weeks before, at three sigma."""
     week = ["model", "metric", "week_start"]

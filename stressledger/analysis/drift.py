@@ -21,9 +21,11 @@ CHECKPOINT_HOURS = (24, 168, 500, 1000)
 def drift_from_baseline(measurements: DataFrame, hot: bool | None = None) -> DataFrame:
     """Relate each reading after stress to the device's baseline and to its previous reading."""
     earlier = {"baseline": "if(run_no = 0, reading, NULL)", "previous": "struct(run_no, reading)"}
-    series = carry_forward(measurements.where("reading IS NOT NULL"), SERIES, ["run_no"], earlier, hot)
+    measured = measurements.where("reading IS NOT NULL")
+    series = carry_forward(measured, SERIES, ["run_no"], earlier, hot)
     return series.where("run_no > 0").select(
-        "device_id", "run_no", "metric", "model", "cum_pulse_h", "cum_dc_min", "reading", "baseline",
+        "device_id", "run_no", "metric", "model", "cum_pulse_h", "cum_dc_min",
+        "reading", "baseline",
         *named(
             ratio="try_divide(reading, baseline)",
             previous_run_no="previous.run_no",
@@ -40,7 +42,6 @@ def checkpoint_values(
     One aggregation finds the nearest point on either side of every checkpoint, so no series is
     sorted or gathered. Of several readings at equal hours, that of the latest run counts.
     """
-    points = measurements.withColumn("hours", stress_hours("cum_pulse_h")).where("reading IS NOT NULL")
     brackets = ", ".join(
         f"""struct({at} AS checkpoint_h,
                    max(struct(hours, run_no, reading)) FILTER (WHERE hours <= {at}) AS below,
@@ -50,7 +51,9 @@ def checkpoint_values(
     share = "(checkpoint_h - below.hours) / (above.hours - below.hours)"
     between = f"below.reading + (above.reading - below.reading) * {share}"
     return (
-        points.groupBy(*SERIES)
+        measurements.where("reading IS NOT NULL")
+        .withColumn("hours", stress_hours("cum_pulse_h"))
+        .groupBy(*SERIES)
         .agg(*named(brackets=f"array({brackets})"))
         .selectExpr(*SERIES, "inline(brackets)")
         .where("below IS NOT NULL AND above IS NOT NULL")
@@ -72,9 +75,8 @@ def split_comparison(drift: DataFrame, runs: DataFrame) -> DataFrame:
     levels = runs.select(*run, "wafer_id", "level_no").dropna()
     ratios = materialize(lookup(drift, levels, run).select(*experiment, "level_no", "ratio"))
     by_level = exact_quantiles(ratios, [*experiment, "level_no"], "ratio", {"median_ratio": 0.5})
-    compared = with_group_totals(
-        by_level, experiment, control_level="min(level_no)", control="min_by(median_ratio, level_no)"
-    )
+    control = {"control_level": "min(level_no)", "control": "min_by(median_ratio, level_no)"}
+    compared = with_group_totals(by_level, experiment, **control)
     return compared.selectExpr(
         "wafer_id", "level_no", "run_no", "metric", "n AS n_devices", "mean AS mean_ratio",
         "median_ratio", "control_level", "try_divide(median_ratio, control) AS vs_control",
@@ -84,8 +86,8 @@ def split_comparison(drift: DataFrame, runs: DataFrame) -> DataFrame:
 def top_drifting_devices(drift: DataFrame, k: int = 10) -> DataFrame:
     """Rank the `k` devices per model and metric whose latest ratio lies furthest from 1."""
     latest = top_rows(drift.where("ratio IS NOT NULL"), SERIES, ["run_no DESC"], 1).drop("rank")
-    ranked = top_rows(latest, ["model", "metric"], ["round(abs(ratio - 1), 9) DESC", "device_id"], k)
-    return ranked.selectExpr(
+    furthest_first = ["round(abs(ratio - 1), 9) DESC", "device_id"]
+    return top_rows(latest, ["model", "metric"], furthest_first, k).selectExpr(
         "model", "metric", "rank AS drift_rank", "device_id", "run_no", "cum_pulse_h", "ratio"
     )
 

@@ -1,5 +1,7 @@
 """Pass and fail verdicts from the tester's own limits, and the lifetimes that follow from them."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from stressledger.functions.metrics import abs_leakage, breaks_limits, limit_value
@@ -50,7 +52,8 @@ def timeline_verdicts(timeline: DataFrame, verdicts: Readings) -> DataFrame:
     """Add `verdict`, `failed_item` and the stress `hours` so far to every baseline and run."""
     checks = follow_pointers(timeline, verdicts, "left")
     return checks.withColumn("hours", stress_hours("cum_pulse_h")).select(
-        "device_id", "run_no", "model", "lot", "wafer_id", "timer_h", "hours", "verdict", "failed_item"
+        "device_id", "run_no", "model", "lot", "wafer_id", "timer_h",
+        "hours", "verdict", "failed_item",
     )
 
 
@@ -64,7 +67,7 @@ def device_outcomes(checks: DataFrame) -> DataFrame:
     check = "struct(run_no, hours, failed_item, verdict = 'fail' AS failed)"
     folded = checks.groupBy("device_id").agg(
         *named(
-            fresh="any_value(struct(model, lot, wafer_id, verdict), true) FILTER (WHERE run_no = 0)",
+            fresh="any_value(struct(model, lot, wafer_id, verdict)) FILTER (WHERE run_no = 0)",
             first_fail=f"min({check}) FILTER (WHERE {stressed} AND verdict = 'fail')",
             last_pass=f"max({check}) FILTER (WHERE {stressed} AND verdict = 'pass')",
             n_runs="count_if(run_no > 0)",
@@ -85,22 +88,24 @@ def device_lifetimes(checks: DataFrame) -> DataFrame:
 
 def survival_curves(lifetimes: DataFrame) -> DataFrame:
     """Return the Kaplan-Meier estimate of each model at every time at which a device ended."""
-    steps = materialize(
-        lifetimes.groupBy("model", "hours").agg(
-            *named(n_failed="count_if(failed)", n_censored="count_if(NOT failed)", countdown="-hours")
-        )
-    )
+    endings = named(n_failed="count_if(failed)", n_censored="count_if(NOT failed)")
+    steps = materialize(lifetimes.groupBy("model", "hours").agg(*endings))
     hot = has_hot_group(steps, ["model"])
-    at_risk = running_sums(steps, ["model"], ["countdown"], {"n_at_risk": "n_failed + n_censored"}, hot)
+    ending_later = {"n_at_risk": "n_failed + n_censored"}
+    at_risk = running_sums(
+        steps.selectExpr("*", "-hours AS countdown"), ["model"], ["countdown"], ending_later, hot
+    )
     log_factor = "if(n_failed = n_at_risk, double('-inf'), log1p(-n_failed / n_at_risk))"
-    return running_sums(at_risk, ["model"], ["hours"], {"log_survival": log_factor}, hot).selectExpr(
+    curves = running_sums(at_risk, ["model"], ["hours"], {"log_survival": log_factor}, hot)
+    return curves.selectExpr(
         "model", "hours", "n_at_risk", "n_failed", "n_censored", "exp(log_survival) AS survival"
     )
 
 
 def wafer_yield_rollup(checks: DataFrame) -> DataFrame:
     """Total devices, stress hours and failures by wafer, lot, model and overall."""
-    grain = "CASE grouping_id() WHEN 0 THEN 'wafer' WHEN 1 THEN 'lot' WHEN 3 THEN 'model' ELSE 'all' END"
+    wafer = ["model", "lot", "wafer_id"]
+    grain = "array('wafer', 'lot', 'model', 'all')[bit_count(grouping_id())]"
     totals = {
         "n_devices": "count(*)",
         "n_runs": "sum(n_runs)",
@@ -109,9 +114,25 @@ def wafer_yield_rollup(checks: DataFrame) -> DataFrame:
         "n_tested": "count(ending)",
         "n_failed": "count_if(ending.failed)",
     }
-    groups = device_outcomes(checks).rollup("model", "lot", "wafer_id").agg(*named(grain=grain, **totals))
+    groups = device_outcomes(checks).rollup(*wafer).agg(*named(grain=grain, **totals))
     survived = "1 - try_divide(n_failed, n_tested) AS survived_share"
-    return groups.selectExpr("grain", "model", "lot", "wafer_id", *totals, survived)
+    return groups.selectExpr("grain", *wafer, *totals, survived)
+
+
+def lot_failure_rates(lifetimes: DataFrame, confidence: float = 0.6) -> DataFrame:
+    """Give each lot's failures per billion stress hours (FIT), and an upper confidence bound.
+
+    The bound is what qualifies a lot without failures. It takes the rate as constant and uses
+    the Wilson-Hilferty form of the chi-squared quantile, which is good to about 1%.
+    """
+    z, k = NormalDist().inv_cdf(confidence), "(n_failed + 1)"
+    most_failures = f"{k} * pow(1 - 1 / (9 * {k}) + {z}D / (3 * sqrt({k})), 3)"
+    totals = named(n_devices="count(*)", n_failed="count_if(failed)", device_hours="sum(hours)")
+    return lifetimes.groupBy("model", "lot").agg(*totals).selectExpr(
+        "*",
+        "1e9 * n_failed / device_hours AS fit",
+        f"1e9 * {most_failures} / device_hours AS fit_upper",
+    )
 
 
 def teardown_sample(lifetimes: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -120,7 +141,8 @@ def teardown_sample(lifetimes: DataFrame, one_in: int = 10, seed: int = 0) -> Da
     Devices queue by a hash of their id, so the draw is random but repeatable.
     """
     stratum = ["lot", "failed"]
-    devices = lifetimes.selectExpr("device_id", *stratum, f"xxhash64({seed}L, device_id) AS lottery")
+    lottery = f"xxhash64({seed}L, device_id) AS lottery"
+    devices = lifetimes.selectExpr("device_id", *stratum, lottery)
     sized = with_group_totals(devices, stratum, n_stratum="count(*)")
     queued = running_sums(sized, stratum, ["lottery", "device_id"], {"place": "1"})
     drawn = f"(place - 1) * {one_in} < n_stratum AS drawn"

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from stressledger import folder
 from stressledger.conventions import ITEM_MAP_FILE
 from stressledger.operators.mapping import DuplicateReadingsError
-from stressledger.plans import analysis, ingest, ledger, models, quality, streams, summaries, updates
+from stressledger.plans import (
+    analysis,
+    ingest,
+    ledger,
+    models,
+    quality,
+    streams,
+    summaries,
+    updates,
+)
 from stressledger.session import build_session
 from stressledger.sources.tables import write_table
 

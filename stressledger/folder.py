@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stressledger.conventions import ITEM_MAP_FILE
-from stressledger.functions.sql import literal
+from stressledger.functions.paths import file_kind
 from stressledger.operators import audit
 from stressledger.operators.joins import not_matching
 from stressledger.operators.mapping import duplicated_files, screen_mapped_files
@@ -16,7 +17,7 @@ from stressledger.operators.timeline import device_timeline
 from stressledger.operators.wide import WideLayout
 from stressledger.session import concurrently
 from stressledger.sources import outputs
-from stressledger.sources.catalog import chosen_files, scan_file_catalog
+from stressledger.sources.catalog import scan_file_catalog
 from stressledger.sources.labelled_sheets import scan_item_map, scan_ticket_sheets, ticket_files
 from stressledger.sources.result_sheets import screen_decoded_results, unpivot_readings
 from stressledger.sources.scratch import materialize
@@ -54,10 +55,16 @@ class FolderSummary:
     findings: DataFrame
 
 
+def _decode_kind(tree: WorkbookTree, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Return the catalog of the tickets or result files, and those that get read, decoded."""
+    part = tree.where(file_kind("src_file") == kind)
+    catalog = scan_file_catalog(part.listing)
+    return catalog, materialize(part.decode(catalog.where("decision = 'read'")))
+
+
 def collect_runs(tree: WorkbookTree) -> CollectedRuns:
     """Decode the tree's tickets once and build the ledger."""
-    catalog = scan_file_catalog(tree.listing)
-    decoded = materialize(tree.decode(chosen_files(catalog, "ticket")))
+    catalog, decoded = _decode_kind(tree, "ticket")
     tickets = materialize(scan_ticket_sheets(decoded_rows(decoded)))
     readable = decoded.where("row_no IS NULL AND problem IS NULL")
     marked = ticket_files(decoded_rows(decoded)).where("has_marker")
@@ -71,7 +78,7 @@ def collect_runs(tree: WorkbookTree) -> CollectedRuns:
 
 def collect_readings(tree: WorkbookTree) -> CollectedReadings:
     """Decode one result file per name and reshape it to readings."""
-    decoded = materialize(tree.decode(chosen_files(scan_file_catalog(tree.listing), "result")))
+    _, decoded = _decode_kind(tree, "result")
     result_files = materialize(screen_decoded_results(decoded))
     readings = unpivot_readings(decoded_rows(decoded), result_files)
     return CollectedReadings(result_files, Readings(materialize(readings)))
@@ -79,7 +86,8 @@ def collect_readings(tree: WorkbookTree) -> CollectedReadings:
 
 def collect_item_map(tree: WorkbookTree, map_file: str = ITEM_MAP_FILE) -> DataFrame:
     """Read the item map from the tree. A missing or unreadable file gives an empty map."""
-    decoded = materialize(tree.decode(tree.listing.where(f"src_file = {literal(map_file)}")))
+    part = tree.where(F.col("src_file") == map_file)
+    decoded = materialize(part.decode(part.listing))
     return materialize(scan_item_map(decoded_rows(decoded)))
 
 
@@ -129,7 +137,7 @@ def make_runs(
 def make_readings(
     spark: SparkSession, root: str, save: bool = True, out_dir: str | None = None
 ) -> CollectedReadings:
-    """Collect the readings of a folder tree; with `save`, write `readings` and `result_findings`."""
+    """Collect a folder tree's readings; with `save`, write `readings` and `result_findings`."""
     results = collect_readings(WorkbookTree.from_folder(spark, root))
     if save:
         out = out_dir or f"{root}/{OUTPUT_FOLDER}"
@@ -169,10 +177,10 @@ def make_summary(
             long, findings = concurrently(
                 spark, lambda: materialize(long), lambda: write_table(findings, f"{out}/audit")
             )
-            layout = WideLayout(checked.metrics)
+            metrics, layout = checked.metrics, WideLayout(checked.metrics)
             concurrently(
                 spark,
-                lambda: outputs.write_long_csv(long, timeline, checked.metrics, f"{out}/summary_long"),
+                lambda: outputs.write_long_csv(long, timeline, metrics, f"{out}/summary_long"),
                 lambda: outputs.write_wide_csv(long, timeline, layout, f"{out}/summary_wide"),
             )
         return FolderSummary(ledger.runs, results.readings.table(), long, findings)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stressledger.functions.paths import file_kind
 from stressledger.functions.sql import named
@@ -62,9 +63,11 @@ class CellStore:
             size = max(1, ceil(n_files / portions))
             for finished, start in enumerate(range(0, n_files, size)):
                 files = queue.where(f"row_index >= {start} AND row_index < {start + size}")
+                first, last = files.selectExpr("min(src_file)", "max(src_file)").first()
+                part = tree.where(F.col("src_file").between(first, last))
                 with scratch_scope(self.spark):
                     number = len(self._portions())
-                    decoded = materialize(tree.decode(files))
+                    decoded = materialize(part.decode(files))
                     write_table(decoded_cells(decoded), f"{self.path}/cells/{number}")
                     if should_stop and should_stop(finished):
                         return start

@@ -50,10 +50,16 @@ class KeyedTable:
         """Tell whether this batch has been written completely."""
         return any(commit.version == version for commit in self._commits())
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """Return the table after the batch `as_of`, by default the latest."""
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Return the table after the batch `as_of`, by default the latest.
+
+        `only` keeps the rows that equal one of its rows in its columns. They are picked out
+        during the scan, so that the rest of the table is never shuffled.
+        """
         commits = self._live_commits(as_of)
         rows = self._scan(commits)
+        if only is not None:
+            rows = matching(rows, only, only.columns)
         if replacing := [commit for commit in commits[1:] if commit.kind == _CHANGES]:
             latest = self._scan(replacing).groupBy(*self.key).agg(*named(_latest="max(_version)"))
             rows = lookup(rows, latest, self.key, "left_anti", where="_version < _latest")
@@ -69,7 +75,7 @@ class KeyedTable:
 
     def rows_replaced(self, version: int) -> DataFrame:
         """Return the rows that the keys of this batch had before it."""
-        return matching(self.read(version - 1), self._batch(version), self.key)
+        return self.read(version - 1, only=self.changed_keys(version))
 
     def load(self, version: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""

@@ -14,10 +14,15 @@ from stressledger.functions.serials import composite_key
 from stressledger.incremental.changes import changed_rows
 from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.operators import audit
-from stressledger.operators.joins import lookup, matching
+from stressledger.operators.joins import lookup
 from stressledger.operators.mapping import duplicated_files, map_readings, screen_mapped_files
 from stressledger.operators.readings import NO_HEADER, Readings, clean_readings, screen_result_files
-from stressledger.operators.runs import accepted_tickets, build_runs, undated_tickets
+from stressledger.operators.runs import (
+    LEDGER_COLUMNS,
+    accepted_tickets,
+    build_runs,
+    undated_tickets,
+)
 from stressledger.operators.series import top_rows
 from stressledger.operators.timeline import device_measurements, device_timeline
 from stressledger.schemas import STEP
@@ -29,6 +34,10 @@ from stressledger.sources.scratch import materialize
 INITIAL_LOAD = 0
 
 
+def _with_device_id(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("device_id", composite_key("lot", "serial"))
+
+
 def claim_names(files: DataFrame, owners: DataFrame) -> DataFrame:
     """Keep the result files whose name is free, or owned by the same or a later path."""
     owned = owners.selectExpr("result_file", "src_file AS _owner")
@@ -49,10 +58,13 @@ def update_measurements(
     """
     if measurements.has(version):
         return
-    timeline = device_timeline(runs.read(version))
-    pointing = matching(timeline, changed_files, ["result_file"]).select("device_id")
+    stressed = runs.read(version, only=changed_files.toDF("after_file"))
+    fresh = runs.read(version, only=changed_files.toDF("init_file")).where("run_no = 1")
+    pointing = stressed.union(fresh).select("device_id")
     devices = materialize(runs.changed_keys(version).union(pointing).distinct())
-    histories = materialize(matching(timeline, devices, ["device_id"]))
+    histories = materialize(
+        device_timeline(runs.read(version, only=devices).select(*LEDGER_COLUMNS))
+    )
     mapped = map_files(histories.select("result_file"))
     measurements.replace(version, device_measurements(histories, mapped), devices)
 
@@ -65,7 +77,7 @@ class Warehouse:
             return KeyedTable(spark, f"{path}/{name}", schema, key)
 
         self.spark = spark
-        self.tickets = table("tickets", schemas.TICKETS, "src_file")
+        self.tickets = table("tickets", f"{schemas.TICKETS}, device_id string", "src_file")
         self.runs = table("runs", schemas.RUNS, "device_id")
         self.result_files = table("result_files", schemas.RESULT_FILES, "result_file")
         self.readings = table("readings", f"{schemas.READINGS}, origin string", "result_file")
@@ -76,7 +88,7 @@ class Warehouse:
         """Store the ledger, and all ticket rows too, as a cancelled copy may be needed later."""
         concurrently(
             self.spark,
-            lambda: self.tickets.load(INITIAL_LOAD, ticket_rows),
+            lambda: self.tickets.load(INITIAL_LOAD, _with_device_id(ticket_rows)),
             lambda: self.runs.load(INITIAL_LOAD, build_runs(ticket_rows)),
         )
 
@@ -110,13 +122,12 @@ class Warehouse:
         """
         sheet_rows = materialize(sheet_rows)
         files = ticket_files(sheet_rows)
-        self.tickets.replace(version, scan_ticket_sheets(sheet_rows), files.where("has_marker"))
+        saved = _with_device_id(scan_ticket_sheets(sheet_rows))
+        self.tickets.replace(version, saved, files.where("has_marker"))
         if not self.runs.has(version):
             touched = self.tickets.rows_replaced(version).union(self.tickets.rows_written(version))
             devices = materialize(accepted_tickets(touched).select("device_id").distinct())
-            tickets = self.tickets.read(version)
-            keyed = tickets.withColumn("device_id", composite_key("lot", "serial"))
-            histories = materialize(matching(keyed, devices, ["device_id"]))
+            histories = materialize(self.tickets.read(version, only=devices))
             self.runs.replace(version, build_runs(histories), devices)
         return audit.all_findings(
             audit.findings(NO_HEADER, files.where("NOT has_marker"), "src_file"),
@@ -155,12 +166,14 @@ class Warehouse:
 
         Returns the changes, as `changed_rows` does.
         """
-        readings, item_map = self.readings.read(version), self.item_map.read(version)
-        remapped = matching(readings, self.item_map.changed_keys(version), STEP)
-        changed_files = self.readings.changed_keys(version).union(remapped.select("result_file"))
+        item_map, changed_files = self.item_map.read(version), self.readings.changed_keys(version)
+        if self.item_map.has(version):
+            remapped = self.readings.read(version, only=self.item_map.changed_keys(version))
+            changed_files = changed_files.union(remapped.select("result_file"))
+            changed_files = materialize(changed_files.distinct())
 
         def map_files(files: DataFrame) -> Readings:
-            return map_readings(Readings(matching(readings, files, ["result_file"])), item_map)
+            return map_readings(Readings(self.readings.read(version, only=files)), item_map)
 
         update_measurements(self.measurements, version, self.runs, changed_files, map_files)
         row_key = ["device_id", "run_no", "metric"]

@@ -55,8 +55,9 @@ def degradation_power_law(drift: DataFrame, limit_rise: float = 0.2) -> DataFram
         .where(f"n_points >= {_MIN_POINTS} AND spread_out")
         .selectExpr("device_id", "n_points", "mean_y - exponent * mean_x AS intercept", "exponent")
     )
-    reached = f"if(exponent > {_MIN_EXPONENT}D, exp((ln({limit_rise}D) - intercept) / exponent), NULL)"
-    return fits.select("*", *named(minutes_to_limit=reached))
+    reached = f"exp((ln({limit_rise}D) - intercept) / exponent)"
+    rising = f"exponent > {_MIN_EXPONENT}D"
+    return fits.select("*", *named(minutes_to_limit=f"if({rising}, {reached}, NULL)"))
 
 
 @dataclass(frozen=True)

@@ -10,5 +10,6 @@ from pyspark.sql import functions as F
 
 def gram_matrix(rows: DataFrame, vector: str, size: int) -> np.ndarray:
     """Return the sum of v vᵀ over all rows, for an array expression v with `size` entries."""
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(F.expr(vector))).toDF("v"))
-    return RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
+    vectors = rows.select(array_to_vector(F.expr(vector)).alias("v"))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=size)
+    return matrix.computeGramianMatrix().toArray()

@@ -85,8 +85,9 @@ def _with_frailty(devices: DataFrame, group: Sequence[str]) -> DataFrame:
     # Failure counts scatter more than Poisson counts would by the variance between groups.
     excess = "try_divide(sum(pow(seen - due, 2) - seen), sum(due * due))"
     variance = f"{max(groups.selectExpr(excess).first()[0] or 0, _MIN_FRAILTY_VARIANCE)}D"
+    own_factor = f"(1 + {variance} * seen) / (1 + {variance} * due)"
     updates = {
-        "hazard_factor": F.expr(f"hazard_factor * (1 + {variance} * seen) / (1 + {variance} * due)"),
+        "hazard_factor": F.expr(f"hazard_factor * {own_factor}"),
         "doubt": F.expr(f"(1 + doubt) * (1 + {variance} / (1 + {variance} * seen)) - 1"),
     }
     return lookup(devices, groups, group).withColumns(updates).drop("seen", "due")

@@ -1,13 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.functions.sql import named, struct_of
+from stressledger.session import estimated_bytes
 from stressledger.sources.scratch import materialize
 
+# Up to this size Spark broadcasts a set of keys itself, by default.
+SMALL_KEYS_BYTES = 10 * 2**20
+
+# The sieve is a Bloom filter of at most this many 64-bit words, however many keys it holds.
+_SIEVE_WORDS = 2**22
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
@@ -20,15 +28,32 @@ def lookup(
     join on the same keys next to this one would defeat it. Packing the keys into a struct that
     is labelled for this join keeps its partitioning to itself.
     """
-    label = "_".join([how, *table.columns]).replace("`", "")
-    key = struct_of([f"{keys[0]} AS `{label}`", *keys[1:]])
+    label = crc32(" ".join([how, *table.columns]).encode())
+    key = struct_of([f"{keys[0]} AS join_{label:x}", *keys[1:]])
     packed = table.withColumn("_lookup_key", F.expr(key)).drop(*keys)
     return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 
 
+def _sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys do not occur in `others`, and no other row."""
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({digest}, {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 40, 48))
+    words = others.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    may_occur = F.expr(f"{word} = _word AND _bits | {bits} = _bits")
+    return rows.join(F.broadcast(words), may_occur, "left_semi")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose keys occur in `others`."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    """Keep the rows whose keys occur in `others`, expecting them to be a small share.
+
+    If the keys are too many to broadcast, the rows first pass a sieve of bounded size, so that
+    little more than the matching ones is shuffled for the exact join.
+    """
+    wanted = others.select(*keys).to(rows.select(*keys).schema.toNullable())
+    if estimated_bytes(wanted) > SMALL_KEYS_BYTES:
+        rows = _sieve(rows, wanted, keys)
+    return lookup(rows, wanted.distinct(), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

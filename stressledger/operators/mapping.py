@@ -45,8 +45,8 @@ def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
         n="count(*)",
         ticks="bit_or(shiftleft(1L, coalesce(seq, 0) & 63))",
     )
-    files = words.per_file(duplicated="bool_or(n > bit_count(ticks))", metrics="collect_set(metric)")
-    return files.table()
+    duplicated = "bool_or(n > bit_count(ticks))"
+    return words.per_file(duplicated=duplicated, metrics="collect_set(metric)").table()
 
 
 def duplicated_files(mapped_files: DataFrame) -> DataFrame:

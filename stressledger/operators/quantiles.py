@@ -26,18 +26,19 @@ def exact_quantiles(
     values = rows.where(f"{value} IS NOT NULL").select(*keys, value)
     totals = {"n": "count(*)", "mean": f"avg({value})"}
     if not (has_hot_group(values, keys) if hot is None else hot):
-        shares = ", ".join(f"{share}D" for share in quantiles.values())
-        found = values.groupBy(*keys).agg(*named(**totals, _at=f"percentile({value}, array({shares}))"))
-        return found.select(*keys, *totals, *named(**{q: f"_at[{i}]" for i, q in enumerate(quantiles)}))
+        found = f"percentile({value}, array({', '.join(f'{p}D' for p in quantiles.values())}))"
+        picked = {name: f"{found}[{index}]" for index, name in enumerate(quantiles)}
+        return values.groupBy(*keys).agg(*named(**totals, **picked))
 
     tallies = values.groupBy(*keys, value).agg(*named(_ties="count(*)"))
     ranked = running_sums(tallies, keys, [value], {"_through": "_ties"}, hot=True)
     sized = lookup(ranked, values.groupBy(*keys).agg(*named(**totals)), keys)
 
     def interpolated(share: float) -> str:
-        position = f"({share}D * (n - 1))"
-        low, high = (f"min({value}) FILTER (WHERE _through > {edge}({position}))" for edge in ("floor", "ceil"))
-        blend = f"(ceil({position}) - {position}) * {low} + ({position} - floor({position})) * {high}"
+        at = f"({share}D * (n - 1))"
+        low = f"min({value}) FILTER (WHERE _through > floor({at}))"
+        high = f"min({value}) FILTER (WHERE _through > ceil({at}))"
+        blend = f"(ceil({at}) - {at}) * {low} + ({at} - floor({at})) * {high}"
         return f"if({low} = {high}, {low}, {blend})"
 
     picked = {name: interpolated(share) for name, share in quantiles.items()}

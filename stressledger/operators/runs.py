@@ -138,7 +138,8 @@ def renumber_by_load_time(runs: DataFrame, hot: bool | None = None) -> DataFrame
         "load_time": F.expr("coalesce(load_time, cast(run_date AS TIMESTAMP_NTZ))"),
     })
     timed = timed.select("device_id", "run_no", "load_time", "time_known", "timer_h", "dc_min")
-    return number_runs(timed, ["load_time", "run_no"], "clock_run_no", hot).drop("timer_h", "dc_min")
+    renumbered = number_runs(timed, ["load_time", "run_no"], "clock_run_no", hot)
+    return renumbered.drop("timer_h", "dc_min")
 
 
 def device_register(tickets: DataFrame) -> DataFrame:
@@ -150,5 +151,5 @@ def device_register(tickets: DataFrame) -> DataFrame:
 
 def with_clock_span(runs: DataFrame) -> DataFrame:
     """Add each run's `start` in clock seconds and its length in `seconds`, where known."""
-    loaded = runs.withColumn("start", load_time("loaded_at"))
-    return loaded.withColumns({"start": to_clock_seconds("start"), "seconds": run_seconds("timer_h")})
+    span = {"start": to_clock_seconds("start"), "seconds": run_seconds("timer_h")}
+    return runs.withColumn("start", load_time("loaded_at")).withColumns(span)

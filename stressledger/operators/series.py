@@ -85,6 +85,10 @@ class _Ranges:
             rows = rows.withColumn("_range", F.col("_range") + stride)
         return rows
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Add `_range`, and give each range a task of its own, in order."""
+        return self.assign(rows).repartitionById(self.count, "_range")
+
 
 @dataclass(frozen=True)
 class _Fold:
@@ -127,7 +131,7 @@ def _scan(
         return scanned(rows, keys)
 
     rows = materialize(rows)
-    ranged = _Ranges.of(rows, [*keys, *order]).assign(rows)
+    ranges = _Ranges.of(rows, [*keys, *order])
     parts = [*keys, "_range"]
     totals = {
         name: fold.range_total.format(term=term, position=struct_of(order))
@@ -137,14 +141,15 @@ def _scan(
     earlier = {f"_{name}": f"{fold.scan.format(term=name)} {earlier_ranges}" for name in terms}
     # Each cut divides at most one key, so fewer rows than shuffle partitions pass the filter.
     handed_on = (
-        ranged.groupBy(*parts)
+        ranges.assign(rows)
+        .groupBy(*parts)
         .agg(*named(**totals))
         .select(*parts, *named(_n_earlier=f"count(*) {earlier_ranges}", **earlier))
         .where("_n_earlier > 0")
     )
     combined = {name: F.expr(fold.combine.format(earlier=f"_{name}", local=name)) for name in terms}
     return (
-        lookup(scanned(ranged, parts), F.broadcast(handed_on), parts, "left")
+        lookup(scanned(ranges.distribute(rows), parts), F.broadcast(handed_on), parts, "left")
         .withColumns(combined)
         .drop("_range", "_n_earlier", *earlier)
     )
@@ -193,12 +198,8 @@ def row_ordinal(rows: DataFrame, order: Sequence[str], tally: DataFrame | None =
     starts = accumulate((sizes.get(index, 0) for index in range(ranges.count - 1)), initial=0)
     start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
     position = f"count(*) {_over(['_range'], order, _BEFORE_THIS_ROW)}"
-    return (
-        ranges.assign(rows)
-        .repartitionById(ranges.count, "_range")
-        .selectExpr(f"{start} + {position} AS row_index", "*")
-        .drop("_range")
-    )
+    placed = ranges.distribute(rows).selectExpr(f"{start} + {position} AS row_index", "*")
+    return placed.drop("_range")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:

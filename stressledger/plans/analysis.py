@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stressledger.analysis import baselines, distributions, drift, lab_usage, lifetimes, lineage
 from stressledger.operators.runs import accepted_tickets, dedup_runs
 from stressledger.operators.summary import CheckedReadings
+from stressledger.operators.timeline import device_measurements
 from stressledger.plans.archive import Archive
 
 
@@ -44,6 +45,13 @@ def baseline_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.baseline_control_chart(Archive(spark, data_dir).measurements)
 
 
+def limit_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which test limits are too tight or too loose for the devices that they screen."""
+    archive = Archive(spark, data_dir)
+    measurements = device_measurements(archive.timeline, archive.mapped, conditions=True)
+    return baselines.limit_margins(measurements)
+
+
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly the metrics move together, linearly and by rank."""
     archive = Archive(spark, data_dir)
@@ -77,6 +85,11 @@ def wafer_yield_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.wafer_yield_rollup(Archive(spark, data_dir).checks)
 
 
+def lot_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each lot's failure rate under stress, with the upper bound used for qualification."""
+    return lifetimes.lot_failure_rates(Archive(spark, data_dir).lifetimes)
+
+
 def teardown_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable tenth of each lot's failed and surviving devices for physical analysis."""
     return lifetimes.teardown_sample(Archive(spark, data_dir).lifetimes)

@@ -16,7 +16,8 @@ _TICKET_NOTES = ["work_order", "rack", "temp_c", "current_a", "remarks", "furthe
 
 
 def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_source(spark, data_dir, "workbooks").union(read_source(spark, data_dir, "map_workbooks"))
+    item_maps = read_source(spark, data_dir, "map_workbooks")
+    return read_source(spark, data_dir, "workbooks").union(item_maps)
 
 
 def _restore(files: DataFrame) -> str:
@@ -54,7 +55,9 @@ def scan_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.scan_file_catalog(read_source(spark, data_dir, "share_files"))
 
 
-def scan_workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_workbook_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Decode every archived ticket and result file into `cells`, and list `unreadable_files`."""
     out = out_dir or scratch_path(spark)
     files = catalog.lab_files(read_source(spark, data_dir, "workbooks"))
@@ -68,8 +71,10 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def scan_ticket_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the new ticket sheets as typed `tickets`, list `unmarked_tickets`, and return the
-    fields that the ledger is built from."""
+    """Read the new ticket sheets, and return the fields that the ledger is built from.
+
+    The written `tickets` keep all labelled columns; `unmarked_tickets` lists sheets without any.
+    """
     out = out_dir or scratch_path(spark)
     rows = materialize(workbooks.gather_rows(read_source(spark, data_dir, "ticket_cells")))
     unmarked = labelled_sheets.ticket_files(rows).where("NOT has_marker").select("src_file")
@@ -81,6 +86,12 @@ def scan_ticket_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tickets.drop(*_TICKET_NOTES)
 
 
+def unreadable_ticket_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List cells such as "24h" on the new tickets, which would silently cost a run its hours."""
+    rows = workbooks.gather_rows(read_source(spark, data_dir, "ticket_cells"))
+    return labelled_sheets.unreadable_ticket_numbers(rows)
+
+
 def ticket_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of all ticket templates in use, and how often each is filled in."""
     return labelled_sheets.ticket_column_union(read_source(spark, data_dir, "ticket_cells"))

@@ -34,7 +34,7 @@ def device_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_by_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renumber runs and stress totals by the clock, for shares whose paths are not in time order."""
+    """Renumber runs and stress totals by the clock, where paths are not in time order."""
     archive = Archive(spark, data_dir)
     return runs.renumber_by_load_time(archive.runs, archive.hot_device)
 
@@ -61,9 +61,9 @@ def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def map_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name and convert readings through the item map, and list the `duplicated_files` set aside."""
-    archive = Archive(spark, data_dir)
+    archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
     files = materialize(mapping.screen_mapped_files(archive.readings, archive.item_map))
-    write_table(mapping.duplicated_files(files), f"{out_dir or scratch_path(spark)}/duplicated_files")
+    write_table(mapping.duplicated_files(files), f"{out}/duplicated_files")
     return mapping.map_readings(archive.readings, archive.item_map, files).table().drop("src_file")
 
 

@@ -77,6 +77,12 @@ def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return pointers.orphan_measurements(archive.timeline, archive.readings)
 
 
+def sequence_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name ticket rows with a wrong or blank sequence number that only one reading can mend."""
+    archive = Archive(spark, data_dir)
+    return pointers.sequence_fix_suggestions(archive.timeline, archive.readings)
+
+
 def missing_file_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each result file named in vain, show how many rows it costs and what was likely meant."""
     archive = Archive(spark, data_dir)

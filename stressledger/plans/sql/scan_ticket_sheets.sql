@@ -1,12 +1,3 @@
-WITH labels AS (
-    FROM {{shared/ticket_labels}}
-), filled AS (
-    SELECT *, CASE WHEN regexp_full_match(cell_text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                        AND isfinite(try_cast(cell_text AS DOUBLE)) THEN try_cast(cell_text AS DOUBLE) END AS number,
-           CASE WHEN number = floor(number) THEN try_cast(number AS INTEGER) END AS whole
-    FROM ticket_cells JOIN (SELECT DISTINCT src_file, label_row FROM labels) USING (src_file)
-    WHERE cell_text IS NOT NULL AND row_no > label_row
-)
 SELECT src_file, row_no AS src_row,
        max(cell_text) FILTER (label = '機種') AS model,
        max(cell_text) FILTER (label = 'ロット') AS lot,
@@ -21,4 +12,4 @@ SELECT src_file, row_no AS src_row,
        max(cell_text) FILTER (label = 'アフター測定_レシピ名') AS after_recipe,
        max(cell_text) FILTER (label = 'アフター測定_ファイル名') AS after_file,
        max(whole) FILTER (label = 'アフター測定_測定順') AS after_seq
-FROM filled LEFT JOIN labels USING (src_file, col_no) GROUP BY src_file, row_no
+FROM {{shared/ticket_data_cells}} GROUP BY src_file, row_no

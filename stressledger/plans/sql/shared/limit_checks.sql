@@ -1,15 +1,5 @@
 -- Adds `is_judged` and `is_failed` to the common table `readings`.
-WITH texts AS (
-    SELECT DISTINCT unnest([min_limit, max_limit]) AS text FROM readings
-), limits AS (
-    SELECT text, try_cast(part.number AS DOUBLE) * CASE part.prefix
-               WHEN 'p' THEN 1e-12 WHEN 'n' THEN 1e-9 WHEN 'u' THEN 1e-6 WHEN 'm' THEN 1e-3 WHEN 'k' THEN 1e3
-               ELSE 1 END AS bound
-    FROM (SELECT text, regexp_extract(
-              replace(text, ' ', ''), '^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)([pnumk]?)[AVR]?$',
-              ['number', 'prefix']) AS part FROM texts)
-    WHERE isfinite(bound)
-)
+WITH limits AS (FROM {{shared/limit_values}})
 SELECT r.*, size IS NOT NULL AND coalesce(low.bound, high.bound) IS NOT NULL AS is_judged,
        coalesce(size < low.bound - 1e-9 * abs(low.bound) OR size > high.bound + 1e-9 * abs(high.bound),
                 false) AS is_failed

@@ -57,6 +57,31 @@ def orphan_measurements(timeline: DataFrame, readings: Readings) -> DataFrame:
     )
 
 
+def sequence_fix_suggestions(timeline: DataFrame, readings: Readings) -> DataFrame:
+    """Suggest the right sequence number for pointers that find their file but no row in it.
+
+    Only where a file leaves no choice: it has one such pointer and one row that nobody claims.
+    """
+    claims = timeline.where("result_file IS NOT NULL").groupBy(*POINTER).agg(
+        *named(n_claims="count(*)", claim="min(struct(device_id, run_no, src_file, src_row, seq))")
+    )
+    measured = readings.per_file("seq", n="count(*)").table().where("seq IS NOT NULL")
+    leftovers = named(
+        n_astray="sum(n_claims)",
+        n_unclaimed="count(n)",
+        claim="min(claim)",
+        suggested_seq="min(seq) FILTER (WHERE n_claims IS NULL)",
+    )
+    return (
+        claims.join(measured, POINTER, "full")
+        .where("n_claims IS NULL OR n IS NULL")
+        .groupBy("result_file")
+        .agg(*leftovers)
+        .where("n_astray = 1 AND n_unclaimed = 1")
+        .select("result_file", "claim.*", "suggested_seq")
+    )
+
+
 def missing_file_suggestions(
     timeline: DataFrame, result_files: DataFrame, max_edits: int = 2
 ) -> DataFrame:

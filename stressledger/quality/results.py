@@ -46,7 +46,7 @@ def shadowed_result_files(reading_rows: DataFrame) -> DataFrame:
 def find_duplicate_readings(readings: Readings, item_map: DataFrame) -> DataFrame:
     """List each metric that a file gives a device more than once, and what is to blame."""
     suspects = materialize(screen_mapped_files(readings, item_map).where("duplicated"))
-    pairs = join_item_map(Readings(readings.rows, suspects).table(), item_map)
+    pairs = join_item_map(matching(readings.rows, suspects, FILE), item_map)
     cause = """CASE WHEN min(src_row) < max(src_row) THEN 'repeated_seq'
                     WHEN min(src_col) < max(src_col) THEN 'several_steps'
                     ELSE 'repeated_map_row' END"""

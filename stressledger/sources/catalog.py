@@ -14,7 +14,9 @@ def lab_files(listing: DataFrame) -> DataFrame:
     return listing.withColumn("kind", file_kind("src_file")).where("kind IS NOT NULL")
 
 
-def scan_file_catalog(listing: DataFrame, empty_ticket_bytes: int = EMPTY_TICKET_BYTES) -> DataFrame:
+def scan_file_catalog(
+    listing: DataFrame, empty_ticket_bytes: int = EMPTY_TICKET_BYTES
+) -> DataFrame:
     """Give each ticket and result file a `decision`.
 
     It is "read", or the reason against: a ticket is "too_small" to hold data (lock files are) or
@@ -34,8 +36,3 @@ def scan_file_catalog(listing: DataFrame, empty_ticket_bytes: int = EMPTY_TICKET
         .withColumn("decision", F.expr(decision))
         .select("src_file", "kind", "base_name", "size_bytes", "saved_at", "run_date", "decision")
     )
-
-
-def chosen_files(catalog: DataFrame, kind: str) -> DataFrame:
-    """Keep the files of one kind that get read."""
-    return catalog.where(f"decision = 'read' AND kind = '{kind}'")

@@ -16,7 +16,7 @@ from stressledger.functions.numbers import checked_int, to_reading
 from stressledger.functions.sql import literal, literals, named
 from stressledger.operators.joins import lookup
 from stressledger.operators.series import row_ordinal, top_rows
-from stressledger.schemas import TICKETS
+from stressledger.schemas import ARRIVAL, TICKETS
 from stressledger.sources.scratch import materialize
 from stressledger.sources.workbooks import gather_rows, rows_with_values
 
@@ -32,17 +32,16 @@ def _label_positions(label_rows: DataFrame) -> DataFrame:
     )
 
 
-def _data_rows(sheet_rows: DataFrame, label_rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Read the non-blank rows under the labels: one text column per field, the rest in `further`."""
-    not_further = literals([*labels.values(), *TICKET_LAYOUT_LABELS])
-    layouts = _label_positions(label_rows).select(
-        "src_file",
-        "label_row",
-        *named(
-            field_columns=f"transform(array({literals(labels.values())}), label -> positions[label])",
-            further_columns=f"map_filter(positions, (label, col_no) -> label NOT IN ({not_further}))",
-        ),
+def _data_rows(
+    sheet_rows: DataFrame, label_rows: DataFrame, labels: Mapping[str, str]
+) -> DataFrame:
+    """Read the non-blank rows under the labels: a text column per field, the rest in `further`."""
+    own, layout = literals(labels.values()), literals(TICKET_LAYOUT_LABELS)
+    columns = named(
+        field_columns=f"transform(array({own}), label -> positions[label])",
+        further_columns=f"map_filter(positions, (label, col_no) -> label NOT IN ({own}, {layout}))",
     )
+    layouts = _label_positions(label_rows).select("src_file", "label_row", *columns)
     fields = {name: f"cells[field_columns[{index}]]" for index, name in enumerate(labels)}
     further = "transform_values(further_columns, (label, col_no) -> cells[col_no])"
     return (
@@ -52,24 +51,40 @@ def _data_rows(sheet_rows: DataFrame, label_rows: DataFrame, labels: Mapping[str
     )
 
 
-def _conversions(schema: str, fields: Mapping[str, str]) -> dict[str, Column]:
+def _ticket_numbers() -> dict[str, Column]:
+    """Return the conversion of each numeric ticket field from its text."""
     parsers = {IntegerType(): checked_int, DoubleType(): to_reading}
     return {
         field.name: parsers[field.dataType](field.name)
-        for field in StructType.fromDDL(schema)
-        if field.name in fields and field.dataType in parsers
+        for field in StructType.fromDDL(TICKETS)
+        if field.name in TICKET_LABELS and field.dataType in parsers
     }
 
 
+def _ticket_texts(sheet_rows: DataFrame) -> DataFrame:
+    marker_rows = top_rows(sheet_rows.where(_IS_MARKER_ROW), ["src_file"], ["row_no"], 1)
+    return _data_rows(sheet_rows, marker_rows, TICKET_LABELS)
+
+
 def scan_ticket_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Stack the tables under each sheet's first marker row into typed ticket rows.
 
     Templates may order their columns freely. A field whose label is missing is null, and so is
     a number that cannot be read.
     """
-    marker_rows = top_rows(sheet_rows.where(_IS_MARKER_ROW), ["src_file"], ["row_no"], 1)
-    texts = _data_rows(sheet_rows, marker_rows, TICKET_LABELS)
-    return texts.withColumns(_conversions(TICKETS, TICKET_LABELS))
+    return _ticket_texts(sheet_rows).withColumns(_ticket_numbers())
+
+
+def unreadable_ticket_numbers(sheet_rows: DataFrame) -> DataFrame:
+    """List the filled cells of numeric fields that `scan_ticket_sheets` turns into null."""
+    numbers = _ticket_numbers()
+    cells = ", ".join(f"'{name}', if({name}_number IS NULL, {name}, NULL)" for name in numbers)
+    return (
+        _ticket_texts(sheet_rows)
+        .withColumns({f"{name}_number": number for name, number in numbers.items()})
+        .selectExpr(*ARRIVAL, f"stack({len(numbers)}, {cells}) AS (field_name, cell_text)")
+        .where("cell_text IS NOT NULL")
+    )
 
 
 def ticket_files(sheet_rows: DataFrame) -> DataFrame:
@@ -87,12 +102,12 @@ def ticket_column_union(cells: DataFrame) -> DataFrame:
         .selectExpr("src_file", "label_row", "explode(positions) AS (column_label, col_no)")
         .where(f"column_label NOT IN ({literals(TICKET_LAYOUT_LABELS)})")
     )
-    per_file = lookup(cells, columns, ["src_file", "col_no"]).groupBy("column_label", "src_file", "col_no").agg(
-        *named(
-            n_filled="count(cell_text) FILTER (WHERE row_no > label_row)",
-            n_numeric="count(cell_number) FILTER (WHERE row_no > label_row)",
-        )
+    filled = named(
+        n_filled="count(cell_text) FILTER (WHERE row_no > label_row)",
+        n_numeric="count(cell_number) FILTER (WHERE row_no > label_row)",
     )
+    column = ["src_file", "col_no"]
+    per_file = lookup(cells, columns, column).groupBy("column_label", *column).agg(*filled)
     usage = per_file.groupBy("column_label").agg(
         *named(
             first_file="min(src_file)",
@@ -103,7 +118,8 @@ def ticket_column_union(cells: DataFrame) -> DataFrame:
         )
     )
     return row_ordinal(materialize(usage), ["first_file", "first_column"]).selectExpr(
-        "column_label", "int(row_index) AS column_index", "first_file", "n_files", "n_filled", "n_numeric"
+        "column_label", "int(row_index) AS column_index", "first_file",
+        "n_files", "n_filled", "n_numeric",
     )
 
 

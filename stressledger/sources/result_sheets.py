@@ -36,17 +36,19 @@ from stressledger.sources.workbooks import decoded_rows
 
 def _with_roles(sheet_rows: DataFrame) -> DataFrame:
     """Add each row's column A `label` and its `role`: a step attribute, "device" or null."""
-    attributes = " ".join(f"WHEN {literal(label)} THEN '{name}'" for name, label in STEP_LABELS.items())
+    known = " ".join(f"WHEN {literal(label)} THEN '{name}'" for name, label in STEP_LABELS.items())
     role = f"""
         CASE WHEN row_no > {STEP_ROW} THEN
-            CASE cells[1] {attributes} WHEN {literal(DEVICE_CAPTION)} THEN NULL ELSE 'device' END
+            CASE cells[1] {known} WHEN {literal(DEVICE_CAPTION)} THEN NULL ELSE 'device' END
         END"""
     return sheet_rows.select("*", *named(label="cells[1]", role=role))
 
 
 def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
     """Describe each sheet in one row: its recipe, its `steps` and counts of its kinds of row."""
-    attribute_rows = {name: f"min_by(cells, row_no) FILTER (WHERE role = '{name}')" for name in STEP_LABELS}
+    attribute_rows = {
+        name: f"min_by(cells, row_no) FILTER (WHERE role = '{name}')" for name in STEP_LABELS
+    }
     attribute_counts = ", ".join(f"count_if(role = '{name}')" for name in STEP_LABELS)
     bad_label = f"label IS NOT NULL AND {checked_int_sql('label')} IS NULL"
     folded = _with_roles(sheet_rows).groupBy("src_file").agg(
@@ -65,7 +67,8 @@ def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
         transform(filter(map_entries(header), cell -> cell.key >= {FIRST_STEP_COLUMN}),
                   cell -> struct(cell.key AS src_col, {checked_int_sql("cell.value")} AS step_no,
                                  {attributes}))"""
-    described = folded.select("*", *named(header_ok=f"header[1] <=> {literal(STEP_ROW_LABEL)}", steps=steps))
+    header_ok = f"header[1] <=> {literal(STEP_ROW_LABEL)}"
+    described = folded.select("*", *named(header_ok=header_ok, steps=steps))
     n_delay_steps = f"size(filter(steps, step -> step.item = {literal(PAUSE_ITEM)}))"
     return described.withColumn("n_delay_steps", F.expr(n_delay_steps)).drop("header", *STEP_LABELS)
 
@@ -105,9 +108,11 @@ def unpivot_readings(sheet_rows: DataFrame, screened: DataFrame) -> DataFrame:
 
 def result_layout_check(sheet_rows: DataFrame) -> DataFrame:
     """Count, for each sheet with the tester's header, everything that departs from its layout."""
-    devices = _with_roles(sheet_rows).where("role = 'device'").withColumn("seq", checked_int("label"))
     repeats = (
-        devices.groupBy("src_file", "seq")
+        _with_roles(sheet_rows)
+        .where("role = 'device'")
+        .withColumn("seq", checked_int("label"))
+        .groupBy("src_file", "seq")
         .count()
         .where("seq IS NOT NULL AND count > 1")
         .groupBy("src_file")

@@ -101,7 +101,8 @@ class _ZippedWorkbook:
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
-        self.from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+        settings = book.find("{*}workbookPr")
+        self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self.strings = [_text(entry) for entry in self._xml(by_type.get("sharedStrings"))]
         self.date_styles = _date_styles(self._xml(by_type.get("styles")))
 

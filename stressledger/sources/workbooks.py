@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stressledger.conventions import RESULT_SHEET
 from stressledger.functions.paths import file_kind
-from stressledger.functions.sql import literal, named
+from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
-from stressledger.session import shuffle_partitions
+from stressledger.session import estimated_bytes, shuffle_partitions
 from stressledger.sources import file_tasks, sheet_values
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.scratch import materialize
@@ -27,8 +27,13 @@ cloudpickle.register_pickle_by_value(sheet_values)
 
 LISTING_TASK_ENTRIES = 5_000
 
+# A table with less than this per shuffle partition may be read by too few tasks.
+_THIN_TABLE_BYTES = 16 * 2**20
 
-def list_files(spark: SparkSession, root: str, task_entries: int = LISTING_TASK_ENTRIES) -> DataFrame:
+
+def list_files(
+    spark: SparkSession, root: str, task_entries: int = LISTING_TASK_ENTRIES
+) -> DataFrame:
     """List every file under a folder with `src_file` relative to it, `size_bytes` and `saved_at`.
 
     The tree is listed in waves. Each wave spreads the folders that the last one left unread over
@@ -58,16 +63,14 @@ def unpack_workbooks(workbooks: DataFrame, root: str) -> None:
 def decode_workbooks(files: DataFrame, root: str | None = None) -> DataFrame:
     """Decode the result sheet of result files and the first sheet of all others.
 
-    The content is read from under `root` if given, else from the column `file_bytes`. Decoding
-    costs far more than moving files, so they are first spread evenly over the cluster.
+    The content is read from under `root` if given, else from the column `file_bytes`. Paths and
+    small tables are first spread over the cluster; a large table is decoded where it is read.
     """
-    spark = files.sparkSession
-    content = [] if root else ["file_bytes"]
-    wanted = (
-        files.withColumn("kind", file_kind("src_file"))
-        .selectExpr("src_file", f"if(kind = 'result', {literal(RESULT_SHEET)}, NULL) AS sheet", *content)
-        .repartition(shuffle_partitions(spark), "src_file")
-    )
+    spark, tasks = files.sparkSession, shuffle_partitions(files.sparkSession)
+    sheet = F.when(file_kind("src_file") == "result", RESULT_SHEET).alias("sheet")
+    wanted = files.select("src_file", sheet, *([] if root else ["file_bytes"]))
+    if root or estimated_bytes(wanted) < tasks * _THIN_TABLE_BYTES:
+        wanted = wanted.repartition(tasks, "src_file")
     decode = partial(file_tasks.decode_files, root and StoragePath(spark, root).uri())
     return wanted.mapInArrow(decode, from_arrow_schema(file_tasks.DECODED))
 
@@ -86,8 +89,14 @@ class WorkbookTree:
 
     @classmethod
     def from_table(cls, workbooks: DataFrame) -> "WorkbookTree":
-        sized = workbooks.selectExpr("src_file", "bigint(length(file_bytes)) AS size_bytes", "saved_at")
-        return cls(sized, contents=workbooks)
+        size = "bigint(length(file_bytes)) AS size_bytes"
+        listing = materialize(workbooks.selectExpr("src_file", size, "saved_at"))
+        return cls(listing, contents=workbooks)
+
+    def where(self, on_path: Column) -> "WorkbookTree":
+        """Narrow the tree by a condition on `src_file`, before any bytes are moved."""
+        contents = None if self.contents is None else self.contents.where(on_path)
+        return WorkbookTree(self.listing.where(on_path), self.root, contents)
 
     def decode(self, files: DataFrame) -> DataFrame:
         """Decode these rows of the listing; no other file is opened."""

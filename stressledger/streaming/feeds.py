@@ -18,7 +18,7 @@ def landing_stream(
 ) -> DataFrame:
     """Stream the Parquet files that are dropped anywhere under a folder, `max_files` at a time."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **limit)
 
 
 def folder_stream(spark: SparkSession, root: str) -> DataFrame:

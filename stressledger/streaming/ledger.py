@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stressledger import schemas
 from stressledger.functions.sql import named
 from stressledger.incremental.keyed_table import KeyedTable
-from stressledger.operators.joins import matching
 from stressledger.operators.runs import (
     SAME_RUN,
     accepted_tickets,
@@ -28,7 +27,7 @@ def add_to_ledger(runs: KeyedTable, tickets: DataFrame, version: int) -> None:
     if runs.has(version):
         return
     arrived = materialize(accepted_tickets(tickets))
-    known = matching(runs.read(version - 1), arrived, ["device_id"])
+    known = runs.read(version - 1, only=arrived.select("device_id"))
     runs.replace(version, build_runs(known.unionByName(arrived, allowMissingColumns=True)))
 
 
@@ -78,9 +77,9 @@ class LiveDailyStress(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(batch)
-        rivals = matching(self.counted_runs.read(version - 1), arrived, SAME_RUN)
+        rivals = self.counted_runs.read(version - 1, only=arrived.select(*SAME_RUN))
         self.counted_runs.replace(version, dedup_runs(rivals.unionByName(arrived)))
-        days = matching(self.counted_runs.read(version), arrived, ["run_date"])
+        days = self.counted_runs.read(version, only=arrived.select("run_date"))
         totals = named(
             n_runs="count(*)",
             n_devices="count(DISTINCT device_id)",

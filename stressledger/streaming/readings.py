@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from stressledger import schemas
 from stressledger.functions.paths import base_name
 from stressledger.incremental.warehouse import claim_names, update_measurements
-from stressledger.operators.joins import matching
 from stressledger.operators.mapping import map_readings
-from stressledger.operators.readings import clean_readings, dedup_result_files, quarantined_files
+from stressledger.operators.readings import (
+    Readings,
+    clean_readings,
+    dedup_result_files,
+    quarantined_files,
+)
 from stressledger.session import concurrently
 from stressledger.sources.catalog import lab_files
 from stressledger.sources.result_sheets import screen_decoded_results, unpivot_readings
@@ -83,8 +87,8 @@ class LiveMeasurements(LiveTable):
             lambda: self.reading_rows.append(version, batch.where("NOT is_ticket")),
         )
 
-        def map_files(files: DataFrame) -> DataFrame:
-            rows = matching(self.reading_rows.read(version), files, ["result_file"])
+        def map_files(files: DataFrame) -> Readings:
+            rows = self.reading_rows.read(version, only=files)
             return map_readings(clean_readings(rows), self.item_map)
 
         changed_files = self.reading_rows.changed_keys(version)

@@ -93,13 +93,17 @@ def ticket_sheet(tickets: Sequence[dict], further: Sequence[str] = ()) -> Grid:
 def result_sheet(recipe: str | None, steps: Sequence[dict], devices: Sequence[Sequence]) -> Grid:
     """Lay out a tester sheet; each device is its label followed by its readings."""
     head = [[None], [None, recipe], *[[]] * 5, ["MEASURE #:", None, *(s["step_no"] for s in steps)]]
-    attributes = [[label, None, *(s.get(name) for s in steps)] for name, label in STEP_LABELS.items()]
+    attributes = [
+        [label, None, *(s.get(name) for s in steps)] for name, label in STEP_LABELS.items()
+    ]
     return [*head, *attributes, ["S/NO"], *([label, None, *values] for label, *values in devices)]
 
 
 def item_map_sheet(mappings: Sequence[dict]) -> Grid:
     names = list(reversed(ITEM_MAP_LABELS))
-    return [[ITEM_MAP_LABELS[name] for name in names], *([m[name] for name in names] for m in mappings)]
+    return [
+        [ITEM_MAP_LABELS[name] for name in names], *([m[name] for name in names] for m in mappings)
+    ]
 
 
 def cells_of(src_file: str, grid: Grid) -> list[dict]:
@@ -127,10 +131,16 @@ def rows_xml(grid: Grid) -> str:
 
 
 def workbook(
-    sheets: dict[str, str], strings: str = "", styles: str = "", settings: str = "", padding: int = 0
+    sheets: dict[str, str],
+    strings: str = "",
+    styles: str = "",
+    settings: str = "",
+    padding: int = 0,
 ) -> bytes:
     """Zip the row XML of each sheet into a workbook whose parts are numbered backwards."""
-    parts = {name: f"worksheets/sheet{len(sheets) - index}.xml" for index, name in enumerate(sheets)}
+    parts = {
+        name: f"worksheets/sheet{len(sheets) - index}.xml" for index, name in enumerate(sheets)
+    }
     targets = [("worksheet", part) for part in parts.values()]
     targets += [("sharedStrings", "sharedStrings.xml"), ("styles", "/xl/styles.xml")]
     links = "".join(

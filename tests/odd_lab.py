@@ -57,7 +57,9 @@ _ODD_VALUES = {
         None, "", "untest", "OVER", "1F", "NaN", "Infinity", "1e999", "0x1p3", " .5 ", "5.", "\t1",
         "1\n", "0", "-0.25", "5e-7", "3.04e-8", "+1E-3", "1e-400",
     ],
-    "max_limit": [None, "", "---", "1e-5", "1.2kV", "5 0 0 n A", "1MV", "1uu", "1e999", ".5R", "mA"],
+    "max_limit": [
+        None, "", "---", "1e-5", "1.2kV", "5 0 0 n A", "1MV", "1uu", "1e999", ".5R", "mA"
+    ],
     "bias1": [None, "", "600 v"],
 }
 
@@ -82,7 +84,9 @@ class _OddLab:
         for test in tests:
             for run in range(1, 6):
                 day = f"202{2 + test % 2}{1 + test:02d}{run:02d}"
-                folders = {f"{day}_a", self.odd("folder", f"{day}_{self.random.choice('aab')}", 0.4)}
+                folders = {
+                    f"{day}_a", self.odd("folder", f"{day}_{self.random.choice('aab')}", 0.4)
+                }
                 for folder in sorted(folders):
                     rows = [self.ticket(folder, test, run, seq) for seq in range(1, 9)]
                     files[rows[0]["src_file"]] = rows
@@ -94,7 +98,8 @@ class _OddLab:
             folder, 3 + seq, serial=f"W0{test}-{seq % 2 + 1}-{seq}",
             init_file=f"f{test - 2}_5" if relabelled else f"f{test}_{run - 1}", init_seq=seq,
             after_file=f"f{test}_{run}.XLS", after_seq=seq, after_recipe="R1",
-            loaded_at=f"2021-03-{test + 2 * run:02d} 08:00:00", timer_h=[24.0, 48.0, 144.0][run % 3],
+            loaded_at=f"2021-03-{test + 2 * run:02d} 08:00:00",
+            timer_h=[24.0, 48.0, 144.0][run % 3],
             rack=f"R{test % 3}", temp_c=125.0 + 25 * (test % 3), current_a=10.0 + 5 * (test % 2),
             remarks=None, saved_at=self.saved_at(),
         )
@@ -110,8 +115,12 @@ class _OddLab:
                 + [self.value(step["item"], index % 6) for step in STEPS]
                 for seq in range(1, 10)
             ]
-            content = (self.odd("recipe", "R1", 0.15), [self.spoil(s, 0.05) for s in STEPS], devices)
-            for folder in self.random.sample(["a", "b", "_c", "😀", "～"], self.random.choice([1, 2])):
+            content = (
+                self.odd("recipe", "R1", 0.15), [self.spoil(s, 0.05) for s in STEPS], devices
+            )
+            for folder in self.random.sample(
+                ["a", "b", "_c", "😀", "～"], self.random.choice([1, 2])
+            ):
                 files[f"{folder}/{name}"] = content
         return files
 
@@ -171,14 +180,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     item_map += [
         mapping("R1", 4, "RDON", "ron+"), mapping("R1", 1, "IDSS", "IDSS_IGSS `a.b` '${c}'\\"),
-        mapping("R1", 1, "VTH", "Vth"), mapping("R1", 40, None, "x"), mapping("R2", None, None, None),
+        mapping("R1", 1, "VTH", "Vth"), mapping("R1", 40, None, "x"),
+        mapping("R2", None, None, None),
+    ]
+    edits = [
+        mapping("R1", 1, "VTH", None), mapping("R1", 5, "VTH", "old"),
+        mapping("R1", 5, "VTH", "Vt"), mapping("NEW", 4, "RDON", "Ron-"),
+        mapping(None, 4, "RDON", "y"), mapping("R1", 4, "RDON", "IGSS+"),
+        mapping("R1", 3, "IGSS", None),
     ]
     edits = [
-        mapping("R1", 1, "VTH", None), mapping("R1", 5, "VTH", "old"), mapping("R1", 5, "VTH", "Vt"),
-        mapping("NEW", 4, "RDON", "Ron-"), mapping(None, 4, "RDON", "y"),
-        mapping("R1", 4, "RDON", "IGSS+"), mapping("R1", 3, "IGSS", None),
+        {**edit, "edit_id": number, "edited_at": SAVED_AT} for number, edit in enumerate(edits)
     ]
-    edits = [{**edit, "edit_id": number, "edited_at": SAVED_AT} for number, edit in enumerate(edits)]
     workbooks = {
         **{path: builders.ticket_workbook(grid) for path, grid in new_tickets.items()},
         **{path: builders.result_workbook(grid) for path, grid in new_results.items()},

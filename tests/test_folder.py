@@ -62,7 +62,9 @@ TREE = {
     "20210309/~$作業伝票.xlsx": b"lock",
     "20210309/作業伝票.xlsx": bytes(10_001),
     "20210310/作業伝票.xlsx": builders.ticket_workbook([]),
-    "20210301_a/i1.XLS": result_file("R1", (1, -1e-9, 0, 5e-8, 0.125), (2, 4e-8, 0, "untest", 0.25)),
+    "20210301_a/i1.XLS": result_file(
+        "R1", (1, -1e-9, 0, 5e-8, 0.125), (2, 4e-8, 0, "untest", 0.25)
+    ),
     "z/i1.XLS": b"shadowed, so never opened",
     "保管 100%/[1]: a/a1.XLS": result_file("R1", (1, -6e-8, 0, -1e-8, 0.25), ("002", 0, 0, 0, None)),
     ".hidden/a2.XLS": result_file("R1", (1, 9e-8, 0, 7e-8, 0.5)),
@@ -92,7 +94,9 @@ def summary(spark, root):
 
 
 def test_the_ledger(summary):
-    columns = ["device_id", "run_no", "group_id", "wafer_id", "level_no", "cum_pulse_h", "cum_dc_min"]
+    columns = [
+        "device_id", "run_no", "group_id", "wafer_id", "level_no", "cum_pulse_h", "cum_dc_min"
+    ]
     assert rows_of(summary.runs, *columns) == [
         ("L-2_12", 1, "L", None, None, 1, 15),
         ("L1_4-7", 1, "L1_4", "L1_4", None, 1, 15),
@@ -103,7 +107,9 @@ def test_the_ledger(summary):
 
 
 def test_the_long_summary(summary):
-    columns = ["serial", "run_no", "n_metrics", "idss_600v", "idss_600v_meas", "igss_pos_meas", "ron_pos"]
+    columns = [
+        "serial", "run_no", "n_metrics", "idss_600v", "idss_600v_meas", "igss_pos_meas", "ron_pos"
+    ]
     assert rows_of(standard_summary(summary.long), *columns) == [
         ("12", 0, 0, None, None, None, None),
         ("12", 1, 0, None, None, None, None),
@@ -136,14 +142,17 @@ def test_the_exported_ledger_marks_cancelled_copies_and_keeps_further_columns(sp
     assert columns_of(rows, "", "serial") == [
         ("0", "'W01-2-3"), ("1", "'4-7"), ("3", "'W01-2-3"), ("4", "'W01-2-3"), ("5", "'12"),
     ]
-    reloaded = outputs.read_runs_csv(spark, str(root / "summary/runs")).select(*summary.runs.columns)
-    assert sorted(reloaded.collect()) == sorted(summary.runs.collect())
+    reloaded = outputs.read_runs_csv(spark, str(root / "summary/runs"))
+    original = summary.runs.select(*reloaded.columns)
+    assert sorted(reloaded.collect()) == sorted(original.collect())
 
 
 def test_the_exported_readings_keep_their_sign(summary, root):
     rows = read_export(root / "summary/readings")
     assert [row[""] for row in rows] == [str(index) for index in range(21)]
-    assert columns_of(rows[3:5], "result_file", "value") == [("i1.XLS", "-1.0E-9"), ("i1.XLS", "5.0E-8")]
+    assert columns_of(rows[3:5], "result_file", "value") == [
+        ("i1.XLS", "-1.0E-9"), ("i1.XLS", "5.0E-8")
+    ]
 
 
 def test_the_exported_long_summary_has_only_matched_metrics(summary, root):
@@ -168,7 +177,9 @@ def test_the_exported_wide_summary(summary, root):
 
 def test_listing_in_waves_finds_every_file_once(spark, tmp_path):
     listing = list_files(spark, write_tree(tmp_path, TREE), task_entries=1)
-    assert rows_of(listing, "src_file", "size_bytes") == sorted((p, len(c)) for p, c in TREE.items())
+    assert rows_of(listing, "src_file", "size_bytes") == sorted(
+        (p, len(c)) for p, c in TREE.items()
+    )
 
 
 def test_without_a_map_and_without_saving(spark, tmp_path):
@@ -180,7 +191,9 @@ def test_without_a_map_and_without_saving(spark, tmp_path):
 def test_a_strict_run_stops_before_the_summaries(spark, tmp_path, capsys):
     root = write_tree(tmp_path / "root", {**TREE, "other.xlsx": map_file(ITEM_MAP * 2)})
     out = tmp_path / "out"
-    assert cli.main(["summarize", root, "--out", str(out), "--item-map", "other.xlsx", "--strict"]) == 1
+    assert cli.main(
+        ["summarize", root, "--out", str(out), "--item-map", "other.xlsx", "--strict"]
+    ) == 1
     assert "a1.XLS, a2.XLS, i1.XLS" in capsys.readouterr().err
     assert sorted(path.name for path in out.iterdir()) == ["readings", "runs"]
 
@@ -212,7 +225,9 @@ def test_folder_jobs_follow_the_definitions_of_the_table_jobs(request, spark, da
     redefine("share_files", "SELECT *, octet_length(file_bytes) AS size_bytes FROM workbooks")
     redefine("chosen", f"FROM ({definition('scan_file_catalog')}) WHERE decision = 'read'")
     for kind in ("ticket", "result"):
-        redefine(f"{kind}_cells", f"SELECT cells.* FROM cells NATURAL JOIN chosen WHERE kind = '{kind}'")
+        redefine(
+            f"{kind}_cells", f"SELECT cells.* FROM cells NATURAL JOIN chosen WHERE kind = '{kind}'"
+        )
     redefine("ticket_rows", definition("scan_ticket_sheets"))
     as_text = "* EXCLUDE (seq, value), seq::TEXT AS seq_label, value::TEXT AS value_text"
     redefine("reading_rows", f"SELECT {as_text} FROM ({definition('build_readings')})")

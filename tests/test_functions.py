@@ -13,7 +13,9 @@ from stressledger.functions.sql import literals
 from stressledger.sources.tables import local_table
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-number_like_texts = st.lists(st.text("0123456789.eE+- fx\n", max_size=6), min_size=200, max_size=200)
+number_like_texts = st.lists(
+    st.text("0123456789.eE+- fx\n", max_size=6), min_size=200, max_size=200
+)
 
 
 def evaluate(spark, function, inputs, schema="a string"):
@@ -54,7 +56,9 @@ def test_whole_numbers_lose_nothing(spark):
 @given(number_like_texts)
 def test_number_parsing_agrees_with_python(spark, cells):
     expected = [python_number(cell) for cell in cells]
-    whole = [n if n is not None and n.is_integer() and -(2**31) <= n < 2**31 else None for n in expected]
+    whole = [
+        n if n is not None and n.is_integer() and -(2**31) <= n < 2**31 else None for n in expected
+    ]
     assert evaluate(spark, numbers.to_reading, cells) == expected
     assert evaluate(spark, numbers.checked_int, cells) == whole
 
@@ -95,7 +99,9 @@ def test_serials_fill_up_from_the_chip(spark):
         "x": (None, None, None), "W１２-3": ("12", None, "3"), "1-2-3-4": None,
     }
     digits = evaluate(spark, serials.serial_digits, cases)
-    assert evaluate(spark, serials.align_serial_parts, digits, "a array<string>") == [*cases.values()]
+    assert evaluate(
+        spark, serials.align_serial_parts, digits, "a array<string>"
+    ) == [*cases.values()]
 
 
 def test_the_group_is_cut_even_inside_the_lot(spark):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stressledger.cli import jobs
-from stressledger.operators import series
-from stressledger.operators.joins import lookup, not_matching
+from stressledger.operators import joins, series
+from stressledger.operators.joins import lookup, matching, not_matching
 from stressledger.operators.quantiles import exact_quantiles
 from stressledger.sources.tables import local_table
 from tests.builders import rows_of
@@ -41,7 +41,9 @@ def test_the_probe_tells_a_hot_key_from_many_rows(spark):
 @pytest.mark.parametrize("scan", [series.running_sums, series.carry_forward])
 def test_split_scans_equal_plain_windows(skewed, tiny_groups_are_hot, scan):
     terms = {"of_value": "value", "of_one": "1", "of_first": "if(position < 8, position, NULL)"}
-    split, plain = (scan(skewed, ["key"], ["path", "position"], terms, hot) for hot in (True, False))
+    split, plain = (
+        scan(skewed, ["key"], ["path", "position"], terms, hot) for hot in (True, False)
+    )
     assert_same_rows(split, plain)
 
 
@@ -79,6 +81,21 @@ def test_null_keys_meet_in_a_lookup_but_never_count_as_present(spark):
     assert rows_of(not_matching(table, other, ["key"])) == [(None, 2)]
 
 
+@pytest.mark.parametrize("sieve_words", [1, 2**22])
+def test_the_sieve_changes_no_match_even_when_it_is_full(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SMALL_KEYS_BYTES", 0)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", sieve_words)
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 70_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+    expected = [(key or None,) for key in range(0, 50_000, 100)]
+    assert rows_of(matching(rows, wanted, ["key"])) == expected
+
+
+def test_the_sieve_lets_little_else_through(spark):
+    passed = joins._sieve(spark.range(1_000_000), spark.range(10_000), ["id"]).count()
+    assert 10_000 <= passed < 10_100
+
+
 def test_every_lookup_on_a_hot_key_is_split_without_a_broadcast(spark, configured):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     sizes, tops = rows.groupBy("key").count(), rows.groupBy("key").agg(F.max("id").alias("top"))
@@ -91,7 +108,9 @@ def test_every_lookup_on_a_hot_key_is_split_without_a_broadcast(spark, configure
     }
     with configured(as_on_a_cluster):
         joined = lookup(lookup(rows, sizes, ["key"], "left"), tops, ["key"], "left")
-        hot = joined.groupBy("key").agg(F.sum("id"), F.max("top"), F.max("count").alias("n")).where("n > 1")
+        hot = joined.groupBy("key").agg(
+            F.sum("id"), F.max("top"), F.max("count").alias("n")
+        ).where("n > 1")
         assert [row.n for row in hot.collect()] == [100_000]
     assert hot._jdf.queryExecution().executedPlan().toString().count("Join(skew=true)") == 2
 

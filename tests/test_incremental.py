@@ -99,7 +99,9 @@ def test_a_stopped_load_of_cells_resumes(spark, odd_dir, tmp_path, stop_after):
     assert store.records().count() == first
     second = store.load(tree)
     assert (first + second, store.load(tree)) == (store.records().distinct().count(), 0)
-    assert_same_rows(store.cells(), ingest.scan_workbook_cells(spark, odd_dir).select(*store.cells().columns))
+    assert_same_rows(
+        store.cells(), ingest.scan_workbook_cells(spark, odd_dir).select(*store.cells().columns)
+    )
 
 
 def test_the_load_records_count_each_files_cells(spark, tmp_path):
@@ -109,7 +111,9 @@ def test_the_load_records_count_each_files_cells(spark, tmp_path):
         "a/~$作業伝票.xlsx": b"a made-up lock file",
         "a/photo.png": b"",
     }
-    records = [{"src_file": p, "saved_at": builders.SAVED_AT, "file_bytes": c} for p, c in files.items()]
+    records = [
+        {"src_file": p, "saved_at": builders.SAVED_AT, "file_bytes": c} for p, c in files.items()
+    ]
     data_dir = builders.write_data_folder(tmp_path, workbooks=records)
     assert rows_of(updates.resume_folder_ingest(spark, data_dir)) == [
         ("a/blank.XLS", "result", "loaded", 0, 0),

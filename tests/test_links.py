@@ -52,6 +52,8 @@ def test_nearest_names_are_those_of_comparing_all_pairs(spark):
         local_table(spark, zip(names), "name string").withColumn("stem", F.col("name"))
         for names in (wanted, offered)
     )
-    found = {name: (d, other) for name, other, d in nearest_names(*tables, 2, wildcard=".").collect()}
+    found = {
+        name: (d, other) for name, other, d in nearest_names(*tables, 2, wildcard=".").collect()
+    }
     assert found == {name: match for name, match in best.items() if match[0] <= 2}
     assert {distance for distance, _ in best.values()} >= {0, 1, 2, 3}

@@ -54,31 +54,43 @@ def test_weibull_fits_maximise_the_likelihood(spark):
     assert len(fits) == 3
 
 
+def factors_of(rows: list) -> dict:
+    return {f"{row.kind}_{row.subject}": row.factor for row in rows}
+
+
 def ridge_factors(measurements: pd.DataFrame) -> dict:
     fresh = measurements.query("run_no == 0 and metric == 'Vth' and value > 0")
     design = pd.get_dummies(fresh[["lot", "recipe"]], dtype=float)
     logs = np.log(fresh["value"])
-    solved = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (logs - logs.mean()))
+    solved = np.linalg.solve(
+        design.T @ design + np.eye(design.shape[1]), design.T @ (logs - logs.mean())
+    )
     return dict(zip(design.columns, np.exp(solved)))
 
 
 def test_lot_and_recipe_factors_solve_the_ridge_problem(spark, data_dir):
     found = models.lot_recipe_effects(spark, data_dir).collect()
     expected = ridge_factors(defined("device_measurements", data_dir))
-    assert {f"{row.kind}_{row.subject}": row.factor for row in found} == pytest.approx(expected, 1e-10)
+    assert factors_of(found) == pytest.approx(expected, 1e-10)
 
 
 def test_many_recipes_are_solved_iteratively_to_the_same_factors(spark):
     random = np.random.default_rng(0)
-    rows = [(f"L{random.integers(9)}", f"R{i**2 % 7}", 0, "Vth", random.normal(3, 1)) for i in range(99)]
-    table = local_table(spark, rows, "lot string, recipe string, run_no int, metric string, value double")
+    rows = [
+        (f"L{random.integers(9)}", f"R{i**2 % 7}", 0, "Vth", random.normal(3, 1)) for i in range(99)
+    ]
+    table = local_table(
+        spark, rows, "lot string, recipe string, run_no int, metric string, value double"
+    )
     found = effects.lot_recipe_effects(table, max_dense_recipes=2).collect()
     expected = ridge_factors(table.toPandas())
-    assert {f"{row.kind}_{row.subject}": row.factor for row in found} == pytest.approx(expected, 1e-10)
+    assert factors_of(found) == pytest.approx(expected, 1e-10)
 
 
 def test_the_acceleration_model_is_the_least_squares_fit(spark, data_dir):
-    runs = defined("shared/runs_with_notes", data_dir)[["device_id", "run_no", "temp_c", "current_a"]]
+    runs = defined("shared/runs_with_notes", data_dir)[
+        ["device_id", "run_no", "temp_c", "current_a"]
+    ]
     points = defined("drift_from_baseline", data_dir).merge(runs).query(
         "metric == 'Ron+' and ratio > 1 and cum_dc_min > 0 and temp_c > -273.15 and current_a > 0"
     )
@@ -90,10 +102,14 @@ def test_the_acceleration_model_is_the_least_squares_fit(spark, data_dir):
     assert found[0][2:] == pytest.approx((len(points), np.sqrt(squares / len(points))))
 
 
-@pytest.mark.parametrize("conditions", [[(150.0, 10.0), (150.0, 20.0)], [(125.0, 10.0), (175.0, 30.0)]])
+@pytest.mark.parametrize(
+    "conditions", [[(150.0, 10.0), (150.0, 20.0)], [(125.0, 10.0), (175.0, 30.0)]]
+)
 def test_conditions_that_cannot_be_told_apart_give_no_fit(spark, conditions):
     rows = [(1 + step / 50, float(step), *both) for step in range(1, 9) for both in conditions]
-    points = local_table(spark, rows, "ratio double, cum_dc_min double, temp_c double, current_a double")
+    points = local_table(
+        spark, rows, "ratio double, cum_dc_min double, temp_c double, current_a double"
+    )
     assert degradation.Acceleration.fit(points) == degradation.Acceleration(16, {}, None)
 
 
@@ -106,7 +122,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, sample_dir):
         if len(peers) >= 20:
             offsets = (peers - peers.mean()).to_numpy()
             inverse = np.linalg.inv(peers.cov() + 1e-6 * np.eye(4))
-            expected |= zip(peers.index.get_level_values(1), (offsets @ inverse * offsets).sum(axis=1))
+            expected |= zip(
+                peers.index.get_level_values(1), (offsets @ inverse * offsets).sum(axis=1)
+            )
     found = dict(rows_of(models.baseline_anomaly_scores(spark, sample_dir), "device_id", "score"))
     assert found and found == pytest.approx(expected)
 
@@ -114,14 +132,18 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, sample_dir):
 def test_failure_modes_find_a_small_far_cluster_however_the_rows_lie(spark):
     random = np.random.default_rng(0)
     modes = [((3, 0, 0), 300), ((0, 3, 0), 200), ((0, 0, 9), 4)]
-    points = [(f"{m}_{i}", *random.normal(at, 0.3)) for m, (at, n) in enumerate(modes) for i in range(n)]
+    points = [
+        (f"{m}_{i}", *random.normal(at, 0.3)) for m, (at, n) in enumerate(modes) for i in range(n)
+    ]
     table = local_table(spark, points, SIGNATURES)
     clustered = failure_modes.failure_mode_clusters(table)
     assert rows_of(failure_modes.mode_centres(clustered), "n_devices") == [(4,), (200,), (300,)]
     assert_same_rows(failure_modes.failure_mode_clusters(table.repartition(5)), clustered)
 
 
-@pytest.mark.parametrize(("positions", "n_modes"), [([1, 1], 1), ([1, 1, 2], 2), ([0, 0, 1e-3, 50], 3)])
+@pytest.mark.parametrize(
+    ("positions", "n_modes"), [([1, 1], 1), ([1, 1, 2], 2), ([0, 0, 1e-3, 50], 3)]
+)
 def test_no_failure_mode_stays_empty_while_points_differ(spark, positions, n_modes):
     table = local_table(spark, [("d", float(x), 0.0, 0.0) for x in positions], SIGNATURES)
     found = set(rows_of(failure_modes.failure_mode_clusters(table), "log_idss", "mode_no"))
@@ -129,22 +151,30 @@ def test_no_failure_mode_stays_empty_while_points_differ(spark, positions, n_mod
 
 
 def test_failed_devices_lie_nearest_to_their_own_mode(spark, sample_dir):
-    found = models.failure_mode_clusters(spark, sample_dir).toPandas().set_index("device_id").sort_index()
+    found = models.failure_mode_clusters(spark, sample_dir).toPandas()
+    found = found.set_index("device_id").sort_index()
     failures = defined("device_lifetimes", sample_dir).query("failed").eval("run_no = end_run_no")
     ratios = defined("drift_from_baseline", sample_dir).merge(failures[["device_id", "run_no"]])
     ratios = ratios.query("ratio > 0").pivot(index="device_id", columns="metric", values="ratio")
     points = np.log10(ratios[["IDSS_600V", "IGSS+", "Ron+"]].dropna()).to_numpy()
     assert found.drop(columns="mode_no").to_numpy() == pytest.approx(points)
     centres = found.groupby("mode_no").mean().to_numpy()
-    assert list(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)) == list(found.mode_no)
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert list(nearest) == list(found.mode_no)
 
 
 def test_the_classifier_beats_fresh_leakage_on_later_devices(spark, data_root, tmp_path):
-    predictions = models.early_failure_classifier(spark, str(data_root / "sf0.1"), str(tmp_path)).toPandas()
+    predictions = models.early_failure_classifier(
+        spark, str(data_root / "sf0.1"), str(tmp_path)
+    ).toPandas()
     assert predictions.risk.between(0, 1).all()
     held_out = predictions.query("fold == 'test'").dropna()
-    quality = dict(rows_of(spark.read.parquet(str(tmp_path / "held_out_quality")), "ranking", "auc"))
-    assert quality["model"] == pytest.approx(auc(held_out.risk, held_out.early_failure.astype(bool)))
+    quality = dict(
+        rows_of(spark.read.parquet(str(tmp_path / "held_out_quality")), "ranking", "auc")
+    )
+    assert quality["model"] == pytest.approx(
+        auc(held_out.risk, held_out.early_failure.astype(bool))
+    )
     assert quality["model"] > quality["fresh_leakage"] + 0.1
 
 
@@ -214,7 +244,9 @@ def test_device_estimates_stay_close_for_large_groups_and_ignore_repeats(spark):
     )
     estimates = lab_usage.approx_distinct_devices(tickets)
     assert [row[3] for row in rows_of(estimates)] == pytest.approx([60_000, 100_000, 100_000], 0.05)
-    assert_same_rows(lab_usage.approx_distinct_devices(tickets.union(tickets).repartition(3)), estimates)
+    assert_same_rows(
+        lab_usage.approx_distinct_devices(tickets.union(tickets).repartition(3)), estimates
+    )
 
 
 def test_the_teardown_sample_is_exact_repeatable_and_blind_to_names(spark, tiny_groups_are_hot):

@@ -78,7 +78,9 @@ def test_too_many_further_labels_share_a_column(spark, tmp_path, monkeypatch):
 
 def test_the_item_map_reports_unreadable_step_numbers(spark, tmp_path):
     steps = ["007", 4.0, 2.5, "ask", None]
-    grid = [*builders.item_map_sheet([mapping("R1", step, " a ", "m") for step in steps]), [], ["m"]]
+    grid = [
+        *builders.item_map_sheet([mapping("R1", step, " a ", "m") for step in steps]), [], ["m"]
+    ]
     file = {
         "src_file": "測定項目_抽出.xlsx",
         "saved_at": builders.SAVED_AT,

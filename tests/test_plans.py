@@ -12,7 +12,9 @@ from stressledger.models import weibull
 from stressledger.plans.archive import Archive
 from stressledger.sources import file_tasks
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+}
 
 
 def plan_of(rows) -> str:
@@ -48,7 +50,9 @@ def test_scans_read_only_what_is_needed(spark, sample_dir, configured):
 
 
 @pytest.mark.parametrize(
-    "task", [file_tasks.list_folders, file_tasks.decode_files, file_tasks.write_files, weibull._fit_bins]
+    "task", [
+        file_tasks.list_folders, file_tasks.decode_files, file_tasks.write_files, weibull._fit_bins
+    ]
 )
 def test_tasks_load_where_the_package_is_not_installed(task):
     script = "import pickle, sys; sys.modules['stressledger'] = None; pickle.load(sys.stdin.buffer)"

@@ -18,7 +18,9 @@ STYLES = """
       <numFmt numFmtId="177" formatCode="[Red]0.0&quot;h&quot;\\s"/>
     </numFmts>
     <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
-    <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="176"/><xf numFmtId="177"/></cellXfs>"""
+    <cellXfs>
+      <xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="176"/><xf numFmtId="177"/>
+    </cellXfs>"""
 BINARY_WORKBOOK = b"\xd0\xcf\x11\xe0" + bytes(20)
 
 

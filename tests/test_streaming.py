@@ -52,7 +52,9 @@ def run_with_a_stop(spark, scattered_dir, tmp_path, monkeypatch):
     (streams.stream_limit_alerts, "limit_alerts"),
 ])
 def test_streams_resume_without_loss_or_doubles(run_with_a_stop, scattered_dir, job, stopped_table):
-    assert_same_rows(run_with_a_stop(job, stopped_table), defined_result(job.__name__, scattered_dir))
+    assert_same_rows(
+        run_with_a_stop(job, stopped_table), defined_result(job.__name__, scattered_dir)
+    )
 
 
 def test_the_live_ledger_also_keeps_its_rejects(spark, run_with_a_stop, scattered_dir, tmp_path):
@@ -84,7 +86,9 @@ def test_a_watched_folder_is_loaded_as_files_appear(spark, tmp_path):
     assert after_saving("a/再測定/x.XLS", 3.5) == [("a/再測定/x.XLS", 3.5)]
 
 
-def test_an_aggregate_stopped_after_its_write_keeps_counting(spark, scattered_dir, tmp_path, monkeypatch):
+def test_an_aggregate_stopped_after_its_write_keeps_counting(
+    spark, scattered_dir, tmp_path, monkeypatch
+):
     apply, stops = streams.LiveTesterHealth.apply, [1]
 
     def apply_then_stop(job, batch, version):
