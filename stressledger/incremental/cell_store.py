@@ -26,6 +26,13 @@ def _load_records(decoded: DataFrame) -> DataFrame:
     return files.selectExpr("src_file", "kind", status, "problem")
 
 
+def _decode_portion(tree: WorkbookTree, queue: DataFrame, start: int, size: int) -> DataFrame:
+    """Decode a stretch of the queue. It is a range of paths, so the scan can skip the others."""
+    files = queue.where(f"row_index >= {start} AND row_index < {start + size}")
+    first, last = files.selectExpr("min(src_file)", "max(src_file)").first()
+    return materialize(tree.where(F.col("src_file").between(first, last)).decode(files))
+
+
 class CellStore:
     """Each portion writes `cells/<n>` and then `records/<n>`, one load record per file.
 
@@ -57,17 +64,16 @@ class CellStore:
         recorded, with the number of portions finished so far.
         """
         with scratch_scope(self.spark):
-            pending = not_matching(lab_files(tree.listing), self.records(), ["src_file"])
-            queue = materialize(row_ordinal(pending.select("src_file"), ["src_file"]))
-            n_files = queue.count()
-            size = max(1, ceil(n_files / portions))
+            unrecorded = not_matching(lab_files(tree.listing), self.records(), ["src_file"])
+            pending = materialize(unrecorded.select("src_file"))
+            n_files = pending.count()
+            if not n_files:
+                return 0
+            queue, size = materialize(row_ordinal(pending, ["src_file"])), ceil(n_files / portions)
             for finished, start in enumerate(range(0, n_files, size)):
-                files = queue.where(f"row_index >= {start} AND row_index < {start + size}")
-                first, last = files.selectExpr("min(src_file)", "max(src_file)").first()
-                part = tree.where(F.col("src_file").between(first, last))
                 with scratch_scope(self.spark):
                     number = len(self._portions())
-                    decoded = materialize(part.decode(files))
+                    decoded = _decode_portion(tree, queue, start, size)
                     write_table(decoded_cells(decoded), f"{self.path}/cells/{number}")
                     if should_stop and should_stop(finished):
                         return start

@@ -10,8 +10,8 @@ from stressledger.functions.sql import named, struct_of
 from stressledger.session import estimated_bytes
 from stressledger.sources.scratch import materialize
 
-# Up to this size Spark broadcasts a set of keys itself, by default.
-SMALL_KEYS_BYTES = 10 * 2**20
+# Up to this size Spark can be expected to broadcast a set of keys itself.
+SMALL_KEYS_BYTES = 2 * 2**20
 
 # The sieve is a Bloom filter of at most this many 64-bit words, however many keys it holds.
 _SIEVE_WORDS = 2**22

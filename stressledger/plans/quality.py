@@ -1,4 +1,4 @@
-"""Jobs that explain what the pipeline left out, and check its inputs."""
+"""Jobs that explain what the summaries leave out, and check their inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1 +1 @@
-"""Data-quality reports: what the pipeline left out or cannot trust, and why."""
+"""Data-quality reports: what was left out or cannot be trusted, and why."""

@@ -56,7 +56,7 @@ def test_dates_may_count_from_1904():
     assert found == ("1904-01-02 12:00:00", None)
 
 
-def test_positions_follow_references_where_there_are_any():
+def test_positions_follow_addresses_where_there_are_any():
     rows = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>'
     _, sheet = read_sheet(workbook({"S": rows}), None)
     assert sheet == {3: {28: ("1", 1.0), 29: ("2", 2.0)}, 4: {1: ("3", 3.0)}}
