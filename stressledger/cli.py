@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from stressledger import folder
 from stressledger.conventions import ITEM_MAP_FILE
+from stressledger.operators.audit import REMEDIES
 from stressledger.operators.mapping import DuplicateReadingsError
+from stressledger.operators.series import top_rows
 from stressledger.plans import (
     analysis,
     ingest,
@@ -42,6 +44,13 @@ def _list_jobs(options: argparse.Namespace) -> int:
     return 0
 
 
+def _print_findings(findings: DataFrame, per_kind: int = 10) -> None:
+    examples = sorted(top_rows(findings, ["kind"], ["subject"], per_kind).collect())
+    for kind, count in sorted(findings.groupBy("kind").count().collect()):
+        print(f"{kind} ({count}): {REMEDIES[kind]}")
+        print(*(f"    {row.subject}" for row in examples if row.kind == kind), sep="\n")
+
+
 def _summarize(options: argparse.Namespace) -> int:
     try:
         summary = folder.make_summary(
@@ -55,8 +64,7 @@ def _summarize(options: argparse.Namespace) -> int:
     except DuplicateReadingsError as error:
         print(f"No summary was written. {error}", file=sys.stderr)
         return 1
-    for kind, count in summary.findings.groupBy("kind").count().orderBy("kind").collect():
-        print(f"{kind}: {count}")
+    _print_findings(summary.findings)
     return 0
 
 
@@ -80,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--out", help=f"output folder (default: ROOT/{folder.OUTPUT_FOLDER})")
     summarize.add_argument("--item-map", default=ITEM_MAP_FILE, help="the map's path under ROOT")
     summarize.add_argument("--strict", action="store_true", help="stop on duplicate readings")
-    summarize.add_argument("--dry-run", action="store_true", help="only count the findings")
+    summarize.add_argument("--dry-run", action="store_true", help="only show the findings")
     summarize.set_defaults(command=_summarize)
 
     run = commands.add_parser("run", help="run one job on a folder of source tables")

@@ -14,7 +14,6 @@ from stressledger.operators.readings import NO_HEADER, UNREADABLE, Readings
 from stressledger.operators.runs import build_runs
 from stressledger.operators.summary import CheckedReadings
 from stressledger.operators.timeline import device_timeline
-from stressledger.operators.wide import WideLayout
 from stressledger.session import concurrently
 from stressledger.sources import outputs
 from stressledger.sources.catalog import scan_file_catalog
@@ -177,12 +176,7 @@ def make_summary(
             long, findings = concurrently(
                 spark, lambda: materialize(long), lambda: write_table(findings, f"{out}/audit")
             )
-            metrics, layout = checked.metrics, WideLayout(checked.metrics)
-            concurrently(
-                spark,
-                lambda: outputs.write_long_csv(long, timeline, metrics, f"{out}/summary_long"),
-                lambda: outputs.write_wide_csv(long, timeline, layout, f"{out}/summary_wide"),
-            )
+            outputs.write_summaries(long, timeline, checked.metrics, out)
         return FolderSummary(ledger.runs, results.readings.table(), long, findings)
 
     if not save:

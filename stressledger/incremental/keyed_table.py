@@ -50,6 +50,10 @@ class KeyedTable:
         """Tell whether this batch has been written completely."""
         return any(commit.version == version for commit in self._commits())
 
+    def latest_version(self) -> int:
+        """Return the number of the last complete batch, or -1 if there is none."""
+        return max((commit.version for commit in self._commits()), default=-1)
+
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """Return the table after the batch `as_of`, by default the latest.
 
@@ -65,17 +69,17 @@ class KeyedTable:
             rows = lookup(rows, latest, self.key, "left_anti", where="_version < _latest")
         return self._data(rows)
 
-    def changed_keys(self, version: int) -> DataFrame:
-        """Return the keys that this batch touched, also those that it left without rows."""
-        return self._batch(version).select(*self.key).distinct()
+    def changed_keys(self, after: int, through: int) -> DataFrame:
+        """Return the keys that these batches touched, also those that they left without rows."""
+        return self._batches(after, through).select(*self.key).distinct()
 
     def rows_written(self, version: int) -> DataFrame:
         """Return the rows that this batch brought."""
-        return self._data(self._batch(version))
+        return self._data(self._batches(version - 1, version))
 
     def rows_replaced(self, version: int) -> DataFrame:
         """Return the rows that the keys of this batch had before it."""
-        return self.read(version - 1, only=self.changed_keys(version))
+        return self.read(version - 1, only=self.changed_keys(version - 1, version))
 
     def load(self, version: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -99,6 +103,8 @@ class KeyedTable:
             self._write(_Commit(version, _SNAPSHOT), self.read(version))
 
     def _write(self, commit: _Commit, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        if commit.version < self.latest_version():
+            raise ValueError(f"{self.path} is already past batch {commit.version}.")
         version = f"{commit.version}L AS _version"
         stored = rows.to(self._schema).selectExpr("*", version, "false AS _removed")
         if emptied is not None:
@@ -119,8 +125,10 @@ class KeyedTable:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _batch(self, version: int) -> DataFrame:
-        return self._scan([commit for commit in self._commits() if commit.version == version][:1])
+    def _batches(self, after: int, through: int) -> DataFrame:
+        """Scan what these batches wrote themselves, leaving out the snapshots that followed."""
+        own = {commit.version: commit for commit in reversed(self._commits())}
+        return self._scan([commit for version, commit in own.items() if after < version <= through])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return read_tables(self.spark, [self._folder(c) for c in commits], self._stored_schema)

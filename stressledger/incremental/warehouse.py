@@ -51,7 +51,7 @@ def update_measurements(
     changed_files: DataFrame,
     map_files: Callable[[DataFrame], Readings],
 ) -> None:
-    """Redo the measurements of devices whose runs changed or that point at a changed file.
+    """Redo the devices whose runs changed since the last update, or that point at a changed file.
 
     `map_files` returns the mapped readings of the result files that it is given, so only the
     files of these devices are mapped again.
@@ -61,7 +61,8 @@ def update_measurements(
     stressed = runs.read(version, only=changed_files.toDF("after_file"))
     fresh = runs.read(version, only=changed_files.toDF("init_file")).where("run_no = 1")
     pointing = stressed.union(fresh).select("device_id")
-    devices = materialize(runs.changed_keys(version).union(pointing).distinct())
+    renumbered = runs.changed_keys(measurements.latest_version(), version)
+    devices = materialize(renumbered.union(pointing).distinct())
     histories = materialize(
         device_timeline(runs.read(version, only=devices).select(*LEDGER_COLUMNS))
     )
@@ -84,6 +85,11 @@ class Warehouse:
         self.item_map = table("item_map", f"{schemas.ITEM_MAP}, edit_id bigint", *STEP)
         self.measurements = table("measurements", schemas.MEASUREMENTS, "device_id")
 
+    def _require_open(self, table: KeyedTable, version: int) -> None:
+        """Refuse a change that no later refresh of the measurements would pick up."""
+        if version <= self.measurements.latest_version() and not table.has(version):
+            raise ValueError(f"Batch {version} has been published; use a higher number.")
+
     def load_tickets(self, ticket_rows: DataFrame) -> None:
         """Store the ledger, and all ticket rows too, as a cancelled copy may be needed later."""
         concurrently(
@@ -120,6 +126,7 @@ class Warehouse:
 
         Returns findings for the sheets that have no marker, which change nothing, or no date.
         """
+        self._require_open(self.tickets, version)
         sheet_rows = materialize(sheet_rows)
         files = ticket_files(sheet_rows)
         saved = _with_device_id(scan_ticket_sheets(sheet_rows))
@@ -139,6 +146,7 @@ class Warehouse:
 
         Returns findings for the sheets that took a name over but are quarantined.
         """
+        self._require_open(self.readings, version)
         if not (self.result_files.has(version) and self.readings.has(version)):
             sheet_rows = materialize(sheet_rows)
             owners = self.result_files.read(version - 1)
@@ -156,24 +164,27 @@ class Warehouse:
 
         Returns the edits that were ignored because they do not name a step completely.
         """
+        self._require_open(self.item_map, version)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in STEP)
         latest = top_rows(edits.where(complete), STEP, ["edited_at DESC", "edit_id DESC"], 1)
         self.item_map.replace(version, latest.where("metric IS NOT NULL"), latest)
         return edits.where(f"NOT ({complete})").distinct()
 
     def refresh_measurements(self, version: int) -> DataFrame:
-        """Carry what this batch did to runs, readings and map through to the measurements.
+        """Bring the measurements up to what runs, readings and map hold after this batch.
 
         Returns the changes, as `changed_rows` does.
         """
-        item_map, changed_files = self.item_map.read(version), self.readings.changed_keys(version)
-        if self.item_map.has(version):
-            remapped = self.readings.read(version, only=self.item_map.changed_keys(version))
+        since, item_map = self.measurements.latest_version(), self.item_map.read(version)
+        changed_files = self.readings.changed_keys(since, version)
+        if self.item_map.latest_version() > since:
+            remapped = self.readings.read(version, only=self.item_map.changed_keys(since, version))
             changed_files = changed_files.union(remapped.select("result_file"))
             changed_files = materialize(changed_files.distinct())
 
         def map_files(files: DataFrame) -> Readings:
-            return map_readings(Readings(self.readings.read(version, only=files)), item_map)
+            readings = materialize(self.readings.read(version, only=files))
+            return map_readings(Readings(readings), item_map)
 
         update_measurements(self.measurements, version, self.runs, changed_files, map_files)
         row_key = ["device_id", "run_no", "metric"]

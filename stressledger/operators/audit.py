@@ -11,11 +11,25 @@ from stressledger.operators.joins import not_matching
 from stressledger.operators.readings import (
     BAD_SEQUENCE,
     LOADED,
+    NO_HEADER,
+    UNREADABLE,
     Readings,
     quarantined_files,
     with_status,
 )
 
+# Every kind of finding, with what the operator should do about it.
+REMEDIES = {
+    "undated_ticket": "Move the ticket into a folder whose name starts with its run date.",
+    "missing_result_file": "Save the result file on the share, or correct its name on the ticket.",
+    "unmapped_recipe": "Map the recipe's steps, or mute it with a map row that has no step.",
+    "duplicate_reading": "Look for a repeated sequence number in the file, or row in the item map.",
+    "bad_serial": "Write the serial as wafer-level-chip, wafer-chip or chip.",
+    BAD_SEQUENCE: "Make every device label in column A a whole number.",
+    NO_HEADER: "Restore the header row of the sheet.",
+    UNREADABLE: "Save the workbook again; it is damaged or lacks the expected sheet.",
+}
+
 
 def findings(kind: str, rows: DataFrame, subject: str) -> DataFrame:
     """Report one column of these rows as findings of one kind."""

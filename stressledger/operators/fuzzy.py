@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from stressledger.functions.sql import literal, named
 from stressledger.operators.joins import lookup, matching
-from stressledger.session import shuffle_partitions
+from stressledger.session import tasks_for
+
+# A name of twenty characters has about a thousand patterns.
+_NAME_BYTES_PER_TASK = 16 * 2**10
 
 
 def _patterns(names: DataFrame, max_edits: int, wildcard: str) -> DataFrame:
     """Expand each stem into all patterns with up to `max_edits` characters deleted or masked."""
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    spread = names.repartition(tasks_for(names, _NAME_BYTES_PER_TASK), "name")
     patterns = spread.selectExpr("name", "stem", "stem AS pattern", "1 AS start", "0 AS edits")
     for _ in range(max_edits):
         # Edits go from left to right. The position behind the end stands for "no further edit".

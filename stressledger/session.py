@@ -45,6 +45,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """Choose the number of tasks for a step that does far more work than its input suggests."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

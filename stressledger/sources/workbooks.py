@@ -16,7 +16,7 @@ from stressledger.conventions import RESULT_SHEET
 from stressledger.functions.paths import file_kind
 from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
-from stressledger.session import estimated_bytes, shuffle_partitions
+from stressledger.session import estimated_bytes, shuffle_partitions, tasks_for
 from stressledger.sources import file_tasks, sheet_values
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.scratch import materialize
@@ -30,6 +30,10 @@ LISTING_TASK_ENTRIES = 5_000
 # A table with less than this per shuffle partition may be read by too few tasks.
 _THIN_TABLE_BYTES = 16 * 2**20
 
+# Either stands for a few hundred workbooks.
+_CONTENT_BYTES_PER_TASK = 2**20
+_LISTING_BYTES_PER_TASK = 4 * 2**10
+
 
 def list_files(
     spark: SparkSession, root: str, task_entries: int = LISTING_TASK_ENTRIES
@@ -63,14 +67,14 @@ def unpack_workbooks(workbooks: DataFrame, root: str) -> None:
 def decode_workbooks(files: DataFrame, root: str | None = None) -> DataFrame:
     """Decode the result sheet of result files and the first sheet of all others.
 
-    The content is read from under `root` if given, else from the column `file_bytes`. Paths and
-    small tables are first spread over the cluster; a large table is decoded where it is read.
+    The content is read from under `root` if given, else from the column `file_bytes`. A small
+    table of bytes is first spread over the cluster; a large one is decoded where it is read.
     """
-    spark, tasks = files.sparkSession, shuffle_partitions(files.sparkSession)
+    spark = files.sparkSession
     sheet = F.when(file_kind("src_file") == "result", RESULT_SHEET).alias("sheet")
     wanted = files.select("src_file", sheet, *([] if root else ["file_bytes"]))
-    if root or estimated_bytes(wanted) < tasks * _THIN_TABLE_BYTES:
-        wanted = wanted.repartition(tasks, "src_file")
+    if not root and estimated_bytes(wanted) < shuffle_partitions(spark) * _THIN_TABLE_BYTES:
+        wanted = wanted.repartition(tasks_for(wanted, _CONTENT_BYTES_PER_TASK), "src_file")
     decode = partial(file_tasks.decode_files, root and StoragePath(spark, root).uri())
     return wanted.mapInArrow(decode, from_arrow_schema(file_tasks.DECODED))
 
@@ -102,7 +106,8 @@ class WorkbookTree:
         """Decode these rows of the listing; no other file is opened."""
         paths = files.select("src_file")
         if self.contents is None:
-            return decode_workbooks(paths, self.root)
+            tasks = tasks_for(self.listing, _LISTING_BYTES_PER_TASK)
+            return decode_workbooks(paths.repartition(tasks, "src_file"), self.root)
         return decode_workbooks(lookup(self.contents, paths, ["src_file"], "left_semi"))
 
 

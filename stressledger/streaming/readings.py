@@ -88,8 +88,8 @@ class LiveMeasurements(LiveTable):
         )
 
         def map_files(files: DataFrame) -> Readings:
-            rows = self.reading_rows.read(version, only=files)
+            rows = materialize(self.reading_rows.read(version, only=files))
             return map_readings(clean_readings(rows), self.item_map)
 
-        changed_files = self.reading_rows.changed_keys(version)
+        changed_files = self.reading_rows.changed_keys(version - 1, version)
         update_measurements(self.table, version, self.runs, changed_files, map_files)

@@ -29,6 +29,12 @@ def stored_files(store: Path) -> dict[Path, float]:
     return {path: path.stat().st_mtime for path in store.glob("*/0*/*.parquet")}
 
 
+def assert_measurements_are_current(store: Warehouse) -> None:
+    mapped = map_readings(Readings(store.readings.read()), store.item_map.read())
+    rebuilt = device_measurements(device_timeline(build_runs(store.tickets.read())), mapped)
+    assert_same_rows(store.measurements.read(), rebuilt)
+
+
 @pytest.mark.parametrize("compact_after", [2, 24])
 def test_batches_replace_whole_keys_and_old_versions_stay(spark, tmp_path, pairs, compact_after):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after)
@@ -37,7 +43,10 @@ def test_batches_replace_whole_keys_and_old_versions_stay(spark, tmp_path, pairs
     table.replace(1, pairs(("a", 5), (None, 6)), keys=pairs(("b", 0)))
     table.append(2, pairs(("a", 7)))
     table.append(2, pairs(("a", 7)))
-    table.replace(3, pairs(("b", 8)))
+    table.replace(4, pairs(("b", 8)))
+    with pytest.raises(ValueError, match="already past batch 3"):
+        table.replace(3, pairs(("b", 9)))
+    assert rows_of(table.changed_keys(after=1, through=4)) == [("a",), ("b",)]
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("a", 7), ("b", 8)]
     assert rows_of(table.read(as_of=1)) == [(None, 6), ("a", 5)]
     assert rows_of(table.rows_written(2)) == [("a", 7)]
@@ -83,11 +92,16 @@ def test_a_refresh_survives_stops_and_repeats(spark, odd_dir, tmp_path, monkeypa
     assert stored_files(tmp_path) == finished
     assert updates.refresh_measurements(spark, odd_dir, str(tmp_path), batch_no=2).isEmpty()
 
-    assert not updates.backfill_metrics(spark, odd_dir, str(tmp_path), batch_no=3).isEmpty()
-    store = Warehouse(spark, str(tmp_path))
-    mapped = map_readings(Readings(store.readings.read()), store.item_map.read())
-    rebuilt = device_measurements(device_timeline(build_runs(store.tickets.read())), mapped)
-    assert_same_rows(store.measurements.read(), rebuilt)
+    with pytest.raises(ValueError, match="Batch 2 has been published"):
+        updates.backfill_metrics(spark, odd_dir, str(tmp_path), batch_no=2)
+    assert_measurements_are_current(Warehouse(spark, str(tmp_path)))
+
+
+def test_a_refresh_catches_up_on_batches_that_were_only_merged(spark, odd_dir, tmp_path):
+    batches = [updates.merge_ticket_batch, updates.merge_result_batch, updates.backfill_metrics]
+    for batch_no, job in enumerate(batches, start=1):
+        job(spark, odd_dir, str(tmp_path), batch_no)
+    assert_measurements_are_current(Warehouse(spark, str(tmp_path)))
 
 
 @pytest.mark.parametrize("stop_after", [0, 2])
