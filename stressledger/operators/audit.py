@@ -27,7 +27,7 @@ REMEDIES = {
     "bad_serial": "Write the serial as wafer-level-chip, wafer-chip or chip.",
     BAD_SEQUENCE: "Make every device label in column A a whole number.",
     NO_HEADER: "Restore the header row of the sheet.",
-    UNREADABLE: "Save the workbook again; it is damaged or lacks the expected sheet.",
+    UNREADABLE: "Repair the workbook or its sheet name; binary workbooks need xlrd installed.",
 }
 
 

@@ -28,6 +28,13 @@ def _patterns(names: DataFrame, max_edits: int, wildcard: str) -> DataFrame:
     return patterns
 
 
+def _within_reach(names: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
+    """Drop stems whose length alone rules out a match, such as a remark typed as a file name."""
+    sizes = f"explode(sequence(length(stem) - {max_edits}, length(stem) + {max_edits})) AS size"
+    sized = names.selectExpr("name", "stem", "length(stem) AS size")
+    return matching(sized, others.selectExpr(sizes), ["size"])
+
+
 def nearest_names(
     wanted: DataFrame, offered: DataFrame, max_edits: int, wildcard: str
 ) -> DataFrame:
@@ -40,10 +47,10 @@ def nearest_names(
     counting a mask once. Every match is therefore a true one, and the offered side can be cut
     down to its best name per pattern before the join, however many names resemble each other.
     """
-    lengths = offered.selectExpr(
-        f"explode(sequence(length(stem) - {max_edits}, length(stem) + {max_edits})) AS size"
+    wanted, offered = (
+        _within_reach(wanted, offered, max_edits),
+        _within_reach(offered, wanted, max_edits),
     )
-    reachable = matching(wanted.selectExpr("*", "length(stem) AS size"), lengths, ["size"])
     # Spark's size estimate overlooks the expansion, so the hint rules out a broadcast.
     best_offers = (
         _patterns(offered, max_edits, wildcard)
@@ -52,7 +59,7 @@ def nearest_names(
         .hint("merge")
     )
     return (
-        lookup(_patterns(reachable, max_edits, wildcard), best_offers, ["pattern"])
+        lookup(_patterns(wanted, max_edits, wildcard), best_offers, ["pattern"])
         .selectExpr("name", "struct(edits + insertions AS distance, nearest) AS found")
         .where(f"found.distance <= {max_edits}")
         .groupBy("name")

@@ -61,6 +61,7 @@ class Archive:
 
     @cached_property
     def result_files(self) -> DataFrame:
+        """The path that counts for each result name, and its status."""
         return screen_result_files(self.reading_rows)
 
     @cached_property
@@ -69,6 +70,7 @@ class Archive:
 
     @cached_property
     def mapped(self) -> Readings:
+        """The readings that the item map names, as metrics."""
         return map_readings(self.readings, self.item_map)
 
     @cached_property
@@ -81,6 +83,7 @@ class Archive:
 
     @cached_property
     def checks(self) -> DataFrame:
+        """The timeline with the tester's verdict on each baseline and run."""
         return timeline_verdicts(self.timeline, limit_verdicts(self.readings))
 
     @cached_property

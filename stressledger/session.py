@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""The Spark session of the command line, task sizing, and running actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,31 +8,37 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that Spark only takes when it starts.
+STARTUP_SETTINGS = {
+    # A job compiles more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site costs some twenty JVM calls for each column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Estimates from compressed files run far too low for these tables, so all but the smallest
     # broadcasts wait for the size that adaptive execution measures.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # A job compiles more generated classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site costs some twenty JVM calls for each column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams never expire their state, so it is kept on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; sizing is left to the cluster."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("stressledger").config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("stressledger").config(map=settings).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -55,6 +55,14 @@ def test_ordinals_sort_and_balance_the_rows(skewed, tiny_groups_are_hot):
     assert max(task_sizes) < len(expected) / 4
 
 
+def test_ordinals_are_the_same_after_all_shuffle_output_is_lost(spark, skewed, tiny_groups_are_hot):
+    placed = series.row_ordinal(skewed.repartition(5), ["path", "position"])
+    first = placed.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert placed.collect() == first
+
+
 def test_ordinals_can_be_planned_on_a_tally(skewed, tiny_groups_are_hot):
     order = ["path", "position"]
     tally = skewed.groupBy("path").agg(F.count("*").alias("n_rows"))
@@ -101,6 +109,7 @@ def test_every_lookup_on_a_hot_key_is_split_without_a_broadcast(spark, configure
     sizes, tops = rows.groupBy("key").count(), rows.groupBy("key").agg(F.max("id").alias("top"))
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

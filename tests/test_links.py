@@ -46,7 +46,8 @@ def test_nearest_names_are_those_of_comparing_all_pairs(spark):
         sorted({"".join(random.choices("ab伝😀", k=random.randrange(9))) for _ in range(count)})
         for count in (250, 70)
     )
-    wanted.append("a" * 5_000)
+    wanted.append("a" * 1_500)
+    offered.append("b" * 1_000)
     best = {name: min((edit_distance(name, other), other) for other in offered) for name in wanted}
     tables = (
         local_table(spark, zip(names), "name string").withColumn("stem", F.col("name"))
