@@ -28,7 +28,8 @@ def add_to_ledger(runs: KeyedTable, tickets: DataFrame, version: int) -> None:
         return
     arrived = materialize(accepted_tickets(tickets))
     known = runs.read(version - 1, only=arrived.select("device_id"))
-    runs.replace(version, build_runs(known.unionByName(arrived, allowMissingColumns=True)))
+    histories = materialize(known.unionByName(arrived, allowMissingColumns=True))
+    runs.replace(version, build_runs(histories))
 
 
 class LiveLedger(LiveTable):
