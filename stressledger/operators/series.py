@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from stressledger.functions.sql import named, struct_of
 from stressledger.operators.joins import lookup
@@ -54,11 +54,14 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 @dataclass(frozen=True)
 class _Ranges:
-    """Cuts through a sort order. They are constants, so a recomputed row keeps its range."""
+    """Cuts through a sort order, each a sort key as JSON.
+
+    They enter the plan as constants, so a recomputed row keeps its range.
+    """
 
     sort_key: str
-    cuts: Column
-    count: int
+    key_type: DataType
+    cuts: list[str]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "_Ranges":
@@ -66,23 +69,30 @@ class _Ranges:
         keys = rows.selectExpr(f"{struct_of(order)} AS key")
         n_rows = max(1, keys.count())
         count = max(2, min(ceil(n_rows / MIN_RANGE_ROWS), shuffle_partitions(rows.sparkSession)))
-        spaced = f"transform(sequence(1L, {count - 1}), i -> get(s, int(i * size(s) DIV {count})))"
+        cut = f"coalesce(to_json(get(sample, int(i * size(sample) DIV {count}))), 'null')"
         (cuts,) = (
             keys.sample(min(1.0, count * _SAMPLES_PER_RANGE / n_rows), seed=0)
-            .agg(*named(s="sort_array(collect_list(key))"))
-            .selectExpr(f"to_json({spaced})")
+            .agg(*named(sample="sort_array(collect_list(key))"))
+            .selectExpr(f"transform(sequence(1L, {count - 1}), i -> {cut})")
             .first()
         )
-        parsed = F.from_json(F.lit(cuts), ArrayType(keys.schema["key"].dataType))
-        return cls(struct_of(order), F.sort_array(parsed), count)
+        return cls(struct_of(order), keys.schema["key"].dataType, cuts)
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_range`, the number of cuts at or before each row, by binary search."""
+        """Add `_range`, the number of cuts at or before each row, by binary search.
+
+        Each step finds one bit of that number and carries only the cuts that it can meet.
+        """
         rows = rows.withColumn("_range", F.lit(0))
-        for bit in reversed(range((self.count - 1).bit_length())):
-            cut = F.get(self.cuts, F.expr(f"_range + {2**bit - 1}"))
-            stride = F.when(cut <= F.expr(self.sort_key), 2**bit).otherwise(0)
-            rows = rows.withColumn("_range", F.col("_range") + stride)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            level = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(self.key_type)), "_range")
+            beyond = F.when(cut <= F.expr(self.sort_key), 1).otherwise(0)
+            rows = rows.withColumn("_range", F.expr("2 * _range") + beyond)
         return rows
 
     def distribute(self, rows: DataFrame) -> DataFrame:
@@ -196,7 +206,7 @@ def row_ordinal(rows: DataFrame, order: Sequence[str], tally: DataFrame | None =
     ranges = _Ranges.of(tally, [name for name in order if name in tally.columns])
     sizes = dict(ranges.assign(tally).groupBy("_range").sum("n_rows").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(ranges.count - 1)), initial=0)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
+    start = f"from_json('{list(starts)}', 'array<bigint>')[_range]"
     position = f"count(*) {_over(['_range'], order, _BEFORE_THIS_ROW)}"
     placed = ranges.distribute(rows).selectExpr(f"{start} + {position} AS row_index", "*")
     return placed.drop("_range")

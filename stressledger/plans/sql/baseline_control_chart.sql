@@ -8,6 +8,7 @@ WITH weeks AS (
     FROM weeks
 )
 SELECT * EXCLUDE (history), CASE WHEN len(history) = 8 THEN list_avg(history) END AS centre,
-       CASE WHEN len(history) = 8 THEN if(list_unique(history) = 1, 0, list_stddev_samp(history)) END AS spread,
+       CASE WHEN len(history) = 8
+           THEN if(list_unique(history) = 1, 0, list_stddev_samp(history)) END AS spread,
        spread > 0 AND abs(week_median - centre) > 3 * spread AS out_of_control
 FROM charted

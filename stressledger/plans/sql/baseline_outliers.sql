@@ -5,5 +5,6 @@ WITH fresh AS (
            (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) / 1.35 AS robust_sd
     FROM fresh GROUP BY ALL HAVING count(*) >= 20 AND robust_sd > 0
 )
-SELECT device_id, metric, lot, value, lot_median, robust_sd, (value - lot_median) / robust_sd AS score
+SELECT device_id, metric, lot, value, lot_median, robust_sd,
+       (value - lot_median) / robust_sd AS score
 FROM fresh JOIN lots USING (lot, metric) WHERE abs(score) > 6

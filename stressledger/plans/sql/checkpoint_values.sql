@@ -7,7 +7,8 @@ WITH points AS (
 )
 SELECT device_id, metric, checkpoint_h,
        CASE WHEN hours = checkpoint_h THEN level
-            ELSE level + (next_level - level) * (checkpoint_h - hours) / (next_hours - hours) END AS reading,
+            ELSE level + (next_level - level) * (checkpoint_h - hours) / (next_hours - hours) END
+                AS reading,
        hours <> checkpoint_h AS interpolated
 FROM (SELECT *, unnest([24, 168, 500, 1000]) AS checkpoint_h FROM segments)
 WHERE hours = checkpoint_h OR (hours < checkpoint_h AND checkpoint_h < next_hours)

@@ -8,7 +8,8 @@ SELECT *, n_copies = 1 AND n_steps = 1 AND NOT case_clash AS valid
 FROM (
     SELECT mappings.*, count(*) OVER (PARTITION BY recipe, metric) AS n_steps,
            count(DISTINCT metric) OVER (PARTITION BY translate(
-               metric, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) > 1 AS case_clash,
+               metric, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) > 1
+                   AS case_clash,
            coalesce(n, 0) AS n_readings
     FROM mappings LEFT JOIN used USING (recipe, step_no, item)
 )

@@ -10,7 +10,8 @@ WITH RECURSIVE uses AS (
     SELECT src_file, min(origin) AS experiment FROM reached GROUP BY src_file
 )
 FROM placed JOIN (
-    SELECT experiment, count(DISTINCT src_file) AS n_tickets, count(DISTINCT device_id) AS n_devices,
+    SELECT experiment, count(DISTINCT src_file) AS n_tickets,
+           count(DISTINCT device_id) AS n_devices,
            min(run_date) AS first_date, max(run_date) AS last_date
     FROM placed JOIN uses USING (src_file) GROUP BY experiment
 ) USING (experiment)

@@ -4,7 +4,8 @@ WITH pairs AS (
     SELECT * REPLACE (CASE WHEN item IN ('IGSS', 'IDSS') THEN abs(value) ELSE value END
                       * CASE WHEN metric IN ('Ron+', 'Ron-') THEN 1000 ELSE 1 END AS value)
     FROM pairs
-    WHERE result_file NOT IN (SELECT result_file FROM pairs GROUP BY result_file, seq, metric HAVING count(*) > 1)
+    WHERE result_file NOT IN (SELECT result_file FROM pairs GROUP BY result_file, seq, metric
+        HAVING count(*) > 1)
 )
 SELECT result_file, seq, metric, recipe, step_no, item, value,
        CASE WHEN value IS NULL THEN NULL

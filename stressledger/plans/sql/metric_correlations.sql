@@ -7,9 +7,11 @@ WITH measured AS (
     SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
            (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
     FROM pairs
-    WINDOW by_x AS (PARTITION BY metric_a, metric_b ORDER BY x), by_y AS (PARTITION BY metric_a, metric_b ORDER BY y)
+    WINDOW by_x AS (PARTITION BY metric_a, metric_b ORDER BY x),
+        by_y AS (PARTITION BY metric_a, metric_b ORDER BY y)
 )
 SELECT metric_a, metric_b, count(*) AS n_pairs,
        CASE WHEN least(count(DISTINCT x), count(DISTINCT y)) > 1 THEN corr(x, y) END AS pearson,
-       CASE WHEN least(count(DISTINCT x), count(DISTINCT y)) > 1 THEN corr(rank_x, rank_y) END AS spearman
+       CASE WHEN least(count(DISTINCT x), count(DISTINCT y)) > 1
+           THEN corr(rank_x, rank_y) END AS spearman
 FROM ranked GROUP BY metric_a, metric_b

@@ -9,7 +9,8 @@ SELECT result_file, seq, count(*) AS n_metrics,
        max(value) FILTER (metric = 'Ron+') AS ron_pos,
        max(cond) FILTER (metric = 'Ron-') AS ron_neg_cond,
        max(value) FILTER (metric = 'Ron-') AS ron_neg
-FROM (SELECT *, concat_ws('|', coalesce(min_limit, ''), coalesce(max_limit, ''), coalesce(bias1, ''),
+FROM (SELECT *, concat_ws('|', coalesce(min_limit, ''), coalesce(max_limit, ''),
+    coalesce(bias1, ''),
                           coalesce(bias2, ''), coalesce(bias3, ''), coalesce(bias4, '')) AS cond
       FROM {{map_readings}})
 GROUP BY result_file, seq

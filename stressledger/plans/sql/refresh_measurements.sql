@@ -12,6 +12,7 @@ SELECT device_id, run_no, metric,
             WHEN (o.result_file, o.seq, o.value, o.cum_pulse_h IS NULL) IS DISTINCT FROM
                  (n.result_file, n.seq, n.value, n.cum_pulse_h IS NULL)
                  OR abs(o.cum_pulse_h - n.cum_pulse_h) > 1e-6 THEN 'updated' END AS change_kind,
-       o.value AS old_value, n.value AS new_value, o.cum_pulse_h AS old_hours, n.cum_pulse_h AS new_hours
+       o.value AS old_value, n.value AS new_value, o.cum_pulse_h AS old_hours,
+           n.cum_pulse_h AS new_hours
 FROM {{device_measurements}} o FULL JOIN refreshed n USING (device_id, run_no, metric)
 WHERE change_kind IS NOT NULL

@@ -8,4 +8,5 @@ SELECT t.src_file, t.src_row,
            (r.pulse_us, r.freq_khz, r.timer_h, r.after_file, r.after_seq) END AS differs
 FROM (FROM {{shared/cleaned_tickets}} ANTI JOIN runs USING (src_file, src_row)) t
 LEFT JOIN runs r
-  ON t.device_id = r.device_id AND t.run_date = r.run_date AND t.loaded_at IS NOT DISTINCT FROM r.loaded_at
+  ON t.device_id = r.device_id AND t.run_date = r.run_date
+      AND t.loaded_at IS NOT DISTINCT FROM r.loaded_at

@@ -1,7 +1,9 @@
 WITH sheet_rows AS (
     SELECT *, CASE WHEN number = floor(number) THEN try_cast(number AS INTEGER) END AS seq
-    FROM (SELECT *, CASE WHEN regexp_full_match(label, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                              AND isfinite(try_cast(label AS DOUBLE)) THEN try_cast(label AS DOUBLE) END AS number
+    FROM (SELECT *, CASE WHEN regexp_full_match(label,
+        ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                              AND isfinite(try_cast(label AS DOUBLE))
+                                  THEN try_cast(label AS DOUBLE) END AS number
           FROM {{shared/result_sheet_rows}})
 ), repeats AS (
     SELECT *, count(*) OVER (PARTITION BY src_file, label) > 1 AS label_repeats,
@@ -12,7 +14,8 @@ WITH sheet_rows AS (
 ), step_counts AS (
     SELECT src_file, count(col_no) AS n_steps, count(*) FILTER (item = 'DELAY') AS n_delay_steps,
            count(col_no) - count(step_no) AS n_bad_steps
-    FROM sheets LEFT JOIN {{shared/result_sheet_steps}} USING (src_file) WHERE header_ok GROUP BY src_file
+    FROM sheets LEFT JOIN {{shared/result_sheet_steps}} USING (src_file) WHERE header_ok
+    GROUP BY src_file
 ), row_counts AS (
     SELECT src_file, 7 - count(DISTINCT label) FILTER (is_attribute) AS n_missing_attributes,
            count(DISTINCT label) FILTER (is_attribute AND label_repeats) AS n_repeated_attributes,

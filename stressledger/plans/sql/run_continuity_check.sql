@@ -5,7 +5,8 @@ FROM (
                    CASE WHEN r.model IS DISTINCT FROM p.model THEN 'model_change' END,
                    CASE WHEN r.init_seq || ':' || r.init_file <> p.after_seq || ':' || p.after_file
                         THEN 'pointer_break' END,
-                   CASE WHEN r.starts >= p.starts AND r.starts < p.ends THEN 'overlap' END]) AS kind,
+                   CASE WHEN r.starts >= p.starts AND r.starts < p.ends THEN 'overlap' END])
+                       AS kind,
            r.src_file, p.src_file AS previous_file
     FROM runs r JOIN runs p ON r.device_id = p.device_id AND r.run_no = p.run_no + 1
 )

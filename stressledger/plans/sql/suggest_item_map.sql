@@ -10,6 +10,7 @@ WITH steps AS (
     SELECT *, n / sum(n) OVER (PARTITION BY signature) AS confidence
     FROM votes QUALIFY row_number() OVER (PARTITION BY signature ORDER BY n DESC, metric) = 1
 )
-SELECT recipe, step_no, item, bias1, bias2, metric AS suggested_metric, coalesce(n, 0) AS n_votes, confidence
+SELECT recipe, step_no, item, bias1, bias2, metric AS suggested_metric, coalesce(n, 0) AS n_votes,
+       confidence
 FROM (FROM steps ANTI JOIN item_map USING (recipe) WHERE recipe IS NOT NULL) s
 LEFT JOIN winners w ON s.signature IS NOT DISTINCT FROM w.signature

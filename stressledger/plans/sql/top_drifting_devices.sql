@@ -4,6 +4,7 @@ WITH latest AS (
 )
 SELECT model, metric,
        (row_number() OVER (PARTITION BY model, metric
-                           ORDER BY round(abs(ratio - 1), 9) DESC, device_id))::INTEGER AS drift_rank,
+                           ORDER BY round(abs(ratio - 1), 9) DESC, device_id))::INTEGER
+                               AS drift_rank,
        device_id, run_no, cum_pulse_h, ratio
 FROM latest QUALIFY drift_rank <= 10

@@ -7,7 +7,8 @@ WITH active AS (
 SELECT recipe, step_no, item,
        CASE WHEN NOT EXISTS (FROM item_map m WHERE m.recipe = s.recipe) THEN 'new_recipe'
             WHEN NOT EXISTS (FROM active m WHERE m.recipe = s.recipe) THEN 'silenced'
-            WHEN EXISTS (FROM active m WHERE m.recipe = s.recipe AND m.step_no = s.step_no) THEN 'item_differs'
+            WHEN EXISTS (FROM active m WHERE m.recipe = s.recipe AND m.step_no = s.step_no)
+                THEN 'item_differs'
             ELSE 'not_selected' END AS reason,
        n_files, n_readings
 FROM steps s
