@@ -34,14 +34,19 @@ def lookup(
     return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 
 
-def _sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most rows whose keys do not occur in `others`, and no other row."""
+def sieve(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys do not occur in `others`, and no other row.
+
+    With "left_anti", return the rows that this drops.
+    """
     digest = f"xxhash64({', '.join(keys)})"
     word = f"pmod({digest}, {_SIEVE_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 40, 48))
     words = others.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     may_occur = F.expr(f"{word} = _word AND _bits | {bits} = _bits")
-    return rows.join(F.broadcast(words), may_occur, "left_semi")
+    return rows.join(F.broadcast(words), may_occur, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +57,7 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     """
     wanted = others.select(*keys).to(rows.select(*keys).schema.toNullable())
     if estimated_bytes(wanted) > SMALL_KEYS_BYTES:
-        rows = _sieve(rows, wanted, keys)
+        rows = sieve(rows, wanted, keys)
     return lookup(rows, wanted.distinct(), keys, "left_semi")
 
 

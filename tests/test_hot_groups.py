@@ -100,7 +100,7 @@ def test_the_sieve_changes_no_match_even_when_it_is_full(spark, monkeypatch, sie
 
 
 def test_the_sieve_lets_little_else_through(spark):
-    passed = joins._sieve(spark.range(1_000_000), spark.range(10_000), ["id"]).count()
+    passed = joins.sieve(spark.range(1_000_000), spark.range(10_000), ["id"]).count()
     assert 10_000 <= passed < 10_100
 
 
