@@ -6,15 +6,23 @@ token ids, appear as digests, so that two runs are cheap to compare.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stressledger.llm.bpe import BytePairTokenizer, CompiledMergeTokenizer, round_trip
+from stressledger.llm.jaccard import JaccardJoin
 from stressledger.llm.packing import cut_pieces, pack_pieces
+from stressledger.llm.pii import default_detector, find_pii
+from stressledger.llm.pii_candidates import CERTAIN_KINDS
+from stressledger.llm.quality import QualityModel, fit_quality_model, score_quality
+from stressledger.llm.shingles import Similarity
+from stressledger.llm.training import bounded_sample
+from stressledger.sources.scratch import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT_ID = 1
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +47,12 @@ def token_round_trip(
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by 85% or more of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, Similarity(shingle_words=4, percent=85)).components()
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay documents out in training sequences; return each piece's place and its ids' checksum."""
     tokenizer = CompiledMergeTokenizer(_vocabulary(tokenizer_dir))
@@ -52,3 +66,46 @@ def sequence_packing(
 ) -> DataFrame:
     """Pack all documents into as few sequences of 4,096 tokens as the plan can find."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(CAST(doc_id AS string)) % 5 <=> 0")
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) -> QualityModel:
+    """Fit the quality model, leaving out a fifth of the ids so that it can be judged on them.
+
+    Documents with quality 1 are the trusted texts, and all documents are the unlabelled ones; no
+    other label is used. At most `max_texts` ids of each go into the fit.
+    """
+
+    def texts_of(rows: DataFrame) -> DataFrame:
+        ids = bounded_sample(rows.where(~_is_held_out()).select("doc_id"), max_texts)
+        return materialize(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi"))
+
+    return fit_quality_model(texts_of(labels.where("quality = 1")), texts_of(docs), max_texts)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and say whether it would be kept and whether it was held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    kept = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return score_quality(docs, learn_quality(docs, labels)).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", kept.alias("predicted")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document, with counts and a digest of the certain spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_pii(read_corpus_table(spark, data_dir, "documents"), default_detector())
+    found = found.selectExpr("doc_id", "spans", "filter(spans, s -> s.chance IS NULL) AS certain")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(certain, s -> s.kind = '{k}'))) AS n_{k}" for k in CERTAIN_KINDS),
+        f"sha2({listed('certain')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )

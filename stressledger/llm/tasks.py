@@ -40,7 +40,7 @@ def small_batches(batches: Iterable[pa.Array], n_bytes: int = 2**20) -> Iterator
     for texts in batches:
         blocks = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(texts)]
-        yield from (texts[start:end] for start, end in pairwise(cuts))
+        yield from (texts[start:end] for start, end in pairwise(cuts) if start < end)
 
 
 def each_value(values: pa.Array) -> Iterator[Any]:
