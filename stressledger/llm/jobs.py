@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stressledger.llm.bpe import BytePairTokenizer, CompiledMergeTokenizer, round_trip
+from stressledger.llm.html_extraction import default_extractor, extract_main_text
 from stressledger.llm.jaccard import JaccardJoin
+from stressledger.llm.licenses import scan_licenses
 from stressledger.llm.packing import cut_pieces, pack_pieces
 from stressledger.llm.pii import default_detector, find_pii
 from stressledger.llm.pii_candidates import CERTAIN_KINDS
 from stressledger.llm.quality import QualityModel, fit_quality_model, score_quality
 from stressledger.llm.shingles import Similarity
 from stressledger.llm.training import bounded_sample
-from stressledger.sources.scratch import materialize
+from stressledger.llm.vector_search import quantize, top_k_search
+from stressledger.llm.warc import PAGE_ID_HEADER, read_archives, resolve_revisits, write_archives
+from stressledger.sources.scratch import materialize, scratch_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4_096
@@ -109,3 +113,49 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed('certain')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), default_extractor())
+    return pages.selectExpr("page_id", "url", "text", "bigint(char_length(text)) AS n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten best matches of each whose id is a multiple of 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 1_024).alias("vector"))
+    return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page to web archives, and describe the payloads that are read back from them."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    records = read_archives(write_archives(pages, out_dir or scratch_path(spark))).selectExpr(
+        f"bigint(headers['{PAGE_ID_HEADER}']) AS page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    resolved = resolve_revisits(materialize(records), "page_id", "payload_bytes", "payload_digest")
+    return resolved.selectExpr(
+        "page_id",
+        "if(refers_to IS NULL, payload_bytes, original.payload_bytes) AS payload_bytes",
+        "if(refers_to IS NULL, payload_digest, original.payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its closest `license` with the `dice`, or nulls, and all `licenses`."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    best = "array_min(transform(matches, it -> struct(-it.dice, it.license, it.dice)))"
+    return scanned.selectExpr(
+        "doc_id",
+        f"{best}.license AS license",
+        f"{best}.dice AS dice",
+        "array_join(array_sort(array_distinct(matches.license)), ',') AS licenses",
+    )

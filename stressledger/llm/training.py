@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """Draw at most `max_rows` distinct rows by their hash, whatever their order or partitioning."""
-    distinct, lot = rows.distinct(), F.xxhash64("*")
-    # Most rows are out before the final choice, which therefore never meets many of them.
-    share = (2 * max_rows + 100) / max(distinct.count(), 1)
-    return distinct.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(max_rows)
+    lot = F.xxhash64(*rows.columns)
+    # Most rows are out before anything is shuffled, so the final choice meets few of them.
+    share = (2 * max_rows + 100) / max(rows.agg(F.approx_count_distinct(lot)).first()[0], 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).distinct().orderBy(lot).limit(max_rows)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
