@@ -102,10 +102,9 @@ def _write_task(folder: str, max_bytes: int, level: int, records: Iterator[bytes
         name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.zst"
         unfinished = f"{root}/.{uuid4().hex}.open"
         with storage.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
-            n_bytes = stream.write(lead)
-            for record in chain(samples, records):
-                if (n_bytes := n_bytes + stream.write(compressor.compress(record))) >= max_bytes:
-                    break
+            n_bytes = stream.write(b"".join([lead, *map(compressor.compress, samples)]))
+            while n_bytes < max_bytes and (record := next(records, None)):
+                n_bytes += stream.write(compressor.compress(record))
         storage.move(unfinished, f"{root}/{name}")
         yield f"{folder}/{name}"
 
