@@ -12,7 +12,9 @@ BLOCK_TAGS = frozenset(
     " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend"
     " li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset("audio canvas datalist object select svg template video".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I)

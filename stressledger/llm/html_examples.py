@@ -3,11 +3,14 @@
 A page marks its regions by semantic tags, by telling class names, or not at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from random import Random
+from typing import TypeVar
 
 from stressledger.llm.html_features import REGION_NAMES, STOCK_PHRASES
 
+T = TypeVar("T")
+
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 
 
@@ -22,7 +25,10 @@ class _Page:
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
 
-    def _some(self, least: int, most: int, draw) -> str:
+    def _pick(self, options: Sequence[T]) -> T:
+        return self._random.choice(options)
+
+    def _some(self, least: int, most: int, draw: Callable[[], str]) -> str:
         return "".join(draw() for _ in range(self._random.randint(least, most)))
 
     def _words(self, least: int, most: int) -> str:
@@ -30,17 +36,17 @@ class _Page:
         return " ".join("".join(self._random.choices("aeioudlnrst", k=n)) for n in lengths)
 
     def _stock(self) -> str:
-        phrase = self._random.choice([*STOCK_PHRASES, *[""] * 8 * (self._style != "bare")])
-        return f"{self._words(1, 4)} {phrase} {self._words(1, 14)}{self._random.choice('. ')}"
+        phrase = self._pick([*STOCK_PHRASES, *[""] * 8 * (self._style != "bare")])
+        return f"{self._words(1, 4)} {phrase} {self._words(1, 14)}{self._pick('. ')}"
 
     def _links(self) -> str:
-        longest, as_list = self._random.choice([1, 2, 8]), self._maybe(0.7)
+        longest, as_list = self._pick([1, 2, 8]), self._maybe(0.7)
         item = '<li><a href="/">{}</a></li>' if as_list else '<a href="/">{}</a> | '
         links = self._some(2, 7, lambda: item.format(self._words(1, longest)))
         return f"<ul>{links}</ul>" if as_list else links
 
     def _region(self, region: str, inner: str) -> str:
-        tag, name = "div", self._random.choice(REGION_NAMES[region].split())
+        tag, name = "div", self._pick(REGION_NAMES[region].split())
         if self._style == "semantic" and region in _SEMANTIC_TAGS:
             tag, name = _SEMANTIC_TAGS[region], ""
         elif self._style == "bare":
@@ -50,29 +56,31 @@ class _Page:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _comment(self) -> str:
-        tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
-        who = self._random.choice(["", f'<div><a href="/">{self._words(1, 2)}</a> wrote</div>'])
+        tag = self._pick(["div", "li", "article" if self._style == "semantic" else "div"])
+        who = self._pick(["", f'<div><a href="/">{self._words(1, 2)}</a> wrote</div>'])
         said = f"<p>{self._words(3, 30 if self._style == 'bare' else 90)}.</p>"
         reply = '<a href="/">Reply</a>' * self._maybe(0.5)
-        return f"<{tag}>{who}{self._region('content', said) if self._maybe(0.3) else said}{reply}</{tag}>"
+        said = self._region("content", said) if self._maybe(0.3) else said
+        return f"<{tag}>{who}{said}{reply}</{tag}>"
 
     def _furniture(self, region: str) -> str:
         heading = "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._words(1, 3))
         blurb = f"{self._words(5, 20 if self._style == 'bare' else 80)}."
-        note = self._random.choice([self._stock(), f"<p>{self._stock()}</p>"])
+        note = self._pick([self._stock(), f"<p>{self._stock()}</p>"])
         if self._style != "bare" and self._maybe(0.4):
-            note = self._random.choice([blurb, f"<p>{blurb}</p>"])
+            note = self._pick([blurb, f"<p>{blurb}</p>"])
         if region == "form":
-            fields = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
+            prompt, action = self._words(1, 3), self._words(1, 2)
+            fields = f"<label>{prompt}</label><input><button>{action}</button>"
             return f"<form>{heading * self._maybe(0.3)}{note * self._maybe(0.6)}{fields}</form>"
         if region == "header":
-            name = self._random.choice(["<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<b>{}</b>"])
-            inner = name.format(self._words(1, 3)) + self._random.choice(["", note, self._links()])
+            name = self._pick(["<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<b>{}</b>"])
+            inner = name.format(self._words(1, 3)) + self._pick(["", note, self._links()])
         elif region == "comment":
             inner = "<h3>Comments</h3>" * self._maybe(0.7) + self._some(1, 5, self._comment)
         elif region in ("sidebar", "related"):
             parts = [self._links(), self._links(), f"<p>{blurb}</p>{self._links()}", note]
-            inner = heading * self._maybe(0.7) + self._random.choice(parts)
+            inner = heading * self._maybe(0.7) + self._pick(parts)
         elif region == "menu":
             inner = self._links()
         else:
@@ -88,31 +96,31 @@ class _Page:
             text = " ".join(self._stock().split())
         self.main_blocks.append(text)
         first, space, rest = text.partition(" ")
-        inline = self._random.choice([*["{}"] * 6, "<b>{}</b>", '<a href="/">{}</a>'])
+        inline = self._pick([*["{}"] * 6, "<b>{}</b>", '<a href="/">{}</a>'])
         return f"<{tag}>{inline.format(first)}{space}{rest}</{tag}>"
 
     def _passage(self, paragraph: str) -> str:
         kind = self._random.randrange(20)
         if kind == 0:
             return "<{0}>{1}</{0}>".format(
-                self._random.choice(["ul", "ol"]), self._some(2, 5, lambda: self._main("li", 1, 15))
+                self._pick(["ul", "ol"]), self._some(2, 5, lambda: self._main("li", 1, 15))
             )
         if kind == 1:
-            cells = self._some(2, 6, lambda: self._main(self._random.choice(["td", "th"]), 1, 4))
+            cells = self._some(2, 6, lambda: self._main(self._pick(["td", "th"]), 1, 4))
             return f"<table><tbody><tr>{cells}</tr></tbody></table>"
         if kind == 2:
-            outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption"), ("dl", "dd")])
+            outer, inner = self._pick([("blockquote", "p"), ("figure", "figcaption"), ("dl", "dd")])
             return f"<{outer}>{self._main(inner, 3, 40, '.')}</{outer}>"
         if kind < 5:
-            return self._main(self._random.choice(["h2", "h2", "h3", "h4", "pre", "blockquote"]), 1, 9)
+            return self._main(self._pick(["h2", "h2", "h3", "h4", "pre", "blockquote"]), 1, 9)
         if kind < 7 and self._style != "bare":
-            return self._furniture(self._random.choice([*REGION_NAMES][3:]))
-        longest = self._random.choice([4, 20, 60, 60, 120])
-        return self._main(paragraph, 1, longest, self._random.choice([".", ".", ".", "", "!"]))
+            return self._furniture(self._pick([*REGION_NAMES][3:]))
+        longest = self._pick([4, 20, 60, 60, 120])
+        return self._main(paragraph, 1, longest, self._pick([".", ".", ".", "", "!"]))
 
     def _article(self) -> str:
-        paragraph = self._random.choice([*["p"] * 6, "div"])
-        head = self._main(self._random.choice([*["h1"] * 7, "h2"]), 1, 12) if self._maybe(0.9) else ""
+        paragraph = self._pick([*["p"] * 6, "div"])
+        head = self._main(self._pick([*["h1"] * 7, "h2"]), 1, 12) if self._maybe(0.9) else ""
         if self._style != "bare":
             head += self._any_of(0.2, "byline")
             head = self._region("header", head) if self._maybe(0.25) else head
@@ -128,7 +136,7 @@ class _Page:
         tail = self._any_of(0.12 * (self._style != "bare"), "related", "footer", "comment")
         if self._style == "semantic":
             return "<{0}>{1}</{0}>".format(
-                self._random.choice(["article", "article", "article", "main"]), head + body + tail
+                self._pick(["article", "article", "article", "main"]), head + body + tail
             )
         return self._region("content", head + body + tail) if self._maybe(0.9) else head + body
 
@@ -136,9 +144,9 @@ class _Page:
         article = self._article() if self._maybe(0.95) else ""
         middle = article + self._any_of(0.35, "related", "comment", "form")
         if self._style != "bare" and self._maybe(0.4):
-            middle = f"<main>{middle}</main>" if self._maybe(0.5) else self._region("content", middle)
+            middle = self._pick([f"<main>{middle}</main>", self._region("content", middle)])
         columns = self._random.sample([middle, self._any_of(0.6, "sidebar")], 2)
-        frame = self._random.choice([
+        frame = self._pick([
             *["{}{}"] * 4,
             "<div><div>{}</div><div>{}</div></div>",
             "<table><tr><td>{}</td><td>{}</td></tr></table>",
@@ -148,6 +156,9 @@ class _Page:
         if self._style == "semantic" and article:
             stray = f"<div><p>{self._words(3, 50)}.</p></div>"
             top, bottom = top + stray * self._maybe(0.2), stray * self._maybe(0.2) + bottom
+        if self._style == "bare" and self._maybe(0.3):
+            rows = [[self._links()], columns, [self._stock()]]
+            return "<table>" + "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows)
         return f"<html><body>{top}{frame.format(*columns)}{bottom}</body></html>"
 
 

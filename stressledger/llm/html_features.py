@@ -37,6 +37,10 @@ _STOCK_PHRASE = re.compile("|".join(map(re.escape, STOCK_PHRASES)))
 # A block follows a sibling, another block of the same regions, or something else.
 N_LINKS = 3
 
+# In the search for the densest prose, a headline counts extra and named furniture hardly at all.
+_HEADLINE_WEIGHT = 200
+_FURNITURE_WEIGHT = 0.02
+
 
 class _Ancestry(NamedTuple):
     tags: frozenset[str] = frozenset()
@@ -90,7 +94,8 @@ def _densest_subtree(
     scores: Counter[Element] = Counter()
     for block in blocks:
         holder, ancestry = block.element.block, ancestries[block.element]
-        weight = (_prose(block) + 200 * (holder.tag == "h1")) * (0.02 if ancestry.is_furniture else 1)
+        weight = _prose(block) + _HEADLINE_WEIGHT * (holder.tag == "h1")
+        weight *= _FURNITURE_WEIGHT if ancestry.is_furniture else 1
         for share in (1, 0.6):
             holder = holder.parent or holder
             scores[holder] += weight * share * (0.5 if holder is elements[0] else 1)
@@ -120,7 +125,7 @@ def page_steps(blocks: list[Block], elements: list[Element]) -> list[Step]:
     ancestries = _ancestries(blocks, elements)
     densest = _densest_subtree(blocks, elements, ancestries)
     lineages = [ancestries[block.element] for block in blocks]
-    plain_tags = {tag for ancestry in set(lineages) if not ancestry.is_furniture for tag in ancestry.tags}
+    plain_tags = {tag for it in set(lineages) if not it.is_furniture for tag in it.tags}
     landmark = next((tag for tag in ("article", "main") if tag in plain_tags), None)
 
     steps, previous, place, headline = [], None, "before", "none"
@@ -128,7 +133,7 @@ def page_steps(blocks: list[Block], elements: list[Element]) -> list[Step]:
         holder = block.element.block
         place = "inside" if block.element in densest else "before" if place == "before" else "after"
         marked = "unmarked" if landmark is None else landmark in ancestry.tags
-        zone = f"furniture={ancestry.is_furniture}"
+        zone, in_content = f"furniture={ancestry.is_furniture}", "content" in ancestry.regions
         own = [f"tag={holder.tag}", *_text_features(block)]
         features = [
             *own,
@@ -140,12 +145,12 @@ def page_steps(blocks: list[Block], elements: list[Element]) -> list[Step]:
             zone,
             f"{zone} densest={place}",
             f"{zone} landmark={marked}",
-            f"{zone} landmark={marked} densest={place} content={'content' in ancestry.regions}",
+            f"{zone} landmark={marked} densest={place} content={in_content}",
         ]
         if not ancestry.is_furniture:
             features += [f"{feature} body={marked is True or place == 'inside'}" for feature in own]
         if holder.tag == "h1":
-            features.append(f"h1 nearest={ancestry.nearest} content={'content' in ancestry.regions}")
+            features.append(f"h1 nearest={ancestry.nearest} content={in_content}")
             headline = "passed"
         link = 0 if previous and previous[0] is holder.parent else 1
         steps.append((features, link if previous and previous[1] == ancestry.regions else 2))

@@ -117,23 +117,19 @@ class JaccardJoin:
         levels = frequency_levels(self._texts, similarity, counter_bits)
         shared = share(self._texts.sparkSession, levels)
         fields = ["size int, set_key binary, prefix array<long>"]
+        kinds = [np.int64, *(np.int32 for _ in filters)]
 
         @F.arrow_udf(", ".join(fields + [f"{name} array<int>" for name in filters]))
         def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in small_batches(batches):
                 sets = [similarity.hashes(text) for text in each_value(texts)]
-                first, *others = zip(
-                    *(similarity.prefixes(one, shared.value, 1 + len(filters)) for one in sets)
-                )
-                yield pa.StructArray.from_arrays(
-                    [
-                        pa.array(map(len, sets), pa.int32()),
-                        pa.array(map(xxh3_128_digest, sets), pa.binary()),
-                        list_array([prefix.view(np.int64) for prefix in first], np.int64),
-                        *(list_array([p.view(np.int32) for p in each], np.int32) for each in others),
-                    ],
-                    ["size", "set_key", "prefix", *filters],
-                )
+                prefixes = [similarity.prefixes(it, shared.value, len(kinds)) for it in sets]
+                columns = [
+                    pa.array(map(len, sets), pa.int32()),
+                    pa.array(map(xxh3_128_digest, sets), pa.binary()),
+                    *map(list_array, zip(*prefixes), kinds),
+                ]
+                yield pa.StructArray.from_arrays(columns, ["size", "set_key", "prefix", *filters])
 
         described = with_fields(self._texts, describe("text")).drop("text")
         return described.withColumn("node", F.monotonically_increasing_id())

@@ -92,7 +92,8 @@ def _with_check_digits(kind: str, value: str, random: Random) -> str:
     if kind == "card" and random.random() < 0.5:
         endings = (value[:-1] + digit for digit in string.digits)
         return next(card for card in endings if passes_luhn(re.sub("[ -]", "", card)))
-    return value.upper() if kind == "secret" and value.isalnum() and random.random() < 0.2 else value
+    is_shouted = kind == "secret" and value.isalnum() and random.random() < 0.2
+    return value.upper() if is_shouted else value
 
 
 def _mention(random: Random) -> tuple[str, str, str | None]:
@@ -111,7 +112,8 @@ def _mention(random: Random) -> tuple[str, str, str | None]:
     can_be_harmless = ambiguous or kind in ("card", "phone", "ssn")
     cue = random.choice([own, own, "", "", *[harmless] * can_be_harmless])
     is_personal = cue == own or not (cue or ambiguous)
-    return cue, _with_check_digits(kind, _fill(shape, random), random), kind if is_personal else None
+    value = _with_check_digits(kind, _fill(shape, random), random)
+    return cue, value, kind if is_personal else None
 
 
 def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:

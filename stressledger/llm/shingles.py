@@ -63,11 +63,13 @@ class Similarity:
         """
         length = len(hashes) * (100 - self.percent) // 100 + 1
         level = levels[hashes & (len(levels) - 1)].astype(np.uint64)
-        prefixes = [np.sort(level << TOKEN_HASH_BITS | hashes >> (64 - TOKEN_HASH_BITS))[:length]]
+        tokens = level << TOKEN_HASH_BITS | hashes >> (64 - TOKEN_HASH_BITS)
+        prefixes = [np.sort(tokens)[:length].view(np.int64)]
         frequent = np.minimum(level, 1) << 31
         for _ in range(1, n_orders):
             hashes = hashes * _MULTIPLIER
-            prefixes.append(np.sort((frequent | hashes >> 33).astype(np.uint32))[:length])
+            tokens = (frequent | hashes >> 33).astype(np.uint32)
+            prefixes.append(np.sort(tokens)[:length].view(np.int32))
         return prefixes
 
 

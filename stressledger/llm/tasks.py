@@ -1,7 +1,7 @@
 """Handing texts and models to Python tasks, and adding what they return to a table."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 from uuid import uuid4
@@ -54,7 +54,7 @@ def each_text(encoded: pa.Array) -> Iterator[str]:
     return (value.decode(errors="replace") for value in each_value(encoded))
 
 
-def list_array(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
+def list_array(rows: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """Make a batch of lists from one array per row."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, dtype), *rows]))

@@ -6,6 +6,9 @@ half of the two squared norms less the squared distance, that caps it. Candidate
 from coarse to fine, and only those that could still make the top k are scored exactly.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +49,8 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
 def _exact_scores(vectors: np.ndarray, query: np.ndarray, may_overflow: bool) -> np.ndarray:
     if not may_overflow:
         return vectors @ query
-    return (vectors.astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+    unbounded = vectors.astype(object) @ query.astype(object)
+    return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
 class SegmentIndex:
@@ -59,7 +63,7 @@ class SegmentIndex:
         self.n_scored = 0
 
     def search(
-        self, query_id: int, query: np.ndarray, statistics: list[np.ndarray], k: int
+        self, query_id: int, query: np.ndarray, statistics: Sequence[np.ndarray], k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Return ids and scores of the best k. Chunks grow, as the first ones set the bar."""
         magnitude = self._largest_norm * np.linalg.norm(statistics[0])
@@ -99,10 +103,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         return _MATCHES.empty_table()
     query_vectors, vectors = _matrices(queries, candidates)
     index, query_ids = SegmentIndex(candidates["id"].to_numpy(), vectors), queries["id"].to_numpy()
-    ids, scores = zip(*(
-        index.search(query_id, query, own, k)
-        for query_id, query, *own in zip(query_ids, query_vectors, *segment_statistics(query_vectors))
-    ))
+    statistics = zip(*segment_statistics(query_vectors))
+    ids, scores = zip(*map(partial(index.search, k=k), query_ids, query_vectors, statistics))
     owners = query_ids.repeat([len(found) for found in ids])
     return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_MATCHES)
 
