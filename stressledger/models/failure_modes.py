@@ -25,7 +25,7 @@ _MEAN_POINT = f"array({', '.join(f'avg({axis})' for axis in _SIGNATURE)})"
 
 _GRID_STEPS = 32
 _TRIALS = 24
-_MAX_PASSES = 100
+_TRIAL_PASSES = 100
 _SETTLED = 1e-9
 
 
@@ -60,7 +60,7 @@ def _trial(means: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> tuple[flo
     while len(centres) < k and odds.any():
         centres.append(means[random.choice(len(means), p=odds / odds.sum())].tolist())
         odds = sizes * distances(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(_TRIAL_PASSES):
         nearest = distances(centres).argmin(axis=1)
         members = [nearest == index for index in np.unique(nearest)]
         moved = [np.average(means[own], axis=0, weights=sizes[own]).tolist() for own in members]
@@ -97,7 +97,7 @@ def _lloyd_pass(points: DataFrame, centres: Centres, k: int) -> Centres:
 
 
 def failure_mode_clusters(signatures: DataFrame, k: int = 3) -> DataFrame:
-    """Add each failure's cluster, `mode_no`."""
+    """Add each failure's cluster, `mode_no`, after as many passes as the centres need to settle."""
     points = materialize(signatures)
     extents = ", ".join(f"max({axis}) - min({axis})" for axis in _SIGNATURE)
     extent = points.selectExpr(f"greatest({extents})").first()[0]
@@ -105,7 +105,7 @@ def failure_mode_clusters(signatures: DataFrame, k: int = 3) -> DataFrame:
         return points.selectExpr("*", "0 AS mode_no")
     means, sizes = _grid_cells(points, extent)
     _, centres = min(_trial(means, sizes, k, seed) for seed in range(_TRIALS))
-    for _ in range(_MAX_PASSES):
+    while True:
         moved = _lloyd_pass(points, centres, k)
         if len(moved) == len(centres) and np.allclose(moved, centres, 0, _SETTLED * extent):
             break

@@ -18,7 +18,6 @@ from stressledger.models.matrices import gram_matrix
 _RATE_PRIOR = 1.0
 _EFFECT_PRIOR = 4.0
 
-_MAX_PASSES = 60
 _GAIN_PER_DEVICE = 1e-6
 
 
@@ -54,11 +53,15 @@ class LifeRegression:
             return cls(unit_h, intercept, tuple(effects), math.exp(log_shape))
 
         best, best_value, step = start, -math.inf, np.zeros_like(start)
-        for _ in range(_MAX_PASSES if n_devices else 0):
+        while n_devices:
             tried = best + step
             value, gradient, curvature = model(tried)._likelihood(devices)
             value -= prior @ (tried - start) ** 2 / 2
             if not value > best_value:
+                if best_value == -math.inf or not np.isfinite(step).all():
+                    raise ArithmeticError("The likelihood of these lifetimes is not finite.")
+                if np.allclose(tried, best):
+                    break
                 step = step / 2
                 continue
             gain, best, best_value = value - best_value, tried, value
