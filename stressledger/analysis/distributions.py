@@ -1,18 +1,14 @@
 """How readings are distributed, alone and together."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from stressledger.functions.sql import literal, literals, named
+from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
 from stressledger.operators.readings import Readings
 from stressledger.operators.series import running_sums
+from stressledger.operators.summary import gather_metrics
 from stressledger.schemas import POINTER, STEP
 from stressledger.sources.scratch import materialize
-from stressledger.sources.tables import local_table
-
-_CORRELATIONS = "metric_a string, metric_b string, n_pairs bigint, pearson double, spearman double"
 
 
 def approx_reading_quantiles(readings: DataFrame, accuracy: int = 2_500) -> DataFrame:
@@ -39,56 +35,43 @@ def _correlation(x: str, y: str) -> str:
     return f"if({varies}, {ratio}, NULL)"
 
 
-def _ranks_by_partner(values: DataFrame, n_metrics: int) -> DataFrame:
-    """Give each distinct value of a metric its average rank beside each of the other metrics."""
-    partners = range(n_metrics)
-    ties = {f"ties{j}": f"count_if(measured[{j}])" for j in partners}
-    tallies = values.groupBy("slot", "value").agg(*named(**ties))
-    through = {f"through{j}": f"ties{j}" for j in partners}
-    ranks = ", ".join(f"through{j} - (ties{j} - 1) / 2" for j in partners)
-    counted = running_sums(tallies, ["slot"], ["value"], through, hot=True)
-    return counted.selectExpr("slot", "value", f"array({ranks}) AS ranks")
+def _ranks_by_partner(values: DataFrame) -> DataFrame:
+    """Give each distinct value of a metric its average rank beside each partner that it meets."""
+    meetings = values.selectExpr("metric", "value", "explode(partners) AS partner")
+    tallies = meetings.groupBy("metric", "partner", "value").agg(*named(ties="count(*)"))
+    counted = running_sums(tallies, ["metric", "partner"], ["value"], {"through": "ties"}, hot=True)
+    ranks = "map_from_entries(collect_list((partner, through - (ties - 1) / 2)))"
+    return counted.groupBy("metric", "value").agg(*named(ranks=ranks))
 
 
-def metric_correlations(mapped: Readings, metrics: Sequence[str]) -> DataFrame:
-    """Return Pearson's and Spearman's correlation for each two of the sorted `metrics`.
+def metric_correlations(mapped: Readings) -> DataFrame:
+    """Return Pearson's and Spearman's correlation for each two metrics that occur together.
 
     Each correlation uses the measured devices that have both metrics, so a value has one rank
-    per partner metric. Those ranks travel as one array per value. A device's pairs, whose number
-    the metrics bound, exist only on their way into the partial aggregate and are never shuffled.
+    per partner metric. Those ranks travel as one map per value. A device's pairs, whose number
+    its own metrics bound, exist only on their way into partial aggregates.
     """
-    if len(metrics) < 2:
-        return local_table(mapped.rows.sparkSession, [], _CORRELATIONS)
-    slots = ", ".join(f"max(value) FILTER (WHERE metric = {literal(metric)})" for metric in metrics)
-    devices = materialize(mapped.per_file("seq", slots=f"array({slots})").table())
-    measured = ", ".join(f"slots[{j}] IS NOT NULL" for j in range(len(metrics)))
+    numbers = mapped.with_rows(mapped.rows.where("seq IS NOT NULL AND value IS NOT NULL"))
     values = (
-        devices.where("seq IS NOT NULL")
-        .selectExpr(*POINTER, f"array({measured}) measured", "posexplode(slots) AS (slot, value)")
-        .where("value IS NOT NULL")
+        materialize(gather_metrics(numbers, "value").table())
+        .selectExpr("*", "explode(metrics) AS (metric, value)")
+        .selectExpr(*POINTER, "metric", "value", "array_remove(map_keys(metrics), metric) partners")
     )
-    ranks = _ranks_by_partner(values, len(metrics)).hint("merge")
     pairs = (
-        lookup(values, ranks, ["slot", "value"])
+        lookup(values, _ranks_by_partner(values).hint("merge"), ["metric", "value"])
         .repartition(*POINTER)
         .groupBy(*POINTER)
-        .agg(*named(entries="collect_list(struct(slot, value, ranks))"))
+        .agg(*named(entries="collect_list(struct(metric, value, ranks))"))
         .selectExpr("entries", "explode(entries) AS a")
         .selectExpr("a", "explode(entries) AS b")
-        .where("a.slot < b.slot")
+        .where("a.metric < b.metric")
         .selectExpr(
-            "a.slot AS slot_a", "b.slot AS slot_b", "a.value AS x", "b.value AS y",
-            "a.ranks[b.slot] AS rank_x", "b.ranks[a.slot] AS rank_y",
+            "a.metric AS metric_a", "b.metric AS metric_b", "a.value AS x", "b.value AS y",
+            "a.ranks[b.metric] AS rank_x", "b.ranks[a.metric] AS rank_y",
         )
     )
-    statistics = {
-        "n_pairs": "count(*)",
-        "pearson": _correlation("x", "y"),
-        "spearman": _correlation("rank_x", "rank_y"),
-    }
-    names = f"array({literals(metrics)})"
-    return (
-        pairs.groupBy("slot_a", "slot_b")
-        .agg(*named(**statistics))
-        .selectExpr(f"{names}[slot_a] AS metric_a", f"{names}[slot_b] AS metric_b", *statistics)
-    )
+    return pairs.groupBy("metric_a", "metric_b").agg(*named(
+        n_pairs="count(*)",
+        pearson=_correlation("x", "y"),
+        spearman=_correlation("rank_x", "rank_y"),
+    ))

@@ -1,4 +1,4 @@
-"""The command line: `summarize` a folder tree, `run` a job on a data folder, or list the `jobs`."""
+"""The command line: `summarize` or `sync` a folder tree, `run` a job, or list the `jobs`."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from stressledger import folder
 from stressledger.conventions import ITEM_MAP_FILE
+from stressledger.incremental.folder_sync import sync_folder
 from stressledger.operators.audit import REMEDIES
 from stressledger.operators.mapping import DuplicateReadingsError
 from stressledger.operators.series import top_rows
@@ -22,6 +23,7 @@ from stressledger.plans import (
     summaries,
     updates,
 )
+from stressledger.schemas import IDENTITY
 from stressledger.session import build_session
 from stressledger.sources.tables import write_table
 
@@ -51,6 +53,13 @@ def _print_findings(findings: DataFrame, per_kind: int = 10) -> None:
         print(*(f"    {row.subject}" for row in examples if row.kind == kind), sep="\n")
 
 
+def _report(findings: DataFrame, map_problem: str | None) -> int:
+    _print_findings(findings)
+    if map_problem:
+        print(map_problem, file=sys.stderr)
+    return 1 if map_problem else 0
+
+
 def _summarize(options: argparse.Namespace) -> int:
     try:
         summary = folder.make_summary(
@@ -60,12 +69,18 @@ def _summarize(options: argparse.Namespace) -> int:
             out_dir=options.out,
             map_file=options.item_map,
             stop_on_duplicates=options.strict,
+            identity=options.identity,
+            by_place=options.by_place,
         )
     except DuplicateReadingsError as error:
         print(f"No summary was written. {error}", file=sys.stderr)
         return 1
-    _print_findings(summary.findings)
-    return 0
+    return _report(summary.findings, summary.map_problem)
+
+
+def _sync(options: argparse.Namespace) -> int:
+    synced = sync_folder(build_session(), options.root, options.store, options.item_map)
+    return _report(synced.findings, synced.map_problem)
 
 
 def _run_job(options: argparse.Namespace) -> int:
@@ -89,13 +104,26 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--item-map", default=ITEM_MAP_FILE, help="the map's path under ROOT")
     summarize.add_argument("--strict", action="store_true", help="stop on duplicate readings")
     summarize.add_argument("--dry-run", action="store_true", help="only show the findings")
+    summarize.add_argument(
+        "--identity", nargs="+", default=IDENTITY, metavar="COLUMN",
+        help="device columns and template labels that tell the wide summary's rows apart",
+    )
+    summarize.add_argument(
+        "--by-place", action="store_true", help="give template columns roles by where they stand"
+    )
     summarize.set_defaults(command=_summarize)
 
+    sync = commands.add_parser("sync", help="bring a store up to date with a tree of workbooks")
+    sync.add_argument("root", help="folder that holds the item map and the dated folders")
+    sync.add_argument("store", help="folder of the stored tables")
+    sync.add_argument("--item-map", default=ITEM_MAP_FILE, help="the map's path under ROOT")
+    sync.set_defaults(command=_sync)
+
     run = commands.add_parser("run", help="run one job on a folder of source tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that `jobs` lists")
     run.add_argument("data_dir", help="folder that holds the source tables")
     run.add_argument("--out", help="folder for the job's outputs and its `result` table")
-    run.add_argument("--batch", type=int, default=1, help="batch number, for the update jobs")
+    run.add_argument("--batch", type=int, help="an update's batch number (default: the next)")
     run.set_defaults(command=_run_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

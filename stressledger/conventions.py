@@ -87,4 +87,3 @@ STANDARD_METRICS = {
 
 # What one spreadsheet can hold.
 SHEET_ROWS = 1_048_576
-SHEET_COLUMNS = 16_384

@@ -1,5 +1,6 @@
 """End-to-end jobs over a lab's folder tree of ticket and tester workbooks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,23 @@ from stressledger.conventions import ITEM_MAP_FILE
 from stressledger.functions.paths import file_kind
 from stressledger.operators import audit
 from stressledger.operators.joins import not_matching
-from stressledger.operators.mapping import duplicated_files, screen_mapped_files
+from stressledger.operators.mapping import screen_mapped_files
 from stressledger.operators.readings import NO_HEADER, UNREADABLE, Readings
 from stressledger.operators.runs import build_runs
 from stressledger.operators.summary import CheckedReadings
 from stressledger.operators.timeline import device_timeline
+from stressledger.operators.wide import WideLayout
+from stressledger.schemas import IDENTITY
 from stressledger.session import concurrently
 from stressledger.sources import outputs
 from stressledger.sources.catalog import scan_file_catalog
-from stressledger.sources.labelled_sheets import scan_item_map, scan_ticket_sheets, ticket_files
+from stressledger.sources.labelled_sheets import (
+    TemplateColumn,
+    placed_template_columns,
+    scan_item_map,
+    scan_ticket_sheets,
+    ticket_files,
+)
 from stressledger.sources.result_sheets import screen_decoded_results, unpivot_readings
 from stressledger.sources.scratch import materialize
 from stressledger.sources.tables import write_table
@@ -29,8 +38,9 @@ OUTPUT_FOLDER = "summary"
 
 @dataclass(frozen=True)
 class CollectedRuns:
-    """The rows of a tree's tickets, the ledger made of them, and the tickets left out."""
+    """A tree's ticket sheets, their rows, the ledger made of them, and the tickets left out."""
 
+    sheet_rows: DataFrame
     tickets: DataFrame
     runs: DataFrame
     findings: DataFrame
@@ -44,14 +54,26 @@ class CollectedReadings:
     readings: Readings
 
 
+@dataclass(frozen=True)
+class CollectedItemMap:
+    """The rows of a tree's item map. If it was not read there are none, and `problem` says why."""
+
+    rows: DataFrame
+    problem: str | None
+
+
 @dataclass(frozen=True)
 class FolderSummary:
-    """Everything that a tree yields. `long` holds each row's metrics as a map."""
+    """Everything that a tree yields. `long` holds each row's metrics as a map.
+
+    If there is a `map_problem`, the item map was not read and no row has metrics.
+    """
 
     runs: DataFrame
     readings: DataFrame
     long: DataFrame
     findings: DataFrame
+    map_problem: str | None
 
 
 def _decode_kind(tree: WorkbookTree, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -61,18 +83,23 @@ def _decode_kind(tree: WorkbookTree, kind: str) -> tuple[DataFrame, DataFrame]:
     return catalog, materialize(part.decode(catalog.where("decision = 'read'")))
 
 
-def collect_runs(tree: WorkbookTree) -> CollectedRuns:
-    """Decode the tree's tickets once and build the ledger."""
-    catalog, decoded = _decode_kind(tree, "ticket")
-    tickets = materialize(scan_ticket_sheets(decoded_rows(decoded)))
+def skipped_tickets(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Report the tickets that are undated, unreadable or without a marker."""
     readable = decoded.where("row_no IS NULL AND problem IS NULL")
     marked = ticket_files(decoded_rows(decoded)).where("has_marker")
-    findings = audit.all_findings(
+    return audit.all_findings(
         audit.misfiled_tickets(catalog.where("decision = 'undated'")),
         audit.findings(UNREADABLE, unreadable_files(decoded), "src_file"),
         audit.findings(NO_HEADER, not_matching(readable, marked, ["src_file"]), "src_file"),
     )
-    return CollectedRuns(tickets, materialize(build_runs(tickets)), findings)
+
+
+def collect_runs(tree: WorkbookTree) -> CollectedRuns:
+    """Decode the tree's tickets once and build the ledger."""
+    catalog, decoded = _decode_kind(tree, "ticket")
+    tickets = materialize(scan_ticket_sheets(decoded_rows(decoded)))
+    runs = materialize(build_runs(tickets))
+    return CollectedRuns(decoded_rows(decoded), tickets, runs, skipped_tickets(catalog, decoded))
 
 
 def collect_readings(tree: WorkbookTree) -> CollectedReadings:
@@ -83,16 +110,18 @@ def collect_readings(tree: WorkbookTree) -> CollectedReadings:
     return CollectedReadings(result_files, Readings(materialize(readings)))
 
 
-def collect_item_map(tree: WorkbookTree, map_file: str = ITEM_MAP_FILE) -> DataFrame:
-    """Read the item map from the tree. A missing or unreadable file gives an empty map."""
+def collect_item_map(tree: WorkbookTree, map_file: str = ITEM_MAP_FILE) -> CollectedItemMap:
+    """Read the item map from the tree."""
     part = tree.where(F.col("src_file") == map_file)
     decoded = materialize(part.decode(part.listing))
-    return materialize(scan_item_map(decoded_rows(decoded)))
+    (problem,) = decoded.where("row_no IS NULL").select("problem").first() or ["no such file"]
+    message = problem and f"The item map {map_file} could not be read: {problem}"
+    return CollectedItemMap(materialize(scan_item_map(decoded_rows(decoded))), message)
 
 
 def _collect_all(
     tree: WorkbookTree, map_file: str
-) -> tuple[CollectedRuns, CollectedReadings, DataFrame]:
+) -> tuple[CollectedRuns, CollectedReadings, CollectedItemMap]:
     ledger, results, item_map = concurrently(
         tree.listing.sparkSession,
         lambda: collect_runs(tree),
@@ -103,10 +132,10 @@ def _collect_all(
 
 
 def _tree_findings(
-    ledger: CollectedRuns, results: CollectedReadings, item_map: DataFrame, duplicated: DataFrame
+    ledger: CollectedRuns, results: CollectedReadings, mapped_files: DataFrame, item_map: DataFrame
 ) -> DataFrame:
     later_stages = audit.summary_findings(
-        device_timeline(ledger.runs), results.result_files, results.readings, item_map, duplicated
+        device_timeline(ledger.runs), results.result_files, mapped_files, item_map
     )
     return audit.all_findings(ledger.findings, later_stages)
 
@@ -114,8 +143,20 @@ def _tree_findings(
 def audit_tree(tree: WorkbookTree, map_file: str = ITEM_MAP_FILE) -> DataFrame:
     """Return all findings of a tree without building its summaries."""
     ledger, results, item_map = _collect_all(tree, map_file)
-    duplicated = duplicated_files(screen_mapped_files(results.readings, item_map))
-    return _tree_findings(ledger, results, item_map, duplicated)
+    mapped_files = materialize(screen_mapped_files(results.readings, item_map.rows))
+    return _tree_findings(ledger, results, mapped_files, item_map.rows)
+
+
+def _template_columns(
+    ledger: CollectedRuns, identity: Sequence[str], by_place: bool
+) -> list[TemplateColumn]:
+    if by_place:
+        columns = placed_template_columns(ledger.sheet_rows)
+    else:
+        columns = list(map(TemplateColumn, outputs.further_labels(ledger.runs)))
+    if unknown := set(identity) - set(IDENTITY) - {column.label for column in columns}:
+        raise ValueError(f"Neither a device column nor a template's label: {sorted(unknown)}")
+    return [TemplateColumn(it.label, True, True) if it.label in identity else it for it in columns]
 
 
 def make_runs(
@@ -156,6 +197,8 @@ def make_summary(
     out_dir: str | None = None,
     map_file: str = ITEM_MAP_FILE,
     stop_on_duplicates: bool = False,
+    identity: Sequence[str] = tuple(IDENTITY),
+    by_place: bool = False,
 ) -> FolderSummary:
     """Turn a folder tree into the ledger, the readings, both summaries and the audit.
 
@@ -163,28 +206,41 @@ def make_summary(
     `summary_wide` and the table `audit`. Files with duplicate readings are set aside and
     reported; `stop_on_duplicates` raises instead, after ledger and readings have been saved and
     before any summary is touched.
+
+    `identity` names the device columns and template labels that tell the wide summary's rows
+    apart. With `by_place`, the other template columns get their roles from where they stand on
+    the tickets; see `placed_template_columns`.
     """
     out = out_dir or f"{root}/{OUTPUT_FOLDER}"
     ledger, results, item_map = _collect_all(WorkbookTree.from_folder(spark, root), map_file)
-    timeline = device_timeline(ledger.runs)
+    further, mapped_files = concurrently(
+        spark,
+        lambda: _template_columns(ledger, identity, by_place),
+        lambda: materialize(screen_mapped_files(results.readings, item_map.rows)),
+    )
+    inherited = [column.label for column in further if column.inherited] if by_place else None
+    timeline = device_timeline(ledger.runs, inherited)
 
     def summarize() -> FolderSummary:
-        checked = CheckedReadings.of(results.readings, item_map, stop_on_duplicates)
+        readings = results.readings
+        checked = CheckedReadings.of(readings, item_map.rows, stop_on_duplicates, mapped_files)
         long = checked.summarize(timeline)
-        findings = _tree_findings(ledger, results, item_map, checked.duplicated_files)
+        findings = _tree_findings(ledger, results, mapped_files, item_map.rows)
         if save:
             long, findings = concurrently(
                 spark, lambda: materialize(long), lambda: write_table(findings, f"{out}/audit")
             )
-            outputs.write_summaries(long, timeline, checked.metrics, out)
-        return FolderSummary(ledger.runs, results.readings.table(), long, findings)
+            own = [name for name in identity if name in IDENTITY]
+            outputs.write_summaries(long, timeline, WideLayout(checked.metrics, own, further), out)
+        return FolderSummary(ledger.runs, readings.table(), long, findings, item_map.problem)
 
     if not save:
         return summarize()
+    labels = [column.label for column in further]
     summary, _, _ = concurrently(
         spark,
         summarize,
-        lambda: outputs.write_runs_csv(ledger.runs, ledger.tickets, f"{out}/runs"),
+        lambda: outputs.write_runs_csv(ledger.runs, ledger.tickets, f"{out}/runs", labels),
         lambda: outputs.write_readings_csv(results.readings, f"{out}/readings"),
     )
     return summary

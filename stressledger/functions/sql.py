@@ -1,5 +1,6 @@
 """Helpers for writing column expressions as Spark SQL text."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(literal(text) for text in texts)
 
 
+def constant(value: list | dict, sql_type: str) -> str:
+    """State a list or mapping of any length as one constant."""
+    return f"from_json({literal(json.dumps(value))}, '{sql_type}')"
+
+
 def struct_of(expressions: Iterable[str]) -> str:
     """Pack expressions into a struct; structs compare field by field, with nulls equal."""
     return f"struct({', '.join(expressions)})"

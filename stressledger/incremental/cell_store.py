@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stressledger.functions.paths import file_kind
-from stressledger.functions.sql import named
+from stressledger.functions.sql import literal, named
 from stressledger.operators.joins import lookup, not_matching
 from stressledger.operators.series import row_ordinal
 from stressledger.schemas import CELLS
 from stressledger.sources.catalog import lab_files
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.scratch import materialize, scratch_scope
+from stressledger.sources.sheet_values import LACKS_XLRD
 from stressledger.sources.tables import COMPLETION_MARK, read_tables, write_table
 from stressledger.sources.workbooks import WorkbookTree, decoded_cells
 
 _RECORDS = "src_file string, kind string, status string, problem string"
+_IS_SETTLED = f"problem IS DISTINCT FROM {literal(LACKS_XLRD)}"
 
 
 def _load_records(decoded: DataFrame) -> DataFrame:
@@ -49,8 +51,10 @@ class CellStore:
         return read_tables(self.spark, self._folders("cells"), CELLS)
 
     def records(self) -> DataFrame:
-        """Return each file that is done, as "loaded" or "unreadable"."""
-        return read_tables(self.spark, self._folders("records"), _RECORDS)
+        """Return each file that has been tried, as "loaded" or "unreadable"."""
+        settled = self._attempts().where(_IS_SETTLED)
+        waiting = self._attempts().where(f"NOT ({_IS_SETTLED})").distinct()
+        return settled.union(not_matching(waiting, settled, ["src_file"]))
 
     def load(
         self,
@@ -58,15 +62,17 @@ class CellStore:
         portions: int = 1,
         should_stop: Callable[[int], bool] | None = None,
     ) -> int:
-        """Decode the files that have no record yet, and return how many were recorded.
+        """Decode the files that have no record yet, and return how many are now settled.
 
+        A file that only lacked `xlrd` is recorded but not settled, so every load tries it again.
         More `portions` lose less work to a stop. `should_stop` is asked before each portion is
         recorded, with the number of portions finished so far.
         """
         with scratch_scope(self.spark):
-            unrecorded = not_matching(lab_files(tree.listing), self.records(), ["src_file"])
-            pending = materialize(unrecorded.select("src_file"))
-            n_files = pending.count()
+            settled = self._attempts().where(_IS_SETTLED)
+            unsettled = not_matching(lab_files(tree.listing), settled, ["src_file"])
+            pending = materialize(unsettled.select("src_file"))
+            n_files, n_settled = pending.count(), 0
             if not n_files:
                 return 0
             queue, size = materialize(row_ordinal(pending, ["src_file"])), ceil(n_files / portions)
@@ -76,9 +82,10 @@ class CellStore:
                     decoded = _decode_portion(tree, queue, start, size)
                     write_table(decoded_cells(decoded), f"{self.path}/cells/{number}")
                     if should_stop and should_stop(finished):
-                        return start
-                    write_table(_load_records(decoded), f"{self.path}/records/{number}")
-            return n_files
+                        break
+                    records = write_table(_load_records(decoded), f"{self.path}/records/{number}")
+                    n_settled += records.where(_IS_SETTLED).count()
+            return n_settled
 
     def inventory(self) -> DataFrame:
         """Return each file's record with the number of its stored cells, and of the filled ones."""
@@ -86,6 +93,9 @@ class CellStore:
         per_file = self.cells().groupBy("src_file").agg(*counts)
         return lookup(self.records().drop("problem"), per_file, ["src_file"], "left").fillna(0)
 
+    def _attempts(self) -> DataFrame:
+        return read_tables(self.spark, self._folders("records"), _RECORDS)
+
     def _portions(self) -> list[str]:
         return StoragePath(self.spark, f"{self.path}/records").subfolders_holding(COMPLETION_MARK)
 

@@ -2,8 +2,10 @@
 
 Each batch writes one new folder, `<version>-<kind>`, and leaves the others alone. A folder counts
 once Spark has marked it complete. A stopped write is therefore invisible, a repeated one is
-skipped, and earlier versions stay readable. Folders older than the latest snapshot are needed
-only to read those versions and may be expired by the storage's retention rules.
+skipped, and earlier versions stay readable.
+
+Every folder is partitioned by key range and sorted. A read for some keys pushes their bounds into
+the scan, where Parquet's statistics skip the other files, row groups and pages.
 """
 
 import re
@@ -11,21 +13,26 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stressledger.functions.sql import named
+from stressledger.incremental.key_bounds import key_bounds
 from stressledger.operators.joins import lookup, matching
+from stressledger.session import estimated_bytes
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.tables import COMPLETION_MARK, read_tables, write_table
 
 # A snapshot holds the whole table, changes replace their keys, and additions only add rows.
-_SNAPSHOT, _CHANGES, _ADDITIONS = "snapshot", "changes", "additions"
-_FOLDER = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES}|{_ADDITIONS})")
+# A merge replaces its keys too, and stands in for all batches from the version after its name.
+_SNAPSHOT, _CHANGES, _ADDITIONS, _MERGE = "snapshot", "changes", "additions", "merge"
+_FOLDER = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES}|{_ADDITIONS}|{_MERGE})(?:-(\d+))?")
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
+    since: int = 0
 
 
 class KeyedTable:
@@ -58,14 +65,18 @@ class KeyedTable:
         """Return the table after the batch `as_of`, by default the latest.
 
         `only` keeps the rows that equal one of its rows in its columns. They are picked out
-        during the scan, so that the rest of the table is never shuffled.
+        during the scan, which skips most of the table if the first key column is among them.
         """
         commits = self._live_commits(as_of)
-        rows = self._scan(commits)
-        if only is not None:
+        replacing = [commit for commit in commits[1:] if commit.kind != _ADDITIONS]
+        rows, replacements = self._scan(commits), self._scan(replacing)
+        if commits and only is not None:
+            if self.key[0] in only.columns:
+                bounds = key_bounds(only, self.key[0])
+                rows, replacements = rows.where(bounds), replacements.where(bounds)
             rows = matching(rows, only, only.columns)
-        if replacing := [commit for commit in commits[1:] if commit.kind == _CHANGES]:
-            latest = self._scan(replacing).groupBy(*self.key).agg(*named(_latest="max(_version)"))
+        if replacing:
+            latest = replacements.groupBy(*self.key).agg(*named(_latest="max(_version)"))
             rows = lookup(rows, latest, self.key, "left_anti", where="_version < _latest")
         return self._data(rows)
 
@@ -81,6 +92,11 @@ class KeyedTable:
         """Return the rows that the keys of this batch had before it."""
         return self.read(version - 1, only=self.changed_keys(version - 1, version))
 
+    def superseded_folders(self) -> list[str]:
+        """List the folders that serve only to look at earlier batches, for retention rules."""
+        live = self._live_commits(None)
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
+
     def load(self, version: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         if not self.has(version):
@@ -99,7 +115,20 @@ class KeyedTable:
             self._compact(version)
 
     def _compact(self, version: int) -> None:
-        if len(self._live_commits(version)) > self.compact_after:
+        """Merge the newest folders, back to the oldest that is no larger than all after it.
+
+        The bulk of the table is thus only rewritten once as much again has been written.
+        """
+        commits = self._live_commits(version)
+        if len(commits) <= self.compact_after:
+            return
+        sizes = [estimated_bytes(self._scan([commit])) for commit in commits]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        if first := next(outgrown, len(commits) - 2):
+            keys = self._scan(commits[first:]).select(*self.key).distinct()
+            merge = _Commit(version, _MERGE, since=commits[first - 1].version + 1)
+            self._write(merge, self.read(version, only=keys), keys)
+        else:
             self._write(_Commit(version, _SNAPSHOT), self.read(version))
 
     def _write(self, commit: _Commit, rows: DataFrame, emptied: DataFrame | None = None) -> None:
@@ -110,23 +139,32 @@ class KeyedTable:
         if emptied is not None:
             marks = emptied.selectExpr(*self.key, version, "true AS _removed")
             stored = stored.unionByName(marks, allowMissingColumns=True)
-        write_table(stored, self._folder(commit))
+        # The hash lets a key with very many rows run on over several ranges.
+        plain = [name for name, kind in stored.dtypes if not kind.startswith("map")]
+        ranged = stored.repartitionByRange(*self.key, F.xxhash64(*plain))
+        write_table(ranged.sortWithinPartitions(*self.key), self._folder(commit))
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.version:08d}-{commit.kind}"
+        since = f"-{commit.since:08d}" if commit.kind == _MERGE else ""
+        return f"{self.path}/{commit.version:08d}-{commit.kind}{since}"
 
     def _commits(self) -> list[_Commit]:
-        """List the complete folders. A snapshot sorts after the changes of its own version."""
+        """List the complete folders. A compaction sorts after the batch of its own version."""
         folders = StoragePath(self.spark, self.path).subfolders_holding(COMPLETION_MARK)
-        return sorted(_Commit(int(m[1]), m[2]) for m in map(_FOLDER.fullmatch, folders) if m)
+        names = filter(None, map(_FOLDER.fullmatch, folders))
+        return sorted(_Commit(int(name[1]), name[2], int(name[3] or 0)) for name in names)
 
     def _live_commits(self, as_of: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if as_of is None or commit.version <= as_of:
+                if commit.kind in (_SNAPSHOT, _MERGE):
+                    live = [earlier for earlier in live if earlier.version < commit.since]
+                live.append(commit)
+        return live
 
     def _batches(self, after: int, through: int) -> DataFrame:
-        """Scan what these batches wrote themselves, leaving out the snapshots that followed."""
+        """Scan what these batches wrote themselves, leaving out the compactions that followed."""
         own = {commit.version: commit for commit in reversed(self._commits())}
         return self._scan([commit for version, commit in own.items() if after < version <= through])
 

@@ -2,27 +2,25 @@
 
 Every step takes the number of its batch, reads the other tables as of that number, and is skipped
 if its own table already has it. After a stop, the same calls simply finish the batch.
+Tables are only read by their own keys, so a batch costs what it touches and not what is stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stressledger import schemas
 from stressledger.functions.serials import composite_key
+from stressledger.incremental.batch_log import BatchLog
 from stressledger.incremental.changes import changed_rows
 from stressledger.incremental.keyed_table import KeyedTable
+from stressledger.incremental.pointer_index import PointerIndex
 from stressledger.operators import audit
-from stressledger.operators.joins import lookup
-from stressledger.operators.mapping import duplicated_files, map_readings, screen_mapped_files
+from stressledger.operators.joins import lookup, matching
+from stressledger.operators.mapping import map_readings, screen_mapped_files
 from stressledger.operators.readings import NO_HEADER, Readings, clean_readings, screen_result_files
-from stressledger.operators.runs import (
-    LEDGER_COLUMNS,
-    accepted_tickets,
-    build_runs,
-    undated_tickets,
-)
+from stressledger.operators.runs import accepted_tickets, build_runs, undated_tickets
 from stressledger.operators.series import top_rows
 from stressledger.operators.timeline import device_measurements, device_timeline
 from stressledger.schemas import STEP
@@ -38,38 +36,13 @@ def _with_device_id(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("device_id", composite_key("lot", "serial"))
 
 
-def claim_names(files: DataFrame, owners: DataFrame) -> DataFrame:
-    """Keep the result files whose name is free, or owned by the same or a later path."""
-    owned = owners.selectExpr("result_file", "src_file AS _owner")
+def claim_names(files: DataFrame, owners: KeyedTable, version: int) -> DataFrame:
+    """Keep the result files whose name was free, or owned by the same or a later path."""
+    owned = owners.read(version - 1, only=files.select("result_file"))
+    owned = owned.selectExpr("result_file", "src_file AS _owner")
     return lookup(files, owned, ["result_file"], "left_anti", where="_owner < src_file")
 
 
-def update_measurements(
-    measurements: KeyedTable,
-    version: int,
-    runs: KeyedTable,
-    changed_files: DataFrame,
-    map_files: Callable[[DataFrame], Readings],
-) -> None:
-    """Redo the devices whose runs changed since the last update, or that point at a changed file.
-
-    `map_files` returns the mapped readings of the result files that it is given, so only the
-    files of these devices are mapped again.
-    """
-    if measurements.has(version):
-        return
-    stressed = runs.read(version, only=changed_files.toDF("after_file"))
-    fresh = runs.read(version, only=changed_files.toDF("init_file")).where("run_no = 1")
-    pointing = stressed.union(fresh).select("device_id")
-    renumbered = runs.changed_keys(measurements.latest_version(), version)
-    devices = materialize(renumbered.union(pointing).distinct())
-    histories = materialize(
-        device_timeline(runs.read(version, only=devices).select(*LEDGER_COLUMNS))
-    )
-    mapped = map_files(histories.select("result_file"))
-    measurements.replace(version, device_measurements(histories, mapped), devices)
-
-
 class Warehouse:
     """The stored tables under one folder."""
 
@@ -77,6 +50,9 @@ class Warehouse:
         def table(name: str, schema: str, *key: str) -> KeyedTable:
             return KeyedTable(spark, f"{path}/{name}", schema, key)
 
+        def findings(key: str) -> KeyedTable:
+            return table(f"findings_by_{key}", f"kind string, subject string, {key} string", key)
+
         self.spark = spark
         self.tickets = table("tickets", f"{schemas.TICKETS}, device_id string", "src_file")
         self.runs = table("runs", schemas.RUNS, "device_id")
@@ -84,6 +60,22 @@ class Warehouse:
         self.readings = table("readings", f"{schemas.READINGS}, origin string", "result_file")
         self.item_map = table("item_map", f"{schemas.ITEM_MAP}, edit_id bigint", *STEP)
         self.measurements = table("measurements", schemas.MEASUREMENTS, "device_id")
+        self._batches = BatchLog(spark, f"{path}/batches")
+        self._pointers = PointerIndex(spark, f"{path}/pointers", self.runs)
+        # Every ticket that has ever named a device.
+        self._mentions = table("mentions", "device_id string, src_file string", "device_id")
+        self._ticket_findings = findings("src_file")
+        self._device_findings = findings("device_id")
+        self._file_findings = findings("result_file")
+
+    def open_batch(self, sources: Mapping[str, DataFrame], batch_no: int | None = None) -> int:
+        """Return the number under which to merge these source tables; see `BatchLog.enter`."""
+        unfinished = None
+        for pair in ((self.tickets, self.runs), (self.result_files, self.readings)):
+            first, second = (table.latest_version() for table in pair)
+            unfinished = max(first, second) if first != second else unfinished
+        published = self.measurements.latest_version()
+        return self._batches.enter(sources, batch_no, published, unfinished)
 
     def _require_open(self, table: KeyedTable, version: int) -> None:
         """Refuse a change that no later refresh of the measurements would pick up."""
@@ -92,12 +84,28 @@ class Warehouse:
 
     def load_tickets(self, ticket_rows: DataFrame) -> None:
         """Store the ledger, and all ticket rows too, as a cancelled copy may be needed later."""
+        misfiled = audit.misfiled_tickets(undated_tickets(ticket_rows))
         concurrently(
             self.spark,
             lambda: self.tickets.load(INITIAL_LOAD, _with_device_id(ticket_rows)),
-            lambda: self.runs.load(INITIAL_LOAD, build_runs(ticket_rows)),
+            lambda: self._load_runs(ticket_rows),
+            lambda: self._note_mentions(INITIAL_LOAD, ticket_rows),
+            lambda: self._note_ticket_findings(INITIAL_LOAD, misfiled),
         )
 
+    def _load_runs(self, ticket_rows: DataFrame) -> None:
+        if not self.runs.has(INITIAL_LOAD):
+            self.runs.load(INITIAL_LOAD, build_runs(ticket_rows))
+
+    def _note_mentions(self, version: int, ticket_rows: DataFrame) -> None:
+        mentions = accepted_tickets(ticket_rows).select("device_id", "src_file")
+        self._mentions.append(version, mentions.distinct())
+
+    def _note_ticket_findings(
+        self, version: int, findings: DataFrame, paths: DataFrame | None = None
+    ) -> None:
+        self._ticket_findings.replace(version, findings.selectExpr("*", "subject src_file"), paths)
+
     def load_readings(self, reading_rows: DataFrame) -> None:
         """Store the cleaned readings, and which path owns each result name."""
         self.result_files.load(INITIAL_LOAD, screen_result_files(reading_rows))
@@ -116,49 +124,82 @@ class Warehouse:
             lambda: self.load_readings(reading_rows),
             lambda: self.load_item_map(item_map),
         )
-        timeline = device_timeline(self.runs.read(INITIAL_LOAD))
-        readings = Readings(self.readings.read(INITIAL_LOAD))
-        mapped = map_readings(readings, self.item_map.read(INITIAL_LOAD))
-        self.measurements.load(INITIAL_LOAD, device_measurements(timeline, mapped))
+        if not self.measurements.has(INITIAL_LOAD):
+            timeline = device_timeline(self.runs.read(INITIAL_LOAD))
+            files, readings = self.result_files.read(INITIAL_LOAD), self.readings.read(INITIAL_LOAD)
+            mapped = self._map_and_audit(INITIAL_LOAD, timeline, files, Readings(readings))
+            self.measurements.load(INITIAL_LOAD, device_measurements(timeline, mapped))
+
+    def replace_tickets(
+        self, version: int, paths: DataFrame, ticket_rows: DataFrame, findings: DataFrame
+    ) -> None:
+        """Put rows and findings in place of those of these paths, and renumber their devices."""
+        self._require_open(self.tickets, version)
+        if self.runs.has(version):
+            return
+        concurrently(
+            self.spark,
+            lambda: self.tickets.replace(version, _with_device_id(ticket_rows), paths),
+            lambda: self._note_ticket_findings(version, findings, paths),
+        )
+        saved = self.tickets.rows_written(version)
+        touched = accepted_tickets(self.tickets.rows_replaced(version).union(saved))
+        devices, _ = concurrently(
+            self.spark,
+            lambda: materialize(touched.select("device_id").distinct()),
+            lambda: self._note_mentions(version, saved),
+        )
+        their_paths = materialize(self._mentions.read(version, only=devices).select("src_file"))
+        histories = matching(self.tickets.read(version, only=their_paths), devices, ["device_id"])
+        self.runs.replace(version, build_runs(materialize(histories)), devices)
 
     def merge_tickets(self, version: int, sheet_rows: DataFrame) -> DataFrame:
-        """Let each ticket sheet replace the rows of its path, and renumber the devices concerned.
+        """Let each ticket sheet replace the rows of its path.
 
         Returns findings for the sheets that have no marker, which change nothing, or no date.
         """
-        self._require_open(self.tickets, version)
         sheet_rows = materialize(sheet_rows)
         files = ticket_files(sheet_rows)
-        saved = _with_device_id(scan_ticket_sheets(sheet_rows))
-        self.tickets.replace(version, saved, files.where("has_marker"))
-        if not self.runs.has(version):
-            touched = self.tickets.rows_replaced(version).union(self.tickets.rows_written(version))
-            devices = materialize(accepted_tickets(touched).select("device_id").distinct())
-            histories = materialize(self.tickets.read(version, only=devices))
-            self.runs.replace(version, build_runs(histories), devices)
+        marked = files.where("has_marker")
+        misfiled = audit.misfiled_tickets(undated_tickets(marked))
+        self.replace_tickets(version, marked, scan_ticket_sheets(sheet_rows), misfiled)
         return audit.all_findings(
             audit.findings(NO_HEADER, files.where("NOT has_marker"), "src_file"),
             audit.misfiled_tickets(undated_tickets(files)),
         )
 
+    def replace_results(
+        self, version: int, names: DataFrame, owners: DataFrame, readings: DataFrame
+    ) -> None:
+        """Give these result names new owners and readings, or none."""
+        self._require_open(self.readings, version)
+        readings = readings.withColumn("origin", F.lit("batch"))
+        concurrently(
+            self.spark,
+            lambda: self.result_files.replace(version, owners, names),
+            lambda: self.readings.replace(version, readings, names),
+        )
+
     def merge_results(self, version: int, sheet_rows: DataFrame) -> DataFrame:
         """Let each result sheet replace the readings of its name, unless an earlier path owns it.
 
         Returns findings for the sheets that took a name over but are quarantined.
         """
-        self._require_open(self.readings, version)
         if not (self.result_files.has(version) and self.readings.has(version)):
             sheet_rows = materialize(sheet_rows)
-            owners = self.result_files.read(version - 1)
-            winners = materialize(claim_names(screen_result_sheets(sheet_rows), owners))
-            readings = unpivot_readings(sheet_rows, winners).withColumn("origin", F.lit("batch"))
-            concurrently(
-                self.spark,
-                lambda: self.result_files.replace(version, winners),
-                lambda: self.readings.replace(version, readings, winners),
-            )
+            screened = materialize(screen_result_sheets(sheet_rows))
+            winners = materialize(claim_names(screened, self.result_files, version))
+            self.replace_results(version, winners, winners, unpivot_readings(sheet_rows, winners))
         return audit.damaged_result_files(self.result_files.rows_written(version))
 
+    def replace_item_map(self, version: int, item_map: DataFrame) -> None:
+        """Store a whole new map as the steps in which it differs from the stored one."""
+        self._require_open(self.item_map, version)
+        old, new = self.item_map.read(version).drop("edit_id"), item_map.select(*STEP, "metric")
+        steps = materialize(old.exceptAll(new).union(new.exceptAll(old)))
+        if not steps.isEmpty():
+            self.item_map.replace(version, matching(new, steps, STEP), steps)
+
     def edit_item_map(self, version: int, edits: DataFrame) -> DataFrame:
         """Apply the latest edit of each step; one without a metric only removes the step.
 
@@ -170,37 +211,66 @@ class Warehouse:
         self.item_map.replace(version, latest.where("metric IS NOT NULL"), latest)
         return edits.where(f"NOT ({complete})").distinct()
 
+    def _map_and_audit(
+        self,
+        version: int,
+        timeline: DataFrame,
+        result_files: DataFrame,
+        readings: Readings,
+        devices: DataFrame | None = None,
+        names: DataFrame | None = None,
+    ) -> Readings:
+        """Map the readings, and store what is wrong with these `devices` and result `names`."""
+        item_map = self.item_map.read(version)
+        mapped_files = materialize(screen_mapped_files(readings, item_map))
+        of_devices = audit.device_findings(timeline, result_files, "device_id")
+        of_files = audit.file_findings(result_files, mapped_files, item_map, "result_file")
+        concurrently(
+            self.spark,
+            lambda: self._pointers.add(version, timeline),
+            lambda: self._device_findings.replace(version, of_devices, devices),
+            lambda: self._file_findings.replace(version, of_files, names),
+        )
+        return map_readings(readings, item_map, mapped_files)
+
+    def refresh(
+        self, table: KeyedTable, version: int, build: Callable[[DataFrame, Readings], DataFrame]
+    ) -> None:
+        """Redo a table's rows, and the findings, for the devices touched since its last batch.
+
+        `build` gets their timeline and mapped readings. Only a change of the item map reaches
+        back over the whole history, to all files of the recipes concerned.
+        """
+        if table.has(version):
+            return
+        since = table.latest_version()
+        changed = self.readings.changed_keys(since, version)
+        if 0 <= since < self.item_map.latest_version():
+            recipes = self.item_map.changed_keys(since, version).select("recipe")
+            remapped = self.readings.read(version, only=recipes).select("result_file")
+            changed = materialize(changed.union(remapped).distinct())
+        devices, timeline = self._pointers.touched(since, version, changed)
+        names = materialize(timeline.select("result_file").dropna().union(changed).distinct())
+        files, readings = concurrently(
+            self.spark,
+            lambda: materialize(self.result_files.read(version, only=names)),
+            lambda: materialize(self.readings.read(version, only=names)),
+        )
+        mapped = self._map_and_audit(version, timeline, files, Readings(readings), devices, names)
+        table.replace(version, build(timeline, mapped), devices)
+
     def refresh_measurements(self, version: int) -> DataFrame:
         """Bring the measurements up to what runs, readings and map hold after this batch.
 
         Returns the changes, as `changed_rows` does.
         """
-        since, item_map = self.measurements.latest_version(), self.item_map.read(version)
-        changed_files = self.readings.changed_keys(since, version)
-        if self.item_map.latest_version() > since:
-            remapped = self.readings.read(version, only=self.item_map.changed_keys(since, version))
-            changed_files = changed_files.union(remapped.select("result_file"))
-            changed_files = materialize(changed_files.distinct())
-
-        def map_files(files: DataFrame) -> Readings:
-            readings = materialize(self.readings.read(version, only=files))
-            return map_readings(Readings(readings), item_map)
-
-        update_measurements(self.measurements, version, self.runs, changed_files, map_files)
+        self.refresh(self.measurements, version, device_measurements)
         row_key = ["device_id", "run_no", "metric"]
         compared = ["result_file", "seq", "value"]
         return changed_rows(self.measurements, version, row_key, compared, totals=["cum_pulse_h"])
 
     def findings(self, version: int) -> DataFrame:
-        """Audit the stored tables as they stand after this batch."""
-        readings, item_map = Readings(self.readings.read(version)), self.item_map.read(version)
-        return audit.all_findings(
-            audit.misfiled_tickets(undated_tickets(self.tickets.read(version))),
-            audit.summary_findings(
-                device_timeline(self.runs.read(version)),
-                self.result_files.read(version),
-                readings,
-                item_map,
-                duplicated_files(screen_mapped_files(readings, item_map)),
-            ),
-        )
+        """Return the audit of the whole store, as the refreshes up to this batch have kept it."""
+        tables = (self._ticket_findings, self._device_findings, self._file_findings)
+        reports = (table.read(version).select("kind", "subject") for table in tables)
+        return audit.all_findings(*reports).distinct()

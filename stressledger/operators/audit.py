@@ -13,7 +13,6 @@ from stressledger.operators.readings import (
     LOADED,
     NO_HEADER,
     UNREADABLE,
-    Readings,
     quarantined_files,
     with_status,
 )
@@ -31,9 +30,12 @@ REMEDIES = {
 }
 
 
-def findings(kind: str, rows: DataFrame, subject: str) -> DataFrame:
-    """Report one column of these rows as findings of one kind."""
-    return rows.select(*named(kind=literal(kind), subject=subject))
+def findings(kind: str, rows: DataFrame, subject: str, *kept: str) -> DataFrame:
+    """Report one column of these rows as findings of one kind.
+
+    Here and below, `kept` columns follow the two, to say where a finding stems from.
+    """
+    return rows.selectExpr(f"{literal(kind)} AS kind", f"{subject} AS subject", *kept)
 
 
 def all_findings(*reports: DataFrame) -> DataFrame:
@@ -47,43 +49,51 @@ def misfiled_tickets(undated: DataFrame) -> DataFrame:
     return findings("undated_ticket", filled_in, "src_file")
 
 
-def bad_serials(runs: DataFrame) -> DataFrame:
+def bad_serials(runs: DataFrame, *kept: str) -> DataFrame:
     """Report devices whose serial cannot be split into wafer, level and chip."""
-    devices = runs.where(is_bad_serial("serial")).select("device_id").distinct()
-    return findings("bad_serial", devices, "device_id")
+    devices = runs.where(is_bad_serial("serial"))
+    return findings("bad_serial", devices, "device_id", *kept).distinct()
 
 
-def missing_result_files(timeline: DataFrame, result_files: DataFrame) -> DataFrame:
+def missing_result_files(timeline: DataFrame, result_files: DataFrame, *kept: str) -> DataFrame:
     """Report files that the timeline points at but that gave no readings, for whatever reason."""
-    wanted = timeline.select("result_file").dropna().distinct()
+    wanted = timeline.select("result_file", *kept).dropna().distinct()
     missing = not_matching(wanted, with_status(result_files, LOADED), ["result_file"])
-    return findings("missing_result_file", missing, "result_file")
+    return findings("missing_result_file", missing, "result_file", *kept)
 
 
-def damaged_result_files(result_files: DataFrame) -> DataFrame:
+def damaged_result_files(result_files: DataFrame, *kept: str) -> DataFrame:
     """Report quarantined result files: edited ones by name, unrecognisable ones by path."""
     subject = f"if(status = '{BAD_SEQUENCE}', result_file, src_file)"
-    return quarantined_files(result_files).select(*named(kind="status", subject=subject))
+    return quarantined_files(result_files).select(*named(kind="status", subject=subject), *kept)
 
 
-def unmapped_recipes(readings: Readings, item_map: DataFrame) -> DataFrame:
+def unmapped_recipes(mapped_files: DataFrame, item_map: DataFrame, *kept: str) -> DataFrame:
     """Report recipes that the item map does not know. A map row without a step silences one."""
-    recipes = readings.distinct("recipe").dropna()
-    return findings("unmapped_recipe", not_matching(recipes, item_map, ["recipe"]), "recipe")
+    recipes = mapped_files.selectExpr("explode(recipes) AS recipe", *kept).distinct()
+    return findings("unmapped_recipe", not_matching(recipes, item_map, ["recipe"]), "recipe", *kept)
 
 
-def summary_findings(
-    timeline: DataFrame,
-    result_files: DataFrame,
-    readings: Readings,
-    item_map: DataFrame,
-    duplicated_files: DataFrame,
+def device_findings(timeline: DataFrame, result_files: DataFrame, *kept: str) -> DataFrame:
+    """Report what is wrong with the devices of a timeline."""
+    missing = missing_result_files(timeline, result_files, *kept)
+    return all_findings(missing, bad_serials(timeline, *kept))
+
+
+def file_findings(
+    result_files: DataFrame, mapped_files: DataFrame, item_map: DataFrame, *kept: str
 ) -> DataFrame:
-    """Report everything that keeps readings out of the summary, and devices with bad serials."""
+    """Report what keeps the readings of these result files out of the summary."""
     return all_findings(
-        missing_result_files(timeline, result_files),
-        damaged_result_files(result_files),
-        unmapped_recipes(readings, item_map),
-        findings("duplicate_reading", duplicated_files, "result_file"),
-        bad_serials(timeline),
+        damaged_result_files(result_files, *kept),
+        unmapped_recipes(mapped_files, item_map, *kept),
+        findings("duplicate_reading", mapped_files.where("duplicated"), "result_file", *kept),
     )
+
+
+def summary_findings(
+    timeline: DataFrame, result_files: DataFrame, mapped_files: DataFrame, item_map: DataFrame
+) -> DataFrame:
+    """Report everything that keeps readings out of the summary, and devices with bad serials."""
+    of_files = file_findings(result_files, mapped_files, item_map)
+    return all_findings(device_findings(timeline, result_files), of_files)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stressledger.conventions import SHEET_COLUMNS
 from stressledger.functions.metrics import abs_leakage, detection_floor, scale_resistance
+from stressledger.functions.numbers import checked_int
+from stressledger.functions.sql import named
 from stressledger.operators.joins import lookup
-from stressledger.operators.readings import Readings
-from stressledger.schemas import CONDITION, POINTER, STEP
-
-# A metric takes up to three columns, and a sheet also needs room for the run's own.
-MAX_METRIC_COLUMNS = SHEET_COLUMNS // 4
+from stressledger.operators.readings import IS_EDITED, IS_MEASUREMENT, Readings, choose_result_files
+from stressledger.schemas import CONDITION, FILE, POINTER, STEP
 
 
 class DuplicateReadingsError(ValueError):
@@ -33,20 +31,45 @@ def join_item_map(readings: DataFrame, item_map: DataFrame) -> DataFrame:
     return lookup(readings, filter_active_mappings(item_map).dropna(), STEP)
 
 
-def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
-    """Give each file with mapped readings its `metrics`, and tell whether it is `duplicated`.
+def _file_facts(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
+    """Reduce each file to its `recipes`, its `metrics`, and whether it is `duplicated` or `edited`.
 
     Sequence numbers are ticked off in 64-bit words. A word with fewer ticks than readings has
     met one twice, and the check shuffles one row per word instead of one per reading.
     """
-    words = readings.with_rows(join_item_map(readings.rows, item_map)).per_file(
-        "metric",
-        F.expr("shiftright(seq, 6)"),
-        n="count(*)",
-        ticks="bit_or(shiftleft(1L, coalesce(seq, 0) & 63))",
+    mappings = filter_active_mappings(item_map).dropna().where(IS_MEASUREMENT)
+    word = named(word="shiftright(seq, 6)", recipe=f"if({IS_MEASUREMENT}, recipe, NULL)")
+    ticks = "bit_or(shiftleft(1L, coalesce(seq, 0) & 63))"
+    return (
+        lookup(rows, mappings, STEP, "left")
+        .groupBy(*FILE, "metric", *word)
+        .agg(*named(n="count(*)", ticks=ticks, edited=f"bool_or({edited})"))
+        .repartition(*FILE)
+        .groupBy(*FILE, "metric", "word")
+        .agg(*named(
+            duplicated="metric IS NOT NULL AND sum(n) > bit_count(bit_or(ticks))",
+            recipes="collect_set(recipe)",
+            edited="bool_or(edited)",
+        ))
+        .groupBy(*FILE)
+        .agg(*named(
+            duplicated="bool_or(duplicated)",
+            metrics="collect_set(metric)",
+            recipes="array_distinct(flatten(collect_set(recipes)))",
+            edited="bool_or(edited)",
+        ))
     )
-    duplicated = "bool_or(n > bit_count(ticks))"
-    return words.per_file(duplicated=duplicated, metrics="collect_set(metric)").table()
+
+
+def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
+    """Return the *mapped files*: each one's `recipes` and `metrics`, and if it is `duplicated`."""
+    return readings.with_rows(_file_facts(readings.rows, item_map, "false").drop("edited")).table()
+
+
+def survey_result_files(reading_rows: DataFrame, item_map: DataFrame) -> DataFrame:
+    """Do `screen_result_files` and `screen_mapped_files` in one pass over the raw rows."""
+    numbered = reading_rows.withColumn("seq", checked_int("seq_label"))
+    return choose_result_files(_file_facts(numbered, item_map, IS_EDITED))
 
 
 def duplicated_files(mapped_files: DataFrame) -> DataFrame:
@@ -57,10 +80,7 @@ def duplicated_files(mapped_files: DataFrame) -> DataFrame:
 def matched_metrics(mapped_files: DataFrame) -> list[str]:
     """Return the metrics that have readings, in code-point order, to make columns of."""
     names = mapped_files.where("NOT duplicated").select(F.explode("metrics")).distinct()
-    metrics = sorted(name for (name,) in names.take(MAX_METRIC_COLUMNS + 1))
-    if len(metrics) > MAX_METRIC_COLUMNS:
-        raise ValueError("Too many metrics to put side by side; use device_measurements instead.")
-    return metrics
+    return sorted(name for (name,) in names.collect())
 
 
 def map_readings(

@@ -27,7 +27,13 @@ READING_COLUMNS = [
     *CONDITION,
 ]
 
-_IS_MEASUREMENT = f"item IS DISTINCT FROM {literal(PAUSE_ITEM)}"
+IS_MEASUREMENT = f"item IS DISTINCT FROM {literal(PAUSE_ITEM)}"
+
+# One sequence label that is no whole number shows that a file was edited by hand, so none of its
+# rows can be trusted to belong to the device that a ticket expects. Pauses say nothing on this.
+IS_EDITED = (
+    f"if({IS_MEASUREMENT}, seq_label IS NOT NULL AND {checked_int_sql('seq_label')} IS NULL, NULL)"
+)
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,7 @@ class Readings:
 
 def drop_delay_steps(rows: DataFrame) -> DataFrame:
     """Remove the steps in which the tester only waits."""
-    return rows.where(_IS_MEASUREMENT)
+    return rows.where(IS_MEASUREMENT)
 
 
 def dedup_result_files(files: DataFrame) -> DataFrame:
@@ -81,18 +87,17 @@ def quarantined_files(result_files: DataFrame) -> DataFrame:
     return with_status(result_files, BAD_SEQUENCE, NO_HEADER, UNREADABLE)
 
 
-def screen_result_files(reading_rows: DataFrame) -> DataFrame:
-    """Build the result files table from raw rows.
-
-    One sequence label that is no whole number shows that the file was edited by hand, so none
-    of its rows can be trusted to belong to the device that a ticket expects.
-    """
-    bad_label = f"seq_label IS NOT NULL AND {checked_int_sql('seq_label')} IS NULL"
-    files = reading_rows.groupBy(*FILE).agg(
-        *named(edited=f"bool_or({bad_label}) FILTER (WHERE {_IS_MEASUREMENT})")
-    )
+def choose_result_files(files: DataFrame) -> DataFrame:
+    """Build the result files table from all files, each with whether a row of it is `edited`."""
     status = f"CASE WHEN edited THEN '{BAD_SEQUENCE}' WHEN NOT edited THEN '{LOADED}' END"
-    return dedup_result_files(files).selectExpr(*FILE, f"coalesce({status}, '{EMPTY}') AS status")
+    chosen = dedup_result_files(files).selectExpr("*", f"coalesce({status}, '{EMPTY}') AS status")
+    return chosen.drop("edited")
+
+
+def screen_result_files(reading_rows: DataFrame) -> DataFrame:
+    """Build the result files table from raw rows."""
+    edited = named(edited=f"bool_or({IS_EDITED})")
+    return choose_result_files(reading_rows.groupBy(*FILE).agg(*edited))
 
 
 def type_readings(reading_rows: DataFrame) -> DataFrame:

@@ -84,22 +84,21 @@ def standard_columns() -> dict[str, MetricColumn]:
     }
 
 
-def gather_metrics(mapped: Readings, metrics: Sequence[str]) -> Readings:
-    """Return one row per measured device with these `metrics`; `n_metrics` counts all it has."""
-    entry = "struct(metric, struct(cond, value, meas))"
-    picks = [f"metric = {literal(metric)}" for metric in metrics] or ["false"]
-    entries = ", ".join(f"any_value(entry) FILTER (WHERE {pick})" for pick in picks)
-    packed = mapped.rows.withColumn("cond", pack_condition()).withColumn("entry", F.expr(entry))
-    return mapped.with_rows(packed).per_file(
-        "seq", n_metrics="count(*)", metrics=f"map_from_entries(array_compact(array({entries})))"
+def gather_metrics(mapped: Readings, entry: str = "struct(cond, value, meas)") -> Readings:
+    """Return one row per measured device, with the `metrics` that it has and their number.
+
+    Files with duplicates are still among the rows, so each metric is first reduced to one entry.
+    However often a file repeats a device, its list cannot grow.
+    """
+    packed = mapped.with_rows(mapped.rows.withColumn("cond", pack_condition()))
+    return packed.per_file("seq", "metric", entry=f"any_value({entry})").per_file(
+        "seq", n_metrics="count(*)", metrics="map_from_entries(collect_list((metric, entry)))"
     )
 
 
-def summary_long(
-    timeline: DataFrame, mapped: Readings, metrics: Sequence[str] = tuple(STANDARD_METRICS.values())
-) -> DataFrame:
+def summary_long(timeline: DataFrame, mapped: Readings) -> DataFrame:
     """Attach metrics to every baseline and run. Unmeasured ones stay, with `n_metrics` 0."""
-    attached = follow_pointers(timeline, gather_metrics(mapped, metrics), "left")
+    attached = follow_pointers(timeline, gather_metrics(mapped), "left")
     return attached.withColumn("n_metrics", F.expr("coalesce(n_metrics, 0)"))
 
 
@@ -115,19 +114,26 @@ class CheckedReadings:
 
     mapped: Readings
     metrics: list[str]
-    duplicated_files: DataFrame
+    mapped_files: DataFrame
 
     @classmethod
     def of(
-        cls, readings: Readings, item_map: DataFrame, stop_on_duplicates: bool = False
+        cls,
+        readings: Readings,
+        item_map: DataFrame,
+        stop_on_duplicates: bool = False,
+        files: DataFrame | None = None,
     ) -> "CheckedReadings":
-        """Check for duplicates now, and either set their files aside or raise."""
-        files = materialize(screen_mapped_files(readings, item_map))
-        duplicated = duplicated_files(files)
-        if stop_on_duplicates and not duplicated.isEmpty():
-            raise DuplicateReadingsError(duplicated)
-        return cls(map_readings(readings, item_map, files), matched_metrics(files), duplicated)
+        """Check for duplicates now, and either set their files aside or raise.
+
+        Pass the mapped `files` if they are already stored.
+        """
+        if files is None:
+            files = materialize(screen_mapped_files(readings, item_map))
+        if stop_on_duplicates and not duplicated_files(files).isEmpty():
+            raise DuplicateReadingsError(duplicated_files(files))
+        return cls(map_readings(readings, item_map, files), matched_metrics(files), files)
 
     def summarize(self, timeline: DataFrame) -> DataFrame:
         """Return the long summary with every matched metric."""
-        return summary_long(timeline, self.mapped, self.metrics)
+        return summary_long(timeline, self.mapped)

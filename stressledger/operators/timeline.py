@@ -1,8 +1,11 @@
 """Each device's history: a baseline and its runs, each pointing at the readings taken then."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stressledger.functions.sql import constant
 from stressledger.operators.joins import lookup
 from stressledger.operators.readings import Readings
 from stressledger.schemas import ARRIVAL, CONDITION, IDENTITY, POINTER
@@ -27,11 +30,12 @@ _KEPT_AT_BASELINE = {*IDENTITY, *ARRIVAL, "run_date", "further"}
 _ZERO_AT_BASELINE = {"run_no", "cum_pulse_h", "cum_dc_min"}
 
 
-def device_timeline(runs: DataFrame) -> DataFrame:
+def device_timeline(runs: DataFrame, inherited: Sequence[str] | None = None) -> DataFrame:
     """Give each run its after pointer, and each device a run 0 with its first initial pointer.
 
     The baseline says which device it is and which ticket it comes from, but has none of a run's
-    settings. Both kinds of row come from one pass over the ledger, without a shuffle.
+    settings. It shows the template columns with these `inherited` labels, by default all. Both
+    kinds of row come from one pass over the ledger, without a shuffle.
     """
     sources = [source for pair in _POINTER_FIELDS.values() for source in pair]
     values = {
@@ -39,6 +43,10 @@ def device_timeline(runs: DataFrame) -> DataFrame:
         for name in runs.columns
         if name not in _KEPT_AT_BASELINE and name not in sources
     }
+    if inherited is not None:
+        labels = constant(list(inherited), "array<string>")
+        kept = f"map_filter(further, (label, cell) -> array_contains({labels}, label))"
+        values["further"] = (kept, "further")
     columns = {
         name: F.expr(f"if(_baseline, {before}, {after})")
         for name, (before, after) in {**values, **_POINTER_FIELDS}.items()
@@ -48,16 +56,21 @@ def device_timeline(runs: DataFrame) -> DataFrame:
 
 
 def follow_pointers(timeline: DataFrame, readings: Readings, how: str = "inner") -> DataFrame:
-    """Join timeline rows to the rows of their result file and sequence number.
+    """Join timeline rows to the rows of their result file and sequence number, "inner" or "left".
 
     Each pointer first learns which path counts for its file name, so the readings are shuffled
-    only once. A pointer without a sequence number does not pick up an unlabelled sheet row.
+    only once. Incomplete pointers match nothing and would share a key, so they bypass the joins.
     """
-    rows, keys = readings.rows.withColumnRenamed("src_file", "_path"), POINTER
+    pointers, keys = timeline.where(COMPLETE_POINTER), POINTER
     if readings.files is not None:
         paths = readings.files.selectExpr("result_file", "src_file AS _path")
-        timeline, keys = lookup(timeline, paths, ["result_file"], how), [*POINTER, "_path"]
-    return lookup(timeline, rows, keys, how, where=COMPLETE_POINTER).drop("_path")
+        pointers, keys = lookup(pointers, paths, ["result_file"], how), [*POINTER, "_path"]
+    rows = readings.rows.withColumnRenamed("src_file", "_path")
+    followed = lookup(pointers, rows, keys, how).drop("_path")
+    if how == "inner":
+        return followed
+    incomplete = timeline.where(f"NOT ({COMPLETE_POINTER})")
+    return followed.unionByName(incomplete, allowMissingColumns=True)
 
 
 def device_measurements(

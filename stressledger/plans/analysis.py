@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stressledger.analysis import baselines, distributions, drift, lab_usage, lifetimes, lineage
+from stressledger.analysis import (
+    baselines,
+    distributions,
+    drift,
+    lab_usage,
+    lifetimes,
+    lineage,
+    testers,
+)
 from stressledger.operators.runs import accepted_tickets, dedup_runs
-from stressledger.operators.summary import CheckedReadings
 from stressledger.operators.timeline import device_measurements
 from stressledger.plans.archive import Archive
 
@@ -54,9 +61,17 @@ def limit_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly the metrics move together, linearly and by rank."""
-    archive = Archive(spark, data_dir)
-    checked = CheckedReadings.of(archive.readings, archive.item_map)
-    return distributions.metric_correlations(checked.mapped, checked.metrics)
+    return distributions.metric_correlations(Archive(spark, data_dir).mapped)
+
+
+def tester_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each tester's own scatter, from devices measured repeatedly without stress."""
+    return testers.tester_repeatability(Archive(spark, data_dir).specimen_values)
+
+
+def socket_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find tester sockets that read high or low, which the summary would show as drift."""
+    return testers.socket_offsets(Archive(spark, data_dir).specimen_values)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

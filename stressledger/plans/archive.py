@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stressledger.analysis.drift import drift_from_baseline
 from stressledger.analysis.lifetimes import device_lifetimes, timeline_verdicts, limit_verdicts
-from stressledger.operators.mapping import map_readings
-from stressledger.operators.readings import Readings, clean_readings, screen_result_files
-from stressledger.operators.runs import build_runs, has_hot_device
+from stressledger.analysis.testers import specimen_values
+from stressledger.operators.mapping import map_readings, survey_result_files
+from stressledger.operators.readings import (
+    LOADED,
+    Readings,
+    clean_readings,
+    screen_result_files,
+    with_status,
+)
+from stressledger.operators.runs import build_runs, has_hot_device, renumber_by_load_time
+from stressledger.operators.summary import CheckedReadings
 from stressledger.operators.timeline import device_measurements, device_timeline
 from stressledger.session import concurrently
 from stressledger.sources.scratch import materialize
@@ -25,6 +33,9 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in names}
+
     def storing(self, *datasets: str) -> "Archive":
         """Compute these datasets now and once, for a job that builds on them several times."""
 
@@ -68,10 +79,25 @@ class Archive:
     def readings(self) -> Readings:
         return clean_readings(self.reading_rows, self.result_files)
 
+    @cached_property
+    def surveyed_files(self) -> DataFrame:
+        """Like `result_files`, with what the item map makes of each."""
+        return survey_result_files(self.reading_rows, self.item_map)
+
+    @property
+    def mapped_files(self) -> DataFrame:
+        return with_status(self.surveyed_files, LOADED)
+
     @cached_property
     def mapped(self) -> Readings:
         """The readings that the item map names, as metrics."""
-        return map_readings(self.readings, self.item_map)
+        return map_readings(self.readings, self.item_map, self.mapped_files)
+
+    @cached_property
+    def checked(self) -> CheckedReadings:
+        """The mapped readings with their list of metrics, for which the files are surveyed now."""
+        files = self.storing("surveyed_files").mapped_files
+        return CheckedReadings.of(self.readings, self.item_map, files=files)
 
     @cached_property
     def measurements(self) -> DataFrame:
@@ -81,6 +107,12 @@ class Archive:
     def drift(self) -> DataFrame:
         return drift_from_baseline(self.measurements, self.hot_device)
 
+    @cached_property
+    def specimen_values(self) -> DataFrame:
+        """The repeat measurements, each placed between two of its device's runs."""
+        timed_runs = renumber_by_load_time(self.runs, self.hot_device)
+        return specimen_values(self.table("repeat_readings"), timed_runs, self.item_map)
+
     @cached_property
     def checks(self) -> DataFrame:
         """The timeline with the tester's verdict on each baseline and run."""

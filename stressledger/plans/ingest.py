@@ -100,7 +100,7 @@ def ticket_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_item_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the item map from its workbook, and list rows with `bad_step_numbers`."""
     tree = WorkbookTree.from_table(read_source(spark, data_dir, "map_workbooks"))
-    item_map = folder.collect_item_map(tree)
+    item_map = folder.collect_item_map(tree).rows
     mistyped = item_map.where("step_text IS NOT NULL AND step_no IS NULL")
     write_table(mistyped, f"{out_dir or scratch_path(spark)}/bad_step_numbers")
     return item_map.drop("step_text")

@@ -62,9 +62,9 @@ def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def map_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name and convert readings through the item map, and list the `duplicated_files` set aside."""
     archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
-    files = materialize(mapping.screen_mapped_files(archive.readings, archive.item_map))
+    files = archive.storing("surveyed_files").mapped_files
     write_table(mapping.duplicated_files(files), f"{out}/duplicated_files")
-    return mapping.map_readings(archive.readings, archive.item_map, files).table().drop("src_file")
+    return archive.mapped.table().drop("src_file")
 
 
 def device_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stressledger.operators import audit
-from stressledger.operators.mapping import duplicated_files, screen_mapped_files
 from stressledger.operators.timeline import device_measurements
 from stressledger.plans.archive import Archive
 from stressledger.quality import item_map, pointers, results, tickets
+from stressledger.session import concurrently
 from stressledger.sources.catalog import scan_file_catalog
 from stressledger.sources.scratch import scratch_path
 from stressledger.sources.tables import write_table
@@ -14,14 +14,14 @@ from stressledger.sources.tables import write_table
 
 def audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return `audit`: everything on the share that an operator has to fix."""
-    archive = Archive(spark, data_dir).storing("result_files")
+    archive = Archive(spark, data_dir)
+    timeline, _ = concurrently(
+        spark, lambda: archive.timeline, lambda: archive.storing("surveyed_files")
+    )
     undated = scan_file_catalog(archive.table("share_files")).where("decision = 'undated'")
-    duplicated = duplicated_files(screen_mapped_files(archive.readings, archive.item_map))
+    files = (archive.surveyed_files, archive.mapped_files)
     findings = audit.all_findings(
-        audit.misfiled_tickets(undated),
-        audit.summary_findings(
-            archive.timeline, archive.result_files, archive.readings, archive.item_map, duplicated
-        ),
+        audit.misfiled_tickets(undated), audit.summary_findings(timeline, *files, archive.item_map)
     )
     return write_table(findings, f"{out_dir or scratch_path(spark)}/audit")
 

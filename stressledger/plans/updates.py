@@ -1,7 +1,7 @@
 """Jobs that store the archive and then take in the data folder's pending batch.
 
-`out_dir` is the store. Run again on the same store, a job finishes what a stop left open and
-otherwise changes nothing. Later batches go into the same store under a higher `batch_no`.
+`out_dir` is the store. Run again with the same batch, a job finishes what a stop left open and
+otherwise changes nothing. Another batch gets the next number, unless `batch_no` gives one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,13 @@ _VALUES = ["old.value AS old_value", "new.value AS new_value"]
 
 
 def merge_ticket_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Merge new, late and corrected tickets; return the ledger with each run's `change_kind`."""
     archive, store = Archive(spark, data_dir), out_dir or scratch_path(spark)
     warehouse = Warehouse(spark, store)
     warehouse.load_tickets(archive.tickets)
+    batch_no = warehouse.open_batch(archive.tables("ticket_cells"), batch_no)
     findings = warehouse.merge_tickets(batch_no, gather_rows(archive.table("ticket_cells")))
     write_table(findings, f"{store}/reports/{batch_no}/ticket_findings")
 
@@ -40,42 +41,45 @@ def merge_ticket_batch(
 
 
 def merge_result_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Merge newly saved result sheets, and return the stored readings with their `origin`."""
     archive, store = Archive(spark, data_dir), out_dir or scratch_path(spark)
     warehouse = Warehouse(spark, store)
     warehouse.load_readings(archive.reading_rows)
+    batch_no = warehouse.open_batch(archive.tables("result_cells"), batch_no)
     findings = warehouse.merge_results(batch_no, gather_rows(archive.table("result_cells")))
     write_table(findings, f"{store}/reports/{batch_no}/result_findings")
     return warehouse.readings.read(batch_no)
 
 
 def upsert_item_map(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Apply the analysts' edits, and return the stored map with the edit that made each row."""
     archive, store = Archive(spark, data_dir), out_dir or scratch_path(spark)
     warehouse = Warehouse(spark, store)
     warehouse.load_item_map(archive.item_map)
+    batch_no = warehouse.open_batch(archive.tables("item_map_edits"), batch_no)
     ignored = warehouse.edit_item_map(batch_no, archive.table("item_map_edits"))
     write_table(ignored, f"{store}/reports/{batch_no}/incomplete_edits")
     return warehouse.item_map.read(batch_no)
 
 
 def backfill_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Apply the item map's edits to the measurements of all history, and return what changed."""
     archive = Archive(spark, data_dir)
     warehouse = Warehouse(spark, out_dir or scratch_path(spark))
     warehouse.load(archive.tickets, archive.reading_rows, archive.item_map)
+    batch_no = warehouse.open_batch(archive.tables("item_map_edits"), batch_no)
     warehouse.edit_item_map(batch_no, archive.table("item_map_edits"))
     return warehouse.refresh_measurements(batch_no).selectExpr(*_MEASUREMENT_CHANGE, *_VALUES)
 
 
 def refresh_measurements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Carry the new ticket and result sheets through to the measurements; return what changed.
 
@@ -84,17 +88,15 @@ def refresh_measurements(
     archive, store = Archive(spark, data_dir), out_dir or scratch_path(spark)
     warehouse = Warehouse(spark, store)
     warehouse.load(archive.tickets, archive.reading_rows, archive.item_map)
+    batch_no = warehouse.open_batch(archive.tables("ticket_cells", "result_cells"), batch_no)
     rejected = concurrently(
         spark,
         lambda: warehouse.merge_tickets(batch_no, gather_rows(archive.table("ticket_cells"))),
         lambda: warehouse.merge_results(batch_no, gather_rows(archive.table("result_cells"))),
     )
+    changes = warehouse.refresh_measurements(batch_no)
     findings = all_findings(warehouse.findings(batch_no), *rejected).distinct()
-    changes, _ = concurrently(
-        spark,
-        lambda: warehouse.refresh_measurements(batch_no),
-        lambda: write_table(findings, f"{store}/reports/{batch_no}/audit"),
-    )
+    write_table(findings, f"{store}/reports/{batch_no}/audit")
     hours = ["old.cum_pulse_h AS old_hours", "new.cum_pulse_h AS new_hours"]
     return changes.selectExpr(*_MEASUREMENT_CHANGE, *_VALUES, *hours)
 

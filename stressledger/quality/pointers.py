@@ -22,7 +22,8 @@ def pointer_reconciliation(
     another recipe than the ticket says.
     """
     pointers = materialize(timeline.select("device_id", "run_no", *POINTER, "ticket_recipe"))
-    claims = pointers.groupBy(*POINTER).agg(*named(n_devices="count(DISTINCT device_id)"))
+    complete = pointers.where(COMPLETE_POINTER)
+    claims = complete.groupBy(*POINTER).agg(*named(n_devices="count(DISTINCT device_id)"))
     mapped_steps = filter_active_mappings(item_map).dropna().selectExpr(*STEP, "true AS mapped")
     flagged = readings.with_rows(lookup(readings.rows, mapped_steps.distinct(), STEP, "left"))
     targets = flagged.per_file("seq", "recipe", n_mapped="count(mapped)").per_file(
@@ -31,7 +32,8 @@ def pointer_reconciliation(
     files = lookup(result_files, screen_mapped_files(readings, item_map), FILE, "left")
 
     claimed = lookup(claims, targets.table().drop("src_file"), POINTER, "left")
-    followed = lookup(pointers, claimed, POINTER, "left", where=COMPLETE_POINTER)
+    followed = lookup(lookup(complete, claimed, POINTER), files, ["result_file"], "left")
+    incomplete = pointers.where(f"NOT ({COMPLETE_POINTER})")
     status = f"""
         CASE WHEN result_file IS NULL OR seq IS NULL THEN 'no_pointer'
              WHEN status IS NULL THEN 'missing_file'
@@ -41,7 +43,7 @@ def pointer_reconciliation(
              WHEN n_mapped = 0 THEN 'unmapped'
              ELSE 'measured' END AS status"""
     differs = "(ticket_recipe <> one_recipe OR ticket_recipe <> other_recipe) IS TRUE"
-    return lookup(followed, files, ["result_file"], "left").selectExpr(
+    return followed.unionByName(incomplete, allowMissingColumns=True).selectExpr(
         "device_id", "run_no", *POINTER, status, "n_devices", f"{differs} AS recipe_differs"
     )
 

@@ -40,6 +40,11 @@ ITEM_MAP = "recipe string, step_no int, item string, metric string"
 
 ITEM_MAP_EDITS = f"edit_id bigint, edited_at timestamp_ntz, {ITEM_MAP}"
 
+REPEAT_READINGS = """
+    reading_id bigint, measured_at timestamp_ntz, tester string, socket_no int,
+    lot string, serial string, recipe string, step_no int, item string, value_text string
+"""
+
 SOURCE_TABLES = {
     "ticket_rows": TICKET_ROWS,
     "reading_rows": READING_ROWS,
@@ -50,6 +55,7 @@ SOURCE_TABLES = {
     "item_map_edits": ITEM_MAP_EDITS,
     "workbooks": WORKBOOKS,
     "map_workbooks": WORKBOOKS,
+    "repeat_readings": REPEAT_READINGS,
 }
 
 # `further` holds the cells of template columns that have no field, as label -> text.
@@ -68,6 +74,17 @@ READINGS = f"""
     seq int, step_no int, item string, value double, {_CONDITION}
 """
 
+SUMMARY = """
+    device_id string, run_no int, src_file string, src_row int, run_date date,
+    model string, lot string, serial string, group_id string, wafer_id string,
+    wafer_no int, level_no int, chip_no int, cum_pulse_h double, cum_dc_min double,
+    ticket_recipe string, result_file string, seq int,
+    loaded_at string, pulse_us double, freq_khz double, duty double, timer_h double, dc_min double,
+    work_order string, rack string, temp_c double, current_a double, remarks string,
+    further map<string, string>, n_metrics bigint,
+    metrics map<string, struct<cond: array<string>, value: double, meas: double>>
+"""
+
 MEASUREMENTS = """
     device_id string, run_no int, metric string, model string, lot string, wafer_id string,
     run_date date, cum_pulse_h double, cum_dc_min double, result_file string, seq int,

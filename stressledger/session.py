@@ -24,11 +24,6 @@ DEFAULT_SETTINGS = {
     # broadcasts wait for the size that adaptive execution measures.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # Streams never expire their state, so it is kept on disk instead of the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -36,11 +31,16 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; sizing is left to the cluster."""
     settings = {**STARTUP_SETTINGS, **(overrides or {})}
     spark = SparkSession.builder.appName("stressledger").config(map=settings).getOrCreate()
-    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    set_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply the settings that neither the cluster nor the caller has chosen."""
+    for name in settings.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, settings[name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,6 @@
 """Deciding from a file listing what gets read, before any file is opened."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stressledger.conventions import EMPTY_TICKET_BYTES
 from stressledger.functions.paths import base_name, file_kind, folder_date
@@ -25,14 +24,12 @@ def scan_file_catalog(
     files = lab_files(listing).withColumns(
         {"base_name": base_name("src_file"), "run_date": folder_date("src_file")}
     )
-    first_paths = files.where("kind = 'result'").groupBy("base_name")
-    decision = f"""
-        CASE WHEN kind = 'result' THEN if(src_file = first_path, 'read', 'shadowed')
-             WHEN size_bytes <= {empty_ticket_bytes} THEN 'too_small'
-             WHEN run_date IS NULL THEN 'undated'
-             ELSE 'read' END"""
-    return (
-        lookup(files, first_paths.agg(*named(first_path="min(src_file)")), ["base_name"], "left")
-        .withColumn("decision", F.expr(decision))
-        .select("src_file", "kind", "base_name", "size_bytes", "saved_at", "run_date", "decision")
+    tickets, results = files.where("kind = 'ticket'"), files.where("kind = 'result'")
+    on_ticket = f"""CASE WHEN size_bytes <= {empty_ticket_bytes} THEN 'too_small'
+                         WHEN run_date IS NULL THEN 'undated' ELSE 'read' END AS decision"""
+    on_result = "if(src_file = first_path, 'read', 'shadowed')"
+    first_paths = results.groupBy("base_name").agg(*named(first_path="min(src_file)"))
+    columns = ["src_file", "kind", "base_name", "size_bytes", "saved_at", "run_date"]
+    return tickets.selectExpr(*columns, on_ticket).union(
+        lookup(results, first_paths, ["base_name"]).selectExpr(*columns, on_result)
     )

@@ -11,10 +11,6 @@ class StoragePath:
         self._path = self._new_path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """Return the full path with its scheme, as Spark reports the paths of files."""
-        return self._storage.makeQualified(self._path).toString()
-
     def uri(self) -> str:
         """Return the full URI, with scheme and percent-encoding."""
         return self._storage.makeQualified(self._path).toUri().toASCIIString()
@@ -35,6 +31,16 @@ class StoragePath:
         if not self._storage.rename(self._path, destination):
             raise OSError(f"Could not move {self.uri()} to {target}")
 
+    def change_endings(self, old: str, new: str) -> int:
+        """Rename the files with content in this folder that end in `old`, and count them."""
+        found = self._storage.globStatus(self._new_path(self._path, f"*{old}")) or []
+        paths = [status.getPath() for status in found if status.getLen()]
+        for path in paths:
+            renamed = self._new_path(self._path, path.getName().removesuffix(old) + new)
+            if not self._storage.rename(path, renamed):
+                raise OSError(f"Could not rename {path.toString()}")
+        return len(paths)
+
     def create_temporary(self) -> None:
         """Create a new folder here that goes away when the application ends."""
         if self._storage.exists(self._path):

@@ -1,6 +1,7 @@
 """Sheets whose columns are found by label: work tickets and the item map."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ from stressledger.sources.workbooks import gather_rows, rows_with_values
 _IS_MARKER_ROW = f"cells[1] <=> {literal(TICKET_MARKER)}"
 
 
+class TemplateColumn(NamedTuple):
+    """A ticket column that has no field of its own, and travels as text in the map `further`.
+
+    If `inherited`, a device's baseline shows it too. If it also `identifies` the device, it
+    stands once at the front of the wide summary instead of in each run's block.
+    """
+
+    label: str
+    inherited: bool = False
+    identifies: bool = False
+
+
 def _label_positions(label_rows: DataFrame) -> DataFrame:
     """Turn each file's label row into `label_row` and `positions`, label -> leftmost column."""
     leftmost = "(cell, i) -> array_position(map_values(cells), cell.value) = i + 1"
@@ -51,28 +64,57 @@ def _data_rows(
     )
 
 
-def _ticket_numbers() -> dict[str, Column]:
+def _ticket_numbers(fields: Mapping[str, str] = TICKET_LABELS) -> dict[str, Column]:
     """Return the conversion of each numeric ticket field from its text."""
     parsers = {IntegerType(): checked_int, DoubleType(): to_reading}
     return {
         field.name: parsers[field.dataType](field.name)
         for field in StructType.fromDDL(TICKETS)
-        if field.name in TICKET_LABELS and field.dataType in parsers
+        if field.name in fields and field.dataType in parsers
     }
 
 
-def _ticket_texts(sheet_rows: DataFrame) -> DataFrame:
-    marker_rows = top_rows(sheet_rows.where(_IS_MARKER_ROW), ["src_file"], ["row_no"], 1)
-    return _data_rows(sheet_rows, marker_rows, TICKET_LABELS)
+def _marker_rows(sheet_rows: DataFrame) -> DataFrame:
+    return top_rows(sheet_rows.where(_IS_MARKER_ROW), ["src_file"], ["row_no"], 1)
+
+
+def _ticket_texts(sheet_rows: DataFrame, fields: Mapping[str, str] = TICKET_LABELS) -> DataFrame:
+    return _data_rows(sheet_rows, _marker_rows(sheet_rows), fields)
 
 
-def scan_ticket_sheets(sheet_rows: DataFrame) -> DataFrame:
+def scan_ticket_sheets(
+    sheet_rows: DataFrame, fields: Mapping[str, str] = TICKET_LABELS
+) -> DataFrame:
     """Stack the tables under each sheet's first marker row into typed ticket rows.
 
     Templates may order their columns freely. A field whose label is missing is null, and so is
     a number that cannot be read.
     """
-    return _ticket_texts(sheet_rows).withColumns(_ticket_numbers())
+    return _ticket_texts(sheet_rows, fields).withColumns(_ticket_numbers(fields))
+
+
+def placed_template_columns(
+    sheet_rows: DataFrame, fields: Mapping[str, str] = TICKET_LABELS
+) -> list[TemplateColumn]:
+    """Tell each template column's role from its place in the first ticket that has it.
+
+    What stands left of the initial sequence number is filled in before the run, so the baseline
+    inherits it. Of those columns, the ones right of the model describe the device.
+    """
+    labels = _label_positions(_marker_rows(sheet_rows)).selectExpr(
+        "src_file",
+        f"positions[{literal(TICKET_LABELS['model'])}] AS model_at",
+        f"positions[{literal(TICKET_LABELS['init_seq'])}] AS pointer_at",
+        "explode(positions) AS (label, col_no)",
+    )
+    further = labels.where(~labels["label"].isin(*fields.values(), *TICKET_LAYOUT_LABELS))
+    first_use = named(first="min(struct(src_file, col_no, model_at, pointer_at))")
+    roles = further.groupBy("label").agg(*first_use).orderBy("first").selectExpr(
+        "label",
+        "(first.col_no < first.pointer_at) IS TRUE AS inherited",
+        "inherited AND (first.col_no > first.model_at) IS TRUE",
+    )
+    return [TemplateColumn(*row) for row in roles.collect()]
 
 
 def unreadable_ticket_numbers(sheet_rows: DataFrame) -> DataFrame:

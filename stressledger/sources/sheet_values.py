@@ -24,6 +24,9 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_ASCII = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
 
+# The one problem that lies with the machine and not with the file.
+LACKS_XLRD = "binary workbook, but xlrd is not installed"
+
 
 class UnreadableWorkbook(Exception):
     """The bytes are no workbook, or the workbook lacks the wanted sheet."""
@@ -147,7 +150,7 @@ def _read_binary(content: bytes, wanted: str | None) -> tuple[str, Sheet]:
     try:
         import xlrd
     except ImportError as error:
-        raise UnreadableWorkbook("binary workbook, but xlrd is not installed") from error
+        raise UnreadableWorkbook(LACKS_XLRD) from error
 
     book = xlrd.open_workbook(file_contents=content, on_demand=True, logfile=io.StringIO())
     name = _choose(book.sheet_names(), wanted)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stressledger.conventions import RESULT_SHEET
 from stressledger.functions.paths import file_kind
 from stressledger.functions.sql import named
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import lookup, sieve
 from stressledger.session import estimated_bytes, shuffle_partitions, tasks_for
 from stressledger.sources import file_tasks, sheet_values
 from stressledger.sources.filesystem import StoragePath
@@ -103,12 +103,17 @@ class WorkbookTree:
         return WorkbookTree(self.listing.where(on_path), self.root, contents)
 
     def decode(self, files: DataFrame) -> DataFrame:
-        """Decode these rows of the listing; no other file is opened."""
+        """Decode these rows of the listing.
+
+        Archived bytes never go through a join's shuffle. They are sieved where they are read, and
+        the few other files that get through are dropped after decoding.
+        """
         paths = files.select("src_file")
         if self.contents is None:
             tasks = tasks_for(self.listing, _LISTING_BYTES_PER_TASK)
             return decode_workbooks(paths.repartition(tasks, "src_file"), self.root)
-        return decode_workbooks(lookup(self.contents, paths, ["src_file"], "left_semi"))
+        decoded = decode_workbooks(sieve(self.contents, paths, ["src_file"]))
+        return lookup(decoded, paths, ["src_file"], "left_semi")
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

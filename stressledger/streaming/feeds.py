@@ -5,10 +5,13 @@ from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stressledger.operators.joins import matching
 from stressledger.session import concurrently
 from stressledger.sources.filesystem import StoragePath
+from stressledger.sources.scratch import materialize
 from stressledger.sources.tables import COMPLETION_MARK, write_table
 from stressledger.streaming.live_table import LiveTable
 
@@ -22,55 +25,68 @@ def landing_stream(
 
 
 def folder_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the result files that appear under a folder, as `src_file` and `file_bytes`.
+    """Stream one row with this `root` per trigger, on which `LiveReadings` looks for new files.
 
-    Spark's file source reads each path once, and does not see empty files or names that start
-    with "_" or ".". Where those matter, deliver the workbooks through `landing_stream`.
+    Spark's own file source would not do: it hides empty files and names that start with "_" or
+    ".", never rereads a file that was caught half-written, and lists the tree on one machine.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(
-        root, "binaryFile", schema, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]"
-    )
-    after_root = len(f"{StoragePath(spark, root).qualified().rstrip('/')}/") + 1
-    return files.selectExpr(f"substring(path, {after_root}) AS src_file", "content AS file_bytes")
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(F.lit(root).alias("root"))
 
 
 def _periods(tables: Sequence[DataFrame], count: int) -> list[str]:
     """Divide all time into conditions on `saved_at`, cutting the tables' span into equal parts."""
     times = reduce(DataFrame.union, (table.select("saved_at") for table in tables))
     first, last = times.selectExpr("min(saved_at)", "max(saved_at)").first()
-    cuts = [first + (last - first) * index / count for index in range(1, count)] if first else []
+    if first is None:
+        return []
+    cuts = [first + (last - first) * index / count for index in range(1, count)]
     before = ["false", *(f"saved_at < TIMESTAMP_NTZ'{cut}'" for cut in cuts), "true"]
     return [f"NOT ({start}) AND {end}" for start, end in pairwise(before)]
 
 
+def _undelivered(table: DataFrame, landing: str) -> DataFrame:
+    """Keep the rows that have not landed. They are told by their content, not by their time."""
+    landed = table.sparkSession.read.schema(table.schema).parquet(landing, recursiveFileLookup=True)
+    table, landed = (rows.selectExpr("*", "xxhash64(*) AS _content") for rows in (table, landed))
+    keys = ["src_file", "_content"]
+    missing = materialize(table.select(*keys).subtract(landed.select(*keys)))
+    return materialize(matching(table, missing, keys).drop("_content"))
+
+
 def replay(job: LiveTable, tables: Sequence[DataFrame], deliveries: int = 3) -> DataFrame:
     """Feed archived tables to a streaming job as they were saved, and return its table.
 
     This fills a new live table with history. The rows land under `<store>/landing/<n>`, one
     folder per source, period by period; the job is started for each delivery and stops after it.
-    If the replay itself is stopped, running it again delivers only what is still missing.
+    Running it again, after a stop or on tables that have grown, delivers what has not landed.
     """
     spark = job.spark
     landings = [f"{job.store}/landing/{source}" for source in range(len(tables))]
     landed = [StoragePath(spark, path).subfolders_holding(COMPLETION_MARK) for path in landings]
-    periods = _periods(tables, deliveries)
-    due = {
-        (source, delivery): f"{job.store}/due/{source}-{delivery}"
-        for source in range(len(tables))
-        for delivery in range(len(periods))
-        if str(delivery) not in landed[source]
-    }
-    writes = [
-        partial(write_table, tables[source].where(periods[delivery]), path)
-        for (source, delivery), path in due.items()
+    pending = [
+        _undelivered(table, landing) if names else table
+        for table, landing, names in zip(tables, landings, landed)
     ]
-    concurrently(spark, *writes)
-    for delivery in range(len(periods)):
-        streams = []
-        for source, landing in enumerate(landings):
-            if (source, delivery) in due:
-                StoragePath(spark, due[source, delivery]).move_to(f"{landing}/{delivery}")
-            streams.append(landing_stream(spark, landing, tables[source].schema))
+    n_earlier = max((int(name) + 1 for names in landed for name in names), default=0)
+    periods = dict(enumerate(_periods(pending, max(deliveries - n_earlier, 1)), n_earlier))
+    concurrently(spark, *(
+        partial(write_table, rows.where(period), f"{job.store}/due/{source}-{delivery}")
+        for source, rows in enumerate(pending)
+        for delivery, period in periods.items()
+    ))
+
+    def catch_up() -> None:
+        streams = (landing_stream(spark, path, rows.schema) for path, rows in zip(landings, tables))
         job.start(*streams).awaitTermination()
+
+    for landing in landings:
+        StoragePath(spark, landing).create()
+    if n_earlier:
+        catch_up()
+    for delivery in periods:
+        for source, landing in enumerate(landings):
+            due = StoragePath(spark, f"{job.store}/due/{source}-{delivery}")
+            due.move_to(f"{landing}/{delivery}")
+        catch_up()
     return job.read()

@@ -17,6 +17,9 @@ from stressledger.session import concurrently
 from stressledger.sources.scratch import materialize
 from stressledger.streaming.live_table import LiveTable
 
+# The date leads, so that the runs of a day lie together.
+_RUN_BY_DATE = ("run_date", "device_id", "loaded_at")
+
 
 def add_to_ledger(runs: KeyedTable, tickets: DataFrame, version: int) -> None:
     """Rebuild the runs of the devices that new ticket rows name.
@@ -70,7 +73,7 @@ class LiveDailyStress(LiveTable):
         super().__init__(spark, store)
         counted = """device_id string, run_date date, loaded_at string, src_file string,
                      src_row int, rack string, timer_h double, dc_min double"""
-        self.counted_runs = self._table("counted_runs", counted, *SAME_RUN)
+        self.counted_runs = self._table("counted_runs", counted, *_RUN_BY_DATE)
 
     def prepare(self, tickets: DataFrame) -> DataFrame:
         runs = with_stress_time(accepted_tickets(tickets))

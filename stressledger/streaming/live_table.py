@@ -5,8 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stressledger.functions.sql import named
 from stressledger.incremental.keyed_table import KeyedTable
-from stressledger.sources.scratch import scratch_scope
+from stressledger.session import set_defaults
+from stressledger.sources.scratch import materialize, scratch_scope
+
+# No row is ever too late, so state never expires. It is kept on disk instead of the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable(ABC):
@@ -64,9 +74,28 @@ class LiveAggregate(LiveTable):
 
     output_mode = "update"
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        set_defaults(self.spark, _STATE_SETTINGS)
+        return super().start(*streams, every=every)
+
     def apply(self, batch: DataFrame, version: int) -> None:
-        if self.table.has(version):
-            # A repeated batch has to be computed all the same, or its state is never saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.replace(version, batch)
+        # Even a repeated batch has to be computed exactly once, or its state is never saved.
+        self.table.replace(version, materialize(batch))
+
+
+class LiveFold(LiveTable):
+    """An aggregation with too many keys for a state store, which the stored table replaces.
+
+    `prepare` gives rows in the table's own shape, and `combine` states how rows of a key merge.
+    """
+
+    combine: dict[str, str]
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        if not self.table.has(version):
+            arrived = materialize(self._combined(batch))
+            known = self.table.read(version - 1, only=arrived.select(*self.key))
+            self.table.replace(version, self._combined(known.unionByName(arrived)))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*named(**self.combine))

@@ -10,28 +10,32 @@ from stressledger.functions.paths import ensure_result_suffix
 from stressledger.functions.sql import literal, named
 from stressledger.operators.readings import drop_delay_steps
 from stressledger.operators.runs import filter_required_keys
-from stressledger.streaming.live_table import LiveAggregate
+from stressledger.streaming.live_table import LiveAggregate, LiveFold
+
+_GRACE = "INTERVAL 24 HOURS"
 
 
 def _measured_values(reading_rows: DataFrame) -> DataFrame:
     return drop_delay_steps(reading_rows).withColumn("value", to_reading("value_text"))
 
 
-class LiveLimitAlerts(LiveAggregate):
+class LiveLimitAlerts(LiveFold):
     """One alert per sheet row that breaks a limit, showing its leftmost failing reading."""
 
     name = "limit_alerts"
-    schema = """src_file string, src_row int, n_failed bigint,
-                seq_label string, step_no int, item string, value double"""
+    schema = """src_file string, src_row int, n_failed bigint, leftmost struct<
+                src_col: int, seq_label: string, step_no: int, item: string, value: double>"""
     key = ("src_file", "src_row")
+    combine = {"n_failed": "sum(n_failed)", "leftmost": "min(leftmost)"}
 
     def prepare(self, reading_rows: DataFrame) -> DataFrame:
         # Spark would copy the parsing of value and limits into a filter several times over.
-        failure = "explode(if(fails, array(struct(seq_label, step_no, item, value)), NULL))"
-        failures = apply_limits(_measured_values(reading_rows)).select("*", *named(failure=failure))
-        leftmost = "min_by(failure, src_col)"
-        alerts = failures.groupBy(*self.key).agg(*named(n_failed="count(*)", leftmost=leftmost))
-        return alerts.select(*self.key, "n_failed", "leftmost.*")
+        failure = "explode(if(fails, array((src_col, seq_label, step_no, item, value)), NULL))"
+        judged = apply_limits(_measured_values(reading_rows))
+        return judged.select(*self.key, *named(n_failed="1L", leftmost=failure))
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self.key, "n_failed", "leftmost.*").drop("src_col")
 
 
 class LiveTesterHealth(LiveAggregate):
@@ -56,13 +60,20 @@ class LiveTesterHealth(LiveAggregate):
         )
 
 
-class LiveMissingResults(LiveAggregate):
+class LiveMissingResults(LiveFold):
     """Whether each result file named on a ticket is "missing", came "late" or came "on_time"."""
 
     name = "missing_results"
     schema = "result_file string, named_at timestamp_ntz, result_at timestamp_ntz, status string"
     key = ("result_file",)
-    grace_hours = 24
+    combine = {
+        "named_at": "min(named_at)",
+        "result_at": "min(result_at)",
+        "status": f"""CASE WHEN min(named_at) IS NULL THEN NULL
+                           WHEN min(result_at) IS NULL THEN 'missing'
+                           WHEN min(result_at) - min(named_at) > {_GRACE} THEN 'late'
+                           ELSE 'on_time' END""",
+    }
 
     def prepare(self, tickets: DataFrame, reading_rows: DataFrame) -> DataFrame:
         mentions = (
@@ -72,13 +83,8 @@ class LiveMissingResults(LiveAggregate):
             .selectExpr("result_file", "saved_at AS named_at")
         )
         arrivals = reading_rows.selectExpr("result_file", "saved_at AS result_at")
-        status = f"""CASE WHEN result_at IS NULL THEN 'missing'
-                          WHEN result_at - named_at > INTERVAL {self.grace_hours} HOURS THEN 'late'
-                          ELSE 'on_time' END"""
-        return (
-            mentions.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("result_file")
-            .agg(*named(named_at="min(named_at)", result_at="min(result_at)"))
-            .where("named_at IS NOT NULL")
-            .withColumn("status", F.expr(status))
-        )
+        return mentions.unionByName(arrivals, allowMissingColumns=True)
+
+    def read(self) -> DataFrame:
+        """Leave out the files that have come but are not named yet."""
+        return self.table.read().where("named_at IS NOT NULL")

@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from stressledger import schemas
 from stressledger.functions.paths import base_name
-from stressledger.incremental.warehouse import claim_names, update_measurements
-from stressledger.operators.mapping import map_readings
-from stressledger.operators.readings import (
-    Readings,
-    clean_readings,
-    dedup_result_files,
-    quarantined_files,
-)
+from stressledger.incremental.pointer_index import PointerIndex
+from stressledger.incremental.warehouse import claim_names
+from stressledger.operators.mapping import map_readings, survey_result_files
+from stressledger.operators.readings import LOADED, clean_readings, quarantined_files, with_status
+from stressledger.operators.series import top_rows
+from stressledger.operators.timeline import device_measurements
 from stressledger.session import concurrently
 from stressledger.sources.catalog import lab_files
 from stressledger.sources.result_sheets import screen_decoded_results, unpivot_readings
 from stressledger.sources.scratch import materialize
-from stressledger.sources.workbooks import decode_workbooks, decoded_rows
+from stressledger.sources.workbooks import WorkbookTree, decoded_rows
 from stressledger.streaming.ledger import add_to_ledger
 from stressledger.streaming.live_table import LiveTable
 
 
+def _result_files(files: DataFrame) -> DataFrame:
+    return lab_files(files).where("kind = 'result'").drop("kind")
+
+
 class LiveReadings(LiveTable):
-    """The readings of a stream of files, given as `src_file` and `file_bytes`.
+    """The readings of a `folder_stream`, or of a stream of `src_file` and `file_bytes`.
 
     A file with an earlier path takes over its name, even if it turns out to be damaged. A file
     with a later path is not even decoded.
@@ -36,18 +38,40 @@ class LiveReadings(LiveTable):
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.result_files = self._table("result_files", schemas.RESULT_FILES, "result_file")
+        self._seen = self._table("seen_files", schemas.FILE_LISTING, "src_file")
 
     def quarantined(self) -> DataFrame:
         """Return the files that own a name but give no readings, with the reason as `status`."""
         return quarantined_files(self.result_files.read())
 
     def prepare(self, workbooks: DataFrame) -> DataFrame:
-        results = lab_files(workbooks).where("kind = 'result'")
-        return results.withColumn("result_file", base_name("src_file"))
+        return workbooks if workbooks.columns == ["root"] else _result_files(workbooks)
+
+    def _winners(self, files: DataFrame, version: int, *tie_breakers: str) -> DataFrame:
+        named_files = files.withColumn("result_file", base_name("src_file"))
+        firsts = materialize(top_rows(named_files, ["result_file"], ["src_file", *tie_breakers], 1))
+        return claim_names(firsts, self.result_files, version)
+
+    def _decode_saved(self, root: str, version: int) -> DataFrame:
+        """Decode the files whose path, size or time is new. They are noted first, for a retry."""
+        tree = WorkbookTree.from_folder(self.spark, root)
+        self._seen.replace(version, _result_files(tree.listing).subtract(self._seen.read()))
+        return tree.decode(self._winners(self._seen.rows_written(version), version))
+
+    def _decode_delivered(self, batch: DataFrame, version: int) -> DataFrame:
+        """Decode a batch of bytes. A path may be in it twice, so each is tagged by its content."""
+        tagged = batch.selectExpr("*", "xxhash64(file_bytes) || '/' || src_file AS tag")
+        tags = self._winners(tagged.select("src_file", "tag"), version, "tag").select("tag")
+        tags = materialize(tags.toDF("src_file"))
+        tree = WorkbookTree(tags, contents=tagged.selectExpr("tag AS src_file", "file_bytes"))
+        decoded = tree.decode(tags).dropDuplicates(["src_file", "row_no"])
+        return decoded.withColumn("src_file", F.expr("split(src_file, '/', 2)[1]"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        winners = claim_names(dedup_result_files(batch), self.result_files.read(version - 1))
-        decoded = materialize(decode_workbooks(winners))
+        if batch.columns == ["root"]:
+            decoded = materialize(self._decode_saved(batch.first().root, version))
+        else:
+            decoded = materialize(self._decode_delivered(batch, version))
         screened = materialize(screen_decoded_results(decoded))
         readings = unpivot_readings(decoded_rows(decoded), screened)
         concurrently(
@@ -74,6 +98,7 @@ class LiveMeasurements(LiveTable):
         self.item_map = item_map
         self.runs = self._table("runs", schemas.RUNS, "device_id")
         self.reading_rows = self._table("reading_rows", schemas.READING_ROWS, "result_file")
+        self._pointers = PointerIndex(spark, f"{store}/pointers", self.runs)
 
     def prepare(self, tickets: DataFrame, reading_rows: DataFrame) -> DataFrame:
         return tickets.withColumn("is_ticket", F.lit(True)).unionByName(
@@ -86,10 +111,14 @@ class LiveMeasurements(LiveTable):
             lambda: add_to_ledger(self.runs, batch.where("is_ticket"), version),
             lambda: self.reading_rows.append(version, batch.where("NOT is_ticket")),
         )
-
-        def map_files(files: DataFrame) -> Readings:
-            rows = materialize(self.reading_rows.read(version, only=files))
-            return map_readings(clean_readings(rows), self.item_map)
-
         changed_files = self.reading_rows.changed_keys(version - 1, version)
-        update_measurements(self.table, version, self.runs, changed_files, map_files)
+        devices, timeline = self._pointers.touched(version - 1, version, changed_files)
+        names = timeline.select("result_file").dropna()
+        rows, _ = concurrently(
+            self.spark,
+            lambda: materialize(self.reading_rows.read(version, only=names)),
+            lambda: self._pointers.add(version, timeline),
+        )
+        files = with_status(survey_result_files(rows, self.item_map), LOADED)
+        mapped = map_readings(clean_readings(rows, files), self.item_map, files)
+        self.table.replace(version, device_measurements(timeline, mapped), devices)
