@@ -188,6 +188,31 @@ def test_without_a_map_and_without_saving(spark, tmp_path):
     assert not (tmp_path / "summary").exists()
 
 
+def test_an_unreadable_map_is_named_and_fails_the_command(spark, tmp_path, capsys):
+    root = write_tree(tmp_path, {ITEM_MAP_FILE: b"torn"})
+    assert cli.main(["summarize", root, "--dry-run"]) == 1
+    assert f"{ITEM_MAP_FILE} could not be read: BadZipFile" in capsys.readouterr().err
+
+
+def test_template_columns_can_be_placed_and_join_the_identity(spark, tmp_path):
+    labels = ["header", "Shift", "機種", "ロット", "S/N", "Package", "イニシャル測定_測定順", "Note", "Jig"]
+    tickets = {
+        f"2021030{day}/作業伝票.xlsx": builders.ticket_workbook(
+            [labels, [None, f"s{day}", "M1", "L1", "7", "P3", 1, f"n{day}", "J"]]
+        )
+        for day in (1, 2)
+    }
+    root = write_tree(tmp_path, {ITEM_MAP_FILE: map_file([]), **tickets})
+    assert cli.main(["summarize", root, "--by-place", "--identity", "device_id", "Jig"]) == 0
+    (row,) = read_export(tmp_path / "summary/summary_wide")
+    assert list(row.items())[1:4] == [("device_id", "L1_7"), ("Package", "P3"), ("Jig", "J")]
+    assert {label: cell for label, cell in row.items() if label[2:] in ("Shift", "Note")} == {
+        "0_Shift": "s1", "1_Shift": "s1", "1_Note": "n1", "2_Shift": "s2", "2_Note": "n2",
+    }
+    long = read_export(tmp_path / "summary/summary_long")
+    assert columns_of(long, "Package", "Note") == [("P3", ""), ("P3", "n1"), ("P3", "n2")]
+
+
 def test_a_strict_run_stops_before_the_summaries(spark, tmp_path, capsys):
     root = write_tree(tmp_path / "root", {**TREE, "other.xlsx": map_file(ITEM_MAP * 2)})
     out = tmp_path / "out"

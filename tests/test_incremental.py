@@ -5,14 +5,17 @@ from pathlib import Path
 import pytest
 
 from stressledger.incremental.cell_store import CellStore
+from stressledger.incremental.key_bounds import key_bounds
 from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.incremental.warehouse import Warehouse
-from stressledger.operators.mapping import map_readings
+from stressledger.operators import audit
+from stressledger.operators.mapping import map_readings, screen_mapped_files
 from stressledger.operators.readings import Readings
-from stressledger.operators.runs import build_runs
+from stressledger.operators.runs import build_runs, undated_tickets
 from stressledger.operators.timeline import device_measurements, device_timeline
 from stressledger.plans import ingest, updates
-from stressledger.sources.tables import local_table, read_source
+from stressledger.sources.sheet_values import LACKS_XLRD
+from stressledger.sources.tables import local_table, read_source, write_table
 from stressledger.sources.workbooks import WorkbookTree, gather_rows
 from tests import builders
 from tests.builders import rows_of, source_table, ticket
@@ -30,9 +33,16 @@ def stored_files(store: Path) -> dict[Path, float]:
 
 
 def assert_measurements_are_current(store: Warehouse) -> None:
-    mapped = map_readings(Readings(store.readings.read()), store.item_map.read())
-    rebuilt = device_measurements(device_timeline(build_runs(store.tickets.read())), mapped)
+    readings, item_map = Readings(store.readings.read()), store.item_map.read()
+    timeline = device_timeline(build_runs(store.tickets.read()))
+    rebuilt = device_measurements(timeline, map_readings(readings, item_map))
     assert_same_rows(store.measurements.read(), rebuilt)
+    files = (store.result_files.read(), screen_mapped_files(readings, item_map))
+    findings = audit.all_findings(
+        audit.misfiled_tickets(undated_tickets(store.tickets.read())),
+        audit.summary_findings(timeline, *files, item_map),
+    )
+    assert_same_rows(store.findings(store.measurements.latest_version()), findings)
 
 
 @pytest.mark.parametrize("compact_after", [2, 24])
@@ -54,6 +64,26 @@ def test_batches_replace_whole_keys_and_old_versions_stay(spark, tmp_path, pairs
     assert len(list(tmp_path.glob("*-snapshot"))) == (2 if compact_after == 2 else 1)
 
 
+def test_small_batches_are_merged_without_rewriting_the_bulk(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=2)
+    table.load(0, spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    table.replace(1, pairs(("1", 1)), keys=pairs(("2", 0)))
+    table.append(2, pairs(("3", 2)))
+    table.replace(3, pairs(("4", 3)))
+    keys = pairs(*((key, 0) for key in "12345")).select("key")
+    assert rows_of(table.read(only=keys)) == [("1", 1), ("3", 0), ("3", 2), ("4", 3), ("5", 0)]
+    assert rows_of(table.read(1, only=keys)) == [("1", 1), ("3", 0), ("4", 0), ("5", 0)]
+    assert table.read().count() == 20_000
+    live = {*map(str, tmp_path.iterdir())} - {*table.superseded_folders()}
+    assert {Path(path).name for path in live} == {"00000000-snapshot", "00000003-merge-00000001"}
+
+
+def test_key_bounds_cover_any_number_of_keys_and_leave_out_the_gaps(spark):
+    keys = spark.range(20_000).selectExpr("if(id > 0, format_string('L%05d', id), NULL) AS key")
+    batch = keys.where("key IS NULL OR key < 'L01000' OR key >= 'L19000'")
+    assert keys.where(key_bounds(batch, "key")).count() == 2_000
+
+
 def test_a_half_written_batch_is_invisible_and_gets_replaced(spark, tmp_path, pairs, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.load(0, pairs(("a", 1)))
@@ -78,6 +108,25 @@ def test_a_cancelled_copy_returns_when_its_original_is_emptied(spark, tmp_path):
     ]
 
 
+def test_each_new_batch_takes_the_next_number_and_a_repeat_none(spark, tmp_path, monkeypatch):
+    def night(day: str) -> str:
+        cells = builders.cells_of(ticket(day)["src_file"], builders.ticket_sheet([ticket(day)]))
+        archive = [ticket("20210301")]
+        return builders.write_data_folder(tmp_path / day, ticket_rows=archive, ticket_cells=cells)
+
+    first, second, store = night("20210302"), night("20210303"), str(tmp_path / "store")
+    stop_once_at(monkeypatch, "/runs/00000001")
+    with pytest.raises(Stopped):
+        updates.merge_ticket_batch(spark, first, store)
+    with pytest.raises(ValueError, match="Batch 1 was stopped halfway"):
+        updates.merge_ticket_batch(spark, second, store)
+    nights = (first, second, second)
+    counts = [updates.merge_ticket_batch(spark, data_dir, store).count() for data_dir in nights]
+    assert counts == [2, 3, 3] and Warehouse(spark, store).runs.latest_version() == 2
+    with pytest.raises(ValueError, match="Batch 1 had other content"):
+        updates.merge_ticket_batch(spark, second, store, batch_no=1)
+
+
 def test_a_refresh_survives_stops_and_repeats(spark, odd_dir, tmp_path, monkeypatch):
     stops = [f"/{table}/00000001" for table in ("runs", "readings", "measurements")]
     stop_once_at(monkeypatch, *stops)
@@ -118,6 +167,26 @@ def test_a_stopped_load_of_cells_resumes(spark, odd_dir, tmp_path, stop_after):
     )
 
 
+def test_a_file_that_only_lacked_xlrd_is_tried_again(spark, tmp_path):
+    content = builders.result_workbook([["x"]])
+    files = [
+        {"src_file": path, "saved_at": builders.SAVED_AT, "file_bytes": content}
+        for path in ("a/binary.XLS", "a/torn.XLS")
+    ]
+    earlier = [
+        ("a/binary.XLS", "result", "unreadable", LACKS_XLRD),
+        ("a/torn.XLS", "result", "unreadable", "BadZipFile"),
+    ]
+    columns = "src_file string, kind string, status string, problem string"
+    write_table(local_table(spark, earlier, columns), str(tmp_path / "records/0"))
+    write_table(source_table(spark, "result_cells", []), str(tmp_path / "cells/0"))
+    store = CellStore(spark, str(tmp_path))
+    assert store.load(WorkbookTree.from_table(source_table(spark, "workbooks", files))) == 1
+    assert rows_of(store.inventory(), "src_file", "status", "n_cells") == [
+        ("a/binary.XLS", "loaded", 1), ("a/torn.XLS", "unreadable", 0),
+    ]
+
+
 def test_the_load_records_count_each_files_cells(spark, tmp_path):
     files = {
         "a/good.XLS": builders.result_workbook([[], [None, None, 1], ["x"]]),

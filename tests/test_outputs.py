@@ -1,26 +1,41 @@
 """Published tables keep their rows, order and names."""
 
+import pytest
+
 from stressledger.operators.columns import move_columns
-from stressledger.operators.readings import clean_readings
 from stressledger.operators.runs import build_runs
-from stressledger.operators.summary import CheckedReadings
-from stressledger.operators.timeline import device_timeline
-from stressledger.operators.wide import WideLayout
-from stressledger.plans import ingest, summaries
-from stressledger.sources import outputs
+from stressledger.plans import analysis, ingest, summaries
+from stressledger.sources import csv, outputs
 from stressledger.sources.csv import sink_csv
 from stressledger.sources.tables import local_table
 from tests import builders
 from tests.builders import mapping, read_export, reading, rows_of, source_table, ticket
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined_result
+
+TEXTS = [
+    "a\rb", "a\r\nb", "\n", "\n\n", " x ", '"', '\\"', "a\\", 'a,"b"', "#", "伝票🔥", "007", "", None,
+]
 
 
 def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '\\"', "a\\", 'a,"b"', "#", "伝票🔥", "007", "", None]
-    rows = [(index, text, 1e-9 / (index + 3)) for index, text in enumerate(texts)]
+    rows = [(index, text, 1e-9 / (index + 3)) for index, text in enumerate(TEXTS)]
     table = local_table(spark, rows, "row_index long, text string, value double")
     assert rows_of(sink_csv(table, str(tmp_path), keep_empty_text=True)) == rows
-    assert [row["text"] for row in read_export(tmp_path)] == [text or "" for text in texts]
+    assert [row["text"] for row in read_export(tmp_path)] == [text or "" for text in TEXTS]
+
+
+def test_rendered_lines_keep_any_text_and_every_file_has_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "SHEET_ROWS", 4)
+    table = local_table(spark, enumerate(TEXTS), "n long, text string").coalesce(1)
+    lines = table.selectExpr(f"n || {csv.csv_cells_sql(['text', 'text'])} AS line")
+    csv.sink_csv_lines(lines, str(tmp_path), ['a "b",\nc', "d"])
+    assert len(list(tmp_path.glob("*.csv"))) == 5
+    assert read_export(tmp_path) == [
+        {"": str(n), 'a "b",\nc': text or "", "d": text or ""} for n, text in enumerate(TEXTS)
+    ]
+    texts = (f"{csv.cell_text_sql(f'cells[{at}]')} AS text_{at}" for at in (1, 2))
+    reread = csv.read_csv_records(spark, str(tmp_path)).selectExpr("int(cells[0]) AS n", *texts)
+    assert rows_of(reread) == [(n, text, text) for n, text in enumerate(TEXTS)]
 
 
 def test_rows_stay_in_order_across_files(spark, odd_dir, tmp_path, tiny_groups_are_hot):
@@ -45,35 +60,62 @@ def test_parquet_names_that_differ_only_in_case_are_numbered(spark, odd_dir, tmp
     assert names[-6:] == ["Ron+_cond", "Ron+", "Vth_cond", "Vth", "ron+_cond (2)", "ron+ (2)"]
 
 
-def test_runs_beyond_the_wide_layout_overflow_and_none_is_lost(spark, tmp_path):
-    rows = [ticket(f"202103{day:02d}", after_file="a", after_seq=1) for day in range(1, 8)]
-    rows[3]["model"] = "retyped"
-    timeline = device_timeline(build_runs(source_table(spark, "ticket_rows", rows)))
-    checked = CheckedReadings.of(
-        clean_readings(source_table(spark, "reading_rows", [reading("r/a.XLS")])),
-        source_table(spark, "item_map", [mapping("R1", 1, "RDON", "Ron+")]),
+@pytest.fixture(scope="module")
+def broad_dir(tmp_path_factory) -> str:
+    """One device with 200 runs, another with one, and 250 metrics in recipes of 50 steps."""
+    tickets = [
+        ticket("20210301", n, loaded_at=str(n), after_file=f"f{n % 5}", after_seq=1 + n % 4)
+        for n in range(200)
+    ]
+    return builders.write_data_folder(
+        tmp_path_factory.mktemp("broad"),
+        ticket_rows=[*tickets, ticket("20210302", serial="2", init_file="f3", init_seq=2)],
+        reading_rows=[
+            reading(f"r/f{n}.XLS", row, column, recipe=f"R{n}", value_text=str(row**column % 101))
+            for n in range(5)
+            for row in range(17, 21)
+            for column in range(3, 53)
+        ],
+        item_map=[mapping(f"R{n // 50}", 1 + n % 50, "RDON", f"m{n}") for n in range(250)],
     )
-    whole, narrow = (
-        outputs.write_wide_csv(
-            checked.summarize(timeline),
-            timeline,
-            WideLayout(checked.metrics, identity=["device_id"], max_columns=width),
-            str(tmp_path / str(width)),
+
+
+def test_one_wide_table_holds_every_run_and_metric(spark, broad_dir, tmp_path):
+    cells = summaries.summary_wide(spark, broad_dir, str(tmp_path))
+    assert_same_rows(cells, defined_result("summary_wide", broad_dir))
+    assert [path.name for path in tmp_path.iterdir()] == ["summary_wide"]
+    rows = read_export(tmp_path / "summary_wide")
+    layout = rows_of(summaries.wide_column_layout(spark, broad_dir), "column_index", "column_name")
+    assert list(enumerate(list(rows[0])[1:])) == layout and len(layout) > 100_000
+    for index, name, value in rows_of(cells, "row_index", "column_name", "value"):
+        assert float(rows[index][name]) == value
+
+
+def test_hundreds_of_metrics_are_pivoted_and_correlated(spark, broad_dir, tmp_path):
+    summaries.pivot_metrics(spark, broad_dir, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "metrics")).where("result_file = 'f4.XLS'")
+    for row in stored.toArrow().to_pylist():
+        own = [(16 + row["seq"]) ** column % 101 for column in range(3, 53)]
+        assert [row[f"m{n}"] for n in range(250)] == [*[None] * 200, *own]
+    found, defined = (
+        table.sort_by([("metric_a", "ascending"), ("metric_b", "ascending")]).to_pydict()
+        for table in (
+            analysis.metric_correlations(spark, broad_dir).toArrow(),
+            defined_result("metric_correlations", broad_dir),
         )
-        for width in (1_000, 60)
     )
-    assert (whole.table.count(), whole.overflow.count(), narrow.overflow.count()) == (1, 0, 5)
-    assert len(narrow.table.columns) <= 60
-    assert_same_rows(narrow.cells(), whole.cells())
+    assert len(found["n_pairs"]) == 5 * 50 * 49 / 2
+    assert found == {name: pytest.approx(values, abs=1e-9) for name, values in defined.items()}
 
 
-def test_too_many_further_labels_share_a_column(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_FURTHER_COLUMNS", 1)
+def test_hundreds_of_further_labels_survive_the_export(spark, tmp_path):
+    further = {f"label {299 - n}": str(n) for n in range(300)}
+    entries = "transform(sequence(0, 299), n -> ('label ' || (299 - n), string(n)))"
     tickets = source_table(spark, "ticket_rows", [ticket("20210301")])
-    tickets = tickets.selectExpr("*", "map('z', '1', 'y', '2', 'x', '3') AS further")
+    tickets = tickets.selectExpr("*", f"map_from_entries({entries}) AS further")
     outputs.write_runs_csv(build_runs(tickets), tickets, str(tmp_path))
-    last_cells = list(read_export(tmp_path)[0].items())[-2:]
-    assert last_cells == [("z", "1"), ("further", '{"y":"2","x":"3"}')]
+    assert list(read_export(tmp_path)[0].items())[-300:] == list(further.items())
+    assert outputs.read_runs_csv(spark, str(tmp_path)).first().further == further
 
 
 def test_the_item_map_reports_unreadable_step_numbers(spark, tmp_path):

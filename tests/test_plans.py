@@ -6,8 +6,10 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
+from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.models import weibull
 from stressledger.plans.archive import Archive
 from stressledger.sources import file_tasks
@@ -27,6 +29,29 @@ def steps_above_reading_scans(plan: str) -> list[str]:
     return [re.findall(r"Aggregate|Exchange", above)[-1] for above in before_scans]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list:
+    """Gather the physical plan of every table that is written, scratch tables included."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, path):
+            plans.append(writer._df._jdf.queryExecution().executedPlan())
+            write(writer, path)
+
+        return note_and_write
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def nodes_of(plan):
+    yield plan
+    for index in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(index))
+
+
 def test_the_ledger_takes_one_shuffle(spark, sample_dir):
     assert plan_of(Archive(spark, sample_dir).timeline).count("Exchange") == 1
 
@@ -42,6 +67,45 @@ def test_raw_readings_are_shuffled_at_most_once(spark, sample_dir, configured, j
     assert steps and steps.count("Exchange") == n_shuffles
 
 
+@pytest.mark.parametrize(
+    ("job", "n_scans"),
+    [("summary_long", 2), ("summary_wide", 2), ("device_measurements", 2), ("audit_report", 1)],
+)
+def test_how_often_the_raw_readings_are_scanned(
+    spark, odd_dir, configured, written_plans, job, n_scans
+):
+    with configured(NO_BROADCASTS):
+        plans = [plan_of(jobs()[job](spark, odd_dir)), *(it.toString() for it in written_plans)]
+    assert len(re.findall(r"FileScan.*reading_rows\.parquet", "".join(plans))) == n_scans
+
+
+@pytest.mark.parametrize("job", ["folder_audit", "resume_folder_ingest", "stream_result_ingest"])
+def test_no_join_or_window_shuffles_workbook_bytes(spark, odd_dir, configured, written_plans, job):
+    with configured({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        jobs()[job](spark, odd_dir)
+    with_bytes = [plan for plan in written_plans if "file_bytes" in plan.toString()]
+    nodes = [node for plan in with_bytes for node in nodes_of(plan)]
+    shuffles = [node for node in nodes if "ENSURE_REQUIREMENTS" in node.simpleString(99)]
+    assert shuffles and not [node for node in shuffles if "file_bytes" in node.schemaString()]
+
+
+def test_a_batch_reads_as_little_from_a_table_ten_times_as_large(spark, tmp_path, configured):
+    def rows_read(n_stored: int) -> int:
+        key = "format_string('L%03d_%03d', id div 1000, id % 1000) AS key"
+        table = KeyedTable(spark, str(tmp_path / str(n_stored)), "key string, id long", ["key"])
+        table.load(0, spark.range(n_stored).selectExpr(key, "id").repartition(4))
+        batch = spark.range(50).union(spark.range(n_stored - 50, n_stored)).selectExpr(key)
+        with configured({"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(only=batch)
+            assert len(found.collect()) == 100
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(key", plan_of(found))
+        nodes = nodes_of(found._jdf.queryExecution().executedPlan())
+        (scan,) = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(1_000_000) < 2 * rows_read(100_000)
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir, configured):
     with configured(NO_BROADCASTS):
         plan = plan_of(Archive(spark, sample_dir).measurements)

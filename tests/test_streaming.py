@@ -13,6 +13,7 @@ from stressledger.streaming.ledger import LiveLedger
 from stressledger.streaming.readings import LiveReadings
 from tests.builders import (
     SAVED_AT,
+    reading,
     result_sheet,
     result_workbook,
     rows_of,
@@ -84,6 +85,36 @@ def test_a_watched_folder_is_loaded_as_files_appear(spark, tmp_path):
     assert after_saving("b 100%/x.XLS", 1.5) == [("b 100%/x.XLS", 1.5)]
     assert after_saving("c/x.XLS", 2.5) == [("b 100%/x.XLS", 1.5)]
     assert after_saving("a/再測定/x.XLS", 3.5) == [("a/再測定/x.XLS", 3.5)]
+    assert after_saving("a/再測定/x.XLS", 4.25) == [("a/再測定/x.XLS", 4.25)]
+
+
+def test_a_watched_folder_has_no_hidden_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    content = result_workbook(result_sheet("R1", [{"step_no": 1}], [[1, 1.5]]))
+    paths = [".r/c.XLS", "_old/_a.XLS", "r/_b.XLS"]
+    root = write_tree(tmp_path / "root", {**dict.fromkeys(paths, content), "r/empty.XLS": b""})
+    job = LiveReadings(spark, str(tmp_path / "store"))
+    stop_once_at(monkeypatch, "/readings/00000000")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        job.start(folder_stream(spark, root)).awaitTermination()
+    job.start(folder_stream(spark, root)).awaitTermination()
+    assert rows_of(job.read(), "src_file") == [(path,) for path in paths]
+    assert rows_of(job.quarantined(), "src_file") == [("r/empty.XLS",)]
+
+
+def test_a_replay_resumed_on_a_grown_source_loses_nothing(spark, tmp_path, monkeypatch):
+    def saved(days: range, name: str) -> list[dict]:
+        times = {day: SAVED_AT + timedelta(days=day) for day in days}
+        return [reading(f"r/{name}{day}.XLS", saved_at=time) for day, time in times.items()]
+
+    rows, store = saved(range(30), "a"), str(tmp_path / "store")
+    data_dir = write_data_folder(tmp_path / "data", reading_rows=rows)
+    stop_once_at(monkeypatch, "/tester_health/00000001")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        streams.stream_tester_health(spark, data_dir, store)
+    for more in (saved(range(0, 90, 7), "b"), saved(range(3), "c")):
+        write_data_folder(tmp_path / "data", reading_rows=(rows := rows + more))
+        resumed = streams.stream_tester_health(spark, data_dir, store)
+        assert_same_rows(resumed, defined_result("stream_tester_health", data_dir))
 
 
 def test_an_aggregate_stopped_after_its_write_keeps_counting(
