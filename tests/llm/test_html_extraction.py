@@ -49,9 +49,10 @@ def block_texts(html: str) -> list[str]:
     ("html", "blocks"),
     [
         ("<p>a<b>b</b>\n <i>c</i><br>d<p>e", ["ab c d", "e"]),
-        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9;&nbsp;x &nope; 1 < 2", ["<b> &amp; éé x &nope; 1 < 2"]),
+        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9;&nbsp;x", ["<b> &amp; éé x"]),
+        ("&nope; 1 < 2", ["&nope; 1 < 2"]),
         ('<p>a<script>x="</p><p>no"</script><!-- <p>no -->b<style>p{}</style>', ["ab"]),
-        ('<div title="a > b">one<DIV>two</div>three</div></div></b>four', "one two three four".split()),
+        ('<div title="a > b">a<DIV>b</div>c</div></div></b>d', list("abcd")),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ('<p hidden>no</p><p style="display: none">no<p><svg><text>no</text></svg>yes', ["yes"]),
         ("<title>no</title><p>cut off <a href='", ["cut off"]),

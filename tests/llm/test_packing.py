@@ -57,9 +57,9 @@ def test_the_plan_stays_small_and_tight_for_billions_of_pieces():
     random = Random(1)
     counts = {n: int(random.uniform(1, 2) * 10**8 * 0.999**n) for n in range(1, 4_097)}
     plan = plan_packing(counts, 4_096, 0.25, 512)
-    n_sequences = max(p.first_sequence + (p.end_rank - p.first_rank) // p.per_sequence for p in plan)
+    ends = (it.first_sequence + (it.end_rank - it.first_rank) // it.per_sequence for it in plan)
     assert len(plan) < 30_000
-    assert n_sequences * 4_096 < 1.001 * sum(length * n for length, n in counts.items())
+    assert max(ends) * 4_096 < 1.001 * sum(length * n for length, n in counts.items())
 
 
 def test_the_job_packs_ordinary_and_odd_documents(spark, sample_dir, library_tokenizer, tmp_path):

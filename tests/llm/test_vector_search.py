@@ -38,7 +38,8 @@ def test_most_candidates_are_pruned_before_they_are_scored():
 
 def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
     rows = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
-    rows += [(-100, [0.5] * 64), (-200, None), (-300, [nan] * 64), (-1, [inf] * 64), (-2, [1, None])]
+    rows += [(-100, [0.5] * 64), (-200, None), (-300, [nan] * 64), (-1, [inf] * 64)]
+    rows += [(-2, [1, None])]
     rows += [(-400, [0.0] * 64), (None, [1.0] * 64), *((-i, rows[0][1]) for i in range(3, 30))]
     vectors = {
         vec_id: [floor(1_024 * x) for x in vector]
