@@ -20,7 +20,7 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # The open blocks that a start tag ends, apart from a paragraph, which any block ends.
 _IMPLIED_ENDS = {
@@ -28,7 +28,7 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
     **dict.fromkeys(("td", "th"), {"td", "th"}),
-    **dict.fromkeys(("p", *_HEADINGS), _HEADINGS),
+    **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
 
 _MARKUP = re.compile(
@@ -118,7 +118,7 @@ class _Parser:
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _HEADINGS and self.current.block.tag in _HEADINGS:
+        if tag in HEADINGS and self.current.block.tag in HEADINGS:
             tag = self.current.block.tag
         block = self.current.block
         if self._open[tag]:

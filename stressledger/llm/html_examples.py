@@ -134,10 +134,13 @@ class _Page:
         else:
             body = self._region("content", section()) if self._maybe(0.4) else section()
         tail = self._any_of(0.12 * (self._style != "bare"), "related", "footer", "comment")
+        if self._maybe(0.06):
+            tail += f"<h2>Comments</h2>{self._some(1, 5, self._comment)}"
         if self._style == "semantic":
-            return "<{0}>{1}</{0}>".format(
-                self._pick(["article", "article", "article", "main"]), head + body + tail
-            )
+            tag = self._pick(["article", "article", "article", "main"])
+            if head.startswith("<h1>") and self._maybe(0.2):
+                return f"{head}<{tag}>{body}{tail}</{tag}>"
+            return f"<{tag}>{head}{body}{tail}</{tag}>"
         return self._region("content", head + body + tail) if self._maybe(0.9) else head + body
 
     def html(self) -> str:
@@ -157,7 +160,7 @@ class _Page:
             stray = f"<div><p>{self._words(3, 50)}.</p></div>"
             top, bottom = top + stray * self._maybe(0.2), stray * self._maybe(0.2) + bottom
         if self._style == "bare" and self._maybe(0.3):
-            rows = [[self._links()], columns, [self._stock()]]
+            rows = [[self._pick([self._links(), self._words(1, 4)])], columns, [self._stock()]]
             return "<table>" + "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows)
         return f"<html><body>{top}{frame.format(*columns)}{bottom}</body></html>"
 

@@ -5,7 +5,7 @@ from collections import Counter
 from typing import NamedTuple
 
 from stressledger.llm.crf import Step
-from stressledger.llm.html_blocks import BLOCK_TAGS, Block, Element
+from stressledger.llm.html_blocks import BLOCK_TAGS, HEADINGS, Block, Element
 
 # The tags, and the words in classes, ids and roles, by which pages name their regions.
 REGION_NAMES = {
@@ -34,6 +34,13 @@ STOCK_PHRASES = (
 )
 _STOCK_PHRASE = re.compile("|".join(map(re.escape, STOCK_PHRASES)))
 
+# Headings under which readers' comments follow, up to the next heading of the same kind.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:reader |user )?"
+    r"(?:comments?|responses|replies|leave a reply|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.I,
+)
+
 # A block follows a sibling, another block of the same regions, or something else.
 N_LINKS = 3
 
@@ -56,6 +63,22 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _announced_comments(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """Return each heading that announces comments, with the siblings that stand under it."""
+    subheadings = HEADINGS - {"h1"}
+    titles = (block for block in blocks if block.element.block.tag in subheadings)
+    headings = {title.element.block for title in titles if _COMMENTS_HEADING.fullmatch(title.text)}
+    found, open_headings = set(), {}
+    for element in elements if headings else ():
+        if element in headings:
+            open_headings[element.parent] = element.tag
+        elif open_headings.get(element.parent) == element.tag:
+            del open_headings[element.parent]
+        if element.parent in open_headings:
+            found.add(element)
+    return found
+
+
 def _ancestries(blocks: list[Block], elements: list[Element]) -> dict[Element, _Ancestry]:
     """Pass tags and regions down the tree.
 
@@ -72,11 +95,13 @@ def _ancestries(blocks: list[Block], elements: list[Element]) -> dict[Element, _
         prose[element.parent] += prose[element]
         n_blocks[element.parent] += n_blocks[element]
 
-    ancestries = {elements[0]: _Ancestry()}
+    ancestries, comments = {elements[0]: _Ancestry()}, _announced_comments(blocks, elements)
     for element in elements[1:]:
         above = ancestries[element.parent]
         names = [element.tag, *_NAME.findall(_STATE_CLASS.sub("", element.names))]
         regions = {_REGIONS[name] for name in map(str.lower, names) if name in _REGIONS}
+        if element in comments:
+            regions.add("comment")
         is_wrapper = headlines[element] and n_blocks[element] > 1 and element.tag != "header"
         if is_wrapper and prose[element] > prose[elements[0]] / 2:
             regions &= {"content"}

@@ -45,7 +45,7 @@ def expected_components(docs, n: int, percent: int) -> Counter:
 
 
 def near_copies() -> list[tuple[int, str]]:
-    """A crowd round one text, a crowd without its centre, a drifting chain, and short texts."""
+    """A crowd around one text, a crowd without its centre, a drifting chain, and short texts."""
     texts = [reworded(prose(1, 150), seed % 6, seed) for seed in range(120)]
     texts += [reworded(prose(2, 150), 1 + seed % 3, seed) for seed in range(120, 220)]
     texts.append(prose(3, 150))
