@@ -66,7 +66,7 @@ def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
     return readings.with_rows(_file_facts(readings.rows, item_map, "false").drop("edited")).table()
 
 
-def survey_result_files(reading_rows: DataFrame, item_map: DataFrame) -> DataFrame:
+def inspect_result_files(reading_rows: DataFrame, item_map: DataFrame) -> DataFrame:
     """Do `screen_result_files` and `screen_mapped_files` in one pass over the raw rows."""
     numbered = reading_rows.withColumn("seq", checked_int("seq_label"))
     return choose_result_files(_file_facts(numbered, item_map, IS_EDITED))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stressledger.analysis.drift import drift_from_baseline
 from stressledger.analysis.lifetimes import device_lifetimes, timeline_verdicts, limit_verdicts
 from stressledger.analysis.testers import specimen_values
-from stressledger.operators.mapping import map_readings, survey_result_files
+from stressledger.operators.mapping import map_readings, inspect_result_files
 from stressledger.operators.readings import (
     LOADED,
     Readings,
@@ -80,13 +80,13 @@ class Archive:
         return clean_readings(self.reading_rows, self.result_files)
 
     @cached_property
-    def surveyed_files(self) -> DataFrame:
+    def inspected_files(self) -> DataFrame:
         """Like `result_files`, with what the item map makes of each."""
-        return survey_result_files(self.reading_rows, self.item_map)
+        return inspect_result_files(self.reading_rows, self.item_map)
 
     @property
     def mapped_files(self) -> DataFrame:
-        return with_status(self.surveyed_files, LOADED)
+        return with_status(self.inspected_files, LOADED)
 
     @cached_property
     def mapped(self) -> Readings:
@@ -95,8 +95,8 @@ class Archive:
 
     @cached_property
     def checked(self) -> CheckedReadings:
-        """The mapped readings with their list of metrics, for which the files are surveyed now."""
-        files = self.storing("surveyed_files").mapped_files
+        """The mapped readings with their list of metrics, for which the files are inspected now."""
+        files = self.storing("inspected_files").mapped_files
         return CheckedReadings.of(self.readings, self.item_map, files=files)
 
     @cached_property

@@ -62,7 +62,7 @@ def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def map_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name and convert readings through the item map, and list the `duplicated_files` set aside."""
     archive, out = Archive(spark, data_dir), out_dir or scratch_path(spark)
-    files = archive.storing("surveyed_files").mapped_files
+    files = archive.storing("inspected_files").mapped_files
     write_table(mapping.duplicated_files(files), f"{out}/duplicated_files")
     return archive.mapped.table().drop("src_file")
 

@@ -16,10 +16,10 @@ def audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write and return `audit`: everything on the share that an operator has to fix."""
     archive = Archive(spark, data_dir)
     timeline, _ = concurrently(
-        spark, lambda: archive.timeline, lambda: archive.storing("surveyed_files")
+        spark, lambda: archive.timeline, lambda: archive.storing("inspected_files")
     )
     undated = scan_file_catalog(archive.table("share_files")).where("decision = 'undated'")
-    files = (archive.surveyed_files, archive.mapped_files)
+    files = (archive.inspected_files, archive.mapped_files)
     findings = audit.all_findings(
         audit.misfiled_tickets(undated), audit.summary_findings(timeline, *files, archive.item_map)
     )

@@ -7,7 +7,7 @@ from stressledger import schemas
 from stressledger.functions.paths import base_name
 from stressledger.incremental.pointer_index import PointerIndex
 from stressledger.incremental.warehouse import claim_names
-from stressledger.operators.mapping import map_readings, survey_result_files
+from stressledger.operators.mapping import map_readings, inspect_result_files
 from stressledger.operators.readings import LOADED, clean_readings, quarantined_files, with_status
 from stressledger.operators.series import top_rows
 from stressledger.operators.timeline import device_measurements
@@ -119,6 +119,6 @@ class LiveMeasurements(LiveTable):
             lambda: materialize(self.reading_rows.read(version, only=names)),
             lambda: self._pointers.add(version, timeline),
         )
-        files = with_status(survey_result_files(rows, self.item_map), LOADED)
+        files = with_status(inspect_result_files(rows, self.item_map), LOADED)
         mapped = map_readings(clean_readings(rows, files), self.item_map, files)
         self.table.replace(version, device_measurements(timeline, mapped), devices)
