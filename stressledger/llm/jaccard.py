@@ -35,9 +35,20 @@ def _as_other(buckets: DataFrame, *keys: str) -> DataFrame:
 
 
 def _pairs_within_reach(meetings: DataFrame) -> DataFrame:
-    return meetings.where("other.size <= reach AND size <= other.reach").selectExpr(
-        "least(node, other.node) AS a", "greatest(node, other.node) AS b"
-    )
+    within_reach = meetings.where("other.size <= reach AND size <= other.reach")
+    return within_reach.selectExpr("node AS a", "other.node AS b")
+
+
+def _with_both_ends(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the facts of each pair's nodes as `of_a` and `of_b`, shuffling only those in use.
+
+    A leader is the `b` of very many pairs. A merge join can split those over tasks, whereas a
+    broadcast of the pairs would leave them all to the one task that reads the leader.
+    """
+    for end in ("a", "b"):
+        side = sieve(facts.selectExpr(f"node AS {end}", f"struct(*) AS of_{end}"), pairs, [end])
+        pairs = lookup(pairs, side.hint("merge"), [end])
+    return pairs
 
 
 def _bucket_pairs(buckets: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def _bucket_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def _leaders(buckets: DataFrame) -> DataFrame:
-    """Name, for each crowded bucket, up to three nodes that most others are likely to link to.
+    """Name, for each bucket, up to three nodes that most others are likely to link to.
 
     They are the one with the most exact copies, the one that reaches farthest, and the one that
     reaches farthest among those of the commonest size.
@@ -56,8 +67,7 @@ def _leaders(buckets: DataFrame) -> DataFrame:
         *named(n="count(*)", farthest=f"max({member})", copied=f"max((n_copies, {member} AS it))")
     )
     chosen = "array(max(copied).it, max(farthest), max((n, farthest)).farthest)"
-    by_token = by_size.groupBy("token").agg(*named(n="sum(n)", leaders=f"array_distinct({chosen})"))
-    return by_token.where(F.col("n") > CROWDED_BUCKET_NODES).drop("n")
+    return by_size.groupBy("token").agg(*named(leaders=f"array_distinct({chosen})"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,28 +166,18 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Keep the pairs of nodes that pass the other orders' filters and then truly link."""
-
-        def ends(pairs: DataFrame) -> DataFrame:
-            return pairs.selectExpr("explode(array(a, b)) AS node")
-
-        def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-            for end in ("a", "b"):
-                side = facts.selectExpr(f"node AS {end}", f"struct(*) AS of_{end}")
-                pairs = lookup(pairs, side, [end])
-            return pairs
-
         pairs = materialize(candidates.distinct())
-        prefixes = sieve(self._rows.select("node", *self._filters), ends(pairs), ["node"])
-        passing = with_both(pairs, prefixes)
+        passing = _with_both_ends(pairs, self._rows.select("node", *self._filters))
         for name in self._filters:
             passing = passing.where(F.arrays_overlap(f"of_a.{name}", f"of_b.{name}"))
         pairs = materialize(passing.select("a", "b"))
         if pairs.isEmpty():
             return pairs
 
-        wanted = lookup(self._rows.select("node", "text_key"), ends(pairs).distinct(), ["node"])
-        found = sieve(self._texts.drop("doc_id"), wanted, ["text_key"]).distinct()
-        texts = materialize(lookup(found, wanted, ["text_key"]).drop("text_key"))
+        ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+        wanted = materialize(self._rows.select("node", "text_key").join(ends, "node"))
+        found = sieve(self._texts.drop("doc_id"), wanted, ["text_key"]).dropDuplicates(["text_key"])
+        texts = materialize(found.join(wanted, "text_key").drop("text_key"))
         similarity = self._similarity
 
         @F.arrow_udf("boolean")
@@ -186,21 +186,23 @@ class JaccardJoin:
             both = zip(each_value(firsts), each_value(seconds))
             return pa.array([similarity.links(*map(shingles, pair)) for pair in both], pa.bool_())
 
-        links = with_both(pairs, texts).where(link("of_a.text", "of_b.text"))
+        links = _with_both_ends(pairs, texts).where(link("of_a.text", "of_b.text"))
         return materialize(links.select("a", "b"))
 
     def _components(self) -> DataFrame:
         """Connect the nodes, without verifying the pairs of a crowd that is already connected."""
-        leaders = materialize(_leaders(self._buckets))
-        if leaders.isEmpty():
+        counts = self._buckets.groupBy("token").count()
+        crowds = materialize(counts.where(F.col("count") > CROWDED_BUCKET_NODES).select("token"))
+        if crowds.isEmpty():
             return connected_components(self._verified(_bucket_pairs(self._buckets)))
-        sparse = lookup(self._buckets, leaders, ["token"], "left_anti")
-        crowded = materialize(lookup(self._buckets, leaders, ["token"]))
-        following = crowded.selectExpr("*", "explode(leaders) AS other").where("node <> other.node")
+        sparse = lookup(self._buckets, crowds, ["token"], "left_anti")
+        crowded = materialize(lookup(self._buckets, crowds, ["token"], "left_semi"))
+        led = lookup(crowded, _leaders(crowded), ["token"])
+        following = led.selectExpr("*", "explode(leaders) AS other").where("node <> other.node")
         likely = _bucket_pairs(sparse).union(_pairs_within_reach(following))
         components = connected_components(self._verified(likely))
 
-        labelled = materialize(_with_component(crowded.drop("leaders"), components))
+        labelled = materialize(_with_component(crowded, components))
         bridges = self._verified(_pairs_between_components(labelled))
         return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
