@@ -1,6 +1,5 @@
 """A linear-chain conditional random field with two labels, decoded by the Viterbi algorithm."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,7 +60,7 @@ def fit_chain_field(
     if not steps:
         raise ValueError("There is no labelled step to learn from.")
     lengths = np.array([len(labels) for _, labels in chains if labels])
-    names = sorted(Counter(feature for features, _ in steps for feature in features))
+    names = sorted({feature for features, _ in steps for feature in features})
     numbers = {name: number for number, name in enumerate(names)}
     features = np.array([numbers[name] for its_features, _ in steps for name in its_features])
     owners = np.arange(len(steps)).repeat([len(its_features) for its_features, _ in steps])

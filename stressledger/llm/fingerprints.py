@@ -6,7 +6,7 @@ few neighbouring names alone. Equal substrings are therefore parsed alike, excep
 and share their inner names wherever they stand.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +39,6 @@ class Phrases(NamedTuple):
     starts: np.ndarray
     opens_text: np.ndarray
 
-    def merged(self, heads: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> "Phrases":
-        """Join the phrases from each head to the next. One that stays alone keeps its name."""
-        alone = sizes == 1
-        names[alone] = self.names[heads[alone]]
-        return Phrases(names, self.starts[heads], self.opens_text[heads])
-
 
 def _join_runs(level: Phrases) -> Phrases:
     """Make one phrase of each run of equal names, as coin tossing needs unequal neighbours."""
@@ -77,7 +71,9 @@ def _join_blocks(level: Phrases) -> Phrases:
     sizes = np.diff(heads, append=len(labels))
     weighted = _PLACE_WEIGHTS[np.arange(len(labels)) - heads.repeat(sizes)]
     weighted *= level.names
-    return level.merged(heads, sizes, scramble(np.add.reduceat(weighted, heads)))
+    # A text that is already one phrase keeps its name, however long the others go on.
+    names = np.where(sizes == 1, level.names[heads], scramble(np.add.reduceat(weighted, heads)))
+    return Phrases(names, level.starts[heads], opens[heads])
 
 
 def parse(texts: list[bytes]) -> Iterator[Phrases]:
@@ -139,7 +135,7 @@ def likeness(first: Column, second: Column) -> Column:
     Equal texts, empty ones too, give 1. A null fingerprint gives null.
     """
 
-    def count_bins(condition) -> Column:
+    def count_bins(condition: Callable[[Column, Column], Column]) -> Column:
         def holds(start: Column) -> Column:
             sides = (F.substring(side.cast("binary"), start, width) for side in (first, second))
             return condition(*sides)

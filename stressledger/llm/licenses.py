@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stressledger.llm.license_templates import standard_templates
-from stressledger.sources.tables import local_table
 
-# A passage goes on across this many foreign bigrams, as two substituted words make them.
+# A passage goes on across this many foreign bigrams, which is what two replaced words make.
 MAX_GAP = 3
 
 _TEMPLATES = "array<struct<license: string, size: int, bigrams: array<string>>>"
@@ -43,8 +42,10 @@ def _bigrams(text: Column) -> Column:
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
     """Normalise the templates by the very expressions that the documents go through."""
-    table = local_table(spark, templates, "license string, text string")
-    sets = table.select("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
+    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    table = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    name, text = F.col("pair")[0], F.col("pair")[1]
+    sets = table.select(name.alias("license"), F.array_distinct(_bigrams(text)).alias("bigrams"))
     return sets.withColumn("size", F.size("bigrams")).where("size > 0").collect()
 
 
