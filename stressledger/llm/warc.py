@@ -28,7 +28,7 @@ from stressledger.llm.warc_format import (
     read_records,
     start_archive,
 )
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import lookup, sieve
 from stressledger.session import shuffle_partitions
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.scratch import materialize
@@ -110,24 +110,28 @@ def _write_task(folder: str, max_bytes: int, level: int, records: Iterator[bytes
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Mark the rows that revisit another. Keys decide this, before any payload is moved."""
+    """Mark the rows that revisit another. Only pages that may be repeated are shuffled."""
     key = F.when(F.length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
-    rows = materialize(
-        pages.select("page_id", "url", utf8("html").alias("payload")).withColumns(
-            {"payload_key": key, "row_id": F.monotonically_increasing_id()}
-        )
-    )
-    keys = rows.drop("payload").where("payload_key IS NOT NULL")
-    latest = named(original="max((page_id, url, row_id, payload_key))", n="count(*)")
-    repeated = keys.groupBy("payload_key").agg(*latest).where("n > 1")
-    members = lookup(keys, repeated, ["payload_key"]).select("row_id", "original")
-    return rows.join(members, "row_id", "left").sortWithinPartitions("row_id").selectExpr(
+    rows = pages.select("page_id", "url", utf8("html").alias("payload"))
+    rows = rows.withColumn("payload_key", key)
+    counts = rows.groupBy("payload_key").agg(*named(n="count(payload_key)"))
+    repeated = materialize(counts.where("n > 1"))
+    suspects = sieve(rows, repeated, ["payload_key"])
+    suspects = materialize(suspects.withColumn("row_id", F.monotonically_increasing_id()))
+
+    keys = suspects.drop("payload").where("payload_key IS NOT NULL")
+    latest = named(original="max((page_id, url, row_id, payload_key))")
+    members = lookup(keys, keys.groupBy("payload_key").agg(*latest), ["payload_key"])
+    marked = suspects.join(members.select("row_id", "original"), "row_id", "left")
+    alone = sieve(rows, repeated, ["payload_key"], "left_anti")
+    together = alone.unionByName(marked.sortWithinPartitions("row_id"), allowMissingColumns=True)
+    return together.selectExpr(
         "page_id",
         "url",
         "payload",
         "original",
-        "original.row_id <=> row_id AS is_revisited",
-        "coalesce(original.row_id <> row_id, false) AS is_revisit",
+        "(original.row_id = row_id) IS TRUE AS is_revisited",
+        "(original.row_id <> row_id) IS TRUE AS is_revisit",
     )
 
 
