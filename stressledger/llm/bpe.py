@@ -35,8 +35,8 @@ _FOLDING = [
     {"type": "Lowercase"},
 ]
 
-# Together these keep a worker's memory of words near 200 MB.
-REMEMBERED_WORDS = 1_300_000
+# Together these keep a worker's memory of words near 110 MB.
+REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_BYTES = 32
 
 # A queue entry is one integer: the rank of a merge, above the position of its left symbol.
