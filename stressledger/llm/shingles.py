@@ -109,8 +109,12 @@ def frequency_levels(texts: DataFrame, similarity: Similarity, counter_bits: int
     slices = sorted(partial.groupBy("slice").applyInArrow(add, schema).collect())
     if not slices:
         return np.zeros(1, np.uint8)
-    counts = np.concatenate([np.frombuffer(row.counts, row.dtype) for row in slices])
-    usual, above_usual = np.quantile(counts, [0.5, 0.84])
-    excess = counts.astype(np.float32) - np.float32(usual)
-    levels = (_LEVELS_PER_DOUBLING * np.log2(excess.clip(1))).clip(max=127).astype(np.uint8)
-    return levels * (excess > 3 * (above_usual - usual) + 3)
+    parts = [np.frombuffer(row.counts, row.dtype) for row in slices]
+    usual, above_usual = np.quantile(np.concatenate(parts), [0.5, 0.84], overwrite_input=True)
+
+    def grade(counts: np.ndarray) -> np.ndarray:
+        excess = counts - usual
+        levels = (_LEVELS_PER_DOUBLING * np.log2(excess.clip(1))).clip(max=127).astype(np.uint8)
+        return levels * (excess > 3 * (above_usual - usual) + 3)
+
+    return np.concatenate([grade(counts) for counts in parts])
