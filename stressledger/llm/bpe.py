@@ -3,11 +3,12 @@
 Both are map-only steps. The vocabulary is broadcast, and each Python worker remembers the ids of
 a bounded number of words, so the merge loop runs only for the rare ones.
 
-Letters and combining marks are those of Python's Unicode tables. Other programs have tables of
-other years, and may split or order the most recently added characters differently.
+Unicode tables of different years disagree on recently added characters. Around those, the rules
+of the vocabulary's own package fold the text and split it into words, which are then merged here.
 """
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -35,6 +36,11 @@ _FOLDING = [
     {"type": "Lowercase"},
 ]
 
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
+
+# Some hundred characters, up to a place where every rule starts a new word.
+_PASSAGE = re.compile(r".{1,200}+.*?(?:(?<=\S)(?= )|\Z)", re.S)
+
 # Together these keep a worker's memory of words near 110 MB.
 REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_BYTES = 32
@@ -85,6 +91,12 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in visible else next(stand_ins)) for byte in range(256)]
 
 
+def _has_recent_characters(text: str) -> bool:
+    """Tell whether a text holds anything that Unicode 3.2 had not assigned yet."""
+    unusual = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
+    return "Cn" in map(unicodedata.ucd_3_2_0.category, unusual)
+
+
 class _Memo(dict):
     """Remembers results. When full it forgets the later half, as common words show up early."""
 
@@ -134,6 +146,10 @@ class BytePairTokenizer:
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         self._inner_ids = [ids[letter] for letter in _byte_letters()]
         self._final_ids = [ids[letter + suffix] for letter in _byte_letters()]
+        self._bytes = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        rules = {name: spec[name] for name in ("normalizer", "pre_tokenizer")}
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        self._rules = tokenizers.Tokenizer.from_str(json.dumps(rules | {"model": no_model}))
 
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -165,7 +181,7 @@ class BytePairTokenizer:
             return self._encode_word(stretch)
         return b"".join([self._known[word.encode()] for word in words])
 
-    def _encode_plain(self, text: str) -> bytes:
+    def _encode_settled(self, text: str) -> bytes:
         if self._drops_spaces:
             # Letters are lowered one by one, so a capital sigma never becomes a final one.
             folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -174,6 +190,19 @@ class BytePairTokenizer:
             keys = map(str.encode, self._words.findall(text))
         return b"".join(map(self._known.__getitem__, keys))
 
+    def _encode_passage(self, passage: str) -> bytes:
+        if not _has_recent_characters(passage):
+            return self._encode_settled(passage)
+        if self._drops_spaces:
+            passage = self._rules.normalizer.normalize_str(passage)
+        words = self._rules.pre_tokenizer.pre_tokenize_str(passage)
+        return b"".join(self._encode_word(bytes(map(self._bytes.get, word))) for word, _ in words)
+
+    def _encode_plain(self, text: str) -> bytes:
+        if _has_recent_characters(text):
+            return b"".join(map(self._encode_passage, _PASSAGE.findall(text)))
+        return self._encode_settled(text)
+
     def encode(self, text: str) -> np.ndarray:
         """Return the ids of a text. The string of a special token stands for that token."""
         parts = [
@@ -186,10 +215,9 @@ class BytePairTokenizer:
     def _spellings(self) -> pa.Array:
         spellings = [token.encode() for token in self._strings]
         if self._restores_bytes:
-            bytes_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
             for token_id, token in enumerate(self._strings):
                 if token not in self._special_ids:
-                    spellings[token_id] = bytes(bytes_of[letter] for letter in token)
+                    spellings[token_id] = bytes(map(self._bytes.get, token))
         return pa.array(spellings, pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

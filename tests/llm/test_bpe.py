@@ -37,6 +37,14 @@ def test_ids_and_decoded_text_are_those_of_the_tokenizers_package(family, text):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+def test_characters_of_any_unicode_version_get_the_same_ids(family):
+    own, _, library = family
+    points = [*range(0x1AB0, 0x1B00), *range(0x1DC0, 0x1E00), *range(0x10000, 0x34000, 41)]
+    text = "".join(f"A{chr(point)}\u0323b {chr(point)}{' ' * (point % 4)}" for point in points)
+    text = f"{prose(1, 100)} {text} {prose(2, 100)}"
+    assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_an_entry_is_skipped_once_its_pair_is_gone():
     a, b, c, bc, ab, aa = range(6)
     ranks = [{b: 1 << 32, a: 2 << 32}, {c: 0}, {}, {}, {}, {}, {}]
