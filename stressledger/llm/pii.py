@@ -55,19 +55,18 @@ class PiiDetector:
     def find(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """Return kind, start, end and probability of each span, by start and then kind.
 
-        Certain spans have no probability. Of overlapping candidates the likeliest is added,
-        unless certain spans already cover all of it.
+        Certain spans have no probability. Candidates are added from the likeliest down, unless
+        all but their spaces is covered by then, so no part of an accepted one is left exposed.
         """
         found = [(*span, None) for span in certain_spans(text)]
         if likely := sorted(self._likely_spans(text), reverse=True):
-            covered, added = np.zeros((2, len(text)), bool)
+            covered = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4") == ord(" ")
             for _, start, end, _ in found:
                 covered[start:end] = True
             for _, chance, (kind, start, end) in likely:
-                if not added[start:end].any():
-                    added[start:end] = True
-                    if not covered[start:end].all():
-                        found.append((kind, start, end, chance))
+                if not covered[start:end].all():
+                    covered[start:end] = True
+                    found.append((kind, start, end, chance))
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
     def redact(self, text: str) -> str:

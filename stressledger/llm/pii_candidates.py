@@ -6,7 +6,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret", "birthdate", "address")
 CERTAIN_KINDS = KINDS[:4]
 
 # The certain formats. They are written so that no text makes them take quadratic time.
@@ -21,13 +21,44 @@ _AT = r"(?:@| ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _MAIL_HINTS = ("@", "at]", "at)", "at}", " dot ", "dot]", "dot)", "dot}")
 _LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.I)
+_NAME = r"[A-ZÀ-Þ][\w'-]{1,30}"
+_STREETS = (
+    rf"[0-9]{{1,5}}[A-Za-z]? (?:{_NAME} ){{1,3}}"
+    r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd)",
+    rf"{_NAME}(?:straße|strasse|str\.|weg|gasse|platz|allee) [0-9]{{1,4}}[a-z]?",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard) (?:de la |des? |du )?{_NAME}(?: {_NAME})?",
+    rf"(?:Calle|Avenida|Plaza) (?:de la |del? )?{_NAME}(?: {_NAME})?,? [0-9]{{1,4}}",
+)
 _LOOSE_FORMATS = {
     "ip": re.compile(
         r"(?<![\w:])(?:(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}|\d{1,3}(?:\[\.\]\d{1,3}){3})\b"
     ),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}", re.ASCII),
+    "birthdate": re.compile(
+        r"\b(?:\d{4}-\d\d-\d\d"
+        r"|(?:\d\d?[./-]\d\d?[./-]|\d\d?\.? \w{3,10}+ |\w{3,9}+ \d\d?, )\d{4})\b"
+    ),
+    "address": re.compile(rf"\b(?:{'|'.join(_STREETS)})\b"),
 }
+
+# How well-known services begin their access keys, and how web tokens and private keys begin.
+KEY_PREFIXES = ("AKIA", "ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "glpat-")
+_SECRET_STARTS = (*KEY_PREFIXES, "eyJ", "-----BEGIN ")
+_LOOSE_SECRET = re.compile(
+    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[\w+/=]{16,}+)++)"
+    r"|(?<![\w+/-])(?:eyJ[\w-]++(?:\.[\w-]++){2,4}"
+    rf"|(?={'|'.join(KEY_PREFIXES)}|[A-Za-z_+/-]*+[0-9])[\w+/-]{{16,}}+={{0,2}})",
+    re.ASCII,
+)
+
+# A password has no format of its own, only a place: after its label, or in a URL.
+_PASSWORD_HINTS = ("passw", "pwd", "://")
+_PASSWORD = re.compile(
+    r"""(?:passw(?:or[dt]|d)|pwd)["']? ?[:=] ?["']?([^\s"']{3,63}[^\s"'.,;])"""
+    r"|://[^\s:/@]++:([^\s/@]++)@",
+    re.I,
+)
 _NUMBER_PART = re.compile(r"\+?(?:\([0-9]++\)|[0-9]++)(?:[./-]?(?:\([0-9]++\)|[0-9]++))*+")
 _MAX_NUMBER_PARTS = 6
 _DIGITS_BY_KIND = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
@@ -42,7 +73,9 @@ CUES = {
     "phone": "phone tel telephone call mobile cell fax telefon tél téléphone teléfono móvil",
     "iban": "iban account bank transfer konto compte cuenta",
     "ssn": "ssn social security taxpayer",
-    "secret": "token key secret password passwd apikey bearer auth passwort",
+    "secret": "token key secret password passwd pwd apikey bearer auth passwort",
+    "birthdate": "born birth birthday dob geboren geburtsdatum naissance nacimiento",
+    "address": "lives living resides home street wohnt anschrift adresse habite domicilio",
 }
 HARMLESS_CUES = (
     "order invoice tracking isbn ean sku serial part ref version build commit checksum hash sha"
@@ -53,8 +86,6 @@ _CUE_KINDS |= dict.fromkeys(HARMLESS_CUES.split(), "harmless")
 _CONTEXT_CHARACTERS = 48
 _FAR = 5
 
-# How well-known services begin their access keys.
-KEY_PREFIXES = ("AKIA", "ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "glpat-")
 _DATE = re.compile(r"(19|20)\d\d[./-](\d\d?[./-]\d\d?|(19|20)\d\d)\b|(\d\d?[./-]){2}(19|20)\d\d\b")
 
 
@@ -135,7 +166,11 @@ def candidate_spans(text: str) -> Iterator[Span]:
     lowered = text.lower()
     if any(hint in lowered for hint in _MAIL_HINTS):
         yield from (Span("email", *match.span()) for match in _LOOSE_EMAIL.finditer(text))
-    if _has_digit(text):
+    if any(hint in lowered for hint in _PASSWORD_HINTS):
+        yield from (Span("secret", *it.span(it.lastindex)) for it in _PASSWORD.finditer(text))
+    if (has_digit := _has_digit(text)) or any(start in text for start in _SECRET_STARTS):
+        yield from (Span("secret", *match.span()) for match in _LOOSE_SECRET.finditer(text))
+    if has_digit:
         yield from _number_candidates(text)
         for kind, pattern in _LOOSE_FORMATS.items():
             yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
@@ -153,7 +188,7 @@ def _is_valid(kind: str, value: str) -> bool:
         return iban_remainder(value) == 1
     if kind == "email":
         return " at " not in value.lower() or "dot" in value.lower()
-    return value.startswith(KEY_PREFIXES)
+    return value.startswith(_SECRET_STARTS)
 
 
 def _cue_distances(before: str, kind: str) -> list[int]:
@@ -189,5 +224,7 @@ def span_features(text: str, span: Span) -> list[float]:
         after[1].isdigit(),
         before[-1] in "$€£#/",
         before[-1] in "\"'=",
+        before[-1] == ":" and after[0] == "@",
+        value[0] in "$<{[*%",
         *_cue_distances(before, span.kind),
     ]

@@ -28,6 +28,8 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
+_PRIVATE_KEY = "-----BEGIN PRIVATE KEY-----\n{}-----END PRIVATE KEY-----"
+
 # Shapes that are personal unless they are announced as something harmless.
 _TELLING_SHAPES = {
     "email": [
@@ -49,7 +51,15 @@ _TELLING_SHAPES = {
         "ES00 #### #### #### #### ####", "DE00" + "#" * 18, "NL00^^^^" + "#" * 10,
     ],
     "ssn": ["###-##-####"],
-    "secret": [f"{prefix}#{'*' * length}" for prefix in KEY_PREFIXES for length in (15, 35)],
+    "secret": [
+        *(prefix + rest for prefix in KEY_PREFIXES for rest in ("*" * 16, "*" * 36, "^" * 16)),
+        *(f"eyJ{'*' * 17}.eyJ{'*' * length}.{'*' * 43}" for length in (20, 60, 150)),
+        *(_PRIVATE_KEY.format(f"{'*' * 64}\n" * n_lines) for n_lines in (1, 2, 4)),
+    ],
+    "address": [
+        "!## ^~ Street", "!# ^~ ^~ Road", "!### ^~ Ave", "!^ ^~ Lane", "^~straße !#", "^~weg !",
+        "^~str. !#a", "!# rue de la ^~", "!, avenue ^~ ^~", "Calle ^~ !#", "Avenida de ^~, !##",
+    ],
 }
 
 # Shapes that are personal only if they are announced as such.
@@ -58,8 +68,13 @@ _AMBIGUOUS_SHAPES = {
     "phone": ["!" + "#" * 9, "!##-####", "!## ### ###", "!## ### ####", "0!" + "#" * 9],
     "ssn": ["#" * 9, "### ## ####"],
     "secret": ["%" * 32, "%" * 40, "%" * 64, "*" * 23 + "#", "#" + "*" * 42 + "=", "*" * 15 + "#"],
+    "birthdate": ["19##-0!-1#", "2#.0!.19##", "!/1#/200#", "! March 19##", "May 1#, 19##"],
 }
 
+# What stands where a password belongs: real ones, and placeholders, code or plain words.
+_PASSWORD_SHAPES = ["~#", "^~##", "~##?", "*******#", "^~_#*", "~$~#", "#####*"]
+_NO_PASSWORD_SHAPES = ["~~", "^~~", "${^^^^}", "$^^^^^^", "<~>", "{{~}}", "~.~()", "~_~", "[~]"]
+
 # Dates, times, amounts, lists, versions, product codes, paths and identifiers.
 _HARMLESS_SHAPES = [
     "20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "20##-0!-2# 1#:3#:0#", "1#:2#:4#", "19##-20##",
@@ -68,7 +83,7 @@ _HARMLESS_SHAPES = [
     "!.#.####.###", "9##.3##.!#.7##", "978-#-###-#####-#", "978" + "#" * 10, "1!########",
     "%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "^^##^^##^^##", "^^-####-####", "~/~/20##/~-~",
     "~_~_~#_~", "~ at ~.com", "#::#", "!" + "#" * 21, "!#.###### !.######", "!0000000", "+!#.##",
-    "~~~#", "!###-!###",
+    "~~~#", "!###-!###", "1# June 20##", "April !, 19##", "sk-~-~-~-~",
 ]
 _LINKS = [" ", " ", ": ", " = ", ' = "', "=", " is ", " number ", " no. ", " me at ", " #"]
 
@@ -96,9 +111,22 @@ def _with_check_digits(kind: str, value: str, random: Random) -> str:
     return value.upper() if is_shouted else value
 
 
-def _mention(random: Random) -> tuple[str, str, str | None]:
-    """Return the words that announce a value, the value, and its kind if it is personal."""
-    kind = random.choice(KINDS)
+def _password_mention(random: Random) -> tuple[str, str, str | None, str]:
+    is_real = random.random() < 0.6
+    value = _fill(random.choice(_PASSWORD_SHAPES if is_real else _NO_PASSWORD_SHAPES), random)
+    if random.random() < 0.3:
+        kind = "secret" if is_real or value.isalpha() else None
+        return _fill("~://~:", random), value, kind, _fill("@~/~ ", random)
+    label = random.choice(["password", "Password", "DB_PASSWORD", "passwd", "pwd", "Passwort"])
+    link = random.choice([": ", "=", " = ", '="', '": "'])
+    return label + link, value, "secret" if is_real else None, random.choice([" ", '" ', "\n"])
+
+
+def _mention(random: Random) -> tuple[str, str, str | None, str]:
+    """Return what announces a value, the value, its kind if it is personal, and what follows."""
+    if random.random() < 0.08:
+        return _password_mention(random)
+    kind, ending = random.choice(KINDS), random.choice([" ", " ", ". ", ", ", "\n", '" ', "! "])
     own, harmless = (
         random.choice([str.lower, str.title, str.upper])(random.choice(words.split()))
         + random.choice(_LINKS)
@@ -106,14 +134,14 @@ def _mention(random: Random) -> tuple[str, str, str | None]:
     )
     if random.random() < 0.3:
         cue = random.choice(["", "", harmless, f"{own}{_word(random)} {_word(random)} "])
-        return cue, _fill(random.choice(_HARMLESS_SHAPES), random), None
-    ambiguous = kind in _AMBIGUOUS_SHAPES and random.random() < 0.5
+        return cue, _fill(random.choice(_HARMLESS_SHAPES), random), None, ending
+    ambiguous = kind not in _TELLING_SHAPES or (kind in _AMBIGUOUS_SHAPES and random.random() < 0.5)
     shape = random.choice((_AMBIGUOUS_SHAPES if ambiguous else _TELLING_SHAPES)[kind])
     can_be_harmless = ambiguous or kind in ("card", "phone", "ssn")
     cue = random.choice([own, own, "", "", *[harmless] * can_be_harmless])
     is_personal = cue == own or not (cue or ambiguous)
     value = _with_check_digits(kind, _fill(shape, random), random)
-    return cue, value, kind if is_personal else None
+    return cue, value, kind if is_personal else None, ending
 
 
 def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -122,9 +150,9 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Spa
     for _ in range(count):
         text, spans = "", []
         for _ in range(random.randint(1, 3)):
-            cue, value, kind = _mention(random)
+            cue, value, kind, ending = _mention(random)
             text += "".join(f"{_word(random)} " for _ in range(random.randint(0, 8))) + cue
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + random.choice([" ", " ", ". ", ", ", "\n", '" ', "! "])
+            text += value + ending
         yield text, spans
