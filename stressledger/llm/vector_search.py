@@ -6,9 +6,6 @@ half of the two squared norms less the squared distance, that caps it. Candidate
 from coarse to fine, and only those that could still make the top k are scored exactly.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +17,11 @@ from stressledger.sources.scratch import materialize
 _MATCHES = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 _LONG = np.iinfo(np.int64)
 _REFINEMENT = 4
-_LARGEST_CHUNK = 4_096
+_QUERIES_AT_ONCE = 128
+_LARGEST_CHUNK = 1_024
+
+# While more than this share of a chunk's pairs is alive, one matrix product beats picking them out.
+_DENSE_SHARE = 1 / 32
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -46,15 +47,30 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def _exact_scores(vectors: np.ndarray, query: np.ndarray, may_overflow: bool) -> np.ndarray:
-    if not may_overflow:
-        return vectors @ query
-    unbounded = vectors.astype(object) @ query.astype(object)
-    return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
+def _products(left: np.ndarray, right: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    """Return a matrix that holds the inner product of each pair of rows that is `alive`."""
+    if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+        return left @ right.T
+    products, (rows, columns) = np.zeros(alive.shape, left.dtype), _pairs(alive)
+    products[rows, columns] = np.einsum("ij,ij->i", left[rows], right[columns])
+    return products
+
+
+def _pairs(alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(alive), alive.shape[1])
+
+
+def _exact_scores(
+    queries: np.ndarray, vectors: np.ndarray, alive: np.ndarray, magnitude: float
+) -> np.ndarray:
+    """Multiply in the fastest type that holds every sum up to `magnitude` without rounding."""
+    kind = np.float64 if magnitude < 2**52 else np.int64 if magnitude < 2**62 else object
+    scores = _products(queries.astype(kind), vectors.astype(kind), alive)
+    return (scores.clip(_LONG.min, _LONG.max) if kind is object else scores).astype(np.int64)
 
 
 class SegmentIndex:
-    """One block of candidates with their statistics. `n_scored` counts the exact scores taken."""
+    """One block of candidates, by ascending id. `n_scored` counts the pairs that pass all caps."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
@@ -62,29 +78,31 @@ class SegmentIndex:
         self._largest_norm = np.linalg.norm(self._levels[0], axis=1).max()
         self.n_scored = 0
 
-    def search(
-        self, query_id: int, query: np.ndarray, statistics: Sequence[np.ndarray], k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Return ids and scores of the best k. Chunks grow, as the first ones set the bar."""
-        magnitude = self._largest_norm * np.linalg.norm(statistics[0])
-        ids = scores = np.empty(0, np.int64)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+        """Return the best k of each query, best first. Chunks grow, as the first set the bars."""
+        statistics = segment_statistics(queries)
+        magnitudes = self._largest_norm * np.linalg.norm(statistics[0], axis=1, keepdims=True)
+        owners = ids = scores = np.empty(0, np.int64)
+        bars = np.full((len(queries), 1), _LONG.min)
         end = 0
         while end < len(self._ids):
             start, end = end, end + min(end + 4 * k, _LARGEST_CHUNK)
-            alive = start + np.flatnonzero(self._ids[start:end] != query_id)
-            if len(ids) == k:
-                # The allowance for rounding also keeps every candidate that could tie.
-                bar = scores[-1] - 1e-9 * magnitude if scores[-1] > _LONG.min else -np.inf
-                for level, own in zip(self._levels, statistics):
-                    alive = alive[level.take(alive, axis=0) @ own >= bar]
-            self.n_scored += len(alive)
-            exact = _exact_scores(self._vectors.take(alive, axis=0), query, magnitude > 2**62)
-            contenders = exact >= (scores[-1] if len(ids) == k else _LONG.min)
-            ids = np.append(ids, self._ids[alive[contenders]])
-            scores = np.append(scores, exact[contenders])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-        return ids, scores
+            alive, is_open = query_ids[:, None] != self._ids[start:end], bars == _LONG.min
+            rounded_bars = np.where(is_open, -np.inf, bars - 1e-9 * magnitudes)
+            for own, level in zip(statistics, self._levels):
+                alive &= _products(own, level[start:end], alive) >= rounded_bars
+            self.n_scored += np.count_nonzero(alive)
+            exact = _exact_scores(queries, self._vectors[start:end], alive, magnitudes.max())
+            # A candidate that only ties with the bar has the larger id, and loses.
+            rows, columns = _pairs(alive & ((exact > bars) | is_open))
+            owners, ids = np.append(owners, rows), np.append(ids, self._ids[start + columns])
+            scores = np.append(scores, exact[rows, columns])
+            order = np.lexsort((ids, ~scores, owners))
+            places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+            best, last = order[places < k], order[places == k - 1]
+            bars[owners[last], 0] = scores[last]
+            owners, ids, scores = owners[best], ids[best], scores[best]
+        return pa.table([query_ids[owners], ids, scores], schema=_MATCHES)
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -98,21 +116,26 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     return matrices
 
 
+def _by_id(table: pa.Table, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct ids in ascending order, each with its smallest vector."""
+    ids, rows, counts = np.unique(table["id"], return_index=True, return_counts=True)
+    if len(ids) < len(table):
+        rows = np.lexsort((*vectors.T[::-1], table["id"].to_numpy()))[counts.cumsum() - counts]
+    return ids, vectors[rows]
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _MATCHES.empty_table()
-    query_vectors, vectors = _matrices(queries, candidates)
-    index, query_ids = SegmentIndex(candidates["id"].to_numpy(), vectors), queries["id"].to_numpy()
-    statistics = zip(*segment_statistics(query_vectors))
-    ids, scores = zip(*map(partial(index.search, k=k), query_ids, query_vectors, statistics))
-    owners = query_ids.repeat([len(found) for found in ids])
-    return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_MATCHES)
+    (ids, vectors), block = map(_by_id, (queries, candidates), _matrices(queries, candidates))
+    index, cuts = SegmentIndex(*block), range(_QUERIES_AT_ONCE, len(ids), _QUERIES_AT_ONCE)
+    batches = zip(np.split(ids, cuts), np.split(vectors, cuts))
+    return pa.concat_tables(index.search(*batch, k) for batch in batches)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector")
-    whole = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return materialize(whole.groupBy("id").agg(F.min("vector").alias("vector")))
+    return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
 def top_k_search(
@@ -130,21 +153,22 @@ def top_k_search(
     filled up with zeros, and a score beyond 64 bits stops at their limit. If either table is
     empty, so is the result.
 
-    Every block of queries meets every block of candidates in a task of its own, so neither side
-    is broadcast and the block sizes bound the memory.
+    Every block of queries meets every block of candidates in a tile, and the tiles are dealt out
+    to the tasks in turn. Each side is shuffled once, and the block sizes bound the memory.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = candidates.sparkSession
-    queries, candidates = _usable(queries), _usable(candidates)
     n_rows = queries.count() // query_block + 1
     least_columns = -(-spark.sparkContext.defaultParallelism // n_rows)
     n_columns = max(candidates.count() // candidate_block + 1, least_columns)
+    n_tasks = min(n_rows * n_columns, shuffle_partitions(spark))
 
     def dealt(rows: DataFrame, first_tile: str, n_tiles: int, step: int) -> DataFrame:
         tiles = f"sequence({first_tile}, {first_tile} + {(n_tiles - 1) * step}, {step}L)"
-        tiled = rows.selectExpr("*", f"explode({tiles}) AS tile")
-        return tiled.repartition(shuffle_partitions(spark), "tile").groupBy("tile")
+        tiled = _usable(rows).selectExpr("*", f"explode({tiles}) AS tile")
+        tiled = tiled.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        return tiled.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
     by_row = dealt(queries, f"pmod(xxhash64(id), {n_rows}) * {n_columns}", n_columns, 1)
     by_column = dealt(candidates, f"pmod(xxhash64(id), {n_columns})", n_rows, n_columns)

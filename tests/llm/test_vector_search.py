@@ -30,12 +30,22 @@ def test_bounds_tighten_from_coarse_to_fine_and_never_pass_the_distance(n_compon
 def test_most_candidates_are_pruned_before_they_are_scored():
     vectors = np.random.default_rng(2).normal(0, 30, (20_000, 64)).cumsum(axis=1).astype(np.int64)
     index = SegmentIndex(np.arange(len(vectors)), vectors)
-    own = [level[0] for level in segment_statistics(vectors[:1])]
-    ids, _ = index.search(0, vectors[0], own, 10)
-    assert ids.tolist() == (1 + np.argsort(-(vectors[1:] @ vectors[0]))[:10]).tolist()
+    ids = index.search(np.array([0]), vectors[:1], 10)["vec_id"]
+    assert ids.to_pylist() == (1 + np.argsort(-(vectors[1:] @ vectors[0]))[:10]).tolist()
     assert index.n_scored < len(vectors) / 50
 
 
+@pytest.mark.parametrize("scale", [1, 2**21, 2**25])
+def test_scores_stay_exact_where_floats_would_round(scale):
+    random = np.random.default_rng(4)
+    vectors = random.integers(-9, 10, (40, 16)).cumsum(axis=1).repeat(50, axis=0) * scale
+    vectors = random.permutation(vectors + random.integers(0, 2, vectors.shape))
+    found = SegmentIndex(np.arange(len(vectors)), vectors).search(np.arange(20), vectors[:20], 5)
+    rows = dict(enumerate(vectors.tolist()))
+    expected = brute_force({i: rows[i] for i in range(20)}, rows, 5)
+    assert list(zip(*found.to_pydict().values())) == [(q, i, score) for q, _, i, score in expected]
+
+
 def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
     rows = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
     rows += [(-100, [0.5] * 64), (-200, None), (-300, [nan] * 64), (-1, [inf] * 64)]
