@@ -48,7 +48,8 @@ _LOOSE_SECRET = re.compile(
     r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[\w+/=]{16,}+)++)"
     r"|(?<![\w+/-])(?:eyJ[\w-]++(?:\.[\w-]++){2,4}"
-    rf"|(?={'|'.join(KEY_PREFIXES)}|[A-Za-z_+/-]*+[0-9])[\w+/-]{{16,}}+={{0,2}})",
+    rf"|(?=(?:{'|'.join(KEY_PREFIXES)})[a-z_-]*+[A-Z]|[A-Za-z_+/-]*+[0-9])"
+    r"[\w+/-]{16,}+={0,2})",
     re.ASCII,
 )
 
