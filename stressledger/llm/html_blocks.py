@@ -38,12 +38,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "data-testid", "data-component")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the `names` in its class, id and role, and the `block` that it lies in."""
+    """An element with the `names` that its attributes give, and the `block` that it lies in."""
 
     tag: str
     parent: "Element | None" = None
@@ -61,6 +62,17 @@ class Block(NamedTuple):
     link_share: float
 
 
+def _names(given: dict[str, str]) -> str:
+    """Gather what attributes say about an element's purpose. A label of several words is prose."""
+    names = [given[name] for name in _NAMING_ATTRIBUTES if name in given]
+    names += ["ad" for name in given if name == "data-ad" or name.startswith("data-ad-")]
+    if given.get("aria-label", "").isalpha():
+        names.append(given["aria-label"])
+    if given.get("aria-hidden") == "true":
+        names.append("decoration")
+    return " ".join(names)
+
+
 class _Parser:
     def __init__(self) -> None:
         self.current = Element("html")
@@ -108,7 +120,7 @@ class _Parser:
             tag,
             parent,
             parent.block,
-            " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given),
+            _names(given) if given else "",
             parent.in_link or (tag == "a" and "href" in given),
             parent.unseen or tag in _UNSEEN_TAGS or hidden,
         )

@@ -21,9 +21,27 @@ REGION_NAMES = {
     "byline": "byline meta author dateline",
     "form": "form newsletter subscribe signup login search",
 }
-_REGIONS = {name: region for region, names in REGION_NAMES.items() for name in names.split()}
+
+# Rarer names, those of embedded services, and German, French and Spanish ones.
+_SYNONYMS = {
+    "content": "inhalt beitrag contenu contenido",
+    "sidebar": "seitenleiste",
+    "notice": "alertdialog decoration overlay toast",
+    "advert": "adsbygoogle adslot adunit werbung anzeige publicite publicidad anuncio",
+    "comment": "disqus kommentar kommentare commentaire commentaires comentario comentarios",
+    "related": "outbrain taboola sharedaddy",
+    "form": "button",
+}
+_REGIONS = {
+    name: region
+    for region, names in (*REGION_NAMES.items(), *_SYNONYMS.items())
+    for name in names.split()
+}
 _NAME = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
+# Names that are telling even inside a longer word, such as "sitefooter".
+_GLUED_NAME = re.compile("advert|breadcrumb|comments|cookie|footer|navbar|newsletter|sidebar")
+
 # Classes that tell a state or a topic, such as "has-sidebar", and do not name the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*+")
 
@@ -98,7 +116,8 @@ def _ancestries(blocks: list[Block], elements: list[Element]) -> dict[Element, _
     ancestries, comments = {elements[0]: _Ancestry()}, _announced_comments(blocks, elements)
     for element in elements[1:]:
         above = ancestries[element.parent]
-        names = [element.tag, *_NAME.findall(_STATE_CLASS.sub("", element.names))]
+        given = _STATE_CLASS.sub("", element.names)
+        names = [*element.tag.split("-"), *_NAME.findall(given), *_GLUED_NAME.findall(given)]
         regions = {_REGIONS[name] for name in map(str.lower, names) if name in _REGIONS}
         if element in comments:
             regions.add("comment")

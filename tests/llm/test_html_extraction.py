@@ -130,3 +130,28 @@ def test_odd_rows_and_a_clashing_column(spark):
     table = local_table(spark, [(html, 0) for html in pages], "html string, text int")
     found = [row.text for row in extract_main_text(table, default_extractor()).collect()]
     assert found == ["", "", *[f"{TITLE}\n\n{FIRST}\n\n{SECOND}"] * 2, "\n\n".join(long)]
+
+
+@pytest.mark.parametrize(
+    ("opening", "is_kept"),
+    [
+        ('div id="disqus_thread"', False),
+        ('div aria-label="Advertisement"', False),
+        ('div aria-hidden="true"', False),
+        ('ins class="adsbygoogle"', False),
+        ('div class="usercomments"', False),
+        ('div data-ad-slot="1"', False),
+        ('div data-testid="newsletter-box"', False),
+        ('div class="werbung"', False),
+        ("cookie-banner", False),
+        ("button", False),
+        ('div class="commentary"', True),
+        ('div data-address="1"', True),
+        ('section aria-label="A social history of the bridge"', True),
+    ],
+)
+def test_prose_inside_an_article_is_judged_by_what_its_element_is_called(opening, is_kept):
+    blocks = ["Bridge closed", prose(1, 30), prose(2, 25), prose(3, 15)]
+    html = "<article><h1>{}</h1><p>{}</p><p>{}</p><{opening}>{}</article>"
+    found = main_text(html.format(*blocks, opening=opening), default_extractor())
+    assert found == "\n\n".join(blocks if is_kept else blocks[:-1])
