@@ -1,8 +1,8 @@
 """Finding licences in documents by the Dice coefficient of word bigrams, in Spark SQL alone.
 
-A document is normalised, and every *passage* in which bigrams of the templates follow each other
-closely is compared with the templates. A Dice coefficient of d needs set sizes within a factor
-of (2 - d) / d, so all other templates are pruned unseen. The templates are constants of the plan,
+A document is normalised, and each template is compared with every *passage* that begins and ends
+with its wording. A Dice coefficient of d needs set sizes within a factor of (2 - d) / d, and all
+pruning follows from that bound, so it loses no match. The templates are constants of the plan,
 and the scan has neither a join nor a shuffle.
 """
 
@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from stressledger.llm.license_templates import standard_templates
 
-# A passage goes on across this many foreign bigrams, which is what two replaced words make.
-MAX_GAP = 3
-
 _TEMPLATES = "array<struct<license: string, size: int, bigrams: array<string>>>"
-_MATCHES = "array<struct<license: string, dice: double, first_word: int, n_words: int>>"
+_MATCH = "struct<license: string, dice: double, first_word: int, n_words: int>"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -49,38 +46,83 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     return sets.withColumn("size", F.size("bigrams")).where("size > 0").collect()
 
 
-def _passages(hits: Column, gap: int) -> Column:
-    """Group ascending positions into (start, length) runs with at most `gap` missing in a row."""
+def _is_enough(n_common: Column, template: Column, percent: int) -> Column:
+    """Tell whether so many of a template's bigrams reach the threshold with nothing in between."""
+    return n_common * float(200 - percent) >= template["size"] * float(percent)
 
-    def is_far(at: Column, neighbour: Column) -> Column:
-        return F.coalesce(F.abs(F.get(hits, neighbour) - at) > gap + 1, F.lit(True))
 
-    firsts = F.filter(hits, lambda at, index: is_far(at, index - 1))
-    lasts = F.filter(hits, lambda at, index: is_far(at, index + 1))
-    runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last - first + 1))
-    return runs.cast("array<struct<start: int, length: int>>")
+def _largest_size(template: Column, percent: int) -> Column:
+    """Return the most distinct bigrams that a passage can have and still match the template."""
+    return F.floor(template["size"] * float(200 - percent) / percent).cast("int")
 
 
-def _best_template(bigrams: Column, templates: Column, percent: int) -> Column:
-    """Find the closest template of a fitting size, if any. Its `order` is the negated Dice."""
-    size = F.size(bigrams)
+def _runs(bigrams: Column, hits: Column, gap: Column) -> Column:
+    """Split ascending positions wherever over `gap` distinct bigrams lie between two of them."""
 
-    def could_match(template: Column) -> Column:
-        return F.least(size, template["size"]) * 200.0 >= (size + template["size"]) * float(percent)
+    def is_cut(index: Column) -> Column:
+        length = hits[index] - hits[index - 1] - 1
+        between = F.array_distinct(F.slice(bigrams, hits[index - 1] + 2, length))
+        is_edge = (index == 0) | (index == F.size(hits))
+        return F.when(is_edge, True).otherwise((length > gap) & (F.size(between) > gap))
 
-    def scored(template: Column) -> Column:
-        common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * common / (size + template["size"])
-        return F.struct((-dice).alias("order"), template["license"].alias("license"))
+    def split(cuts: Column) -> Column:
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, at: F.slice(hits, cuts[at] + 1, end - cuts[at]))
 
-    return F.array_min(F.transform(F.filter(templates, could_match), scored))
+    return _let(F.filter(F.sequence(F.lit(0), F.size(hits)), is_cut), split)
 
 
-def _without_overlaps(matches: Column) -> Column:
-    """Of overlapping matches keep the longer and closer one, and put the rest in text order."""
+def _matching_prefixes(stretch: Column, start: Column, template: Column, percent: int) -> Column:
+    """Score a stretch up to each bigram of the template that is new to it, and keep the matches.
+
+    No other end can raise the coefficient. A passage goes on for as long as it only repeats
+    bigrams that it holds already. The structs sort with the fuller and closer match first.
+    """
+
+    def search(distinct: Column) -> Column:
+        def counted(bigram: Column, at: Column) -> Column:
+            size = F.array_position(distinct, bigram).cast("int")
+            return F.struct((at + 1).alias("common"), size.alias("size"))
+
+        def is_close(it: Column) -> Column:
+            return it.common * 200.0 >= (it["size"] + template["size"]) * float(percent)
+
+        def placed(it: Column) -> Column:
+            dice = 2 * it.common / (it["size"] + template["size"])
+            next_new = F.array_position(stretch, F.get(distinct, it["size"]))
+            n_words = F.coalesce(next_new.cast("int"), F.size(stretch) + 1)
+            match = F.struct(template.license, dice, start, n_words).cast(_MATCH)
+            return F.struct(-dice * dice * it.common, -n_words, match.alias("match"))
+
+        common = F.array_intersect(distinct, template.bigrams)
+        return F.transform(F.filter(F.transform(common, counted), is_close), placed)
+
+    return _let(F.array_distinct(stretch), search)
 
-    def weight(match: Column) -> Column:
-        return match.dice * match.dice * (match.n_words - 1)
+
+def _passages(bigrams: Column, hits: Column, template: Column, percent: int) -> Column:
+    """Find the passages that match one template, starting from each of its bigrams in turn."""
+    largest = _largest_size(template, percent)
+
+    def within(run: Column) -> Column:
+        def starting_at(start: Column) -> Column:
+            length = F.element_at(run, -1) - start + 1
+            # Only a text that repeats itself can go on for longer without outgrowing the template.
+            head = F.slice(bigrams, start + 1, F.least(length, 2 * largest))
+            is_outgrown = (length > 2 * largest) & (F.size(F.array_distinct(head)) > largest)
+            stretch = F.when(is_outgrown, head).otherwise(F.slice(bigrams, start + 1, length))
+            return _let(stretch, lambda it: _matching_prefixes(it, start, template, percent))
+
+        starts = F.filter(run, lambda _, at: _is_enough(F.size(run) - at, template, percent))
+        return F.flatten(F.transform(starts, starting_at))
+
+    own = F.filter(hits, lambda at: F.array_contains(template.bigrams, bigrams[at]))
+    runs = _let(own, lambda it: _runs(bigrams, it, largest - template["size"]))
+    return F.flatten(F.transform(runs, within))
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """Of overlapping matches keep the one that is listed first, and put the rest in text order."""
 
     def overlap(a: Column, b: Column) -> Column:
         return (a.first_word < b.first_word + b.n_words) & (b.first_word < a.first_word + a.n_words)
@@ -89,26 +131,27 @@ def _without_overlaps(matches: Column) -> Column:
         is_taken = F.exists(kept, lambda other: overlap(match, other))
         return F.when(is_taken, kept).otherwise(F.array_append(kept, match))
 
-    heaviest_first = F.array_sort(matches, lambda a, b: F.sign(weight(b) - weight(a)).cast("int"))
-    chosen = F.aggregate(heaviest_first, F.array().cast(_MATCHES), add)
+    chosen = F.aggregate(matches, F.array().cast(f"array<{_MATCH}>"), add)
     return F.array_sort(chosen, lambda a, b: a.first_word - b.first_word)
 
 
 def _matches(bigrams: Column, compiled: list[Row], percent: int) -> Column:
     templates = F.from_json(F.lit(json.dumps([row.asDict() for row in compiled])), _TEMPLATES)
     known = sorted({bigram for row in compiled for bigram in row.bigrams})
-    shortest = min(row.size for row in compiled) * percent / (200 - percent)
 
-    def match(passage: Column) -> Column:
-        its_set = F.array_distinct(F.slice(bigrams, passage.start + 1, passage.length))
-        best = _let(its_set, lambda distinct: _best_template(distinct, templates, percent))
-        place = (passage.start, passage.length + 1)
-        return _let(best, lambda it: F.struct(it.license, -it.order, *place))
+    def within_reach(present: Column) -> Column:
+        def could_match(template: Column) -> Column:
+            most, common = F.size(present), F.size(F.array_intersect(template.bigrams, present))
+            return _is_enough(most, template, percent) & _is_enough(common, template, percent)
+
+        return F.filter(templates, could_match)
+
+    def search(hits: Column) -> Column:
+        possible = _let(F.array_distinct(F.transform(hits, lambda at: bigrams[at])), within_reach)
+        return F.flatten(F.transform(possible, lambda it: _passages(bigrams, hits, it, percent)))
 
     hits = F.array_compact(F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(known), at)))
-    passages = _let(hits, lambda it: F.array_union(_passages(it, MAX_GAP), _passages(it, 0)))
-    found = F.transform(F.filter(passages, lambda it: it.length >= shortest), match)
-    return _without_overlaps(F.filter(found.cast(_MATCHES), lambda it: it.dice >= percent / 100))
+    return _without_overlaps(F.sort_array(_let(hits, search))["match"])
 
 
 def scan_licenses(
@@ -120,10 +163,10 @@ def scan_licenses(
     """Add the `matches` in each whole text with a Dice coefficient of `percent` or more.
 
     Each has the `license`, its `dice`, and the passage's `first_word` (from 0) and `n_words`.
-    Passages are tried with and without gaps, so both an edited licence and two notices in a row
-    are found. `templates` are (licence, text) pairs; of equally close ones the first name in the
-    alphabet wins. Null and empty texts have no matches. Every row stays, repeated or not, and so
-    does every column but an old `matches`.
+    Of overlapping matches, the one with the most shared bigrams times squared Dice stays.
+    `templates` are (licence, text) pairs; of equally close ones the first name in the alphabet
+    wins. Null and empty texts have no matches. Every row stays, repeated or not, and so does
+    every column but an old `matches`.
     """
     if not 0 < percent <= 100:
         raise ValueError("The percentage must be from 1 to 100.")

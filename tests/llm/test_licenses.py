@@ -1,5 +1,6 @@
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
+from random import Random
 
 import pytest
 
@@ -11,6 +12,8 @@ from tests.llm.corpus import odd_documents, prose, table_rows
 
 TEMPLATES = standard_templates()
 MIT = TEMPLATES[0][1]
+ISC = TEMPLATES[1][1]
+BSD = TEMPLATES[3][1]
 
 
 def words(text: str) -> list[str]:
@@ -22,6 +25,17 @@ def dice(first: list[str], second: list[str]) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def matching_windows(tokens: list[str], template: str, percent: int = 80) -> list[tuple]:
+    """Try every window; return Dice, first word and length, the fuller and closer match first."""
+    wanted, found = set(pairwise(words(template))), []
+    for start, end in combinations(range(len(tokens) + 1), 2):
+        bigrams = set(pairwise(tokens[start:end]))
+        common = len(bigrams & wanted)
+        if (score := 2 * common / (len(bigrams) + len(wanted))) >= percent / 100:
+            found.append((-score * score * common, start - end, (score, start, end - start)))
+    return [window for *_, window in sorted(found)]
+
+
 def scan(spark, texts, **options) -> list[list]:
     table = local_table(spark, [(text, 0) for text in texts], "text string, matches int")
     return [row.matches for row in scan_licenses(table, **options).collect()]
@@ -44,6 +58,35 @@ def test_pruning_by_size_keeps_the_closest_of_all_templates(spark):
         assert (match.license, match.dice) == (name, pytest.approx(-order))
 
 
+def test_licences_with_names_filled_in_score_as_their_best_window(spark):
+    # The holders are made up for the test.
+    holder = "Acme Widget Corporation"
+    cases = [
+        ("ISC", ISC, re.sub(r"THE\sAUTHOR", holder, ISC)),
+        ("BSD-3-Clause", BSD, re.sub(r"(?i)the copyright holder\b", holder, BSD)),
+        ("MIT", MIT, MIT.replace("AUTHORS", " ".join(f"name{n}" for n in range(60)))),
+        ("ISC", ISC, ISC.replace("AUTHOR BE", "blank " * 150 + "BE")),
+    ]
+    texts = [f"{prose(1, 10)} {text} {prose(2, 10)}" for _, _, text in cases]
+    for (name, template, filled), text, found in zip(cases, texts, scan(spark, texts)):
+        best = matching_windows(words(text), template)[0]
+        assert found == [(name, *best)] and best[1:] == (10, len(words(filled)))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_no_window_that_reaches_the_threshold_is_left_out(spark, percent):
+    random, template = Random(percent), "a b c d a b e f g"
+    pieces = [template, "a b c d", "a b e f g", "c d a", "e f", "x", "y z", "x x x x x x x x"]
+    texts = [" ".join(random.choices(pieces, k=random.randint(1, 10))) for _ in range(300)]
+    for text, found in zip(texts, scan(spark, texts, templates=[("A", template)], percent=percent)):
+        tokens, edges = words(text), [0]
+        for _, score, first, n_words in found:
+            assert score == dice(tokens[first : first + n_words], words(template)) >= percent / 100
+            edges += [first, first + n_words]
+        for start, end in zip(edges[::2], [*edges[1::2], len(tokens)]):
+            assert not matching_windows(tokens[start:end], template, percent)
+
+
 def test_layout_case_and_spelling_do_not_matter_and_neighbours_stay_apart(spark):
     commented = "\n".join(f" * {line}" for line in MIT.upper().splitlines())
     texts = {
