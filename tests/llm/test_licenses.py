@@ -87,6 +87,18 @@ def test_no_window_that_reaches_the_threshold_is_left_out(spark, percent):
             assert not matching_windows(tokens[start:end], template, percent)
 
 
+def test_a_notice_is_found_beside_wording_of_other_templates(spark):
+    texts = {
+        f"This {subject} is distributed under the {name} License{ending}": [(name, 1.0, 3, 5)]
+        for subject in ("software", "program")
+        for name in ("MIT", "ISC")
+        for ending in (".", " for more details.")
+    }
+    assert scan(spark, texts) == list(texts.values())
+    found = scan(spark, [f"This software is {text}" for _, text in TEMPLATES])
+    assert [[it[:2] for it in matches] for matches in found] == [[(n, 1.0)] for n, _ in TEMPLATES]
+
+
 def test_layout_case_and_spelling_do_not_matter_and_neighbours_stay_apart(spark):
     commented = "\n".join(f" * {line}" for line in MIT.upper().splitlines())
     texts = {
