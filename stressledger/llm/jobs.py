@@ -80,14 +80,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) -
     """Fit the quality model, leaving out a fifth of the ids so that it can be judged on them.
 
     Documents with quality 1 are the trusted texts, and all documents are the unlabelled ones; no
-    other label is used. At most `max_texts` ids of each go into the fit.
+    other label is used. At most `max_texts` trusted ids go into the fit, and all unlabelled ones.
     """
-
-    def texts_of(rows: DataFrame) -> DataFrame:
-        ids = bounded_sample(rows.where(~_is_held_out()).select("doc_id"), max_texts)
-        return materialize(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi"))
-
-    return fit_quality_model(texts_of(labels.where("quality = 1")), texts_of(docs), max_texts)
+    texts = docs.where(~_is_held_out()).select("doc_id", "text")
+    good = labels.where("quality = 1").where(~_is_held_out())
+    ids = bounded_sample(good.select("doc_id"), max_texts)
+    trusted = materialize(texts.join(F.broadcast(ids), "doc_id", "semi"))
+    return fit_quality_model(trusted, texts, max_texts)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

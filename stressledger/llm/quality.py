@@ -6,17 +6,18 @@ part is taken out, and it is kept from going below zero (Kiryo et al., 2017).
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stressledger.llm.tasks import each_value, list_array, small_batches, utf8
 from stressledger.llm.training import bounded_sample, descend, sigmoid
+from stressledger.sources.scratch import materialize
 
 # Kinds of bytes whose shares describe a text.
 _BYTE_KINDS = np.array([
@@ -37,6 +38,16 @@ _N_WORD_BINS = 256
 _N_RAMPS = 12
 _N_FEATURES = _N_STATISTICS * _N_RAMPS + _N_WORD_BINS
 
+# Sums are taken in whole multiples of this unit, so that the order of the rows cannot change them.
+_UNIT = 2.0**-26
+_RISK_TOLERANCE = 1e-6
+_ROWS_AT_ONCE = 512
+
+# A tally turns rows of features, and the half (0 or 1) that each lies in, into whole numbers.
+# A census adds a tally up over all unlabelled rows.
+Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Census = Callable[[Tally], np.ndarray]
+
 
 def _multiplicities(hashes: np.ndarray) -> np.ndarray:
     ordered = np.sort(hashes)
@@ -74,46 +85,92 @@ def _features(descriptions: np.ndarray) -> np.ndarray:
     return np.hstack([ramps.reshape(-1, _N_STATISTICS * _N_RAMPS), word_bins])
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(
+    trusted: np.ndarray, unlabelled: np.ndarray, census: Census | None = None
+) -> float:
     """Estimate the share of good rows among the unlabelled ones by the best-bin rule.
 
     A linear discriminant tells the samples apart, and scores the half it was not fitted on.
     Above a score that only good rows reach, the ratio of the two samples' shares is the prior.
-    The score with the lowest upper confidence bound for that ratio is taken.
+    The score with the lowest upper confidence bound for that ratio is taken. If `unlabelled` is
+    only a part of the rows, the `census` counts the scores of all.
     """
     if min(len(trusted), len(unlabelled)) < 2:
         return 1.0
-    trusted_scores, scores = np.empty(len(trusted)), np.empty(len(unlabelled))
+    weights = np.empty((2, trusted.shape[1]))
     for fitted, scored in ((0, 1), (1, 0)):
         good, mixed = trusted[fitted::2], unlabelled[fitted::2]
         spread = np.cov(good.T, bias=True) + 0.2 * np.cov(mixed.T, bias=True)
         ridge = np.diag(good.var(axis=0) + 1e-3) * 30 / np.sqrt(len(good))
-        weights = np.linalg.solve(spread + ridge, good.mean(axis=0) - mixed.mean(axis=0))
-        trusted_scores[scored::2] = trusted[scored::2] @ weights
-        scores[scored::2] = unlabelled[scored::2] @ weights
-    cuts = np.sort(trusted_scores)
+        weights[scored] = np.linalg.solve(spread + ridge, good.mean(axis=0) - mixed.mean(axis=0))
+    cuts = np.sort((trusted * weights[np.arange(len(trusted)) % 2]).sum(axis=1))
+
+    def tally(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        n_reached = np.searchsorted(cuts, (rows * weights[halves]).sum(axis=1), "right")
+        return np.bincount(n_reached, minlength=len(cuts) + 1)
+
+    counts = census(tally) if census else tally(unlabelled, np.arange(len(unlabelled)) % 2)
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    ratios = (1 - np.searchsorted(np.sort(scores), cuts) / len(scores)) / trusted_above
-    noise = np.sqrt((1 / trusted_above - 1) * (1 / len(cuts) + 1 / len(scores)))
+    ratios = (1 - counts.cumsum()[:-1] / counts.sum()) / trusted_above
+    noise = np.sqrt((1 / trusted_above - 1) * (1 / len(cuts) + 1 / counts.sum()))
     return float(min(ratios[(ratios + 2 * noise).argmin()], 1))
 
 
-def _minimize_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimize the non-negative risk under the sigmoid loss. The last weight is the bias."""
-    decay = np.append(np.full(trusted.shape[1], 0.02 / np.sqrt(len(trusted))), 1e-4)
+def _mean_score(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Return the mean score and then its gradient. The last weight is the bias."""
+    scores = sigmoid(rows @ weights[:-1].astype(rows.dtype) + float(weights[-1]))
+    slopes = scores * (1 - scores) / len(rows)
+    return np.concatenate([[scores.mean(dtype=np.float64)], slopes @ rows, [slopes.sum()]])
+
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights[:-1].astype(rows.dtype) + float(weights[-1]))
-        slopes = scores * (1 - scores) / len(rows)
-        return scores.mean(), np.append(slopes @ rows, slopes.sum())
+def _mean_score_of_all(census: Census, weights: np.ndarray) -> np.ndarray:
+    def tally(rows: np.ndarray, _: np.ndarray) -> np.ndarray:
+        scores = sigmoid((rows * weights[:-1].astype(rows.dtype)).sum(axis=1) + float(weights[-1]))
+        slopes = scores * (1 - scores) / _UNIT
+        terms = np.column_stack([scores / _UNIT, slopes[:, None] * rows, slopes])
+        return np.append(np.rint(terms).sum(axis=0, dtype=np.int64), len(rows))
 
-    def gradient_at(weights: np.ndarray) -> np.ndarray:
-        good, good_slope = mean_score(trusted, weights)
-        mixed, mixed_slope = mean_score(unlabelled, weights)
-        risk_on_bad, its_slope = mixed - prior * good, mixed_slope - prior * good_slope
-        return -prior * good_slope + (risk_on_bad > 0) * its_slope + decay * weights
+    sums = census(tally)
+    return sums[:-1] * _UNIT / sums[-1]
+
+
+def _minimize_risk(
+    trusted: np.ndarray, unlabelled: np.ndarray, prior: float, census: Census | None = None
+) -> np.ndarray:
+    """Minimize the non-negative risk under the sigmoid loss. The last weight is the bias.
+
+    With a `census`, the risk is that of all its rows, and `unlabelled` only saves passes over
+    them: corrected to the value and gradient of all rows, it proposes each step (Jordan et al.,
+    2019). A step that does not lower the risk of all rows is tried again with more damping.
+    """
+    decay = np.append(np.full(trusted.shape[1], 0.02 / np.sqrt(len(trusted))), 1e-4)
 
-    return descend(gradient_at, len(decay), steps=300, rate=0.1)
+    def risk(weights: np.ndarray, mixed: np.ndarray) -> tuple[float, np.ndarray]:
+        good = prior * _mean_score(trusted, weights)
+        loss = (mixed[0] > good[0]) * (mixed - good) - good
+        return prior + loss[0] + decay @ weights**2 / 2, loss[1:] + decay * weights
+
+    weights = descend(lambda at: risk(at, _mean_score(unlabelled, at))[1], len(decay), 300, 0.1)
+    if census is None:
+        return weights
+
+    def foreseen_risk(step: np.ndarray) -> tuple[float, np.ndarray]:
+        corrected = _mean_score(unlabelled, weights + step) + correction
+        corrected[0] += correction[1:] @ step
+        value, gradient = risk(weights + step, corrected)
+        return value + damping * step @ step / 2, gradient + damping * step
+
+    mixed, damping = _mean_score_of_all(census, weights), 0.0
+    while True:
+        current, correction = risk(weights, mixed)[0], mixed - _mean_score(unlabelled, weights)
+        step = descend(lambda at: foreseen_risk(at)[1], len(decay), steps=300, rate=0.01)
+        if current - foreseen_risk(step)[0] < _RISK_TOLERANCE:
+            return weights
+        reached = _mean_score_of_all(census, weights + step)
+        if risk(weights + step, reached)[0] < current:
+            weights, mixed, damping = weights + step, reached, damping / 2
+        else:
+            damping = 4 * damping + decay[0]
 
 
 @dataclass(frozen=True)
@@ -128,34 +185,74 @@ class QualityModel:
         return sigmoid((_features(descriptions) * self.weights).sum(axis=1) + self.bias)
 
 
-def _sample_features(docs: DataFrame, max_texts: int) -> np.ndarray:
-    """Choose texts by their hashes, so that no text is shuffled unless it is in the sample."""
+def _described(docs: DataFrame) -> DataFrame:
+    """Return the hash `key` and the packed description `values` of each distinct text."""
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([describe(text).tobytes() for text in each_value(texts)], pa.binary())
+
+    text = utf8("text")
+    return docs.select(F.xxhash64(text).alias("key"), packed(text).alias("values")).distinct()
+
+
+def _unpacked_features(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    descriptions = np.frombuffer(b"".join(values.to_pylist()), np.float32)
+    return _features(descriptions.reshape(-1, _N_STATISTICS + _N_WORD_BINS))
+
+
+def _sample(rows: DataFrame, key: Column, max_keys: int) -> DataFrame:
+    """Choose rows by their keys, so that no row is shuffled unless it is in the sample."""
+    chosen = F.broadcast(bounded_sample(rows.select(key.alias("chosen")), max_keys))
+    return rows.join(chosen, key == F.col("chosen"), "left_semi")
+
+
+def _collect(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = described.toArrow().sort_by("key")
+    return table["key"].to_numpy(), _unpacked_features(table["values"])
+
+
+def _census(described: DataFrame, centre: np.ndarray, sample_keys: np.ndarray) -> Census:
+    """Add tallies up in Spark. A row of the sample lies in the half that its place there gives."""
+
+    def total(tally: Tally) -> np.ndarray:
+        def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = 0
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    part = batch.slice(start, _ROWS_AT_ONCE)
+                    halves = np.searchsorted(sample_keys, part["key"].to_numpy()) % 2
+                    sums += tally(_unpacked_features(part["values"]) - centre, halves)
+            if np.ndim(sums):
+                yield pa.record_batch([list_array([sums], np.int64)], ["sums"])
 
-    @F.arrow_udf("array<float>")
-    def described(texts: pa.Array) -> pa.Array:
-        return list_array([describe(text) for text in each_value(texts)], np.float32)
+        entries = described.mapInArrow(subtotal, "sums array<bigint>").select(F.posexplode("sums"))
+        totals = entries.groupBy("pos").agg(F.sum("col").alias("total"))
+        return totals.toArrow().sort_by("pos")["total"].to_numpy()
 
-    keyed = docs.select(F.xxhash64(utf8("text")).alias("key"), utf8("text").alias("text"))
-    chosen = F.broadcast(bounded_sample(keyed.select("key"), max_texts))
-    sample = keyed.join(chosen, "key", "left_semi").select("key", described("text").alias("values"))
-    values = sample.distinct().toArrow().sort_by("key")["values"].combine_chunks().flatten()
-    return _features(values.to_numpy().reshape(-1, _N_STATISTICS + _N_WORD_BINS))
+    return total
 
 
 def fit_quality_model(
     trusted: DataFrame, unlabelled: DataFrame, max_texts: int = 10_000
 ) -> QualityModel:
-    """Learn from at most `max_texts` distinct values of `text` in each of the two tables.
+    """Learn from at most `max_texts` distinct trusted values of `text`, and all unlabelled ones.
 
-    If either table is empty there is nothing to learn, and every text scores one half.
+    If there are more unlabelled ones than that, they are summed up in Spark, from a table of
+    their features. If either table is empty there is nothing to learn, and every text scores
+    one half.
     """
-    good, mixed = (_sample_features(docs, max_texts) for docs in (trusted, unlabelled))
-    if not len(good) or not len(mixed):
+    chosen = _sample(trusted.select("text"), F.xxhash64(utf8("text")), max_texts)
+    _, good = _collect(_described(chosen))
+    if not len(good) or unlabelled.isEmpty():
         return QualityModel(np.zeros(_N_FEATURES), 0.0, None)
+    corpus = materialize(_described(unlabelled))
+    keys, mixed = _collect(_sample(corpus, F.col("key"), max_texts))
     centre = good.mean(axis=0)
     good, mixed = good - centre, mixed - centre
-    prior = estimate_prior(good, mixed)
-    *weights, bias = _minimize_risk(good, mixed, prior)
+    census = _census(corpus, centre, keys) if corpus.count() > len(keys) else None
+    prior = estimate_prior(good, mixed, census)
+    *weights, bias = _minimize_risk(good, mixed, prior, census)
     return QualityModel(np.array(weights), float(bias - centre @ weights), prior)
 
 

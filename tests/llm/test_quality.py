@@ -5,8 +5,13 @@ import numpy as np
 import pytest
 
 from stressledger.llm import jobs
-from stressledger.llm.quality import estimate_prior, fit_quality_model, score_quality
-from stressledger.llm.training import bounded_sample
+from stressledger.llm.quality import (
+    _minimize_risk,
+    estimate_prior,
+    fit_quality_model,
+    score_quality,
+)
+from stressledger.llm.training import bounded_sample, sigmoid
 from stressledger.sources.tables import local_table
 from tests.llm.corpus import odd_documents, prose, table_rows, write_corpus
 
@@ -59,6 +64,41 @@ def test_whatever_is_trusted_counts_as_good(spark):
     assert all((row.score >= 0.3) == (row.topic == 1) for row in scored)
 
 
+def test_the_bound_on_trusted_texts_leaves_no_unlabelled_text_out(spark):
+    def on_topic(seed: int, topic: int) -> str:
+        return " ".join(Random(seed).choices(prose(topic, 60).split(), k=80))
+
+    def learn(texts: dict[int, str], max_texts: int):
+        docs = local_table(spark, list(texts.items()), "doc_id long, text string")
+        return jobs.learn_quality(docs, labels, max_texts)
+
+    texts = {i: on_topic(i, 3 if i % 100 == 99 else 1 + i % 2) for i in range(3_000)}
+    labels = local_table(spark, [(i, 1) for i in range(0, 400, 2)], "doc_id long, quality int")
+    model, backwards = learn(texts, 200), learn(dict(reversed(texts.items())), 200)
+    assert (model.prior, *model.weights) == (backwards.prior, *backwards.weights)
+    new_id = next(i for i in range(3_000, 3_100) if not is_held_out(i))
+    with_one_more = learn(texts | {new_id: on_topic(new_id, 2)}, 200)
+    n_texts = sum(not is_held_out(i) for i in texts)
+    assert with_one_more.prior == pytest.approx(model.prior * n_texts / (n_texts + 1))
+
+
+def test_a_kind_of_bad_row_that_the_sample_lacks_is_learned():
+    random = np.random.default_rng(1)
+    trusted, unlabelled = random.normal(scale=0.1, size=(2, 4_000, 10))
+    unlabelled[::4, 0] += 1
+    unlabelled[-200:, 1] += 1
+
+    def risk(weights: np.ndarray) -> float:
+        good, mixed = sigmoid(np.stack([trusted, unlabelled]) @ weights[:-1] + weights[-1]).mean(1)
+        penalty = 0.02 / np.sqrt(4_000) * weights[:-1] @ weights[:-1] + 1e-4 * weights[-1] ** 2
+        return 0.7 * (1 - good) + max(mixed - 0.7 * good, 0) + penalty / 2
+
+    of_sample, of_all = (_minimize_risk(trusted, unlabelled[:n], 0.7) for n in (400, 4_000))
+    found = _minimize_risk(trusted, unlabelled[:400], 0.7, lambda tally: tally(unlabelled, None))
+    assert risk(found) <= risk(of_all) < risk(of_sample)
+    assert found[1] < -3 < of_sample[1]
+
+
 @pytest.mark.parametrize("labels", [[], [(5, 1), (5, 0), (None, 1), (4, 1), (77, 1), (8, None)]])
 def test_odd_rows_all_get_a_score(spark, tmp_path, labels):
     folder = write_corpus(tmp_path, documents=odd_documents(), labels=labels)
