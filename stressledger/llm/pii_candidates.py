@@ -56,7 +56,7 @@ _LOOSE_SECRET = re.compile(
 # A password has no format of its own, only a place: after its label, or in a URL.
 _PASSWORD_HINTS = ("passw", "pwd", "://")
 _PASSWORD = re.compile(
-    r"""(?:passw(?:or[dt]|d)|pwd)["']? ?[:=] ?["']?([^\s"']{3,63}[^\s"'.,;])"""
+    r"""(?:passw(?:or[dt]|d)|pwd)["']? ?[:=] ?["']?([^\s"']{3,}[^\s"'.,;])"""
     r"|://[^\s:/@]++:([^\s/@]++)@",
     re.I,
 )
