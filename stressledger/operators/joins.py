@@ -34,6 +34,21 @@ def lookup(
     return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 
 
+def merge_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, for two sides that both grow with the archive: neither is ever broadcast.
+
+    Spark judges a side by its share of the compressed files, so it takes a few columns of a
+    ledger of millions of runs for small and would gather them in one process. The keys stay
+    separate columns here, which sort faster than a struct.
+    """
+    others = {key: f"_merge_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in others.items()))
+    renamed = table.withColumnsRenamed(others)
+    return rows.join(renamed.hint("merge"), same, how).drop(*others.values())
+
+
 def sieve(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
 ) -> DataFrame:

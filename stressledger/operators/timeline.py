@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.functions.sql import constant
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import lookup, merge_lookup
 from stressledger.operators.readings import Readings
 from stressledger.schemas import ARRIVAL, CONDITION, IDENTITY, POINTER
 
@@ -64,9 +64,11 @@ def follow_pointers(timeline: DataFrame, readings: Readings, how: str = "inner")
     pointers, keys = timeline.where(COMPLETE_POINTER), POINTER
     if readings.files is not None:
         paths = readings.files.selectExpr("result_file", "src_file AS _path")
-        pointers, keys = lookup(pointers, paths, ["result_file"], how), [*POINTER, "_path"]
+        # Only an inner join would be free to broadcast the timeline.
+        join = merge_lookup if how == "inner" else lookup
+        pointers, keys = join(pointers, paths, ["result_file"], how), [*POINTER, "_path"]
     rows = readings.rows.withColumnRenamed("src_file", "_path")
-    followed = lookup(pointers, rows, keys, how).drop("_path")
+    followed = merge_lookup(pointers, rows, keys, how).drop("_path")
     if how == "inner":
         return followed
     incomplete = timeline.where(f"NOT ({COMPLETE_POINTER})")
