@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stressledger.conventions import DETECTION_FLOORS
 from stressledger.functions.sql import literal, named
 from stressledger.functions.stress import stress_hours
-from stressledger.operators.joins import lookup, with_group_totals
+from stressledger.operators.joins import merge_lookup, with_group_totals
 from stressledger.operators.quantiles import exact_quantiles
 from stressledger.operators.series import carry_forward, top_rows
 from stressledger.sources.scratch import materialize
@@ -73,10 +73,10 @@ def split_comparison(drift: DataFrame, runs: DataFrame) -> DataFrame:
     run = ["device_id", "run_no"]
     experiment = ["wafer_id", "run_no", "metric"]
     levels = runs.select(*run, "wafer_id", "level_no").dropna()
-    ratios = materialize(lookup(drift, levels, run).select(*experiment, "level_no", "ratio"))
+    ratios = materialize(merge_lookup(drift, levels, run).select(*experiment, "level_no", "ratio"))
     by_level = exact_quantiles(ratios, [*experiment, "level_no"], "ratio", {"median_ratio": 0.5})
     control = {"control_level": "min(level_no)", "control": "min_by(median_ratio, level_no)"}
-    compared = with_group_totals(by_level, experiment, **control)
+    compared = with_group_totals(by_level, experiment, many_groups=True, **control)
     return compared.selectExpr(
         "wafer_id", "level_no", "run_no", "metric", "n AS n_devices", "mean AS mean_ratio",
         "median_ratio", "control_level", "try_divide(median_ratio, control) AS vs_control",

@@ -81,7 +81,12 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).dropna().distinct(), keys, "left_anti")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Add aggregates of each row's group without gathering the group, as a window would."""
-    rows = materialize(rows)
-    return lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, "left")
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], many_groups: bool = False, **aggregates: str
+) -> DataFrame:
+    """Add aggregates of each row's group without gathering the group, as a window would.
+
+    With `many_groups`, their number grows with the archive and they are never broadcast.
+    """
+    rows, join = materialize(rows), merge_lookup if many_groups else lookup
+    return join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, "left")
