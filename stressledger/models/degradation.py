@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stressledger.conventions import STANDARD_METRICS
 from stressledger.functions.sql import literal, named
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import merge_lookup
 from stressledger.sources.tables import local_table
 
 # Arrhenius and power-law terms of a run's stress. They are null for impossible settings.
@@ -103,7 +103,7 @@ def stress_points(drift: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each on-resistance ratio the temperature and current of its run."""
     run = ["device_id", "run_no"]
     ratios = resistance_drift(drift).select(*run, "ratio", "cum_dc_min")
-    return lookup(ratios, runs.select(*run, "temp_c", "current_a"), run)
+    return merge_lookup(ratios, runs.select(*run, "temp_c", "current_a"), run)
 
 
 def stress_acceleration_model(drift: DataFrame, runs: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def carrying(nodes: list, step: str, column: str) -> list:
     "degradation_power_law",
     "detection_floor_share",
     "split_comparison",
+    "stress_acceleration_model",
 ])
 def test_the_ledger_is_not_broadcast_however_small_its_files_look(spark, odd_dir, planned, job):
     assert not carrying(planned(jobs()[job], spark, odd_dir), "BroadcastExchange", r"\w*run_no")
