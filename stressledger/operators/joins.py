@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressledger.functions.sql import named, struct_of
-from stressledger.session import estimated_bytes
+from stressledger.session import broadcast_limit, estimated_bytes
 from stressledger.sources.scratch import materialize
 
 # Up to this size Spark can be expected to broadcast a set of keys itself.
@@ -34,6 +34,15 @@ def lookup(
     return rows.join(packed, F.expr(f"{key} = _lookup_key AND ({where})"), how).drop("_lookup_key")
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Have a narrow table of distinct keys joined by hashing, also when it is not broadcast.
+
+    A task then holds its share of the keys, and the far larger other side passes by unsorted.
+    """
+    is_small = estimated_bytes(keys) <= broadcast_limit(keys.sparkSession)
+    return keys if is_small else keys.hint("shuffle_hash")
+
+
 def merge_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from stressledger.conventions import PAUSE_ITEM
 from stressledger.functions.numbers import checked_int, checked_int_sql, to_reading
 from stressledger.functions.sql import literal, named
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import hashed, lookup
 from stressledger.operators.series import top_rows
 from stressledger.schemas import CONDITION, FILE, STEP
 
@@ -52,7 +52,7 @@ class Readings:
         """Return the rows of the files that count."""
         if self.files is None:
             return self.rows
-        return lookup(self.rows, self.files.select(*FILE), FILE, "left_semi")
+        return lookup(self.rows, hashed(self.files.select(*FILE)), FILE, "left_semi")
 
     def with_rows(self, rows: DataFrame) -> "Readings":
         """Go on with rows derived from these, which must still name their file."""

@@ -51,6 +51,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the estimated size up to which Spark broadcasts a side of a join."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     """Choose the number of tasks for a step that does far more work than its input suggests."""
     spark = rows.sparkSession

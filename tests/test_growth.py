@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
-from tests.test_plans import nodes_of
+from tests.test_plans import NO_BROADCASTS, nodes_of
 
 
 @pytest.fixture
@@ -52,3 +52,9 @@ def carrying(nodes: list, step: str, column: str) -> list:
 ])
 def test_the_ledger_is_not_broadcast_however_small_its_files_look(spark, odd_dir, planned, job):
     assert not carrying(planned(jobs()[job], spark, odd_dir), "BroadcastExchange", r"\w*run_no")
+
+
+def test_readings_are_not_sorted_to_find_the_files_that_count(spark, odd_dir, planned, configured):
+    with configured(NO_BROADCASTS):
+        nodes = planned(jobs()["approx_reading_quantiles"], spark, odd_dir)
+    assert carrying(nodes, "ShuffledHashJoin", "value") and not carrying(nodes, "Sort", "value")
