@@ -22,7 +22,12 @@ from stressledger.operators.mapping import (
     screen_mapped_files,
 )
 from stressledger.operators.readings import Readings
-from stressledger.operators.timeline import follow_pointers
+from stressledger.operators.series import has_hot_group
+from stressledger.operators.timeline import (
+    COMPLETE_POINTER,
+    follow_pointers,
+    with_incomplete_pointers,
+)
 from stressledger.sources.scratch import materialize
 
 SUMMARY_COLUMNS = [
@@ -32,6 +37,10 @@ SUMMARY_COLUMNS = [
 
 _LABEL_SUFFIXES = {"cond": "_cond", "value": "", "meas": "_MEAS"}
 
+# Up to 64 consecutive devices of a result file. It is never null, as a join on it would otherwise
+# imply a filter that parses every sequence label again.
+_SEQ_BLOCK = "shiftright(coalesce(seq, 0), 6)"
+
 
 class MetricColumn(NamedTuple):
     """One output column of a metric: its test condition, its value or its floored value."""
@@ -87,18 +96,39 @@ def standard_columns() -> dict[str, MetricColumn]:
 def gather_metrics(mapped: Readings, entry: str = "struct(cond, value, meas)") -> Readings:
     """Return one row per measured device, with the `metrics` that it has and their number.
 
-    Files with duplicates are still among the rows, so each metric is first reduced to one entry.
-    However often a file repeats a device, its list cannot grow.
+    Files with duplicates are dropped first, so no list outgrows the item map. The readings are
+    shuffled once, by file and `seq_block`: neighbouring devices have nearly equal rows, which
+    compress well in this shuffle and the next as long as they stay together.
     """
-    packed = mapped.with_rows(mapped.rows.withColumn("cond", pack_condition()))
-    return packed.per_file("seq", "metric", entry=f"any_value({entry})").per_file(
-        "seq", n_metrics="count(*)", metrics="map_from_entries(collect_list((metric, entry)))"
+    metrics = f"map_from_entries(collect_list(struct(metric, {entry})))"
+    return Readings(
+        mapped.table()
+        .withColumn("seq_block", F.expr(_SEQ_BLOCK))
+        .repartition("result_file", "seq_block")
+        .withColumn("cond", pack_condition())
+        .groupBy("result_file", "seq_block", "seq")
+        .agg(*named(n_metrics="count(*)", metrics=metrics))
     )
 
 
+def _attach_metrics(timeline: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Bring the timeline to the tasks that gathered the metrics, which thus stay where they are.
+
+    Such a join cannot be split, so a pointer that very many rows share takes the general way.
+    """
+    pointers = timeline.where(COMPLETE_POINTER)
+    if has_hot_group(pointers, ["result_file", _SEQ_BLOCK]):
+        return follow_pointers(timeline, Readings(gathered.drop("seq_block")), "left")
+    targets = gathered.withColumnsRenamed({"result_file": "_file", "seq": "_seq"})
+    # Written as an equality, the sequence number would become a key to shuffle both sides by.
+    same_device = f"result_file = _file AND {_SEQ_BLOCK} = seq_block AND (seq ^ _seq) <=> 0"
+    followed = pointers.join(targets.hint("merge"), F.expr(same_device), "left")
+    return with_incomplete_pointers(followed.drop("_file", "seq_block", "_seq"), timeline)
+
+
 def summary_long(timeline: DataFrame, mapped: Readings) -> DataFrame:
     """Attach metrics to every baseline and run. Unmeasured ones stay, with `n_metrics` 0."""
-    attached = follow_pointers(timeline, gather_metrics(mapped), "left")
+    attached = _attach_metrics(timeline, gather_metrics(mapped).table())
     return attached.withColumn("n_metrics", F.expr("coalesce(n_metrics, 0)"))
 
 

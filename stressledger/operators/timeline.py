@@ -69,8 +69,11 @@ def follow_pointers(timeline: DataFrame, readings: Readings, how: str = "inner")
         pointers, keys = join(pointers, paths, ["result_file"], how), [*POINTER, "_path"]
     rows = readings.rows.withColumnRenamed("src_file", "_path")
     followed = merge_lookup(pointers, rows, keys, how).drop("_path")
-    if how == "inner":
-        return followed
+    return followed if how == "inner" else with_incomplete_pointers(followed, timeline)
+
+
+def with_incomplete_pointers(followed: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Put back the timeline rows that had no pointer to follow."""
     incomplete = timeline.where(f"NOT ({COMPLETE_POINTER})")
     return followed.unionByName(incomplete, allowMissingColumns=True)
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
+from stressledger.operators import summary
+from tests.builders import mapping, reading, rows_of, ticket, write_data_folder
 from tests.test_plans import NO_BROADCASTS, nodes_of
 
 
@@ -58,3 +60,32 @@ def test_readings_are_not_sorted_to_find_the_files_that_count(spark, odd_dir, pl
     with configured(NO_BROADCASTS):
         nodes = planned(jobs()["approx_reading_quantiles"], spark, odd_dir)
     assert carrying(nodes, "ShuffledHashJoin", "value") and not carrying(nodes, "Sort", "value")
+
+
+@pytest.mark.parametrize("job", [
+    "summary_long",
+])
+def test_gathered_metrics_meet_the_timeline_without_another_shuffle(spark, odd_dir, planned, job):
+    nodes = planned(jobs()[job], spark, odd_dir)
+    shuffles = carrying(nodes, "Exchange", "meas")
+    assert len(shuffles) - len(carrying(shuffles, "Exchange", "run_no")) == 1
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_neighbouring_devices_keep_their_own_metrics(spark, tmp_path, monkeypatch, hot):
+    monkeypatch.setattr(summary, "has_hot_group", lambda *_: hot)
+    measured = [-(2**31), -1, 0, 1, 63, 64, 65, 2**31 - 1]
+    data_dir = write_data_folder(
+        tmp_path,
+        ticket_rows=[
+            ticket("20210301", n, serial=str(n), after_file="f", after_seq=seq)
+            for n, seq in enumerate([*measured, 2])
+        ],
+        reading_rows=[
+            reading("r/f.XLS", 17 + n, seq_label=str(seq), value_text=str(seq))
+            for n, seq in enumerate(measured)
+        ],
+        item_map=[mapping("R1", 1, "RDON", "Vth")],
+    )
+    runs = jobs()["summary_long"](spark, data_dir).where("run_no = 1")
+    assert rows_of(runs, "seq", "vth") == sorted([(2, None), *zip(measured, measured)])
