@@ -65,6 +65,7 @@ def test_readings_are_not_sorted_to_find_the_files_that_count(spark, odd_dir, pl
 @pytest.mark.parametrize("job", [
     "summary_long",
     "export_summary_csv",
+    "summary_stop_and_retry",
 ])
 def test_gathered_metrics_meet_the_timeline_without_another_shuffle(spark, odd_dir, planned, job):
     nodes = planned(jobs()[job], spark, odd_dir)
