@@ -1,5 +1,6 @@
 """Steps whose cost only a large archive would show: broadcasts, shuffles and sorts."""
 
+import json
 import re
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
 from stressledger.operators import summary
-from tests.builders import mapping, reading, rows_of, ticket, write_data_folder
+from stressledger.operators.wide import WideLayout
+from tests.builders import mapping, read_export, reading, rows_of, ticket, write_data_folder
 from tests.test_plans import NO_BROADCASTS, nodes_of
 
 
@@ -91,3 +93,18 @@ def test_neighbouring_devices_keep_their_own_metrics(spark, tmp_path, monkeypatc
     )
     runs = jobs()["summary_long"](spark, data_dir).where("run_no = 1")
     assert rows_of(runs, "seq", "vth") == sorted([(2, None), *zip(measured, measured)])
+
+
+def test_metric_cells_keep_any_condition_without_the_csv_writer(spark, tmp_path):
+    text = 'a,"b"\\\n伝'
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        ticket_rows=[ticket("20210301", after_file="f", after_seq=1)],
+        reading_rows=[reading("r/f.XLS", bias1=text), reading("r/f.XLS", 17, 4, value_text="?")],
+        item_map=[mapping("R1", 1, "RDON", "Vth"), mapping("R1", 2, "RDON", "IGSS+")],
+    )
+    jobs()["summary_wide"](spark, data_dir, str(tmp_path))
+    (row,) = read_export(tmp_path / "summary_wide")
+    assert json.loads(row["1_Vth_cond"]) == [None, None, text, None, None, None]
+    assert (row["1_IGSS+"], row["1_IGSS+_MEAS"], row["1_Vth"]) == ("", "", "0.125")
+    assert WideLayout(["IGSS+", "Vth"]).block_text_sql().count("to_csv") == 2
