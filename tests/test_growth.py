@@ -108,3 +108,9 @@ def test_metric_cells_keep_any_condition_without_the_csv_writer(spark, tmp_path)
     assert json.loads(row["1_Vth_cond"]) == [None, None, text, None, None, None]
     assert (row["1_IGSS+"], row["1_IGSS+_MEAS"], row["1_Vth"]) == ("", "", "0.125")
     assert WideLayout(["IGSS+", "Vth"]).block_text_sql().count("to_csv") == 2
+
+
+def test_the_exported_ledger_moves_only_to_be_built_and_ordered(spark, odd_dir, planned):
+    nodes = planned(jobs()["export_runs_csv"], spark, odd_dir)
+    assert not carrying(nodes, "BroadcastExchange", "remarks")
+    assert len(carrying(nodes, "Exchange", "remarks")) == 2
