@@ -114,3 +114,9 @@ def test_the_exported_ledger_moves_only_to_be_built_and_ordered(spark, odd_dir,
     nodes = planned(jobs()["export_runs_csv"], spark, odd_dir)
     assert not carrying(nodes, "BroadcastExchange", "remarks")
     assert len(carrying(nodes, "Exchange", "remarks")) == 2
+
+
+def test_a_summary_that_shows_no_conditions_does_not_shuffle_them(spark, odd_dir, planned):
+    nodes = planned(jobs()["summary_from_exports"], spark, odd_dir)
+    shuffles = carrying(nodes, "Exchange", "meas")
+    assert len(shuffles) == 1 and not carrying(shuffles, "Exchange", "(cond|bias1)")
