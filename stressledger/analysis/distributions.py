@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stressledger.functions.sql import named
-from stressledger.operators.joins import lookup
+from stressledger.operators.joins import merge_lookup
 from stressledger.operators.readings import Readings
 from stressledger.operators.series import running_sums
 from stressledger.operators.summary import gather_metrics
@@ -58,7 +58,7 @@ def metric_correlations(mapped: Readings) -> DataFrame:
         .selectExpr(*POINTER, "metric", "value", "array_remove(map_keys(metrics), metric) partners")
     )
     pairs = (
-        lookup(values, _ranks_by_partner(values).hint("merge"), ["metric", "value"])
+        merge_lookup(values, _ranks_by_partner(values), ["value", "metric"])
         .repartition(*POINTER)
         .groupBy(*POINTER)
         .agg(*named(entries="collect_list(struct(metric, value, ranks))"))

@@ -61,7 +61,8 @@ def limit_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly the metrics move together, linearly and by rank."""
-    return distributions.metric_correlations(Archive(spark, data_dir).mapped)
+    archive = Archive(spark, data_dir).storing("inspected_files")
+    return distributions.metric_correlations(archive.mapped)
 
 
 def tester_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,9 @@ def test_a_summary_that_shows_no_conditions_does_not_shuffle_them(spark, odd_dir
     nodes = planned(jobs()["summary_from_exports"], spark, odd_dir)
     shuffles = carrying(nodes, "Exchange", "meas")
     assert len(shuffles) == 1 and not carrying(shuffles, "Exchange", "(cond|bias1)")
+
+
+def test_readings_meet_their_ranks_sorted_by_a_plain_number(spark, odd_dir, planned):
+    nodes = planned(jobs()["metric_correlations"], spark, odd_dir)
+    (join,) = carrying(nodes, "SortMergeJoin", "ranks")
+    assert join.leftKeys().head().dataType().typeName() == "double"
