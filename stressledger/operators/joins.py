@@ -82,7 +82,7 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     wanted = others.select(*keys).to(rows.select(*keys).schema.toNullable())
     if estimated_bytes(wanted) > SMALL_KEYS_BYTES:
         rows = sieve(rows, wanted, keys)
-    return lookup(rows, wanted.distinct(), keys, "left_semi")
+    return lookup(rows, hashed(wanted.distinct()), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

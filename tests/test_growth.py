@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
+from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.operators import summary
 from stressledger.operators.wide import WideLayout
 from tests.builders import mapping, read_export, reading, rows_of, ticket, write_data_folder
@@ -126,3 +127,19 @@ def test_readings_meet_their_ranks_sorted_by_a_plain_number(spark, odd_dir, plan
     nodes = planned(jobs()["metric_correlations"], spark, odd_dir)
     (join,) = carrying(nodes, "SortMergeJoin", "ranks")
     assert join.leftKeys().head().dataType().typeName() == "double"
+
+
+@pytest.fixture
+def stored(spark, tmp_path) -> KeyedTable:
+    """Ten keys with ten rows each, of which batch 1 replaces those of the key "0"."""
+    table = KeyedTable(spark, str(tmp_path), "key string, payload long", ["key"])
+    rows = spark.range(100).selectExpr("string(id % 10) AS key", "id AS payload")
+    table.load(0, rows)
+    table.replace(1, rows.where("payload = 0"))
+    return table
+
+
+def test_stored_rows_are_not_sorted_to_pick_out_keys(stored, planned, configured):
+    with configured(NO_BROADCASTS):
+        assert not carrying(planned(stored.rows_replaced, 1), "Sort", "payload")
+        assert rows_of(stored.rows_replaced(1)) == [("0", n) for n in range(0, 100, 10)]
