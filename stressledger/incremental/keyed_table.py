@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stressledger.functions.sql import named
 from stressledger.incremental.key_bounds import key_bounds
-from stressledger.operators.joins import lookup, matching
+from stressledger.operators.joins import hashed, lookup, matching
 from stressledger.session import estimated_bytes
 from stressledger.sources.filesystem import StoragePath
 from stressledger.sources.tables import COMPLETION_MARK, read_tables, write_table
@@ -77,7 +77,7 @@ class KeyedTable:
             rows = matching(rows, only, only.columns)
         if replacing:
             latest = replacements.groupBy(*self.key).agg(*named(_latest="max(_version)"))
-            rows = lookup(rows, latest, self.key, "left_anti", where="_version < _latest")
+            rows = lookup(rows, hashed(latest), self.key, "left_anti", where="_version < _latest")
         return self._data(rows)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:

@@ -143,3 +143,9 @@ def test_stored_rows_are_not_sorted_to_pick_out_keys(stored, planned, configured
     with configured(NO_BROADCASTS):
         assert not carrying(planned(stored.rows_replaced, 1), "Sort", "payload")
         assert rows_of(stored.rows_replaced(1)) == [("0", n) for n in range(0, 100, 10)]
+
+
+def test_stored_rows_are_not_sorted_to_drop_replaced_ones(stored, planned, configured):
+    with configured(NO_BROADCASTS):
+        assert not carrying(planned(stored.read), "Sort", "payload")
+        assert stored.read().count() == 91
