@@ -28,7 +28,9 @@ def key_bounds(keys: DataFrame, name: str) -> Column:
     """
     lengths = f"explode(array{_PREFIX_LENGTHS}) AS length"
     ranges = (
-        keys.selectExpr(f"{name} AS key", lengths)
+        keys.selectExpr(f"{name} AS key")
+        .distinct()
+        .selectExpr("key", lengths)
         .groupBy("length", *named(prefix="left(string(key), length)"))
         .agg(*named(low="min(key)", high="max(key)"))
     )

@@ -149,3 +149,9 @@ def test_stored_rows_are_not_sorted_to_drop_replaced_ones(stored, planned, confi
     with configured(NO_BROADCASTS):
         assert not carrying(planned(stored.read), "Sort", "payload")
         assert stored.read().count() == 91
+
+
+def test_repeated_keys_are_dropped_before_their_prefixes_are_formed(spark, stored, planned):
+    keys = spark.range(50).selectExpr("string(id % 2) AS key")
+    (prefixes,) = carrying(planned(stored.read, 0, keys), "Generate", "length")
+    assert carrying(list(nodes_of(prefixes)), "HashAggregate", "key")
