@@ -7,21 +7,33 @@ from pyspark.sql import DataFrame
 from stressledger.functions.metrics import abs_leakage, breaks_limits, limit_value
 from stressledger.functions.sql import named
 from stressledger.functions.stress import stress_hours
-from stressledger.operators.joins import with_group_totals
+from stressledger.operators.joins import lookup, with_group_totals
 from stressledger.operators.readings import Readings
 from stressledger.operators.series import has_hot_group, running_sums
 from stressledger.operators.timeline import follow_pointers
 from stressledger.sources.scratch import materialize
 
 
+def _with_bounds(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_low": limit_value("min_limit"), "_high": limit_value("max_limit")})
+
+
 def apply_limits(readings: DataFrame) -> DataFrame:
     """Add `fails`: whether a reading breaks a limit, or null if it has no value or no limit."""
-    bounds = {
-        "_value": abs_leakage("item", "value"),
-        "_low": limit_value("min_limit"),
-        "_high": limit_value("max_limit"),
-    }
-    return readings.withColumns(bounds).withColumn("fails", breaks_limits(*bounds)).drop(*bounds)
+    return _judged(_with_bounds(readings))
+
+
+def _judged(bounded: DataFrame) -> DataFrame:
+    numbers = ["_value", "_low", "_high"]
+    signed = bounded.withColumn("_value", abs_leakage("item", "value"))
+    return signed.withColumn("fails", breaks_limits(*numbers)).drop(*numbers)
+
+
+def _apply_shared_limits(readings: DataFrame) -> DataFrame:
+    """Like `apply_limits`, for an archive: its readings share few limits, each parsed once."""
+    texts = ["min_limit", "max_limit"]
+    bounds = materialize(_with_bounds(readings.select(*texts).distinct()))
+    return _judged(lookup(readings, bounds, texts, "left"))
 
 
 def limit_verdicts(readings: Readings) -> Readings:
@@ -29,7 +41,7 @@ def limit_verdicts(readings: Readings) -> Readings:
 
     The first aggregation keeps only numbers, so Spark hashes the readings instead of sorting them.
     """
-    by_failed_item = readings.with_rows(apply_limits(readings.rows)).per_file(
+    by_failed_item = readings.with_rows(_apply_shared_limits(readings.rows)).per_file(
         "seq",
         *named(failed_item="if(fails, item, NULL)"),
         n_readings="count(*)",

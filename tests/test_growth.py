@@ -10,8 +10,9 @@ from stressledger.cli import jobs
 from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.operators import summary
 from stressledger.operators.wide import WideLayout
+from stressledger.plans.archive import Archive
 from tests.builders import mapping, read_export, reading, rows_of, ticket, write_data_folder
-from tests.test_plans import NO_BROADCASTS, nodes_of
+from tests.test_plans import NO_BROADCASTS, nodes_of, plan_of
 
 
 @pytest.fixture
@@ -155,3 +156,8 @@ def test_repeated_keys_are_dropped_before_their_prefixes_are_formed(spark, store
     keys = spark.range(50).selectExpr("string(id % 2) AS key")
     (prefixes,) = carrying(planned(stored.read, 0, keys), "Generate", "length")
     assert carrying(list(nodes_of(prefixes)), "HashAggregate", "key")
+
+
+def test_limits_are_not_parsed_for_every_reading(spark, odd_dir):
+    lifetimes = Archive(spark, odd_dir).lifetimes
+    assert "replace(max_limit" not in plan_of(lifetimes)
