@@ -55,6 +55,7 @@ def _file_facts(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
         .agg(*named(
             duplicated="bool_or(duplicated)",
             metrics="collect_set(metric)",
+            seq_blocks="collect_set(coalesce(word, 0))",
             recipes="array_distinct(flatten(collect_set(recipes)))",
             edited="bool_or(edited)",
         ))
@@ -62,7 +63,10 @@ def _file_facts(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
 
 
 def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
-    """Return the *mapped files*: each one's `recipes` and `metrics`, and if it is `duplicated`."""
+    """Return the *mapped files*: each one's `recipes` and `metrics`, and if it is `duplicated`.
+
+    `seq_blocks` lists the stretches of 64 sequence numbers that the file uses; null counts as 0.
+    """
     return readings.with_rows(_file_facts(readings.rows, item_map, "false").drop("edited")).table()
 
 

@@ -28,6 +28,7 @@ from stressledger.operators.timeline import (
     follow_pointers,
     with_incomplete_pointers,
 )
+from stressledger.schemas import FILE
 from stressledger.sources.scratch import materialize
 
 SUMMARY_COLUMNS = [
@@ -37,9 +38,9 @@ SUMMARY_COLUMNS = [
 
 _LABEL_SUFFIXES = {"cond": "_cond", "value": "", "meas": "_MEAS"}
 
-# Up to 64 consecutive devices of a result file. It is never null, as a join on it would otherwise
-# imply a filter that parses every sequence label again.
-_SEQ_BLOCK = "shiftright(coalesce(seq, 0), 6)"
+# Brings up to 64 consecutive devices of a result file into one task. It is never null, as a join
+# on it would otherwise imply a filter that parses every sequence label again.
+_SEQ_BLOCK = "xxhash64(result_file, shiftright(coalesce(seq, 0), 6))"
 
 
 class MetricColumn(NamedTuple):
@@ -93,18 +94,32 @@ def standard_columns() -> dict[str, MetricColumn]:
     }
 
 
+def _same(columns: str, others: str) -> str:
+    """Compare columns, nulls included. An equality would make them keys to shuffle a join by."""
+    return f"array({columns}) >= array({others}) AND array({columns}) <= array({others})"
+
+
+def _in_blocks(mapped: Readings) -> DataFrame:
+    """Shuffle the readings by `seq_block`, and keep those whose file counts as they arrive."""
+    rows = mapped.rows.repartition(F.expr(_SEQ_BLOCK)).withColumn("seq_block", F.expr(_SEQ_BLOCK))
+    if mapped.files is None:
+        return rows
+    starts = mapped.files.selectExpr(*FILE, "explode(transform(seq_blocks, it -> it * 64)) AS seq")
+    blocks = starts.select(*named(_file="result_file", _path="src_file", _block=_SEQ_BLOCK))
+    same_block = f"seq_block = _block AND {_same('result_file, src_file', '_file, _path')}"
+    return rows.join(blocks.hint("shuffle_hash"), F.expr(same_block)).drop(*blocks.columns)
+
+
 def gather_metrics(mapped: Readings, entry: str = "struct(cond, value, meas)") -> Readings:
     """Return one row per measured device, with the `metrics` that it has and their number.
 
     Files with duplicates are dropped first, so no list outgrows the item map. The readings are
-    shuffled once, by file and `seq_block`: neighbouring devices have nearly equal rows, which
-    compress well in this shuffle and the next as long as they stay together.
+    shuffled once, however many files there are: neighbouring devices have nearly equal rows,
+    which compress well in this shuffle and the next as long as they stay together.
     """
     metrics = f"map_from_entries(collect_list(struct(metric, {entry})))"
     return Readings(
-        mapped.table()
-        .withColumn("seq_block", F.expr(_SEQ_BLOCK))
-        .repartition("result_file", "seq_block")
+        _in_blocks(mapped)
         .withColumn("cond", pack_condition())
         .groupBy("result_file", "seq_block", "seq")
         .agg(*named(n_metrics="count(*)", metrics=metrics))
@@ -117,11 +132,12 @@ def _attach_metrics(timeline: DataFrame, gathered: DataFrame) -> DataFrame:
     Such a join cannot be split, so a pointer that very many rows share takes the general way.
     """
     pointers = timeline.where(COMPLETE_POINTER)
-    if has_hot_group(pointers, ["result_file", _SEQ_BLOCK]):
+    if has_hot_group(pointers, [_SEQ_BLOCK]):
         return follow_pointers(timeline, Readings(gathered.drop("seq_block")), "left")
     targets = gathered.withColumnsRenamed({"result_file": "_file", "seq": "_seq"})
     # Written as an equality, the sequence number would become a key to shuffle both sides by.
-    same_device = f"result_file = _file AND {_SEQ_BLOCK} = seq_block AND (seq ^ _seq) <=> 0"
+    same_pointer = f"(seq ^ _seq) <=> 0 AND {_same('result_file', '_file')}"
+    same_device = f"{_SEQ_BLOCK} = seq_block AND {same_pointer}"
     followed = pointers.join(targets.hint("merge"), F.expr(same_device), "left")
     return with_incomplete_pointers(followed.drop("_file", "seq_block", "_seq"), timeline)
 

@@ -77,6 +77,31 @@ def test_gathered_metrics_meet_the_timeline_without_another_shuffle(spark, odd_d
     assert len(shuffles) - len(carrying(shuffles, "Exchange", "run_no")) == 1
 
 
+def test_metrics_are_shuffled_once_when_files_are_too_many_to_broadcast(
+    spark, odd_dir, planned, configured
+):
+    with configured(NO_BROADCASTS):
+        nodes = planned(jobs()["export_summary_csv"], spark, odd_dir)
+    shuffles = carrying(nodes, "Exchange", "meas")
+    assert len(shuffles) - len(carrying(shuffles, "Exchange", "run_no")) == 1
+
+
+def test_files_whose_blocks_hash_alike_keep_their_own_metrics(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(summary, "_SEQ_BLOCK", "shiftright(coalesce(seq, 0), 6)")
+    values = {"r/a.XLS": "1", "r/b.XLS": "2", "s/a.XLS": "3"}
+    data_dir = write_data_folder(
+        tmp_path,
+        ticket_rows=[
+            ticket("20210301", n, serial=name, after_file=name, after_seq=1)
+            for n, name in enumerate("abc")
+        ],
+        reading_rows=[reading(path, value_text=text) for path, text in values.items()],
+        item_map=[mapping("R1", 1, "RDON", "Vth")],
+    )
+    runs = jobs()["summary_long"](spark, data_dir).where("run_no = 1")
+    assert rows_of(runs, "serial", "vth") == [("a", 1), ("b", 2), ("c", None)]
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_neighbouring_devices_keep_their_own_metrics(spark, tmp_path, monkeypatch, hot):
     monkeypatch.setattr(summary, "has_hot_group", lambda *_: hot)
