@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from stressledger.cli import jobs
 from stressledger.incremental.keyed_table import KeyedTable
-from stressledger.operators import summary
+from stressledger.operators import joins, summary
 from stressledger.operators.wide import WideLayout
 from stressledger.plans.archive import Archive
 from tests.builders import mapping, read_export, reading, rows_of, ticket, write_data_folder
@@ -186,3 +186,20 @@ def test_repeated_keys_are_dropped_before_their_prefixes_are_formed(spark, store
 def test_limits_are_not_parsed_for_every_reading(spark, odd_dir):
     lifetimes = Archive(spark, odd_dir).lifetimes
     assert "replace(max_limit" not in plan_of(lifetimes)
+
+
+def test_published_readings_reach_no_shuffle_unsieved(spark, odd_dir, planned, configured):
+    with configured(NO_BROADCASTS):
+        nodes = planned(jobs()["summary_stop_and_retry"], spark, odd_dir)
+    shuffles = carrying(nodes, "Exchange", "src_col")
+    assert shuffles
+    assert all(carrying(list(nodes_of(it)), "BroadcastExchange", "_bits") for it in shuffles)
+
+
+@pytest.mark.parametrize("sieve_words", [1, 8, 2**22])
+def test_mostly_matching_rows_are_exact_however_full_the_sieve(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", sieve_words)
+    rows = spark.range(2_000).selectExpr("nullif(id DIV 2, 0) AS key", "id")
+    wanted = spark.range(1_100).where("id % 10 <> 3").selectExpr("int(nullif(id, 0)) AS key")
+    kept = joins.mostly_matching(rows, wanted.union(wanted), ["key"])
+    assert rows_of(kept, "id") == [(n,) for n in range(2_000) if n // 2 % 10 != 3]
