@@ -6,6 +6,9 @@ skipped, and earlier versions stay readable.
 
 Every folder is partitioned by key range and sorted. A read for some keys pushes their bounds into
 the scan, where Parquet's statistics skip the other files, row groups and pages.
+
+A table that is not `ranged` spares its batches that shuffle. Their files are sorted but overlap,
+so until the next compaction a read skips only row groups and pages.
 """
 
 import re
@@ -45,11 +48,13 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         compact_after: int = 24,
+        ranged: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.compact_after = compact_after
+        self.ranged = ranged
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, _version bigint, _removed boolean"
 
@@ -139,10 +144,11 @@ class KeyedTable:
         if emptied is not None:
             marks = emptied.selectExpr(*self.key, version, "true AS _removed")
             stored = stored.unionByName(marks, allowMissingColumns=True)
-        # The hash lets a key with very many rows run on over several ranges.
-        plain = [name for name, kind in stored.dtypes if not kind.startswith("map")]
-        ranged = stored.repartitionByRange(*self.key, F.xxhash64(*plain))
-        write_table(ranged.sortWithinPartitions(*self.key), self._folder(commit))
+        if self.ranged or commit.kind in (_SNAPSHOT, _MERGE):
+            # The hash lets a key with very many rows run on over several ranges.
+            plain = [name for name, kind in stored.dtypes if not kind.startswith("map")]
+            stored = stored.repartitionByRange(*self.key, F.xxhash64(*plain))
+        write_table(stored.sortWithinPartitions(*self.key), self._folder(commit))
 
     def _folder(self, commit: _Commit) -> str:
         since = f"-{commit.since:08d}" if commit.kind == _MERGE else ""

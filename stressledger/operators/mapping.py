@@ -31,8 +31,8 @@ def join_item_map(readings: DataFrame, item_map: DataFrame) -> DataFrame:
     return lookup(readings, filter_active_mappings(item_map).dropna(), STEP)
 
 
-def _file_facts(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
-    """Reduce each file to its `recipes`, its `metrics`, and whether it is `duplicated` or `edited`.
+def _tally(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
+    """Count each file's readings by metric and recipe, and note whether any of them is `edited`.
 
     Sequence numbers are ticked off in 64-bit words. A word with fewer ticks than readings has
     met one twice, and the check shuffles one row per word instead of one per reading.
@@ -44,7 +44,13 @@ def _file_facts(rows: DataFrame, item_map: DataFrame, edited: str) -> DataFrame:
         lookup(rows, mappings, STEP, "left")
         .groupBy(*FILE, "metric", *word)
         .agg(*named(n="count(*)", ticks=ticks, edited=f"bool_or({edited})"))
-        .repartition(*FILE)
+    )
+
+
+def _file_facts(tallies: DataFrame) -> DataFrame:
+    """Reduce each file to its `recipes`, its `metrics`, and if it is `duplicated` or `edited`."""
+    return (
+        tallies.repartition(*FILE)
         .groupBy(*FILE, "metric", "word")
         .agg(*named(
             duplicated="metric IS NOT NULL AND sum(n) > bit_count(bit_or(ticks))",
@@ -67,13 +73,23 @@ def screen_mapped_files(readings: Readings, item_map: DataFrame) -> DataFrame:
 
     `seq_blocks` lists the stretches of 64 sequence numbers that the file uses; null counts as 0.
     """
-    return readings.with_rows(_file_facts(readings.rows, item_map, "false").drop("edited")).table()
+    facts = _file_facts(_tally(readings.rows, item_map, "false"))
+    return readings.with_rows(facts.drop("edited")).table()
+
+
+def tally_result_files(reading_rows: DataFrame, item_map: DataFrame) -> DataFrame:
+    """Reduce raw rows to what `inspect_tallies` needs. A file may be tallied in any parts."""
+    return _tally(reading_rows.withColumn("seq", checked_int("seq_label")), item_map, IS_EDITED)
+
+
+def inspect_tallies(tallies: DataFrame) -> DataFrame:
+    """Like `inspect_result_files`, from the tallies of all parts of the files."""
+    return choose_result_files(_file_facts(tallies))
 
 
 def inspect_result_files(reading_rows: DataFrame, item_map: DataFrame) -> DataFrame:
     """Do `screen_result_files` and `screen_mapped_files` in one pass over the raw rows."""
-    numbered = reading_rows.withColumn("seq", checked_int("seq_label"))
-    return choose_result_files(_file_facts(numbered, item_map, IS_EDITED))
+    return inspect_tallies(tally_result_files(reading_rows, item_map))
 
 
 def duplicated_files(mapped_files: DataFrame) -> DataFrame:

@@ -74,6 +74,16 @@ READINGS = f"""
     seq int, step_no int, item string, value double, {_CONDITION}
 """
 
+FILE_TALLIES = """
+    result_file string, src_file string, metric string, word int, recipe string,
+    n bigint, ticks bigint, edited boolean
+"""
+
+METRIC_VALUES = """
+    result_file string, src_file string, seq int, metric string, recipe string,
+    value double, meas double
+"""
+
 SUMMARY = """
     device_id string, run_no int, src_file string, src_row int, run_date date,
     model string, lot string, serial string, group_id string, wafer_id string,

@@ -30,14 +30,15 @@ class LiveTable(ABC):
     schema: str
     key: tuple[str, ...]
     output_mode = "append"
+    ranged = True
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
-        self.table = self._table(self.name, self.schema, *self.key)
+        self.table = self._table(self.name, self.schema, *self.key, ranged=self.ranged)
 
-    def _table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.store}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, ranged: bool = True) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.store}/{name}", schema, key, ranged=ranged)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

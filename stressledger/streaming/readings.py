@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stressledger import schemas
 from stressledger.functions.paths import base_name
+from stressledger.incremental.key_bounds import key_bounds
+from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.incremental.pointer_index import PointerIndex
 from stressledger.incremental.warehouse import claim_names
-from stressledger.operators.mapping import map_readings, inspect_result_files
-from stressledger.operators.readings import LOADED, clean_readings, quarantined_files, with_status
+from stressledger.operators.joins import sieve
+from stressledger.operators.mapping import inspect_tallies, map_readings, tally_result_files
+from stressledger.operators.readings import (
+    LOADED,
+    Readings,
+    clean_readings,
+    quarantined_files,
+    with_status,
+)
 from stressledger.operators.series import top_rows
 from stressledger.operators.timeline import device_measurements
 from stressledger.session import concurrently
@@ -87,38 +97,70 @@ class LiveMeasurements(LiveTable):
     Either side may come first and any row may overturn earlier output, which a stream-stream
     join cannot express. So both streams feed one query, both sides are stored, and each batch
     redoes the devices that it touches.
+
+    A reading is typed and mapped once, as it arrives, so a store keeps to one item map. Whether
+    its file counts is decided anew in each batch, from the tallies of all parts of the file.
     """
 
     name = "measurements"
     schema = schemas.MEASUREMENTS
     key = ("device_id",)
+    ranged = False
 
     def __init__(self, spark: SparkSession, store: str, item_map: DataFrame):
         super().__init__(spark, store)
         self.item_map = item_map
         self.runs = self._table("runs", schemas.RUNS, "device_id")
-        self.reading_rows = self._table("reading_rows", schemas.READING_ROWS, "result_file")
+        self._tallies = self._table("tallies", schemas.FILE_TALLIES, "result_file")
+        self._values = self._table("values", schemas.METRIC_VALUES, "result_file", ranged=False)
+        self._raw_rows = self._table("reading_rows", schemas.READING_ROWS, "result_file")
         self._pointers = PointerIndex(spark, f"{store}/pointers", self.runs)
 
     def prepare(self, tickets: DataFrame, reading_rows: DataFrame) -> DataFrame:
+        # Spark cannot prune the scan of a stream by what `apply` goes on to use.
+        readings = reading_rows.drop("src_row", "src_col", "saved_at", *schemas.CONDITION)
         return tickets.withColumn("is_ticket", F.lit(True)).unionByName(
-            reading_rows.withColumn("is_ticket", F.lit(False)), allowMissingColumns=True
+            readings.withColumn("is_ticket", F.lit(False)), allowMissingColumns=True
+        )
+
+    def _new_to(self, table: KeyedTable, batch: DataFrame, version: int) -> DataFrame:
+        """Return the batch's reading rows, and at first those that an older store kept raw."""
+        rows = batch.where("NOT is_ticket").to(StructType.fromDDL(schemas.READING_ROWS))
+        is_behind = version > 0 and table.latest_version() < 0
+        return rows.union(self._raw_rows.read(version - 1)) if is_behind else rows
+
+    def _add_tallies(self, batch: DataFrame, version: int) -> None:
+        rows = self._new_to(self._tallies, batch, version)
+        self._tallies.append(version, tally_result_files(rows, self.item_map))
+
+    def _add_values(self, batch: DataFrame, version: int) -> None:
+        readings = clean_readings(self._new_to(self._values, batch, version))
+        self._values.append(version, map_readings(readings, self.item_map).rows)
+
+    def _mapped_for(self, timeline: DataFrame, version: int) -> Readings:
+        """Return the stored readings of the files that the timeline points at."""
+        names = materialize(timeline.select("result_file").dropna().distinct())
+        loaded = with_status(inspect_tallies(self._tallies.read(version, only=names)), LOADED)
+        files, bounds = concurrently(
+            self.spark,
+            lambda: materialize(loaded.where("NOT duplicated").select(*schemas.FILE)),
+            lambda: key_bounds(names, "result_file"),
         )
+        return Readings(sieve(self._values.read(version).where(bounds), files, schemas.FILE), files)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        tickets = batch.where("is_ticket").to(StructType.fromDDL(schemas.TICKETS))
         concurrently(
             self.spark,
-            lambda: add_to_ledger(self.runs, batch.where("is_ticket"), version),
-            lambda: self.reading_rows.append(version, batch.where("NOT is_ticket")),
+            lambda: add_to_ledger(self.runs, tickets, version),
+            lambda: self._add_tallies(batch, version),
+            lambda: self._add_values(batch, version),
         )
-        changed_files = self.reading_rows.changed_keys(version - 1, version)
+        changed_files = self._tallies.changed_keys(version - 1, version)
         devices, timeline = self._pointers.touched(version - 1, version, changed_files)
-        names = timeline.select("result_file").dropna()
-        rows, _ = concurrently(
+        mapped, _ = concurrently(
             self.spark,
-            lambda: materialize(self.reading_rows.read(version, only=names)),
+            lambda: self._mapped_for(timeline, version),
             lambda: self._pointers.add(version, timeline),
         )
-        files = with_status(inspect_result_files(rows, self.item_map), LOADED)
-        mapped = map_readings(clean_readings(rows, files), self.item_map, files)
         self.table.replace(version, device_measurements(timeline, mapped), devices)

@@ -11,7 +11,17 @@ from stressledger.incremental.keyed_table import KeyedTable
 from stressledger.operators import joins, summary
 from stressledger.operators.wide import WideLayout
 from stressledger.plans.archive import Archive
-from tests.builders import mapping, read_export, reading, rows_of, ticket, write_data_folder
+from stressledger.schemas import READING_ROWS
+from stressledger.streaming.readings import LiveMeasurements
+from tests.builders import (
+    mapping,
+    read_export,
+    reading,
+    rows_of,
+    source_table,
+    ticket,
+    write_data_folder,
+)
 from tests.test_plans import NO_BROADCASTS, nodes_of, plan_of
 
 
@@ -203,3 +213,34 @@ def test_mostly_matching_rows_are_exact_however_full_the_sieve(spark, monkeypatc
     wanted = spark.range(1_100).where("id % 10 <> 3").selectExpr("int(nullif(id, 0)) AS key")
     kept = joins.mostly_matching(rows, wanted.union(wanted), ["key"])
     assert rows_of(kept, "id") == [(n,) for n in range(2_000) if n // 2 % 10 != 3]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Apply one batch to live measurements, and return them."""
+    item_map = source_table(spark, "item_map", [mapping("R1", 1, "RDON", "Vth")])
+    job = LiveMeasurements(spark, str(tmp_path), item_map)
+
+    def apply(version: int, tickets: list[dict], readings: list[dict]):
+        tables = {"ticket_rows": tickets, "reading_rows": readings}
+        job.apply(job.prepare(*(source_table(spark, *it) for it in tables.items())), version)
+        return job.read()
+
+    return apply
+
+
+def test_a_late_ticket_neither_parses_nor_reshuffles_stored_readings(deliver, planned):
+    deliver(0, [], [reading("r/f.XLS")])
+    nodes = planned(deliver, 1, [ticket("20210301", after_file="f", after_seq=1)], [])
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    assert scans and not [node for node in scans if "value_text" in node.schemaString()]
+    shuffles = carrying(nodes, "Exchange", "reading")
+    assert not [node for node in shuffles if "rangepartitioning" in node.simpleString(99)]
+
+
+def test_a_store_of_raw_readings_goes_on_without_loss(spark, tmp_path, deliver):
+    raw = KeyedTable(spark, str(tmp_path / "reading_rows"), READING_ROWS, ["result_file"])
+    raw.append(0, source_table(spark, "reading_rows", [reading("r/f.XLS")]))
+    measured = deliver(1, [ticket("20210301", after_file="f", after_seq=1)], [])
+    assert rows_of(measured, "run_no", "value") == [(1, 0.125)]
+    assert deliver(2, [], [reading("r/f.XLS", 18, seq_label="1")]).isEmpty()
